@@ -1,0 +1,63 @@
+"""The equipment table under site edits. An edit lists all of a site's connections, so omission is deletion."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plugatlas.jobs import job
+from plugatlas.operators.edits import edit_state, rows_of_sites
+from plugatlas.operators.records import identified_connections
+from plugatlas.sources.datasets import SNAPSHOT, UPDATES
+from plugatlas.storage.scratch import materialize, materialize_counted
+from plugatlas.storage.warehouse import Warehouse
+
+KEY = ("site_id", "connection_id")
+MERGED_FIELDS = ("quantity", "connectiontypeid", "currenttypeid", "voltage", "amps", "powerkw")
+
+
+class ConnectionTable:
+    """One row per site and connection id, beside a table of the last edit that was applied to each site."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table("site_connections")
+        self._applied = warehouse.table("site_connections_applied")
+
+    def start(self, records: DataFrame) -> None:
+        self.table.replace(identified_connections(records, MERGED_FIELDS))
+
+    def merge(self, updates: DataFrame) -> DataFrame:
+        """Apply each site's winning edit, unless a later one was applied before. Returns the net changes."""
+        winners, count = materialize_counted(self._new_winners(updates))
+        edited = winners.where(~F.col("edit.is_deleted")).select(F.col("site_id").alias("id"), "edit.connections")
+        values = F.struct(*MERGED_FIELDS)
+        old = rows_of_sites(self.table.read(), winners, count).select(*KEY, values.alias("old"))
+        new = identified_connections(edited, MERGED_FIELDS).select(*KEY, values.alias("new"))
+        changes = materialize(old.join(new, list(KEY), "full").where(~F.col("old").eqNullSafe(F.col("new"))))
+
+        is_removed = F.col("new").isNull()
+        self.table.merge(changes.select(*KEY, "new.*", "new"), KEY, removed=is_removed)
+        self._applied.merge(winners.select("site_id", "edit.modified_at", "edit.update_id"), ["site_id"])
+        action = F.when(F.col("old").isNull(), "insert").when(is_removed, "delete").otherwise("update")
+        return changes.select(
+            *KEY,
+            action.alias("action"),
+            *(
+                F.col(side)[name].alias(f"{side}_{name}")
+                for name in ("quantity", "powerkw")
+                for side in ("old", "new")
+            ),
+        )
+
+    def _new_winners(self, updates: DataFrame) -> DataFrame:
+        winners = updates.groupBy(F.col("id").alias("site_id")).agg(F.max(edit_state("connections")).alias("edit"))
+        if self._applied.version() is None:
+            return winners
+        is_newer = F.struct("edit.modified_at", "edit.update_id") > F.struct("modified_at", "update_id")
+        return winners.join(self._applied.read(), "site_id", "left").where(is_newer).select("site_id", "edit")
+
+
+@job
+def connection_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshot's connections, merge the edits into them and list the net changes."""
+    connections = ConnectionTable(Warehouse.scratch(spark))
+    connections.start(SNAPSHOT.read(spark, data_dir))
+    return connections.merge(UPDATES.read(spark, data_dir))

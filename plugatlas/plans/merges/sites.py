@@ -1,0 +1,63 @@
+"""The site table under inserts, updates and deletes."""
+
+import itertools
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plugatlas.functions.addresses import full_address
+from plugatlas.jobs import job
+from plugatlas.operators.edits import SiteStates
+from plugatlas.operators.records import site_columns
+from plugatlas.sources.datasets import SNAPSHOT, UPDATES
+from plugatlas.storage.tables import Table
+from plugatlas.storage.warehouse import Warehouse
+
+
+class SiteTable:
+    """A flat site table that ends up the same however the edits are cut into batches or repeated."""
+
+    def __init__(self, table: Table):
+        columns = site_columns("uuid", "town", "state", "latitude", "longitude", "operator", address=full_address())
+        self._states = SiteStates(table, columns)
+
+    def start(self, records: DataFrame) -> None:
+        self._states.start(records)
+
+    def merge(self, updates: DataFrame) -> None:
+        self._states.apply(self._states.changes(updates))
+
+    def read(self) -> DataFrame:
+        """The current sites, each with the edit that it stems from and its ``origin``."""
+        origin = F.when(F.col("update_id").isNull(), "snapshot").when(F.col("in_snapshot"), "updated")
+        return self._states.current().select(
+            "site_id",
+            "uuid",
+            "address",
+            F.col("town").alias("city"),
+            "state",
+            "latitude",
+            "longitude",
+            "operator",
+            F.col("update_id").alias("last_update_id"),
+            origin.otherwise("inserted").alias("origin"),
+        )
+
+
+def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
+    """Cut a backlog of edits into batches that cover equal spans of arrival time, earliest first."""
+    arrival = F.unix_micros("received_at")
+    first, last = updates.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * no // count)) for no in range(count + 1)]
+    received = F.col("received_at")
+    return [updates.where((received >= start) & (received < end)) for start, end in itertools.pairwise(cuts)]
+
+
+@job
+def site_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshot's sites, and bring them up to date by merging the edits batch by batch."""
+    sites = SiteTable(Warehouse.scratch(spark).table("sites"))
+    sites.start(SNAPSHOT.read(spark, data_dir))
+    for batch in arrival_batches(UPDATES.read(spark, data_dir), count=2):
+        sites.merge(batch)
+    return sites.read()
