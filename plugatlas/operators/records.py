@@ -21,6 +21,8 @@ SITE_FIELDS = {
     "operator": "operatorinfo.title",
 }
 
+POINT = ["latitude", "longitude"]
+
 # Values of a connection: the field that each is read from, and how it is decoded.
 CONNECTION_FIELDS = {
     "connection_id": ("id", None),

@@ -26,7 +26,7 @@ def diff_snapshots(history: DataFrame) -> DataFrame:
         F.concat_ws(",", *differing).alias("fields"),
     )
     is_added = ~before.eqNullSafe(F.col("seen_before"))
-    is_changed = ~is_added & (F.col("fields") != "")
+    is_changed = (before == F.col("seen_before")) & (F.col("fields") != "")
     arrival = (at, F.when(is_added, "added").when(is_changed, "changed"), F.when(is_changed, F.col("fields")))
     departure = (after, F.when(~after.eqNullSafe(F.col("seen_after")), "removed"), F.lit(None))
     events = F.stack(F.lit(2), *arrival, *departure).alias("snapshot_at", "change_kind", "changed_fields")

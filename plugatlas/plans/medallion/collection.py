@@ -13,11 +13,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugatlas.functions.equipment import site_evses
 from plugatlas.functions.times import from_micros, utc_clock
 from plugatlas.jobs import job
+from plugatlas.operators.records import site_columns
 from plugatlas.sources.datasets import API_RESPONSES
 from plugatlas.sources.landing import snapshot_name
-from plugatlas.sources.registry import check_responses, report_requests
+from plugatlas.sources.registry import RegistryService, check_responses, read_registry, report_requests
 from plugatlas.storage.files import Location
 from plugatlas.storage.scratch import scratch_folder
 from plugatlas.storage.tables import Table
@@ -36,6 +38,11 @@ class Collection:
     landed: list[datetime]
     failed: list[datetime]
 
+    @property
+    def is_fresh(self) -> bool:
+        """Whether the newest run has landed."""
+        return bool(self.landed) and all(run < self.landed[-1] for run in self.failed)
+
 
 def land_responses(responses: DataFrame, landing_dir: str, page_bytes: int = PAGE_BYTES) -> Collection:
     """Land one snapshot for each run whose responses are all good.
@@ -113,6 +120,15 @@ def _publish(staged: Location, landing: Location, name: str) -> None:
     log.info("Landed snapshot %s", snapshot.path)
 
 
+@job
+def registry_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the US sites from the registry's recorded responses, each with the request that it came from."""
+    service = RegistryService(countries=["US"], recorded=API_RESPONSES.read(spark, data_dir))
+    records = read_registry(spark, service, Table(spark, scratch_folder(spark, "requests")))
+    shown = ("request_id", "record_no", "run_at", "id", "uuid", "town")
+    return records.select(*site_columns(*shown, connection_count=site_evses()), "at_cap")
+
+
 @job
 def api_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one JSON snapshot per successful collection run, and report on every run."""

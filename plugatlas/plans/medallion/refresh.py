@@ -53,7 +53,7 @@ class Refresh:
 
     With ``resume``, stages that an earlier attempt finished for the same input are kept, and so is that
     attempt's ingest time. ``stop_after`` names the last table to build, to split a refresh over several
-    maintenance windows.
+    maintenance windows. ``keep_unknown`` and ``max_bad_share`` are those of ``load_bronze``.
     """
 
     warehouse: Warehouse
@@ -61,20 +61,16 @@ class Refresh:
     ingest_time: datetime | None = None
     resume: bool = False
     stop_after: str = CONNECTOR
+    keep_unknown: bool = False
+    max_bad_share: float = 1.0
 
-    def from_landing(
-        self,
-        files: DataFrame,
-        snapshot: str | None = None,
-        keep_unknown: bool = False,
-        max_bad_share: float = 1.0,
-    ) -> dict[str, int]:
-        """Refresh from a landed snapshot, by default the newest. The options are those of ``load_bronze``."""
+    def from_landing(self, files: DataFrame, snapshot: str | None = None) -> dict[str, int]:
+        """Refresh from a landed snapshot, by default the one modified last."""
         snapshot = landing.newest_snapshot(files) if snapshot is None else snapshot
-        options = {"snapshot": snapshot, "keep_unknown": keep_unknown, "max_bad_share": max_bad_share}
+        options = {"snapshot": snapshot, "keep_unknown": self.keep_unknown, "max_bad_share": self.max_bad_share}
         listing = landing.snapshot_files(files, snapshot).select("file_path", "modified_at")
         return self._run(
-            listing.withColumn("keep_unknown", F.lit(keep_unknown)),
+            listing.withColumn("keep_unknown", F.lit(self.keep_unknown)),
             lambda at, labels: load_bronze(self.warehouse, files, at, labels=labels, **options),
         )
 

@@ -1,15 +1,13 @@
 """The scheduled workflow: collect from the registry, land the snapshot and refresh the warehouse from it."""
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plugatlas.functions.times import instant_literal
 from plugatlas.jobs import job
 from plugatlas.operators.summaries import small_table
-from plugatlas.plans.medallion.collection import land_responses
+from plugatlas.plans.medallion.collection import Collection, land_responses
 from plugatlas.plans.medallion.refresh import Refresh, table_sizes
 from plugatlas.sources.datasets import API_RESPONSES, SNAPSHOT_TAKEN_AT, ZONES
 from plugatlas.sources.landing import read_landing, snapshot_name
@@ -20,36 +18,21 @@ from plugatlas.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class WorkflowOutcome:
-    """The run that was loaded, if any landed, the newer runs that failed, and the tables' row counts."""
-
-    loaded_run: datetime | None
-    failed_newer_runs: list[datetime]
-    row_counts: dict[str, int]
-
-    @property
-    def is_fresh(self) -> bool:
-        return self.loaded_run is not None and not self.failed_newer_runs
-
-
-def run_workflow(service: RegistryService, landing_dir: str, refresh: Refresh) -> WorkflowOutcome:
+def run_workflow(service: RegistryService, landing_dir: str, refresh: Refresh) -> tuple[Collection, dict[str, int]]:
     """Collect, land and load, each stage reading what the one before stored. An error stops the rest.
 
     Only a run of this collection is loaded. If none lands, the warehouse is left alone, so that an older
-    snapshot is never given a new ingest time.
+    snapshot is never given a new ingest time. Returns the collection and the row counts of the new tables.
     """
     spark = refresh.warehouse.spark
     collection = land_responses(service.responses(spark), landing_dir)
     if not collection.landed:
         log.error("No run has landed, so the warehouse is unchanged")
-        return WorkflowOutcome(None, collection.failed, {})
+        return collection, {}
     loaded = collection.landed[-1]
-    failed_newer = [run for run in collection.failed if run > loaded]
-    if failed_newer:
-        log.error("The run of %s failed; loading the older run of %s", failed_newer[-1], loaded)
-    row_counts = refresh.from_landing(read_landing(spark, landing_dir), snapshot_name(loaded))
-    return WorkflowOutcome(loaded, failed_newer, row_counts)
+    if not collection.is_fresh:
+        log.error("The run of %s failed; loading the older run of %s", collection.failed[-1], loaded)
+    return collection, refresh.from_landing(read_landing(spark, landing_dir), snapshot_name(loaded))
 
 
 @job
@@ -57,7 +40,7 @@ def api_to_silver_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow from recorded responses to the silver tables, and report what each table holds."""
     service = RegistryService(countries=None, recorded=API_RESPONSES.read(spark, data_dir))
     refresh = Refresh(Warehouse.scratch(spark), ZONES.read(spark, data_dir), SNAPSHOT_TAKEN_AT)
-    loaded = run_workflow(service, scratch_folder(spark, "landing"), refresh).loaded_run
-    if loaded is None:
+    collection, _ = run_workflow(service, scratch_folder(spark, "landing"), refresh)
+    if not collection.landed:
         return small_table(spark, [], "table_name string, run_at timestamp, row_count long, distinct_ids long")
-    return table_sizes(refresh.warehouse, lambda name: {"run_at": instant_literal(loaded)})
+    return table_sizes(refresh.warehouse, lambda name: {"run_at": instant_literal(collection.landed[-1])})

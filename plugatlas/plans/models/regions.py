@@ -1,96 +1,62 @@
 """Compact service regions, by k-means on latitude and longitude."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from plugatlas.functions.sphere import grid_cell
 from plugatlas.jobs import job
-from plugatlas.operators.records import located_sites
+from plugatlas.operators.clustering import Point, fit_centres, nearest_centre, squared_distances, weighted_means
+from plugatlas.operators.records import POINT, located_sites
+from plugatlas.operators.summaries import small_table
+from plugatlas.sizing import broadcast_if_small
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize_counted
 
-_POINT = ("latitude", "longitude")
-
-# The grid on whose weighted cells the centres are first placed, in cells per degree.
-SEED_GRID = 4
-
-
-class Centre(NamedTuple):
-    latitude: float
-    longitude: float
+# The precision, in degrees, to which the centres are first placed.
+SEED_STEP = 0.25
 
 
 def divide_into_regions(records: DataFrame, count: int = 16, unsettled_share: float = 0.01, seed: int = 0) -> DataFrame:
     """Each located site's region, named after its smallest site, and the mean position of its sites.
 
-    The many passes of k-means run on grid cells, whose number is bounded. A few more, on the points
-    themselves, then go on until no region is empty and at most ``unsettled_share`` of the sites are nearer
-    to another region's centre than to their own.
+    The centres are first fitted to a coarse grid. A few more passes, on the points themselves, go on until
+    no region is empty and at most ``unsettled_share`` of the sites are nearer to another region's centre.
     """
     sites = located_sites(records)
     points, distinct = materialize_counted(
-        sites.groupBy(*_POINT).agg(F.count("*").alias("sites"), F.min("site_id").alias("first_site"))
+        sites.groupBy(*POINT).agg(F.count("*").alias("sites"), F.min("site_id").alias("first_site"))
     )
-    centres = _seed_centres(points, count, seed) if distinct else [Centre(0.0, 0.0)]
+    centres = fit_centres(points, POINT, F.col("sites"), count, SEED_STEP, seed) or [(0.0, 0.0)]
     while True:
         regions = _describe_regions(points, centres)
-        means = [Centre(region.latitude, region.longitude) for region in regions]
+        means = [(region.latitude, region.longitude) for region in regions]
         if missing := min(count, distinct) - len(regions):
             means += _worst_served(points, means, missing)
-        elif not regions or _unsettled_share(points, centres, regions) <= unsettled_share:
+        elif not regions or _unsettled_share(points, centres, means) <= unsettled_share:
             break
         centres = means
-    described = (F.struct(*map(F.lit, (region.first_site, region.latitude, region.longitude))) for region in regions)
-    by_number = F.map_from_arrays(F.lit([region.number for region in regions]), F.array(*described))
-    region_type = "map<bigint,struct<region_id:bigint,centre_latitude:double,centre_longitude:double>>"
-    assigned = sites.select("site_id", by_number.cast(region_type)[_nearest(centres)].alias("region"))
-    return assigned.select("site_id", "region.*")
-
-
-def _weighted_means() -> list[Column]:
-    return [(F.sum(F.col(axis) * F.col("sites")) / F.sum("sites")).alias(axis) for axis in _POINT]
-
-
-def _seed_centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
-    cells = points.groupBy(*grid_cell(SEED_GRID).values()).agg(*_weighted_means(), F.sum("sites").alias("weight"))
-    features = cells.select(array_to_vector(F.array(*_POINT)).alias("features"), "weight")
-    model = KMeans(k=max(count, 2), weightCol="weight", seed=seed, tol=0.02, maxIter=30).fit(features)
-    return [Centre(*centre.tolist()) for centre in model.clusterCenters()[:count]]
-
-
-def _squared_distances(centres: Sequence[Centre]) -> Column:
-    squares = (f"pow(latitude - {at.latitude!r}D, 2) + pow(longitude - {at.longitude!r}D, 2)" for at in centres)
-    return F.expr(f"array({', '.join(squares)})")
-
-
-def _nearest(centres: Sequence[Centre]) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances))
+    schema = "number int, region_id bigint, centre_latitude double, centre_longitude double"
+    described = broadcast_if_small(small_table(records.sparkSession, regions, schema), len(regions))
+    return sites.select("site_id", nearest_centre(POINT, centres).alias("number")).join(described, "number").drop("number")
 
 
-def _describe_regions(points: DataFrame, centres: Sequence[Centre]) -> list[Row]:
-    """The mean and the first site of the points nearest to each centre, if there are any."""
-    regions = points.groupBy(_nearest(centres).alias("number"))
-    return sorted(regions.agg(*_weighted_means(), F.min("first_site").alias("first_site")).collect())
+def _describe_regions(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
+    """The first site and the mean of the points nearest to each centre, if there are any."""
+    regions = points.groupBy(nearest_centre(POINT, centres))
+    return sorted(regions.agg(F.min("first_site"), *weighted_means(POINT, F.col("sites"))).collect())
 
 
-def _unsettled_share(points: DataFrame, centres: Sequence[Centre], regions: Sequence[Row]) -> float:
+def _unsettled_share(points: DataFrame, centres: Sequence[Point], means: Sequence[Point]) -> float:
     """The share of sites that would change region if the centres moved to the regions' means."""
-    distances = _squared_distances(regions)
-    own = F.map_from_arrays(F.lit([region.number for region in regions]), distances)[_nearest(centres)]
-    moving = F.when(own > F.array_min(distances), F.col("sites")).otherwise(0)
-    return points.agg(F.sum(moving) / F.sum("sites")).first()[0]
+    moves = nearest_centre(POINT, centres) != nearest_centre(POINT, means)
+    return points.agg(F.sum(F.when(moves, F.col("sites")).otherwise(0)) / F.sum("sites")).first()[0]
 
 
-def _worst_served(points: DataFrame, centres: Sequence[Centre], count: int) -> list[Centre]:
+def _worst_served(points: DataFrame, centres: Sequence[Point], count: int) -> list[Point]:
     """The points that would gain most from a centre of their own."""
-    cost = F.col("sites") * F.array_min(_squared_distances(centres))
-    return [Centre(*point) for point in points.orderBy(cost.desc(), *_POINT).select(*_POINT).take(count)]
+    cost = F.col("sites") * F.array_min(squared_distances(POINT, centres))
+    return points.orderBy(cost.desc(), *POINT).select(*POINT).take(count)
 
 
 @job

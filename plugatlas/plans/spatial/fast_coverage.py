@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from plugatlas.functions.equipment import site_fast_connectors
 from plugatlas.functions.sphere import EARTH_RADIUS_KM, KM_PER_DEGREE, cell_centre, distance_km, grid_cell
 from plugatlas.jobs import job
+from plugatlas.operators.grids import GRID_CELL
 from plugatlas.operators.records import located_sites
 from plugatlas.operators.summaries import union_all
 from plugatlas.sizing import broadcast_if_small
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize, materialize_measured
 
-_CELL = ("cell_y", "cell_x")
-
 
 def fast_sites(records: DataFrame) -> DataFrame:
     """The located sites that have fast connectors, with the number of these."""
@@ -43,13 +42,13 @@ def map_coverage(
         grid = grid.withColumn(cell, F.explode(whole_axis))
         ends = (F.floor((F.col(coordinate) + offset) * cells_per_degree).cast("int") for offset in (-reach, reach))
         reached = reached.withColumn(cell, F.explode(F.sequence(*ends)))
-    centre = (cell_centre(F.col(cell), cells_per_degree) for cell in _CELL)
+    centre = (cell_centre(F.col(cell), cells_per_degree) for cell in GRID_CELL)
     covered = (
         reached.where(distance_km(F.col("latitude"), F.col("longitude"), *centre) <= radius_km)
-        .groupBy(*_CELL)
+        .groupBy(*GRID_CELL)
         .agg(F.count("*").alias("fast_sites"), F.sum("fast_connectors").alias("fast_connectors"))
     )
-    return grid.join(covered, list(_CELL), "left").fillna(0).withColumn("is_gap", F.col("fast_sites") == 0)
+    return grid.join(covered, GRID_CELL, "left").fillna(0).withColumn("is_gap", F.col("fast_sites") == 0)
 
 
 def count_hops(records: DataFrame, range_km: float = 400, starts: int = 5, cells_per_degree: int = 2) -> DataFrame:
@@ -59,21 +58,21 @@ def count_hops(records: DataFrame, range_km: float = 400, starts: int = 5, cells
     Each hop joins the cells just reached to the unreached cells in the grid rows that are in range.
     """
     placed = fast_sites(records).withColumns(grid_cell(cells_per_degree))
-    cells = materialize(placed.groupBy(*_CELL).agg(F.count("*").alias("fast_sites")))
-    busiest = cells.orderBy(F.desc("fast_sites"), *_CELL).limit(starts).select(*_CELL, F.lit(0).alias("hops"))
+    cells = materialize(placed.groupBy(*GRID_CELL).agg(F.count("*").alias("fast_sites")))
+    busiest = cells.orderBy(F.desc("fast_sites"), *GRID_CELL).limit(starts).select(*GRID_CELL, F.lit(0).alias("hops"))
     rows_in_range = math.floor(range_km / KM_PER_DEGREE * cells_per_degree)
     to_row = F.explode(F.sequence(F.col("cell_y") - rows_in_range, F.col("cell_y") + rows_in_range))
-    centres = (cell_centre(F.col(name), cells_per_degree) for name in (*_CELL, "from_y", "from_x"))
+    centres = (cell_centre(F.col(name), cells_per_degree) for name in (*GRID_CELL, "from_y", "from_x"))
     is_hop = (F.col("cell_y") == F.col("to_y")) & (distance_km(*centres) <= range_km)
     is_reached = F.col("hops").isNotNull()
 
-    settled, pending = [], cells.join(busiest, list(_CELL), "left")
+    settled, pending = [], cells.join(busiest, GRID_CELL, "left")
     while True:
         pending, found = materialize_measured(pending, reached=F.count("hops"), cells=F.count("*"))
         if found["reached"] in (0, found["cells"]):
             return union_all([*settled, pending])
         settled.append(pending.where(is_reached))
-        departures = settled[-1].select(*_CELL, F.col("hops") + 1, to_row).toDF("from_y", "from_x", "hops", "to_y")
+        departures = settled[-1].select(*GRID_CELL, F.col("hops") + 1, to_row).toDF("from_y", "from_x", "hops", "to_y")
         departures = broadcast_if_small(departures, found["reached"] * (2 * rows_in_range + 1))
         arrivals = pending.where(~is_reached).drop("hops").join(departures, is_hop, "left")
         pending = arrivals.select(*pending.columns).distinct()

@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from plugatlas.jobs import job
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.proximity import gather_points, within_radius
-from plugatlas.operators.records import located_sites
+from plugatlas.operators.records import POINT, located_sites
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
-_POINT = ("latitude", "longitude")
-
 
 def find_hubs(records: DataFrame, radius_km: float = 0.25, min_neighbours: int = 3) -> DataFrame:
     """Each located site's ``role`` and hub.
@@ -24,19 +22,19 @@ def find_hubs(records: DataFrame, radius_km: float = 0.25, min_neighbours: int =
     points = _with_core_flag(gather_points(sites, radius_km), radius_km, min_neighbours)
     core = points.where("is_core")
     reached = within_radius(
-        points.select(*_POINT, "node", "is_core"),
-        core.select(*_POINT, F.col("node").alias("other")),
+        points.select(*POINT, "node", "is_core"),
+        core.select(*POINT, F.col("node").alias("other")),
         radius_km,
         by=["other"],
     )
-    links = materialize(reached.drop(*_POINT).distinct())
+    links = materialize(reached.drop(*POINT).distinct())
     hubs = connected_components(core.groupBy("node").agg(F.min("point_id").alias("label")), links.where("is_core"))
     joined = links.join(hubs.toDF("other", "hub_id"), "other")
     chosen = joined.groupBy("node", "is_core").agg(F.min("hub_id").alias("hub_id"))
     members = materialize(points.join(chosen, ["node", "is_core"]))
     sizes = members.groupBy("hub_id").agg(F.sum("sites").alias("hub_sites"))
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("outside")
-    placed = sites.join(members.join(sizes, "hub_id"), list(_POINT), "left")
+    placed = sites.join(members.join(sizes, "hub_id"), POINT, "left")
     return placed.select("site_id", role.alias("role"), "hub_id", "hub_sites")
 
 
@@ -45,13 +43,13 @@ def _with_core_flag(points: DataFrame, radius_km: float, min_neighbours: int) ->
 
     A patch with enough sites makes them all core, so only the points of thin patches have to search.
     """
-    unsure = points.where(F.col("patch_sites") <= min_neighbours).select("point_id", *_POINT)
-    around = within_radius(unsure, points.select(*_POINT, "sites"), radius_km, {"sites": F.sum})
+    unsure = points.where(F.col("patch_sites") <= min_neighbours).select("point_id", *POINT)
+    around = within_radius(unsure, points.select(*POINT, "sites"), radius_km, {"sites": F.sum})
     counts = around.groupBy("point_id").agg(F.sum("sites").alias("in_reach"))
     is_core = F.coalesce("in_reach", "patch_sites") > min_neighbours
     node = F.when(is_core, F.col("patch_id")).otherwise(F.col("point_id"))
     counted = points.join(counts, "point_id", "left")
-    return materialize(counted.select(*_POINT, "point_id", "sites", is_core.alias("is_core"), node.alias("node")))
+    return materialize(counted.select(*POINT, "point_id", "sites", is_core.alias("is_core"), node.alias("node")))
 
 
 @job

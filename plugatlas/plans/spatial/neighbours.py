@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from plugatlas.functions.equipment import site_connectors, site_fast_connectors
 from plugatlas.jobs import job
 from plugatlas.operators.proximity import nearest_other, within_radius
-from plugatlas.operators.records import located_sites
+from plugatlas.operators.records import POINT, located_sites
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
-_POINT = ("latitude", "longitude")
-
 
 def find_nearest_fast(records: DataFrame) -> DataFrame:
     """For each located site, the nearest other site with a fast connector."""
@@ -27,7 +25,7 @@ def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """
     sites = materialize(located_sites(records, "operatorid", connectors=site_connectors()))
     holdings = materialize(
-        sites.groupBy(*_POINT, "operatorid").agg(F.count("*").alias("sites"), F.sum("connectors").alias("connectors"))
+        sites.groupBy(*POINT, "operatorid").agg(F.count("*").alias("sites"), F.sum("connectors").alias("connectors"))
     )
     rivals = {
         "rival_sites": F.col("operated_sites") - F.col("own_sites"),
@@ -35,8 +33,8 @@ def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
         "rival_connectors": F.col("operated_connectors") - F.col("own_connectors"),
     }
     return (
-        sites.join(_all_around(holdings, radius_km), list(_POINT))
-        .join(_own_around(holdings, radius_km), [*_POINT, "operatorid"], "left")
+        sites.join(_all_around(holdings, radius_km), POINT)
+        .join(_own_around(holdings, radius_km), [*POINT, "operatorid"], "left")
         .select(
             "site_id",
             (F.col("sites") - 1).alias("nearby_sites"),
@@ -48,7 +46,7 @@ def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
 def _all_around(holdings: DataFrame, radius_km: float) -> DataFrame:
     """Totals around each point. Operators travel as bits, 64 to a row, so that sets add up by OR."""
     is_operated = F.col("operatorid").isNotNull()
-    targets = holdings.groupBy(*_POINT, F.shiftright("operatorid", 6).alias("word")).agg(
+    targets = holdings.groupBy(*POINT, F.shiftright("operatorid", 6).alias("word")).agg(
         F.sum("sites").alias("sites"),
         F.sum(F.when(is_operated, F.col("sites"))).alias("operated_sites"),
         F.sum(F.when(is_operated, F.col("connectors"))).alias("operated_connectors"),
@@ -56,12 +54,12 @@ def _all_around(holdings: DataFrame, radius_km: float) -> DataFrame:
     )
     counts = ("sites", "operated_sites", "operated_connectors")
     sums = [F.sum(name).alias(name) for name in counts]
-    points = materialize(holdings.select(*_POINT).distinct())
+    points = materialize(holdings.select(*POINT).distinct())
     return (
         within_radius(points, targets, radius_km, dict.fromkeys(counts, F.sum) | {"bits": F.bit_or}, by=["word"])
-        .groupBy(*_POINT, "word")
+        .groupBy(*POINT, "word")
         .agg(*sums, F.bit_count(F.bit_or("bits")).alias("operators"))
-        .groupBy(*_POINT)
+        .groupBy(*POINT)
         .agg(*sums, F.sum("operators").alias("operators"))
     )
 
@@ -71,8 +69,8 @@ def _own_around(holdings: DataFrame, radius_km: float) -> DataFrame:
     operated = holdings.where(F.col("operatorid").isNotNull())
     totals = {"sites": F.sum, "connectors": F.sum}
     return (
-        within_radius(operated.select(*_POINT, "operatorid"), operated, radius_km, totals, same=["operatorid"])
-        .groupBy(*_POINT, "operatorid")
+        within_radius(operated.select(*POINT, "operatorid"), operated, radius_km, totals, same=["operatorid"])
+        .groupBy(*POINT, "operatorid")
         .agg(*(F.sum(name).alias(f"own_{name}") for name in totals))
     )
 

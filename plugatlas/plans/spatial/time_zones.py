@@ -28,7 +28,7 @@ def localize_entry_times(records: DataFrame, zones: ZoneIndex) -> DataFrame:
             "timezone",
             created,
             clock.cast("string").alias("created_local"),
-            F.timestamp_diff("MINUTE", utc_clock(created), clock).cast("int").alias("utc_offset_minutes"),
+            (clock - utc_clock(created)).cast("interval minute").cast("int").alias("utc_offset_minutes"),
         )
     )
 

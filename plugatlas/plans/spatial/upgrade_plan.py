@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from plugatlas.functions.equipment import site_fast_connectors
 from plugatlas.functions.sphere import grid_cell
 from plugatlas.jobs import job
-from plugatlas.operators.grids import to_adjacent_cells
+from plugatlas.operators.grids import GRID_CELL, to_adjacent_cells
 from plugatlas.operators.records import located_sites
 from plugatlas.operators.summaries import small_table
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize, materialize_measured
 
-_CELL = ["cell_y", "cell_x"]
-
 # A pick serves 3 x 3 cells, and so lowers the gain of the 5 x 5 cells around it at most.
 _CELLS_AFFECTED_BY_PICK = 25
 
@@ -26,15 +24,15 @@ def plan_upgrades(records: DataFrame, picks: int = 10, cells_per_degree: int = 1
     Choosing among those few is therefore exact, and takes no further pass over the data.
     """
     sites = located_sites(records, is_fast=site_fast_connectors() > 0).withColumns(grid_cell(cells_per_degree))
-    cells = materialize(sites.groupBy(*_CELL).agg(F.count("*").alias("sites"), F.bool_or("is_fast").alias("is_fast")))
+    cells = materialize(sites.groupBy(*GRID_CELL).agg(F.count("*").alias("sites"), F.bool_or("is_fast").alias("is_fast")))
     served = to_adjacent_cells(cells.where("is_fast"))
-    unserved, measured = materialize_measured(cells.join(served, _CELL, "left_anti"), sites=F.sum("sites"))
+    unserved, measured = materialize_measured(cells.join(served, GRID_CELL, "left_anti"), sites=F.sum("sites"))
     leaders = (
-        to_adjacent_cells(unserved.withColumn("need", F.struct(*_CELL, "sites")))
-        .join(cells, _CELL, "left_semi")
-        .groupBy(*_CELL)
+        to_adjacent_cells(unserved.withColumn("need", F.struct(*GRID_CELL, "sites")))
+        .join(cells, GRID_CELL, "left_semi")
+        .groupBy(*GRID_CELL)
         .agg(F.sum("sites").alias("gain"), F.collect_list("need").alias("needs"))
-        .orderBy(F.desc("gain"), *_CELL)
+        .orderBy(F.desc("gain"), *GRID_CELL)
         .take(_CELLS_AFFECTED_BY_PICK * (picks - 1) + 1)
     )
     schema = "pick_no int, cell_y int, cell_x int, newly_served bigint, still_unserved bigint"
