@@ -1,78 +1,101 @@
-"""Typed access to JSON values held as variants.
+"""JSON text to typed columns, more strictly than Spark's parser does it unaided."""
 
-A plain variant cast converts freely, turning ``true`` into 1 and an object into text. These functions give
-null instead wherever a value is not of the kind that its field calls for.
-"""
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The variant types that may fill each column type. A number in a text field stands for its digits.
-_NUMBERS = ("BIGINT", "DECIMAL", "DOUBLE")
-_FITTING_TYPES = {"bigint": ("BIGINT",), "double": _NUMBERS, "string": ("STRING", *_NUMBERS)}
+from plugatlas.schemas import with_column_names
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def is_object(value: Column, path: str = "$") -> Column:
-    """Whether there is a JSON object at a path."""
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
 
+def parse_whole(text: Column, data_type: str) -> Column:
+    """A text's value, as ``string`` or ``array<string>``, in an array; null unless it is exactly one such value.
 
-def members(value: Column) -> Column:
-    """The keys and values of a JSON object; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    Spark's parser stops after the first JSON value and ignores what follows. So the text is parsed inside an
+    outer array, followed by its own hash: it is exactly one value if that hash comes out second and last.
+    """
+    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+
+    def unsealed(parts: Column) -> Column:
+        return F.when((F.size(parts) == 2) & (F.get(parts, 1).cast("string") == seal), F.slice(parts, 1, 1))
 
+    return _using(F.from_json(sealed, f"array<{data_type}>", _STRICT_JSON), unsealed)
 
-def elements(value: Column, path: str = "$") -> Column:
-    """The elements of the JSON array at a path; null for any other value."""
-    return F.try_variant_get(value, path, "array<variant>")
 
+def holds_only_objects(text: Column, elements: Column) -> Column:
+    """Whether all ``elements`` of a JSON array, parsed as strings, were objects in its ``text``.
 
-def scalar_type(value: Column) -> Column:
-    """A scalar's variant type without its precision: VOID, BOOLEAN, BIGINT, DECIMAL, DOUBLE or STRING."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
+    A string that starts with a brace looks the same by then. Only a text that has one is parsed again.
+    """
+    has_lookalike = text.contains('"{') | text.contains('"\\u007')
+    objects = F.size(F.array_compact(F.from_json(text, "array<struct<>>")))
+    return F.forall(elements, lambda item: item.startswith("{")) & (~has_lookalike | (objects == F.size(elements)))
 
 
-def decode_fields(
-    value: Column, declared: T.StructType, seen: T.DataType | None = None, path: str = "$"
-) -> list[Column]:
-    """One column, named in lower case, per declared key of a JSON object.
+def decode_object(text: Column, schema: T.StructType) -> Column:
+    """A JSON object as a struct with lower-case names. A value that does not fit its field is null.
 
-    ``seen`` is a type inferred from the data. Keys that only it has, at any depth, follow the declared
-    ones with their inferred types. Keys that differ only in case get underscores to tell them apart.
+    Spark would put an object, array or boolean into a text field as JSON text, so such values first lose their
+    key. It would also give up a whole list of objects for one stray element, so a list that comes out null is
+    read again element by element. A number in a text field stands for its digits.
     """
-    seen_types = {field.name: field.dataType for field in seen} if isinstance(seen, T.StructType) else {}
-    columns = {
-        field.name.lower(): _decode(
-            value, field.dataType, seen_types.pop(field.name, None), f"{path}.{field.name}"
-        )
-        for field in declared
-    }
-    for key, data_type in seen_types.items():
-        name = key.lower()
-        while not name or name in columns:
-            name += "_"
-        entries = F.try_variant_get(value, path, "map<string,variant>")
-        columns[name] = F.try_element_at(entries, F.lit(key)).try_cast(_storable(data_type))
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def _decode(value: Column, declared: T.DataType, seen: T.DataType | None, path: str) -> Column:
-    if isinstance(declared, T.StructType):
-        return F.when(is_object(value, path), F.struct(*decode_fields(value, declared, seen, path)))
-    if isinstance(declared, T.ArrayType):
-        seen_item = seen.elementType if isinstance(seen, T.ArrayType) else None
-        items = elements(value, path)
-        return F.transform(items, lambda item: _decode(item, declared.elementType, seen_item, "$"))
-    name = declared.simpleString()
-    fits = scalar_type(F.try_variant_get(value, path, "variant")).isin(*_FITTING_TYPES[name])
-    return F.when(fits, F.try_variant_get(value, path, name))
+    text_keys = "|".join(sorted(map(re.escape, _text_keys(schema))))
+    cleaned = F.regexp_replace(text, rf'"(?:{text_keys})"\s*:\s*(?=[{{\[tf])', '"":')
+
+    def one_by_one(key: str, element: T.StructType) -> Column:
+        items = F.from_json(cleaned, T.StructType().add(key, T.ArrayType(T.StringType())))[key]
+        return F.transform(items, lambda item: F.when(item.startswith("{"), F.from_json(item, element, _STRICT_JSON)))
+
+    def repaired(record: Column) -> Column:
+        for field, name in zip(schema, columns.names):
+            if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
+                items = one_by_one(field.name, field.dataType.elementType).cast(columns[name].dataType)
+                record = record.withField(f"`{name}`", F.coalesce(record[name], items))
+        return record
+
+    columns = with_column_names(schema)
+    return _using(F.from_json(cleaned, schema, _STRICT_JSON).cast(columns), repaired)
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _text_keys(data_type: T.DataType) -> set[str]:
+    """The declared keys, at any depth, that hold text."""
+    if isinstance(data_type, T.ArrayType):
+        return _text_keys(data_type.elementType)
+    if not isinstance(data_type, T.StructType):
+        return set()
+    declared = [field for field in data_type if not field.metadata.get("inferred")]
+    own = {field.name for field in declared if field.dataType == T.StringType()}
+    return own.union(*(_text_keys(field.dataType) for field in declared))
+
+
+def widened(declared: T.DataType, seen: T.DataType | None) -> T.DataType:
+    """A declared type with the further keys, at any depth, of a type that was inferred from the data."""
+    if isinstance(declared, T.ArrayType) and isinstance(seen, T.ArrayType):
+        return T.ArrayType(widened(declared.elementType, seen.elementType))
+    if not (isinstance(declared, T.StructType) and isinstance(seen, T.StructType)):
+        return declared
+    further, fields = {field.name: field.dataType for field in seen}, T.StructType()
+    for field in declared:
+        fields.add(field.name, widened(field.dataType, further.pop(field.name, None)))
+    for key, data_type in further.items():
+        fields.add(key, _storable(data_type), metadata={"inferred": True})
+    return fields
 
 
 def _storable(inferred: T.DataType) -> T.DataType:
     """An inferred type as a column type: mixed, empty and always-null fields are kept as text."""
-    if isinstance(inferred, T.StructType) and 0 < len(inferred) == len(set(map(str.lower, inferred.names))):
-        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in inferred])
+    if isinstance(inferred, T.StructType) and inferred.fields:
+        return widened(T.StructType(), inferred)
     if isinstance(inferred, T.ArrayType):
         return T.ArrayType(_storable(inferred.elementType))
     if isinstance(inferred, T.FractionalType):

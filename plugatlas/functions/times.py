@@ -42,16 +42,16 @@ def period_start(instant: Column, period_micros: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(period_micros)))
 
 
-def local_clock(instant: Column, zone: Column) -> Column:
-    """What a clock in a zone shows at an instant; null unless the zone is an IANA name known to the JVM."""
-    is_named = F.contains(F.lit(_iana_zone_list()), F.concat(F.lit("|"), zone, F.lit("|")))
-    is_loadable = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone).isNotNull()
-    return F.when(is_named & is_loadable, F.convert_timezone(F.lit("UTC"), zone, utc_clock(instant)))
+def local_clock(instant: Column, zone: str) -> Column:
+    """What a clock shows at an instant in the zone that a column names; null unless that is an IANA zone."""
+    is_named = F.expr(f"`{zone}` IN {_iana_zones()}")
+    is_known_to_jvm = F.expr(f"try_make_timestamp(2000, 1, 1, 0, 0, 0, `{zone}`)").isNotNull()
+    return F.when(is_named & is_known_to_jvm, F.convert_timezone(F.lit("UTC"), F.col(zone), utc_clock(instant)))
 
 
 @functools.cache
-def _iana_zone_list() -> str:
-    return f"|{'|'.join(sorted(zoneinfo.available_timezones()))}|"
+def _iana_zones() -> tuple[str, ...]:
+    return tuple(sorted(zoneinfo.available_timezones()))
 
 
 def to_micros(moment: datetime) -> int:

@@ -8,7 +8,7 @@ Cells are cubes in the space of ``sphere.space_position``. Points should be dist
 equal ones. The shape of the tree affects the cost of a search and never its result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from plugatlas.operators.summaries import union_all
 from plugatlas.sizing import broadcast_if_small
 from plugatlas.storage.scratch import materialize_measured
 
-AXES = ("x", "y", "z")
-CELL = ("level", "x_cell", "y_cell", "z_cell")
+AXES = ["x", "y", "z"]
+CELL_INDEX = ["x_cell", "y_cell", "z_cell"]
+CELL = [*CELL_INDEX, "level"]
 
 # Each split divides every side by four.
 _SPLIT_BITS = 2
@@ -32,29 +33,28 @@ def with_position(points: DataFrame) -> DataFrame:
 
 def cell_at(root_km: float, level: int | str) -> dict[str, Column]:
     """The cell that holds a row's position, at a fixed level or at the level in a column."""
-    per_root = f"shiftleft(1L, {_SPLIT_BITS} * {level})"
-    cell = {f"{axis}_cell": F.expr(f"floor({axis} / {root_km!r}D * {per_root})") for axis in AXES}
-    return {"level": F.expr(str(level)), **cell}
+    index = (F.expr(f"floor({axis} / {root_km!r}D * shiftleft(1L, {_SPLIT_BITS} * {level}))") for axis in AXES)
+    return dict(zip(CELL, [*index, F.expr(str(level))]))
 
 
-def gap_km(box: Column) -> Column:
-    """The distance from a row's position to the nearest spot of a box."""
-    return _length(lambda axis: F.greatest(box[f"{axis}_min"] - F.col(axis), F.col(axis) - box[f"{axis}_max"], F.lit(0.0)))
+def gap_sql(box: str) -> str:
+    """SQL for the squared distance from a row's position to the nearest spot of a box."""
+    return _squared_length(f"greatest({box}.{{axis}}_min - {{axis}}, {{axis}} - {box}.{{axis}}_max, 0D)")
 
 
-def reach_km(box: Column) -> Column:
-    """The distance from a row's position to the farthest corner of a box."""
-    return _length(lambda axis: F.greatest(F.col(axis) - box[f"{axis}_min"], box[f"{axis}_max"] - F.col(axis)))
+def reach_sql(box: str) -> str:
+    """SQL for the squared distance from a row's position to the farthest corner of a box."""
+    return _squared_length(f"greatest({{axis}} - {box}.{{axis}}_min, {box}.{{axis}}_max - {{axis}})")
 
 
-def line_km(position: Column) -> Column:
-    """The distance from a row's position to that in a struct."""
-    return _length(lambda axis: position[axis] - F.col(axis))
+def line_sql(prefix: str) -> str:
+    """SQL for the squared distance from a row's position to the one whose three names have a prefix."""
+    # This is the innermost step of every search, and a product is several times faster than pow.
+    return " + ".join(f"({prefix}{axis} - {axis}) * ({prefix}{axis} - {axis})" for axis in AXES)
 
 
-def _length(along: Callable[[str], Column]) -> Column:
-    x, y, z = map(along, AXES)
-    return F.sqrt(x**2 + y**2 + z**2)
+def _squared_length(along_axis: str) -> str:
+    return " + ".join(f"pow({along_axis.format(axis=axis)}, 2)" for axis in AXES)
 
 
 class CellTree:
@@ -65,92 +65,76 @@ class CellTree:
     """
 
     def __init__(
-        self,
-        points: DataFrame,
-        root_km: float,
-        leaf_points: int,
-        max_depth: int,
-        stride: int,
-        same: Sequence[str] = (),
+        self, points: DataFrame, root_km: float, leaf_points: int, max_depth: int, stride: int, same: Sequence[str] = ()
     ):
-        self.key = [*same, *CELL]
-        self.depth = 0
+        self.key = [*CELL, *same]
         self._points, self._root_km, self._same = points, root_km, list(same)
-        self._crowded = self._find_crowded(leaf_points, max_depth, stride)
+        self._crowded, self.depth = self._find_crowded(leaf_points, max_depth, stride)
         self._splits = self._describe_splits() if self.depth else []
 
     def members(self) -> DataFrame:
         """Each point once for every cell of the tree that holds it, with whether that cell ``is_leaf``."""
         if not self.depth:
             return self._points.withColumns({**cell_at(self._root_km, 0), "is_leaf": F.lit(True)})
-        parent = [*self._same, *(f"parent_{name}" for name in CELL)]
+        parent = [*(f"parent_{name}" for name in CELL), *self._same]
         return (
             self._at_levels(self._points, 0, self.depth)
-            .withColumns({f"parent_{name}": value for name, value in _parent_cell().items()})
+            .withColumns(dict(zip(parent, _parent_cell())))
             .join(self._crowded.toDF(*parent).withColumn("in_tree", F.lit(True)), parent, "left")
             .where(F.col("in_tree") | (F.col("level") == 0))
             .join(self._crowded.withColumn("is_split", F.lit(True)), self.key, "left")
             .select(*self._points.columns, *CELL, F.col("is_split").isNull().alias("is_leaf"))
         )
 
-    def descend(self, searches: DataFrame, level: int, chosen: Column | None = None) -> DataFrame:
+    def descend(self, searches: DataFrame, level: int, chosen: str = "parts") -> DataFrame:
         """Move each search that stands in a crowded cell of this level into the cell's parts.
 
-        ``chosen`` may narrow the array column ``parts``. The result has the column ``part``: the bounding
-        box of the part's points, their number, and the position of one of them. It is null for searches
-        that stayed where they were.
+        ``chosen`` is SQL that may narrow the array ``parts``. The result has the column ``part``: the
+        bounding box of the part's points, their number, and the position of one of them. It is null for
+        searches that stayed where they were.
         """
         moved = searches.join(self._splits[level], self.key, "left")
-        moved = moved.withColumn("part", F.explode_outer("parts" if chosen is None else chosen)).drop("parts")
-        return moved.withColumns({name: F.coalesce(f"part.{name}", name) for name in CELL})
+        moved = moved.withColumn("part", F.explode_outer(F.expr(chosen))).drop("parts")
+        return moved.withColumns({name: F.expr(f"coalesce(part.{name}, {name})") for name in CELL})
 
     def _at_levels(self, points: DataFrame, first: int, last: int) -> DataFrame:
         levelled = points.withColumn("level", F.explode(F.sequence(F.lit(first), F.lit(last))))
         return levelled.withColumns(cell_at(self._root_km, "level"))
 
-    def _find_crowded(self, leaf_points: int, max_depth: int, stride: int) -> DataFrame:
-        found, total, inside = [], 0, self._points
+    def _find_crowded(self, leaf_points: int, max_depth: int, stride: int) -> tuple[DataFrame, int]:
+        """The crowded cells of all levels, and the number of levels that have any."""
+        found, total, depth, inside = [], 0, 0, self._points
         for first in range(0, max_depth, stride):
             last = min(first + stride, max_depth) - 1
             sizes = self._at_levels(inside, first, last).groupBy(*self.key).count()
             crowded, measured = materialize_measured(
-                sizes.where(F.col("count") > leaf_points).drop("count"),
-                cells=F.count("*"),
-                depth=F.max("level") + 1,
+                sizes.where(F.col("count") > leaf_points).drop("count"), cells=F.count("*"), depth=F.max("level") + 1
             )
             found.append(crowded)
-            total += measured["cells"]
-            self.depth = measured["depth"] or self.depth
-            if self.depth <= last:
+            total, depth = total + measured["cells"], measured["depth"] or depth
+            if depth <= last:
                 break
             placed = self._points.withColumns(cell_at(self._root_km, last))
             inside = placed.join(broadcast_if_small(crowded, measured["cells"]), self.key, "left_semi")
-        return broadcast_if_small(union_all(found), total)
+        return broadcast_if_small(union_all(found), total), depth
 
     def _describe_splits(self) -> list[DataFrame]:
         """For each level, its crowded cells with their at most 64 ``parts``."""
-        scrambled = F.xxhash64(*AXES)
-        parts = (
-            self.members()
-            .where(F.col("level") > 0)
-            .groupBy(*self.key)
-            .agg(
-                F.count("*").alias("points"),
-                *(F.min(axis).alias(f"{axis}_min") for axis in AXES),
-                *(F.max(axis).alias(f"{axis}_max") for axis in AXES),
-                *(F.min_by(axis, scrambled).alias(axis) for axis in AXES),
-            )
+        description = F.struct(
+            *CELL,
+            F.count("*").alias("points"),
+            *(F.min(axis).alias(f"{axis}_min") for axis in AXES),
+            *(F.max(axis).alias(f"{axis}_max") for axis in AXES),
+            *(F.min_by(axis, F.xxhash64(*AXES)).alias(axis) for axis in AXES),
         )
-        parent = (value.alias(name) for name, value in _parent_cell().items())
-        part = F.struct(*parts.columns[len(self._same) :]).alias("part")
-        splits = parts.select(*self._same, *parent, part).groupBy(*self.key)
-        at_level = [F.col("level") == level for level in range(self.depth)]
-        stored, sizes = materialize_measured(
-            splits.agg(F.collect_list("part").alias("parts")),
-            **{f"level_{level}": F.sum(F.when(at, F.size("parts"))) for level, at in enumerate(at_level)},
+        parts = self.members().where(F.col("level") > 0).groupBy(*self.key).agg(description.alias("part"))
+        at_level = {f"level_{level}": F.col("level") == level for level in range(self.depth)}
+        splits, sizes = materialize_measured(
+            parts.groupBy(*_parent_cell(), *self._same).agg(F.collect_list("part").alias("parts")),
+            **{name: F.sum(F.when(is_at, F.size("parts"))) for name, is_at in at_level.items()},
         )
-        return [broadcast_if_small(stored.where(at), sizes[f"level_{level}"]) for level, at in enumerate(at_level)]
+        return [broadcast_if_small(splits.where(is_at), sizes[name]) for name, is_at in at_level.items()]
 
 
-def _parent_cell() -> dict[str, Column]:
-    return {"level": F.col("level") - 1, **{name: F.shiftright(name, _SPLIT_BITS) for name in CELL[1:]}}
+def _parent_cell() -> list[Column]:
+    return [*(F.shiftright(name, _SPLIT_BITS).alias(name) for name in CELL_INDEX), (F.col("level") - 1).alias("level")]

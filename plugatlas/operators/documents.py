@@ -6,48 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plugatlas import schemas
-from plugatlas.functions.json_values import decode_fields, is_object
+from plugatlas.functions.json_values import decode_object, holds_only_objects, parse_whole, widened
+from plugatlas.schemas import SITE_JSON
 
 LOADABLE = ("ok", "empty")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def with_verdict(documents: DataFrame, text: Column) -> DataFrame:
-    """Add a ``verdict`` on each text and, if it can be loaded, its ``records`` as variants.
-
-    The verdicts are ``unreadable``, ``malformed``, ``not_array``, ``not_records``, ``empty`` and ``ok``.
+    """Add a ``verdict`` on each text and, if it can be loaded, the JSON texts of its ``records``.
 
-    Spark's parser stops after the first JSON value and ignores what follows. So the text is parsed inside
-    an outer array, followed by its own hash: it is exactly one value if the hash comes out second.
+    The verdicts are ``unreadable``, ``malformed``, ``not_array``, ``not_records``, ``empty`` and ``ok``. Only
+    a text that is no array is parsed a second time, to learn whether it is JSON at all.
     """
-    # JSON allows a key to be repeated, but by default Spark refuses such an object as a variant.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
-
-    def is_sealed(parts: Column, second: Column, path: str) -> Column:
-        return ((F.size(parts) == 2) & (F.try_variant_get(second, path, "bigint") == seal)).eqNullSafe(True)
-
-    arrays, values, records = F.col("_arrays"), F.col("_values"), F.get("_arrays", 0)
-    is_array = is_sealed(arrays, F.get(F.get(arrays, 1), 0), "$") & records.isNotNull()
-    array_verdict = (
-        F.when(~F.forall(records, lambda record: is_object(record)), "not_records")
-        .when(F.size(records) == 0, "empty")
-        .otherwise("ok")
-    )
+    records = F.col("records")
+    is_json = parse_whole(text, "string").isNotNull()
     verdict = (
         F.when(text.isNull(), "unreadable")
-        .when(is_array, array_verdict)
-        .when(is_sealed(values, F.get(values, 1), "$[0]"), "not_array")
-        .otherwise("malformed")
+        .when(records.isNull(), F.when(is_json, "not_array").otherwise("malformed"))
+        .when(F.size(records) == 0, "empty")
+        .when(holds_only_objects(text, records), "ok")
+        .otherwise("not_records")
     )
-    parsed = _computed_once(documents, "_arrays", F.from_json(sealed, "array<array<variant>>", _STRICT_JSON))
-    second_look = F.when(~is_array, F.from_json(sealed, "array<variant>", _STRICT_JSON))
-    judged = _computed_once(parsed.withColumn("_values", second_look), "verdict", verdict)
-    loadable = F.when(F.col("verdict").isin(*LOADABLE), records)
-    return judged.withColumn("records", loadable).drop("_arrays", "_values")
+    parsed = _computed_once(documents, "records", F.get(parse_whole(text, "array<string>"), 0))
+    judged = _computed_once(parsed, "verdict", verdict)
+    return judged.withColumn("records", F.when(F.col("verdict").isin(*LOADABLE), records))
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -55,19 +37,27 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def site_records(documents: DataFrame, *kept: str | Column, keep_unknown: bool = False) -> DataFrame:
+def site_records(documents: DataFrame, *kept: str, keep_unknown: bool = False) -> DataFrame:
     """One row per record: the ``kept`` columns, ``record_no`` from 1, and the site record's columns.
 
-    ``keep_unknown`` takes one more pass to infer the schema from all records, and keeps the fields that
-    the site record does not declare.
+    ``keep_unknown`` takes one more pass to infer the schema from all records, and keeps the fields that the
+    site record does not declare.
     """
-    records = documents.select("*", F.posexplode("records").alias("_place", "_record"))
-    seen = _inferred_type(records) if keep_unknown else None
-    fields = decode_fields(F.col("_record"), schemas.SITE_JSON, seen)
-    return records.select(*kept, (F.col("_place") + 1).alias("record_no"), *fields)
+    schema = widened(SITE_JSON, _inferred_type(documents)) if keep_unknown else SITE_JSON
+    return (
+        documents.select(*kept, F.posexplode("records").alias("place", "text"))
+        .withColumns({"record_no": F.col("place") + 1, "record": decode_object(F.col("text"), schema)})
+        .select(*kept, "record_no", "record.*")
+    )
+
+
+def untyped_records(documents: DataFrame, *kept: Column) -> DataFrame:
+    """One row per record: the ``kept`` columns, and the record as the variant ``value``."""
+    # JSON allows a key to be repeated, but by default Spark refuses such an object as a variant.
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return documents.select(*kept, F.explode("records").alias("value")).withColumn("value", F.parse_json("value"))
 
 
-def _inferred_type(records: DataFrame) -> T.DataType:
-    described = records.agg(F.schema_of_variant_agg("_record")).first()[0]
-    ddl = re.sub("(`[^`]*`)|OBJECT<", lambda found: found.group(1) or "STRUCT<", described)
-    return T.DataType.fromDDL(ddl)
+def _inferred_type(documents: DataFrame) -> T.DataType:
+    described = untyped_records(documents).agg(F.schema_of_variant_agg("value")).first()[0]
+    return T.DataType.fromDDL(re.sub("(`[^`]*`)|OBJECT<", lambda found: found.group(1) or "STRUCT<", described))

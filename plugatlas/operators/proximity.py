@@ -1,30 +1,34 @@
-"""Exact neighbour searches on the globe that do not list the pairs of a crowd."""
+"""An exact search within a radius that does not list the pairs of a crowd."""
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugatlas.functions.sphere import chord_km, distance_km
-from plugatlas.operators.cell_tree import AXES, CELL, CellTree, cell_at, gap_km, line_km, reach_km, with_position
-from plugatlas.sizing import spread
-from plugatlas.storage.scratch import materialize
+from plugatlas.functions.sphere import chord_km
+from plugatlas.operators.cell_tree import (
+    AXES,
+    CELL,
+    CELL_INDEX,
+    CellTree,
+    cell_at,
+    gap_sql,
+    line_sql,
+    reach_sql,
+    with_position,
+)
+from plugatlas.operators.records import POINT
+from plugatlas.sizing import broadcast_if_small, end_generated_code, spread_by
+from plugatlas.storage.scratch import materialize, materialize_counted
 
-RADIUS_LEAF_POINTS = 256
-NEAREST_LEAF_POINTS = 64
+LEAF_POINTS = 256
 
-# One cube of this size holds the Earth, and sixteen splits take it down to a few millimetres.
-_GLOBE_KM = 16_384.0
-_GLOBE_DEPTH = 16
-
-# Distances tie if they agree to the millimetre, so a search keeps what is up to two farther than its best.
-_TIE_DECIMALS = 6
-_TIE_KM = 2e-6
+Totals = Mapping[str, Callable[[str], Column]]
 
 
 def _root_km(radius_km: float) -> float:
-    """A search ball spans two root cells per axis, and a cell one level down is narrower than the radius."""
-    return 2 * chord_km(radius_km)
+    """A search ball fits two root cells per axis, and the diagonal of a cell one level down fits the radius."""
+    return 2.01 * chord_km(radius_km)
 
 
 def gather_points(sites: DataFrame, radius_km: float, same: Sequence[str] = ()) -> DataFrame:
@@ -33,23 +37,20 @@ def gather_points(sites: DataFrame, radius_km: float, same: Sequence[str] = ())
     A patch is a cell so small that all its points are within the radius of each other. ``point_id`` and
     ``patch_id`` are the smallest site id of each; ``sites`` and ``patch_sites`` count their sites.
     """
-    points = sites.groupBy(*same, "latitude", "longitude").agg(
-        F.min("site_id").alias("point_id"), F.count("*").alias("sites")
-    )
-    placed = with_position(points).withColumns(cell_at(_root_km(radius_km), 1)).drop(*AXES, "level")
-    patch = [*same, *CELL[1:]]
+    points = sites.groupBy(*POINT, *same).agg(F.min("site_id").alias("point_id"), F.count("*").alias("sites"))
+    placed, patch = with_position(points).withColumns(cell_at(_root_km(radius_km), 1)), [*CELL_INDEX, *same]
     patches = placed.groupBy(*patch).agg(F.min("point_id").alias("patch_id"), F.sum("sites").alias("patch_sites"))
-    return materialize(placed.join(patches, patch).drop(*CELL))
+    return materialize(placed.join(patches, patch).drop(*AXES, *CELL))
 
 
 def within_radius(
     probes: DataFrame,
     targets: DataFrame,
     radius_km: float,
-    totals: Mapping[str, Callable[[str], Column]] | None = None,
+    totals: Totals | None = None,
     by: Sequence[str] = (),
     same: Sequence[str] = (),
-    leaf_points: int = RADIUS_LEAF_POINTS,
+    leaf_points: int = LEAF_POINTS,
 ) -> DataFrame:
     """Each probe beside what lies within the radius of it and agrees with it in the columns ``same``.
 
@@ -62,72 +63,44 @@ def within_radius(
     one. The columns ``by`` must then be constant within a patch.
     """
     reach, root_km = chord_km(radius_km), _root_km(radius_km)
+    in_reach = f"<= {reach * reach!r}D"
     tree = CellTree(with_position(targets), root_km, leaf_points, max_depth=10, stride=2, same=same)
-    searches = with_position(spread(probes)).withColumns({"level": F.lit(0), "is_whole": F.lit(False)})
-    for axis in AXES:
-        ends = (F.floor((F.col(axis) + offset) / root_km) for offset in (-reach, reach))
-        searches = searches.withColumn(f"{axis}_cell", F.explode(F.sequence(*ends)))
+
+    searches = with_position(spread_by(probes, *POINT))
     if tree.depth:
-        part, parts = F.col("part"), F.when(~F.col("is_whole"), F.col("parts"))
-        sure_hit = F.nullif(F.slice(F.filter(parts, lambda box: reach_km(box) <= reach), 1, 1), F.array())
-        is_touched = part.isNull() | (gap_km(part) <= reach)
-        is_whole = F.when(part.isNull(), F.col("is_whole")).otherwise(reach_km(part) <= reach)
-        for level in range(tree.depth):
-            chosen = F.coalesce(sure_hit, parts) if level > 0 and not totals else parts
-            searches = tree.descend(searches, level, chosen).where(is_touched).withColumn("is_whole", is_whole)
-    is_near = F.col("is_whole") | (line_km(F.col("position")) <= reach)
-    found = searches.join(_findings(tree, totals or {}, by), [*tree.key, "is_whole"]).where(is_near)
-    return found.select(*probes.columns, *by, *(totals or ()))
-
-
-def _findings(tree: CellTree, totals: Mapping[str, Callable[[str], Column]], by: Sequence[str]) -> DataFrame:
-    """What a search can end on: the single targets of a leaf, or the totals of a whole cell."""
-    members = tree.members()
-    singles = members.where("is_leaf").select(
-        *tree.key, *by, *totals, F.struct(*AXES).alias("position"), F.lit(False).alias("is_whole")
+        # Neighbours then search one after another, and find each other's targets in the processor's cache.
+        searches = searches.sortWithinPartitions(*cell_at(root_km, 1).values(), *same, *cell_at(root_km, 3).values())
+    lowest = [F.floor((F.col(axis) - reach) / root_km) for axis in AXES]
+    searches = (
+        searches.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns({index: lowest[bit] + F.getbit("corner", F.lit(bit)) for bit, index in enumerate(CELL_INDEX)})
+        .withColumns({"level": F.lit(0), "is_whole": F.lit(False)})
+    )
+    sure_hit = f"nullif(slice(filter(parts, box -> {reach_sql('box')} {in_reach}), 1, 1), array())"
+    for level in range(tree.depth):
+        chosen = f"coalesce({sure_hit}, parts)" if level > 0 and not totals else "parts"
+        searches = end_generated_code(
+            tree.descend(searches, level, f"if(is_whole, NULL, {chosen})")
+            .where(f"part IS NULL OR {gap_sql('part')} {in_reach}")
+            .withColumn("is_whole", F.expr(f"is_whole OR ({reach_sql('part')} {in_reach}) IS TRUE"))
+            .drop("part", "corner")
+        )
+    return (
+        searches.join(_findings(tree, totals or {}, by), [*tree.key, "is_whole"])
+        .where(f"is_whole OR {line_sql('target_')} {in_reach}")
+        .select(*probes.columns, *by, *(totals or ()))
     )
-    if not tree.depth:
-        return singles
-    combined = (combine(name).alias(name) for name, combine in totals.items())
-    cells = members.where(F.col("level") > 0).groupBy(*tree.key, *by)
-    return singles.unionByName(cells.agg(F.lit(True).alias("is_whole"), *combined), allowMissingColumns=True)
 
 
-def nearest_other(sites: DataFrame, targets: DataFrame, leaf_points: int = NEAREST_LEAF_POINTS) -> DataFrame:
-    """For each site, the nearest target with another ``site_id``, at any distance; ties go to the smallest.
+def _findings(tree: CellTree, totals: Totals, by: Sequence[str]) -> DataFrame:
+    """What a search can end on: the single targets of a leaf, or the totals of a whole cell.
 
-    This is branch and bound. On each level a site learns of one real target in every part around it, which
-    bounds its answer, and goes on only into the few parts that come nearer than that bound.
+    The searches outnumber these many times, and no cell has many of them, so they are the side to hash.
     """
-    # A site can rule out only itself, so no more than two targets at one point can ever be chosen.
-    rank = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy("site_id"))
-    eligible = targets.select("site_id", "latitude", "longitude", rank.alias("rank")).where(F.col("rank") <= 2)
-    tree = CellTree(materialize(with_position(eligible)), _GLOBE_KM, leaf_points, _GLOBE_DEPTH, stride=8)
-
-    part, per_site = F.col("part"), Window.partitionBy("site_id")
-    known_km = F.when(F.col("witness_km") > 0, F.col("witness_km")).when(part["points"] > 1, reach_km(part))
-    measures = {"gap_km": F.when(part.isNull(), F.col("gap_km")).otherwise(gap_km(part)), "witness_km": line_km(part)}
-    is_promising = F.col("gap_km") <= F.col("bound_km") + _TIE_KM
-    searches = with_position(spread(sites.select("site_id", "latitude", "longitude"), "site_id"))
-    searches = searches.withColumns({**cell_at(_GLOBE_KM, 0), "gap_km": F.lit(0.0), "bound_km": F.lit(_GLOBE_KM)})
-    for level in range(tree.depth):
-        searches = (
-            tree.descend(searches, level)
-            .withColumns(measures)
-            .where(is_promising)
-            .withColumn("bound_km", F.min(F.least("bound_km", known_km)).over(per_site))
-            .where(is_promising)
-        )
-
-    target = F.struct("site_id", "latitude", "longitude", *AXES).alias("target")
-    leaves = tree.members().where("is_leaf").select(*CELL, target)
-    distance = distance_km(*map(F.col, ("latitude", "longitude", "target.latitude", "target.longitude")))
-    choice = F.struct(F.round(distance, _TIE_DECIMALS), F.col("target.site_id"), distance.alias("km"))
-    best = (
-        searches.join(leaves, list(CELL))
-        .where(F.col("target.site_id") != F.col("site_id"))
-        .where(line_km(F.col("target")) <= F.col("bound_km") + _TIE_KM)
-        .groupBy("site_id")
-        .agg(F.min(choice)["site_id"].alias("nearest_site_id"), F.min(choice)["km"].alias("distance_km"))
-    )
-    return sites.select("site_id").join(best, "site_id", "left")
+    members, position = tree.members(), (F.col(axis).alias(f"target_{axis}") for axis in AXES)
+    singles = members.where("is_leaf").select(*tree.key, *by, *totals, *position, F.lit(False).alias("is_whole"))
+    if tree.depth:
+        combined = (combine(name).alias(name) for name, combine in totals.items())
+        cells = members.where(F.col("level") > 0).groupBy(*tree.key, *by).agg(F.lit(True).alias("is_whole"), *combined)
+        singles = singles.unionByName(cells, allowMissingColumns=True)
+    return broadcast_if_small(*materialize_counted(singles), otherwise="shuffle_hash")

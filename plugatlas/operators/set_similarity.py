@@ -6,63 +6,74 @@ tokens. Only those are joined on, so the tokens that most sets have never make a
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugatlas.sizing import broadcast_if_small, spread
-from plugatlas.storage.scratch import materialize_counted
+from plugatlas.sizing import broadcast_if_small, spread_by
+from plugatlas.storage.scratch import materialize, materialize_counted
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``set_a``, ``set_b`` of one ``block`` whose ``similarity`` reaches the threshold, once each.
 
-    ``sets`` has a unique ``set_id``, a ``block`` and an array of distinct ``tokens``.
+    ``sets`` has a unique ``set_id``, a ``block`` and a non-empty array of distinct ``tokens``.
     """
-    size, small, large = F.col("size"), F.col("small.size"), F.col("large.size")
+    ranked = _rank_tokens(sets)
+    ranks = ranked.select("set_id", "ranks")
+    common = F.size(F.array_intersect("ranks_a", "ranks_b"))
+    either = F.size("ranks_a") + F.size("ranks_b") - common
+    return (
+        _candidates(ranked, threshold)
+        .join(ranks.toDF("set_a", "ranks_a"), "set_a")
+        .join(ranks.toDF("set_b", "ranks_b"), "set_b")
+        .where(common >= _needed_in_common(F.size("ranks_a"), F.size("ranks_b"), threshold))
+        .select("set_a", "set_b", (common / either).alias("similarity"))
+    )
 
-    def prefix(share_in_common: Fraction) -> Column:
-        return F.col("place") <= size - _ceiling(size, share_in_common) + 1
 
-    probes = _ranked_tokens(sets).where(prefix(threshold))
+def _rank_tokens(sets: DataFrame) -> DataFrame:
+    """Each set as the sorted ``ranks`` of its tokens by rarity, and as a ``signature`` of one bit per token."""
+    tokens = spread_by(sets, "set_id").select("set_id", "block", F.explode_outer("tokens").alias("token"))
+    by_rarity = tokens.groupBy("token").count().orderBy("count", "token")
+    vocabulary = materialize_counted(by_rarity.select("token", F.monotonically_increasing_id().alias("rank")))
+    return materialize(
+        tokens.join(broadcast_if_small(*vocabulary), "token")
+        .groupBy("set_id", "block")
+        .agg(
+            F.sort_array(F.collect_list("rank")).alias("ranks"),
+            F.bit_or(F.expr("shiftleft(1L, hash(token))")).alias("signature"),
+        )
+    )
+
+
+def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that share a rare token, and that neither its place nor their signatures rule out."""
     # The smaller set of a pair must have more of its tokens in common, so it needs a shorter prefix.
-    index = probes.where(prefix(2 * threshold / (1 + threshold)))
-    needed = _ceiling(small + large, threshold / (1 + threshold))
+    index = _prefixes(ranked, 2 * threshold / (1 + threshold)).alias("small")
+    probes = _prefixes(ranked, threshold).alias("large")
+    small, large = F.col("small.size"), F.col("large.size")
+    needed = _needed_in_common(small, large, threshold)
     is_ordered = (small < large) | ((small == large) & (F.col("small.set_id") < F.col("large.set_id")))
-    has_room = F.least(small - F.col("small.place"), large - F.col("large.place")) + 1 >= needed
+    has_room = F.least(small - F.col("small.place"), large - F.col("large.place")) >= needed
     # Each bit in which two signatures differ proves a token that only one of the sets has.
     differing = F.bit_count(F.col("small.signature").bitwiseXOR(F.col("large.signature")))
-    candidates = (
-        index.alias("small")
-        .join(probes.alias("large"), ["block", "token"])
+    return (
+        index.join(probes, ["rank", "block"])
         .where(is_ordered & has_room & (differing <= small + large - 2 * needed))
         .select(F.col("small.set_id").alias("set_a"), F.col("large.set_id").alias("set_b"))
         .distinct()
     )
-    tokens = sets.select("set_id", "tokens")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    either = F.size("tokens_a") + F.size("tokens_b") - common
-    return (
-        candidates.join(tokens.toDF("set_a", "tokens_a"), "set_a")
-        .join(tokens.toDF("set_b", "tokens_b"), "set_b")
-        .where(common * threshold.denominator >= either * threshold.numerator)
-        .select("set_a", "set_b", (common / either).alias("similarity"))
-    )
 
 
-def _ranked_tokens(sets: DataFrame) -> DataFrame:
-    """One row per token of a set, with its ``place`` by rarity, and the set's ``size`` and ``signature``."""
-    tokens = spread(sets, "set_id").select("set_id", "block", F.explode_outer("tokens").alias("token"))
-    frequencies, vocabulary = materialize_counted(tokens.groupBy("token").count())
-    by_rarity = Window.partitionBy("set_id").orderBy("count", "token")
-    whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return tokens.join(broadcast_if_small(frequencies, vocabulary), "token").select(
-        "set_id",
-        "block",
-        "token",
-        F.row_number().over(by_rarity).alias("place"),
-        F.count("*").over(whole_set).alias("size"),
-        F.bit_or(F.expr("shiftleft(1L, hash(token))")).over(whole_set).alias("signature"),
-    )
+def _prefixes(ranked: DataFrame, share_in_common: Fraction) -> DataFrame:
+    """The rarest tokens of each set: one more than it can have to itself."""
+    size = F.size("ranks")
+    prefix = F.posexplode(F.slice("ranks", 1, (size - _ceiling(size, share_in_common) + 1).cast("int")))
+    return ranked.select("set_id", "block", "signature", size.alias("size"), prefix.alias("place", "rank"))
+
+
+def _needed_in_common(size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    return _ceiling(size_a + size_b, threshold / (1 + threshold))
 
 
 def _ceiling(count: Column, share: Fraction) -> Column:

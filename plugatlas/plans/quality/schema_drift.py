@@ -3,80 +3,73 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugatlas.functions.json_values import elements, members, scalar_type
 from plugatlas.jobs import job
+from plugatlas.operators.documents import untyped_records
 from plugatlas.operators.snapshots import beside_previous
 from plugatlas.sources.datasets import LANDING_FILES
 from plugatlas.sources.landing import check_files, snapshot_folder
 from plugatlas.storage.scratch import materialize_measured
 
-# Levels of nesting opened in the first pass over the files. The site record has five.
-FIRST_PASS_DEPTH = 6
+# Levels of nesting opened in the first pass over the files. The site record has four.
+FIRST_PASS_DEPTH = 4
 
 
 def infer_fields(files: DataFrame) -> DataFrame:
     """The type and number of non-null values of every field, at any depth, of each snapshot.
 
-    Records are opened level by level within one stage, and only a tally per field and kind of value is
-    shuffled. If something is still unopened at the bottom, the pass is repeated to twice the depth.
+    Records are opened level by level within one stage, and only a tally of what was found is shuffled. If
+    something is still unopened at the bottom, the pass is repeated to twice the depth.
     """
-    records = check_files(files).select(snapshot_folder().alias("folder"), F.explode("records").alias("value"))
-    depth = FIRST_PASS_DEPTH
+    records, depth = untyped_records(check_files(files), snapshot_folder().alias("folder")), FIRST_PASS_DEPTH
     while True:
-        tally, measured = materialize_measured(_tally(records, depth), unopened=F.sum("unopened"))
+        is_unopened = F.col(f"kind_{depth - 1}").isin("OBJECT", "ARRAY")
+        trails, measured = materialize_measured(_tally_trails(records, depth), unopened=F.count_if(is_unopened))
         if not measured["unopened"]:
             break
         depth *= 2
     is_filled = F.col("kind") != "VOID"
     return (
-        tally.where("is_field")
+        trails.select("folder", "count", F.inline(F.array_compact(_fields_on_trail(depth))))
         .groupBy("folder", "field_path")
         .agg(
             _common_type(F.collect_set(F.when(is_filled, F.col("kind")))).alias("inferred_type"),
-            F.sum(F.when(is_filled, F.col("occurrences")).otherwise(0)).alias("filled_values"),
+            F.sum(F.when(is_filled, F.col("count")).otherwise(0)).alias("filled_values"),
         )
     )
 
 
-def _tally(records: DataFrame, depth: int) -> DataFrame:
-    nodes = records.select("folder", F.inline(F.array(_node(F.lit(None), F.lit(False), value=F.col("value")))))
-    for _ in range(depth):
-        nodes = _open_one_level(nodes)
-    return nodes.groupBy("folder", "field_path", "is_field", "kind").agg(
-        F.count("*").alias("occurrences"), F.count("value").alias("unopened")
-    )
-
-
-def _node(path: Column, is_field: Column, kind: Column | None = None, value: Column | None = None) -> Column:
-    """A JSON value at a path: still unopened, or reduced to its kind. Array elements are not fields."""
-    return F.struct(
-        path.cast("string").alias("field_path"),
-        is_field.alias("is_field"),
-        F.lit(kind).cast("string").alias("kind"),
-        F.lit(value).cast("variant").alias("value"),
-    )
+def _tally_trails(records: DataFrame, depth: int) -> DataFrame:
+    """Count the trails from a record down to its innermost values.
 
-
-def _open_one_level(nodes: DataFrame) -> DataFrame:
-    """Reduce each unopened node to its kind, and add its members or elements as unopened nodes."""
-    path, value = F.col("field_path"), F.col("value")
+    For each level a trail has the key, which is null inside an array, the kind of the value, and whether
+    that is the first one in its object or array.
+    """
+    members = F.try_variant_get("value", "$", "map<string,variant>")
+    elements = F.try_variant_get("value", "$", "array<variant>")
     kind = (
-        F.when(value.isNull(), F.col("kind"))
-        .when(F.col("members").isNotNull(), "OBJECT")
+        F.when(F.col("members").isNotNull(), "OBJECT")
         .when(F.col("elements").isNotNull(), "ARRAY")
-        .otherwise(scalar_type(value))
-    )
-    itself = F.array(_node(path, F.col("is_field"), kind))
-    inside = F.coalesce(
-        F.transform(
-            F.map_entries("members"),
-            lambda entry: _node(F.concat_ws(".", path, entry["key"]), F.lit(True), value=entry["value"]),
-        ),
-        F.transform("elements", lambda element: _node(path, F.lit(False), value=element)),
-        F.array(),
+        .otherwise(F.substring_index(F.schema_of_variant("value"), "(", 1))
     )
-    opened = nodes.withColumns({"members": members(value), "elements": elements(value)})
-    return opened.select("folder", F.inline(F.concat(itself, inside)))
+    inside = F.posexplode_outer(F.coalesce(F.map_values("members"), "elements")).alias("place", "value")
+    opened, trail = {"members": members, "elements": elements}, ["folder"]
+    nodes = records.withColumns(opened)
+    for level in range(depth):
+        step = {f"key_{level}": F.get("keys", "place"), f"kind_{level}": kind, f"first_{level}": F.col("place") == 0}
+        nodes = nodes.select(*trail, F.map_keys("members").alias("keys"), inside).withColumns(opened).withColumns(step)
+        trail += step
+    return nodes.groupBy(*trail).count()
+
+
+def _fields_on_trail(depth: int) -> Column:
+    """The fields that a trail counts for. One with several values inside is counted on the trail to the first."""
+    fields, is_counted = [], F.lit(True)
+    for level in reversed(range(depth)):
+        path = F.concat_ws(".", *(f"key_{above}" for above in range(level + 1)))
+        field = F.struct(path.alias("field_path"), F.col(f"kind_{level}").alias("kind"))
+        fields.append(F.when(is_counted & F.col(f"key_{level}").isNotNull(), field))
+        is_counted &= F.coalesce(f"first_{level}", F.lit(True))
+    return F.array(*fields)
 
 
 def _common_type(kinds: Column) -> Column:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from plugatlas.functions.equipment import site_connectors, site_fast_connectors
 from plugatlas.jobs import job
-from plugatlas.operators.proximity import nearest_other, within_radius
+from plugatlas.operators.nearest import nearest_other
+from plugatlas.operators.proximity import within_radius
 from plugatlas.operators.records import POINT, located_sites
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
+_SCOPE = ["is_own", "scope"]
+
 
 def find_nearest_fast(records: DataFrame) -> DataFrame:
     """For each located site, the nearest other site with a fast connector."""
@@ -20,58 +23,49 @@ def find_nearest_fast(records: DataFrame) -> DataFrame:
 def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """For each located site, its neighbours, and the sites, operators and connectors of its rivals.
 
-    Rivals are counted as all operated sites around a point less those of the site's own operator. Neither
-    term depends on the site itself, so sites that share a point share one search.
+    Every site is searched for in two scopes: among all sites, and among those of its own operator. Its rivals
+    are the difference. Neither total depends on the site itself, so sites at one point share their searches.
     """
-    sites = materialize(located_sites(records, "operatorid", connectors=site_connectors()))
-    holdings = materialize(
-        sites.groupBy(*POINT, "operatorid").agg(F.count("*").alias("sites"), F.sum("connectors").alias("connectors"))
+    is_operated, is_own = F.col("operatorid").isNotNull(), F.col("is_own")
+    scoped = (
+        materialize(located_sites(records, "operatorid", own_connectors=site_connectors()))
+        .withColumn("is_own", F.explode(F.lit([False, True])))
+        .where(is_operated | ~is_own)
+        .withColumn("scope", F.when(is_own, F.col("operatorid")).otherwise(0))
     )
-    rivals = {
-        "rival_sites": F.col("operated_sites") - F.col("own_sites"),
-        "rival_operators": F.when(F.col("operatorid").isNotNull(), F.col("operators") - 1),
-        "rival_connectors": F.col("operated_connectors") - F.col("own_connectors"),
-    }
+    sign = F.when(is_own, -1).when(is_operated, 1).otherwise(0)
     return (
-        sites.join(_all_around(holdings, radius_km), POINT)
-        .join(_own_around(holdings, radius_km), [*POINT, "operatorid"], "left")
-        .select(
-            "site_id",
-            (F.col("sites") - 1).alias("nearby_sites"),
-            *(F.zeroifnull(count).alias(name) for name, count in rivals.items()),
+        scoped.join(_totals_around(scoped, radius_km), [*POINT, *_SCOPE])
+        .groupBy("site_id")
+        .agg(
+            (F.max("all_sites") - 1).alias("nearby_sites"),
+            *(F.sum(sign * F.col(name)).alias(f"rival_{name}") for name in ("sites", "operators", "connectors")),
         )
     )
 
 
-def _all_around(holdings: DataFrame, radius_km: float) -> DataFrame:
-    """Totals around each point. Operators travel as bits, 64 to a row, so that sets add up by OR."""
-    is_operated = F.col("operatorid").isNotNull()
-    targets = holdings.groupBy(*POINT, F.shiftright("operatorid", 6).alias("word")).agg(
-        F.sum("sites").alias("sites"),
-        F.sum(F.when(is_operated, F.col("sites"))).alias("operated_sites"),
-        F.sum(F.when(is_operated, F.col("connectors"))).alias("operated_connectors"),
-        F.bit_or(F.expr("shiftleft(1L, int(operatorid & 63))")).alias("bits"),
+def _totals_around(scoped: DataFrame, radius_km: float) -> DataFrame:
+    """Around each point of each scope: ``all_sites``, and the operated ``sites``, ``connectors`` and ``operators``.
+
+    Operators travel as bits, 64 to a row, so that their sets add up by OR as the counts do by sum.
+    """
+    searched = [*POINT, *_SCOPE]
+    targets = materialize(
+        scoped.groupBy(*searched, F.shiftright("operatorid", 6).alias("word")).agg(
+            F.count("*").alias("all_sites"),
+            F.count("operatorid").alias("sites"),
+            F.sum(F.nvl2("operatorid", "own_connectors", F.lit(0))).alias("connectors"),
+            F.bit_or(F.expr("shiftleft(1L, int(operatorid & 63))")).alias("bits"),
+        )
     )
-    counts = ("sites", "operated_sites", "operated_connectors")
-    sums = [F.sum(name).alias(name) for name in counts]
-    points = materialize(holdings.select(*POINT).distinct())
+    counts = ("all_sites", "sites", "connectors")
+    totals, sums = dict.fromkeys(counts, F.sum) | {"bits": F.bit_or}, [F.sum(name).alias(name) for name in counts]
     return (
-        within_radius(points, targets, radius_km, dict.fromkeys(counts, F.sum) | {"bits": F.bit_or}, by=["word"])
-        .groupBy(*POINT, "word")
+        within_radius(targets.select(*searched).distinct(), targets, radius_km, totals, by=["word"], same=_SCOPE)
+        .groupBy(*searched, "word")
         .agg(*sums, F.bit_count(F.bit_or("bits")).alias("operators"))
-        .groupBy(*POINT)
-        .agg(*sums, F.sum("operators").alias("operators"))
-    )
-
-
-def _own_around(holdings: DataFrame, radius_km: float) -> DataFrame:
-    """Totals around each point, for each operator that is present at it, of that operator alone."""
-    operated = holdings.where(F.col("operatorid").isNotNull())
-    totals = {"sites": F.sum, "connectors": F.sum}
-    return (
-        within_radius(operated.select(*POINT, "operatorid"), operated, radius_km, totals, same=["operatorid"])
-        .groupBy(*POINT, "operatorid")
-        .agg(*(F.sum(name).alias(f"own_{name}") for name in totals))
+        .groupBy(*searched)
+        .agg(*sums, F.zeroifnull(F.sum("operators")).alias("operators"))
     )
 
 

@@ -22,7 +22,7 @@ def localize_entry_times(records: DataFrame, zones: ZoneIndex) -> DataFrame:
     created, clock = F.col("created"), F.col("clock")
     return (
         zones.locate(sites, F.col("latitude"), F.col("longitude"))
-        .withColumn("clock", local_clock(created, F.col("timezone")))
+        .withColumn("clock", local_clock(created, "timezone"))
         .select(
             "site_id",
             "timezone",

@@ -9,12 +9,19 @@ def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def _lower_cased(data_type: T.DataType) -> T.DataType:
-    if isinstance(data_type, T.StructType):
-        return _struct(**{field.name.lower(): _lower_cased(field.dataType) for field in data_type})
+def with_column_names(data_type: T.DataType) -> T.DataType:
+    """A type with its JSON keys in lower case. Keys that differ only in case get underscores to part them."""
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_lower_cased(data_type.elementType))
-    return data_type
+        return T.ArrayType(with_column_names(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    columns = T.StructType()
+    for field in data_type:
+        name = field.name.lower()
+        while not name or name in columns.names:
+            name += "_"
+        columns.add(name, with_column_names(field.dataType))
+    return columns
 
 
 # One site as the registry serves it. The names are its case-sensitive JSON keys.
@@ -52,7 +59,7 @@ SITE_JSON = _struct(
 )
 
 # The same record as table columns.
-SITE_RECORD = _lower_cased(SITE_JSON)
+SITE_RECORD = with_column_names(SITE_JSON)
 
 SITE_HISTORY = T.StructType([*_struct(snapshot_at=TIME), *SITE_RECORD])
 

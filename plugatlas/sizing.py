@@ -1,23 +1,44 @@
 """Decisions that depend on how much data there is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # About 100 MB in memory, for rows of a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(rows: DataFrame, measured_rows: int) -> DataFrame:
-    """Hint a broadcast for a join side that was measured to be small, and a shuffle for any other."""
-    return F.broadcast(rows) if measured_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, measured_rows: int, otherwise: str = "merge") -> DataFrame:
+    """Hint a broadcast for a join side that was measured to be small, and a shuffle join for any other."""
+    return F.broadcast(rows) if measured_rows <= MAX_BROADCAST_ROWS else rows.hint(otherwise)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan or checkpoint before costly per-row work, by ``keys`` if given.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan or checkpoint before costly per-row work.
 
     Input that already has a partition per core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by a unique key while they are still few, and keep Spark from coalescing them.
+
+    Rows that are then multiplied and grouped by that key again need no shuffle of their own.
+    """
+    return rows.repartition(_full_width(rows.sparkSession), *keys)
+
+
+def end_generated_code(rows: DataFrame) -> DataFrame:
+    """Make Spark start a new generated method here, without a shuffle, for rows that come from ``spread_by``.
+
+    A long chain of joins and generators is otherwise fused into one method. Beyond 8000 bytes the JVM no
+    longer compiles that, and it runs some ten times slower.
+    """
+    return rows.coalesce(_full_width(rows.sparkSession))
+
+
+def _full_width(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plugatlas import schemas
 from plugatlas.functions.equipment import site_evses
-from plugatlas.functions.json_values import decode_fields
+from plugatlas.functions.json_values import decode_object
 from plugatlas.functions.times import registry_time
 from plugatlas.jobs import job
 from plugatlas.sources.datasets import LANDING_FILES
@@ -29,13 +29,11 @@ class BronzeHistory(StreamJob):
     """Records and quarantined files are two partitions of one sink, so one commit covers both."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        is_record = F.col("place").isNotNull()
-        decoded = F.struct(*decode_fields(F.col("value"), schemas.SITE_JSON))
         rows = (
             check_files(feed)
-            .select("*", F.posexplode_outer("records").alias("place", "value"))
-            .where(is_record | F.col("quarantined"))
-            .withColumns({"record_no": F.col("place") + 1, "record": F.when(is_record, decoded)})
+            .select("*", F.posexplode_outer("records").alias("place", "text"))
+            .where(F.col("text").isNotNull() | F.col("quarantined"))
+            .withColumns({"record_no": F.col("place") + 1, "record": decode_object(F.col("text"), schemas.SITE_JSON)})
             .select(*_STORED.names)
         )
         return rows.writeStream.format("parquet").partitionBy("quarantined").option("path", f"{self.folder}/files")
@@ -54,9 +52,13 @@ class BronzeHistory(StreamJob):
         return self.spark.read.schema(_STORED).parquet(f"{self.folder}/files")
 
 
+def main_fields(history: DataFrame) -> DataFrame:
+    """Where each stored record came from, and what identifies it."""
+    shown = ("storage_path", "record_no", "folder", "id", "uuid", "created_timestamp")
+    return history.select(*shown, site_evses().alias("connection_count"))
+
+
 @job
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into a bronze history table, and show the stored records' main fields."""
-    records = BronzeHistory(spark).catch_up(LANDING_FILES.stream(spark, data_dir))
-    shown = ("storage_path", "record_no", "folder", "id", "uuid", "created_timestamp")
-    return records.select(*shown, site_evses().alias("connection_count"))
+    return main_fields(BronzeHistory(spark).catch_up(LANDING_FILES.stream(spark, data_dir)))

@@ -46,13 +46,15 @@ def test_values_that_do_not_fit_are_null_and_spare_their_neighbours(spark):
     text = """[
         {"ID": "1", "UUID": 7, "AddressInfo": {"Town": {"a": 1}, "Postcode": 501, "Latitude": 3}, "Connections": {}},
         {"ID": 1.5, "UUID": true, "AddressInfo": [], "Connections": [1, {"ID": 4, "Amps": "16"}]},
-        {"id": 3, "ID": 99999999999999999999, "UUID": "é\\n", "AddressInfo": {"town": "x", "Latitude": 1e1}}]"""
+        {"id": 3, "ID": 99999999999999999999, "UUID": "é\\n", "AddressInfo": {"town": "x", "Latitude": 1e1}},
+        {"Connections": [[{"ID": 5}], null, {"ID": 6}], "ID": 7, "UUID": "\\"Town\\":true", "AddressInfo": null}]"""
     records = site_records(check_files(files_of(spark, text)))
     address = ("addressinfo.town", "addressinfo.postcode", "addressinfo.latitude")
     assert rows(records, "record_no", "id", "uuid", *address, "connections.id", "connections.amps") == [
         (1, None, "7", None, "501", 3.0, None, None),
         (2, None, None, None, None, None, [None, 4], [None, None]),
         (3, None, "é\n", None, None, 10.0, None, None),
+        (4, 7, '"Town":true', None, None, None, [None, None, 6], [None, None, None]),
     ]
 
 

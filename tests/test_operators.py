@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from plugatlas import sizing
 from plugatlas.operators.components import connected_components
+from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.ordering import number_rows, with_previous
 from plugatlas.operators.polygons import ZoneIndex
-from plugatlas.operators.proximity import gather_points, nearest_other, within_radius
+from plugatlas.operators.proximity import gather_points, within_radius
 from plugatlas.operators.set_similarity import similar_sets
 from plugatlas.sources.datasets import ZONES
 from tests.made_up import box, frame, zone

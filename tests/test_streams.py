@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from plugatlas.session import SETTINGS
 from plugatlas.sources.datasets import LANDING_FILES, SNAPSHOT, UPDATES, ZONES
 from plugatlas.storage.tables import Table
-from plugatlas.streaming.bronze_history import BronzeHistory
+from plugatlas.streaming.bronze_history import BronzeHistory, main_fields
 from plugatlas.streaming.capacity_drops import CapacityDrops
 from plugatlas.streaming.connector_feed import ConnectorFeed
 from plugatlas.streaming.edit_sessions import EditSessions
@@ -49,7 +49,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     for name_of_commit in ("1", ".1.crc"):
         (tmp_path / "stream/checkpoint/commits" / name_of_commit).unlink()
     add_file(tmp_path, feed, arrivals[2::3])
-    assert_matches_sql(catch_up(), name, awkward_dir)
+    assert_matches_sql(main_fields(catch_up()) if kind is BronzeHistory else catch_up(), name, awkward_dir)
 
 
 @pytest.mark.parametrize(("name", "second_table"), [("stream_power_distribution", "sites"), ("stream_capacity_drops", "alerts")])
