@@ -14,8 +14,9 @@ KW = "decimal(7,2)"
 TOTAL_KW = "decimal(28,2)"
 FAST_KW = 50
 
-# The registry's current-type code for three-phase AC, and the form of its AC titles.
-THREE_PHASE_AC = 20
+# The registry's current-type codes, and the form of its AC titles.
+SINGLE_PHASE_AC, THREE_PHASE_AC, DIRECT_CURRENT = 10, 20, 30
+POWER_TYPE_OF_CODE = {SINGLE_PHASE_AC: "AC", THREE_PHASE_AC: "AC", DIRECT_CURRENT: "DC"}
 AC_TITLE = r"AC \(.*\)"
 
 # The charging-speed bands, as condition and label. The first match wins; the gaps between them are part

@@ -9,8 +9,9 @@ never a list of neighbours.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sizing import broadcast_if_small
-from plugatlas.storage.scratch import materialize_counted
+from plugatlas.storage.scratch import materialize, materialize_counted
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -28,10 +29,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for merged in reversed(merges):
         followed = merged.join(roots.toDF("target", "root"), "target", "left")
         roots = followed.select("node", F.coalesce("root", "target").alias("root"))
-    rooted = nodes.join(roots, "node")
-    smallest = rooted.groupBy("root").agg(F.min("label").alias("smallest"))
-    relabelled = nodes.join(roots.join(smallest, "root"), "node", "left")
-    return relabelled.select("node", F.coalesce("smallest", "label").alias("label"))
+    rooted = materialize(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    components = rooted.groupBy("root").agg(F.min("label").alias("label"), F.count("*").alias("nodes"))
+    return join_to_groups(rooted.drop("label"), components, ["root"], "nodes").select("node", "label")
 
 
 def _stored_edges(links: DataFrame, one: Column, other: Column) -> tuple[DataFrame, int]:

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugatlas.sizing import broadcast_if_small
+from plugatlas.sizing import broadcast_if_small, is_small
 from plugatlas.storage.scratch import materialize_counted
 from plugatlas.storage.tables import Table
 
@@ -18,7 +18,10 @@ def edit_state(*payload: Column | str) -> Column:
 
 def rows_of_sites(rows: DataFrame, sites: DataFrame, site_count: int) -> DataFrame:
     """The rows of a large table that belong to some sites, without shuffling the table if they are few."""
-    return rows.join(broadcast_if_small(sites.select("site_id"), site_count), "site_id", "left_semi")
+    ids = sites.select("site_id")
+    if not is_small(site_count):
+        ids, site_count = materialize_counted(ids.distinct())
+    return rows.join(broadcast_if_small(ids, site_count), "site_id", "left_semi")
 
 
 class SiteStates:

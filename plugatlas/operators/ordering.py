@@ -14,9 +14,11 @@ _PLACE_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[str | Column], number: str) -> DataFrame:
     """Sort rows and number them from 1 without gaps. The result stays in that order.
 
-    Each range of the sort numbers its own rows. Only one count per range is collected, to offset them.
+    Each range of the sort numbers its own rows. Only one count per range is collected, to offset them. Ties
+    are broken by the partition that a row came from, so that a great many equal rows can span ranges too.
     """
-    ranges = materialize(rows.orderBy(*order).withColumn("_address", F.monotonically_increasing_id()))
+    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    ranges = materialize(in_order.withColumn("_address", F.monotonically_increasing_id()))
     range_no = F.shiftright("_address", _PLACE_BITS)
     sizes = dict(ranges.groupBy(range_no).count().collect())
     firsts = [1]

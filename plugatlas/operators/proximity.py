@@ -18,6 +18,7 @@ from plugatlas.operators.cell_tree import (
     with_position,
 )
 from plugatlas.operators.records import POINT
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sizing import broadcast_if_small, end_generated_code, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted
 
@@ -38,9 +39,18 @@ def gather_points(sites: DataFrame, radius_km: float, same: Sequence[str] = ())
     ``patch_id`` are the smallest site id of each; ``sites`` and ``patch_sites`` count their sites.
     """
     points = sites.groupBy(*POINT, *same).agg(F.min("site_id").alias("point_id"), F.count("*").alias("sites"))
-    placed, patch = with_position(points).withColumns(cell_at(_root_km(radius_km), 1)), [*CELL_INDEX, *same]
+    placed = materialize(with_position(points).withColumns(cell_at(_root_km(radius_km), 1)).drop(*AXES))
+    patch = [*CELL_INDEX, *same]
     patches = placed.groupBy(*patch).agg(F.min("point_id").alias("patch_id"), F.sum("sites").alias("patch_sites"))
-    return materialize(placed.join(patches, patch).drop(*AXES, *CELL))
+    return materialize(join_to_groups(placed, patches, patch, "patch_sites").drop(*CELL))
+
+
+def label_sites(sites: DataFrame, points: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+    """Give sites the ``label`` of their gathered point, if it has one, and the ``label_sites`` that share it."""
+    points = materialize(points)
+    sizes = points.groupBy("label").agg(F.sum("sites").alias("label_sites"))
+    sized = join_to_groups(points, sizes, ["label"], "label_sites")
+    return join_to_groups(sites, sized, [*POINT, *same], "sites", "left")
 
 
 def within_radius(

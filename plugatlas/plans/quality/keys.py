@@ -14,6 +14,7 @@ from plugatlas.operators.records import (
     explode_connections,
     explode_connectors,
 )
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sources.datasets import SNAPSHOT
 
 STEPS = (
@@ -27,6 +28,8 @@ STEPS = (
     "charger_master_info",
 )
 
+_CONNECTOR_KEY = ("site_id", "connection_no", "unit_no")
+
 
 def find_repeated_keys(records: DataFrame) -> DataFrame:
     """The site ids, UUIDs (in any case) and connection ids that occur more than once."""
@@ -54,14 +57,10 @@ def audit_connector_ids(records: DataFrame) -> DataFrame:
     """The connectors whose concatenated id is ``missing``, is an ``overflow`` or is in a ``collision``."""
     id_text = F.col("id_text")
     connectors = explode_connectors(distinct_connections(records, ["connection_id", "connectors"]))
+    # Connectors without an id get a key that no id has, so that they do not all meet in one task.
     connectors = connectors.withColumn("id_text", connector_id_text(F.col("connection_id"), F.col("unit_no")))
-    shared = (
-        connectors.groupBy(id_text.alias("shared_text"))
-        .agg(F.count("*").alias("sharing"))
-        .where(F.col("sharing") > 1)
-    )
-    # Connectors without an id get a text that no id has, so that they do not all meet in one task.
-    scattered = F.coalesce(id_text, F.concat_ws(":", "site_id", "connection_no"))
+    connectors = connectors.withColumn("key", F.coalesce(id_text, F.concat_ws(":", *_CONNECTOR_KEY)))
+    shared = connectors.groupBy("key").agg(F.count("*").alias("sharing")).where(F.col("sharing") > 1)
     problem = (
         F.when(id_text.isNull(), "missing")
         .when(narrow_int(id_text).isNull(), "overflow")
@@ -69,10 +68,10 @@ def audit_connector_ids(records: DataFrame) -> DataFrame:
     )
     sharing = F.when(id_text.isNotNull(), F.coalesce("sharing", F.lit(1)))
     return (
-        connectors.join(shared, scattered == F.col("shared_text"), "left")
+        join_to_groups(connectors, shared, ["key"], "sharing", "left")
         .withColumns({"problem": problem, "sharing": sharing})
         .where(F.col("problem").isNotNull())
-        .select("site_id", "connection_no", "unit_no", "id_text", "problem", "sharing")
+        .select(*_CONNECTOR_KEY, "id_text", "problem", "sharing")
     )
 
 

@@ -9,32 +9,33 @@ from plugatlas.functions.addresses import comparable_postcode, comparable_street
 from plugatlas.functions.sphere import is_located
 from plugatlas.jobs import job
 from plugatlas.operators.components import connected_components
-from plugatlas.operators.proximity import gather_points, within_radius
-from plugatlas.operators.records import distinct_sites
+from plugatlas.operators.proximity import gather_points, label_sites, within_radius
+from plugatlas.operators.records import POINT, distinct_sites
 from plugatlas.operators.set_similarity import similar_sets
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
 # The sites of one address are paired in slices of about this many, so that no task gets all their pairs.
-_SITES_PER_SLICE = 500
+SITES_PER_SLICE = 500
 
 
 def group_by_position(records: DataFrame, radius_km: float = 0.05) -> DataFrame:
     """Each site's group: the sites of its operator that chains of steps within the radius connect it to."""
-    point = ["operatorid", "latitude", "longitude"]
-    sites = distinct_sites(records, *point)
+    sites, same = distinct_sites(records, "operatorid", *POINT), ["operatorid"]
     can_link = F.col("operatorid").isNotNull() & is_located(F.col("latitude"), F.col("longitude"))
-    points = gather_points(sites.where(can_link), radius_km, ["operatorid"]).withColumnRenamed("patch_id", "node")
-    nodes = points.select(*point, "node")
-    links = within_radius(nodes, nodes.toDF(*point, "other"), radius_km, by=["other"], same=["operatorid"])
+    points = gather_points(sites.where(can_link), radius_km, same).withColumnRenamed("patch_id", "node")
+    nodes = points.select(*POINT, *same, "node")
+    links = within_radius(nodes, nodes.withColumnRenamed("node", "other"), radius_km, by=["other"], same=same)
     patches = points.where(F.col("point_id") == F.col("node")).select("node", F.col("node").alias("label"))
-    members = materialize(points.join(connected_components(patches, links).toDF("node", "group_id"), "node"))
-    sizes = members.groupBy("group_id").agg(F.sum("sites").alias("group_size"))
 
-    linked = sites.where(can_link).join(members.join(sizes, "group_id"), point)
-    alone = sites.where(~can_link).withColumns({"group_id": F.col("site_id"), "group_size": F.lit(1)})
+    linked = label_sites(sites.where(can_link), points.join(connected_components(patches, links), "node"), same)
+    alone = sites.where(~can_link).withColumns({"label": F.col("site_id"), "label_sites": F.lit(1)})
     return linked.unionByName(alone, allowMissingColumns=True).select(
-        "site_id", "group_id", "group_size", (F.col("site_id") == F.col("group_id")).alias("is_primary")
+        "site_id",
+        F.col("label").alias("group_id"),
+        F.col("label_sites").alias("group_size"),
+        (F.col("site_id") == F.col("label")).alias("is_primary"),
     )
 
 
@@ -63,8 +64,11 @@ def pair_by_address(records: DataFrame, threshold: Fraction = Fraction(7, 10)) -
 
 def _expand_to_sites(pairs: DataFrame, sites: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add ``site_a`` and ``site_b`` to pairs of addresses, one row per combination."""
-    sliced = addresses.withColumn("slices", F.ceil(F.col("sites") / _SITES_PER_SLICE))
-    members = sites.join(sliced, ["block", "street"]).select("set_id", F.pmod(F.hash("site_id"), "slices"), "site_id")
+    # Addresses can be long. A digest keeps the rows of this join narrow enough to be sized by their number.
+    address = F.unhex(F.sha2(F.concat_ws("-", "block", "street"), 256)).alias("address")
+    sliced = addresses.select(address, "set_id", "sites", F.ceil(F.col("sites") / SITES_PER_SLICE).alias("slices"))
+    members = join_to_groups(sites.select(address, "site_id"), sliced, ["address"], "sites")
+    members = members.select("set_id", F.pmod(F.hash("site_id"), "slices"), "site_id")
     slices = sliced.select("set_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     for side in "ab":
         pairs = pairs.join(slices.toDF(f"set_{side}", f"slice_{side}"), f"set_{side}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plugatlas.jobs import job
 from plugatlas.operators.components import connected_components
-from plugatlas.operators.proximity import gather_points, within_radius
+from plugatlas.operators.proximity import gather_points, label_sites, within_radius
 from plugatlas.operators.records import POINT, located_sites
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
@@ -20,22 +20,18 @@ def find_hubs(records: DataFrame, radius_km: float = 0.25, min_neighbours: int =
     """
     sites = located_sites(records)
     points = _with_core_flag(gather_points(sites, radius_km), radius_km, min_neighbours)
-    core = points.where("is_core")
-    reached = within_radius(
-        points.select(*POINT, "node", "is_core"),
-        core.select(*POINT, F.col("node").alias("other")),
-        radius_km,
-        by=["other"],
-    )
+    core, node = points.where("is_core"), ["node", "is_core"]
+    core_nodes = core.select(*POINT, F.col("node").alias("other"))
+    reached = within_radius(points.select(*POINT, *node), core_nodes, radius_km, by=["other"])
     links = materialize(reached.drop(*POINT).distinct())
-    hubs = connected_components(core.groupBy("node").agg(F.min("point_id").alias("label")), links.where("is_core"))
-    joined = links.join(hubs.toDF("other", "hub_id"), "other")
-    chosen = joined.groupBy("node", "is_core").agg(F.min("hub_id").alias("hub_id"))
-    members = materialize(points.join(chosen, ["node", "is_core"]))
-    sizes = members.groupBy("hub_id").agg(F.sum("sites").alias("hub_sites"))
+
+    first_sites = core.groupBy("node").agg(F.min("point_id").alias("label"))
+    hubs = connected_components(first_sites, links.where("is_core"))
+    chosen = links.join(hubs.toDF("other", "label"), "other").groupBy(*node).agg(F.min("label").alias("label"))
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("outside")
-    placed = sites.join(members.join(sizes, "hub_id"), POINT, "left")
-    return placed.select("site_id", role.alias("role"), "hub_id", "hub_sites")
+    return label_sites(sites, points.join(chosen, node)).select(
+        "site_id", role.alias("role"), F.col("label").alias("hub_id"), F.col("label_sites").alias("hub_sites")
+    )
 
 
 def _with_core_flag(points: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
@@ -45,10 +41,9 @@ def _with_core_flag(points: DataFrame, radius_km: float, min_neighbours: int) ->
     """
     unsure = points.where(F.col("patch_sites") <= min_neighbours).select("point_id", *POINT)
     around = within_radius(unsure, points.select(*POINT, "sites"), radius_km, {"sites": F.sum})
-    counts = around.groupBy("point_id").agg(F.sum("sites").alias("in_reach"))
+    counted = points.join(around.groupBy("point_id").agg(F.sum("sites").alias("in_reach")), "point_id", "left")
     is_core = F.coalesce("in_reach", "patch_sites") > min_neighbours
     node = F.when(is_core, F.col("patch_id")).otherwise(F.col("point_id"))
-    counted = points.join(counts, "point_id", "left")
     return materialize(counted.select(*POINT, "point_id", "sites", is_core.alias("is_core"), node.alias("node")))
 
 

@@ -8,6 +8,7 @@ from plugatlas.jobs import job
 from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.proximity import within_radius
 from plugatlas.operators.records import POINT, located_sites
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
     )
     sign = F.when(is_own, -1).when(is_operated, 1).otherwise(0)
     return (
-        scoped.join(_totals_around(scoped, radius_km), [*POINT, *_SCOPE])
+        join_to_groups(scoped, _totals_around(scoped, radius_km), [*POINT, *_SCOPE], "sites_here")
         .groupBy("site_id")
         .agg(
             (F.max("all_sites") - 1).alias("nearby_sites"),
@@ -60,11 +61,12 @@ def _totals_around(scoped: DataFrame, radius_km: float) -> DataFrame:
     )
     counts = ("all_sites", "sites", "connectors")
     totals, sums = dict.fromkeys(counts, F.sum) | {"bits": F.bit_or}, [F.sum(name).alias(name) for name in counts]
+    probes = targets.groupBy(*searched).agg(F.sum("all_sites").alias("sites_here"))
     return (
-        within_radius(targets.select(*searched).distinct(), targets, radius_km, totals, by=["word"], same=_SCOPE)
-        .groupBy(*searched, "word")
+        within_radius(probes, targets, radius_km, totals, by=["word"], same=_SCOPE)
+        .groupBy(*probes.columns, "word")
         .agg(*sums, F.bit_count(F.bit_or("bits")).alias("operators"))
-        .groupBy(*searched)
+        .groupBy(*probes.columns)
         .agg(*sums, F.zeroifnull(F.sum("operators")).alias("operators"))
     )
 

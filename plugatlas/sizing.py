@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(measured_rows: int) -> bool:
+    """Whether a join side of so many rows may be broadcast."""
+    return measured_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, measured_rows: int, otherwise: str = "merge") -> DataFrame:
     """Hint a broadcast for a join side that was measured to be small, and a shuffle join for any other."""
-    return F.broadcast(rows) if measured_rows <= MAX_BROADCAST_ROWS else rows.hint(otherwise)
+    return F.broadcast(rows) if is_small(measured_rows) else rows.hint(otherwise)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,28 @@
 
 import pytest
 
+from plugatlas import sizing
 from plugatlas.cross_checks import has_cross_check
 from plugatlas.jobs import catalogue
+from plugatlas.operators import skew
+from plugatlas.plans.spatial import double_listings
 from plugatlas.sources.landing import NoSnapshotError
 from tests.awkward_data import write_empty_datasets
 from tests.support import assert_matches_sql, settings
 
 EXACT_JOBS = [name for name in catalogue() if has_cross_check(name)]
 LOADING_JOBS = ["landing_to_bronze", "warehouse_refresh"]
+SIZE_DEPENDENT_JOBS = [
+    "charging_hubs",
+    "competitors_nearby",
+    "connector_id_audit",
+    "duplicate_site_groups",
+    "fast_corridor_hops",
+    "similar_address_pairs",
+    "site_upsert",
+    "stream_capacity_drops",
+    "stream_updates_to_connectors",
+]
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +39,15 @@ def test_job_matches_its_sql_on_odd_rows_in_another_time_zone(spark, awkward_dir
         assert_matches_sql(catalogue()[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
+def test_job_matches_its_sql_on_the_paths_that_large_data_takes(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(double_listings, "SITES_PER_SLICE", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ansi.enabled": False}):
+        assert_matches_sql(catalogue()[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", LOADING_JOBS)
 def test_loading_an_empty_landing_area_is_an_error(spark, empty_dir, name):
     with pytest.raises(NoSnapshotError):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugatlas import sizing
+from plugatlas.operators import skew
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.ordering import number_rows, with_previous
@@ -113,6 +114,25 @@ def test_rows_are_numbered_and_linked_across_ranges(spark):
     assert rows(linked, "time", "before") == [(no, None if no == 0 or no >= 2000 and no % 10 == 0 else no - 1) for no in range(3000)]
 
 
+def test_equal_rows_are_numbered_in_several_ranges(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = number_rows(spark.range(0, 3000, 1, 16).selectExpr("1 AS id"), ["id"], "no")
+    assert max(size for _, size in rows(numbered.groupBy(F.spark_partition_id()).count())) < 1000
+    assert rows(numbered, "no") == [(no + 1,) for no in range(3000)]
+
+
+def test_a_hot_group_is_joined_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 50)
+    members = spark.range(6000).selectExpr("id", "if(id < 3000, 0, id) AS key")
+    groups = members.where("id < 5000").groupBy("key").count()
+    only_shuffles = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with settings(spark, only_shuffles):
+        joined = skew.join_to_groups(members, groups, ["key"], "count", "left")
+        assert rows(joined, "id", "count") == list(enumerate(3000 * [3000] + 2000 * [1] + 1000 * [None]))
+        assert max(joined.rdd.glom().map(len).collect()) < 1500
+
+
 def test_points_in_polygons(spark, join_strategy):
     zones = [
         zone("B", box(0, 0, 4, 4), box(1, 1, 2, 2)),
