@@ -57,7 +57,8 @@ def run_job(options: argparse.Namespace) -> None:
 
 def collect(options: argparse.Namespace) -> int:
     """Land a snapshot from the registry. Fails if the newest run does not land."""
-    collection = land_responses(_service(build_session(), options).responses(build_session()), options.landing)
+    spark = build_session()
+    collection = land_responses(_service(spark, options).responses(spark), options.landing)
     collection.report.orderBy("run_at").show()
     return 0 if collection.is_fresh else 1
 
@@ -99,7 +100,8 @@ def stream_edits(options: argparse.Namespace) -> None:
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> RegistryService:
     recorded = API_RESPONSES.read_path(spark, options.recorded) if options.recorded else None
-    return RegistryService(options.url, os.environ.get(API_KEY_VARIABLE), options.countries, options.max_results, recorded)
+    api_key = os.environ.get(API_KEY_VARIABLE)
+    return RegistryService(options.url, api_key, options.countries, options.max_results, recorded)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Refresh:

@@ -22,8 +22,8 @@ def state_spelling(state: Column) -> Column:
 
 
 def comparable_street(line: Column) -> Column:
-    """A street address as lower-case words of letters and digits, one space apart."""
-    return F.lower(F.trim(F.regexp_replace(line, "[^A-Za-z0-9]+", " ")))
+    """A street address as upper-case words of letters and digits, one space apart."""
+    return F.trim(F.regexp_replace(ascii_upper(line), "[^A-Z0-9]+", " "))
 
 
 def comparable_postcode(postcode: Column) -> Column:

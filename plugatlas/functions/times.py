@@ -46,7 +46,7 @@ def local_clock(instant: Column, zone: str) -> Column:
     """What a clock shows at an instant in the zone that a column names; null unless that is an IANA zone."""
     is_named = F.expr(f"`{zone}` IN {_iana_zones()}")
     is_known_to_jvm = F.expr(f"try_make_timestamp(2000, 1, 1, 0, 0, 0, `{zone}`)").isNotNull()
-    return F.when(is_named & is_known_to_jvm, F.convert_timezone(F.lit("UTC"), F.col(zone), utc_clock(instant)))
+    return F.when(is_named & is_known_to_jvm, utc_clock(F.from_utc_timestamp(instant, F.col(zone))))
 
 
 @functools.cache

@@ -1,7 +1,9 @@
 -- The zone of each covered point of `points`, by testing it against every edge.
-WITH corners AS (
+WITH polygons AS (
+    SELECT *, row_number() OVER () AS polygon FROM zone_polygons
+), corners AS (
     SELECT polygon, tzid, ring, generate_subscripts(ring, 1) AS no
-    FROM (SELECT polygon, tzid, unnest(rings) AS ring FROM (SELECT *, row_number() OVER () AS polygon FROM zone_polygons))
+    FROM (SELECT polygon, tzid, unnest(rings) AS ring FROM polygons)
 ), edges AS (
     SELECT polygon, tzid, ring[no] AS a, ring[no % len(ring) + 1] AS b,
            if(a['lat'] < b['lat'], a, b) AS low, if(a['lat'] < b['lat'], b, a) AS high

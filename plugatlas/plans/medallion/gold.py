@@ -13,7 +13,7 @@ from plugatlas.functions.equipment import SPEED_BAND_SQL
 from plugatlas.jobs import job
 from plugatlas.operators.summaries import summarize_each
 from plugatlas.plans.medallion.bronze import current_bronze, decoded_bronze
-from plugatlas.plans.medallion.silver import CONNECTOR, SILVER_STAGES, replace_silver
+from plugatlas.plans.medallion.silver import CONNECTOR, LOCATION, SILVER_STAGES, replace_silver
 from plugatlas.sources.datasets import HISTORY, SNAPSHOT_TAKEN_AT, ZONES
 from plugatlas.storage.scratch import materialize
 from plugatlas.storage.warehouse import Warehouse
@@ -86,7 +86,7 @@ def count_by_power(connectors: DataFrame) -> DataFrame:
     return connectors.groupBy("power_kw").agg(F.count("*").alias("connector_count"))
 
 
-def unstored_silver(bronze: DataFrame) -> Warehouse:
+def unstored_silver(bronze: DataFrame, last_table: str = CONNECTOR) -> Warehouse:
     """A warehouse whose silver tables are computed when read, and without time zones, which no report uses.
 
     For a single report that is cheaper than storing them: only the columns that it needs are ever built.
@@ -95,11 +95,13 @@ def unstored_silver(bronze: DataFrame) -> Warehouse:
     for name, build in SILVER_STAGES.items():
         upstream = build(bronze, upstream)
         upstream.createOrReplaceTempView(name)
+        if name == last_table:
+            break
     return Warehouse.scratch(bronze.sparkSession)
 
 
-def _report(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    warehouse = unstored_silver(current_bronze(spark, data_dir))
+def _report(spark: SparkSession, data_dir: str, view: str, last_table: str = CONNECTOR) -> DataFrame:
+    warehouse = unstored_silver(current_bronze(spark, data_dir), last_table)
     publish_gold(warehouse, [view])
     return warehouse.read(view)
 
@@ -125,7 +127,7 @@ def charger_power_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def charging_stations_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of sites commissioned per date, in date order."""
-    return _report(spark, data_dir, "charging_stations_over_time")
+    return _report(spark, data_dir, "charging_stations_over_time", last_table=LOCATION)
 
 
 @job

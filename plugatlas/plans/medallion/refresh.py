@@ -21,6 +21,7 @@ from plugatlas.operators.summaries import fingerprint, summarize_each
 from plugatlas.plans.medallion.bronze import BRONZE, decoded_bronze, load_bronze
 from plugatlas.plans.medallion.gold import publish_gold
 from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION, SILVER_STAGES
+from plugatlas.sizing import spread
 from plugatlas.sources import landing
 from plugatlas.sources.datasets import LANDING_FILES, SNAPSHOT, SNAPSHOT_TAKEN_AT, ZONES
 from plugatlas.storage.tables import Version
@@ -78,9 +79,10 @@ class Refresh:
         """Refresh from site records that are already decoded, in a Parquet file or folder."""
         spark, bronze = self.warehouse.spark, self.warehouse.table(BRONZE)
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        records = SNAPSHOT.read_path(spark, path)
         return self._run(
             listing.select("path", "length", "modificationTime"),
-            lambda at, labels: bronze.replace(decoded_bronze(SNAPSHOT.read_path(spark, path), at), **labels),
+            lambda at, labels: bronze.replace(spread(decoded_bronze(records, at)), **labels),
         )
 
     def _run(self, listing: DataFrame, store_bronze: _StoreBronze) -> dict[str, int]:

@@ -15,6 +15,7 @@ from plugatlas.jobs import job
 from plugatlas.operators.polygons import ZoneIndex
 from plugatlas.operators.records import all_connections, distinct_connections, explode_connectors
 from plugatlas.plans.medallion.bronze import BRONZE, current_bronze
+from plugatlas.sizing import spread
 from plugatlas.sources.datasets import SNAPSHOT, ZONES
 from plugatlas.storage.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def build_locations(bronze: DataFrame, zones: DataFrame | None, source: str = BR
     if zones is None:
         zoned = bronze.withColumn("timezone", _not_supplied("timezone"))
     else:
-        zoned = ZoneIndex(zones).locate(bronze, place["latitude"], place["longitude"])
+        zoned = ZoneIndex(zones).locate(spread(bronze), place["latitude"], place["longitude"])
     return zoned.select(
         narrow_int(F.col("id")).alias("location_id"),
         F.col("uuid").alias("operator_location_id"),

@@ -32,7 +32,8 @@ def role(known: Column) -> Column:
 class LookupModel:
     """One ``estimate`` per group, for several ways of grouping rows, kept in a table.
 
-    Each grouping is a list of SQL expressions. A null is a value like any other.
+    Each grouping is a list of SQL expressions; an empty one puts all rows together. A null is a value like
+    any other.
     """
 
     table: Table
@@ -48,11 +49,14 @@ class LookupModel:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the array ``estimates``, with one entry per grouping: null where the model has no such group."""
-        version = self.table.version()
-        entries = broadcast_if_small(self.table.read(), version.base_rows if version else 0)
+        entries = self.table.read()
+        sized = broadcast_if_small(entries, self.table.version().base_rows)
         names, found = [f"estimate_{no}" for no in range(len(self.groupings))], rows
-        for name, key in zip(names, self._keys()):
-            found = found.join(entries.toDF("key", name), key == F.col("key"), "left").drop("key")
+        for name, grouping, key in zip(names, self.groupings, self._keys()):
+            if grouping:
+                found = found.join(sized.toDF("key", name), key == F.col("key"), "left").drop("key")
+            else:
+                found = found.withColumn(name, entries.where(F.col("key") == key).select("estimate").scalar())
         return found.select(*rows.columns, F.array(*names).alias("estimates"))
 
     def _keys(self) -> list[Column]:

@@ -1,6 +1,8 @@
 -- uses: sites
 WITH dated AS (
-    SELECT country_code, date_trunc('month', planned)::DATE AS month, site_connectors FROM sites WHERE planned IS NOT NULL
+    SELECT country_code, date_trunc('month', planned)::DATE AS month, site_connectors
+    FROM sites
+    WHERE planned IS NOT NULL
 ), months AS (
     SELECT country_code, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated

@@ -3,7 +3,8 @@
 SELECT site_id, state_code, state_name
 FROM (
     SELECT site_id,
-           translate(trim(replace(state, '.', ''), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS typed
+           translate(trim(replace(state, '.', ''), ' '),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS typed
     FROM sites
 )
 JOIN state_names ON typed IN (lower(state_code), lower(state_name))

@@ -35,7 +35,10 @@ def map_coverage(
     """
     narrowest = math.cos(math.radians(max(map(abs, latitudes))))
     east_reach = math.degrees(math.asin(math.sin(radius_km / EARTH_RADIUS_KM) / narrowest))
-    axes = {"cell_y": ("latitude", latitudes, radius_km / KM_PER_DEGREE), "cell_x": ("longitude", longitudes, east_reach)}
+    axes = {
+        "cell_y": ("latitude", latitudes, radius_km / KM_PER_DEGREE),
+        "cell_x": ("longitude", longitudes, east_reach),
+    }
     grid, reached = records.sparkSession.range(1, numPartitions=1).drop("id"), fast_sites(records)
     for cell, (coordinate, (low, high), reach) in axes.items():
         whole_axis = F.sequence(F.lit(low * cells_per_degree), F.lit(high * cells_per_degree - 1))

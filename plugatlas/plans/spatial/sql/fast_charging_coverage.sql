@@ -10,6 +10,7 @@ WITH grid AS (
           + cos(radians(north)) * cos(radians(latitude)) * pow(sin(radians(east - longitude) / 2), 2)
           <= pow(sin(50 / 6371 / 2), 2)
 )
-SELECT cell_y, cell_x, count(DISTINCT site_id) AS fast_sites, count(site_id) AS fast_connectors, fast_sites = 0 AS is_gap
+SELECT cell_y, cell_x, count(DISTINCT site_id) AS fast_sites, count(site_id) AS fast_connectors,
+       fast_sites = 0 AS is_gap
 FROM grid LEFT JOIN covered USING (cell_y, cell_x)
 GROUP BY cell_y, cell_x

@@ -25,6 +25,7 @@ WITH RECURSIVE placed AS (
         LIMIT 1
     )
 )
-SELECT pick_no, cell_y, cell_x, newly_served, (SELECT count(DISTINCT site_id) FROM needs) - len(served) AS still_unserved
+SELECT pick_no, cell_y, cell_x, newly_served,
+       (SELECT count(DISTINCT site_id) FROM needs) - len(served) AS still_unserved
 FROM picks
 WHERE pick_no > 0

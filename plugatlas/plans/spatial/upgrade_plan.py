@@ -24,7 +24,9 @@ def plan_upgrades(records: DataFrame, picks: int = 10, cells_per_degree: int = 1
     Choosing among those few is therefore exact, and takes no further pass over the data.
     """
     sites = located_sites(records, is_fast=site_fast_connectors() > 0).withColumns(grid_cell(cells_per_degree))
-    cells = materialize(sites.groupBy(*GRID_CELL).agg(F.count("*").alias("sites"), F.bool_or("is_fast").alias("is_fast")))
+    cells = materialize(
+        sites.groupBy(*GRID_CELL).agg(F.count("*").alias("sites"), F.bool_or("is_fast").alias("is_fast"))
+    )
     served = to_adjacent_cells(cells.where("is_fast"))
     unserved, measured = materialize_measured(cells.join(served, GRID_CELL, "left_anti"), sites=F.sum("sites"))
     leaders = (

@@ -12,7 +12,11 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Checkpoints are written with the session's serializer.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.checkpoint.compress": "true",
+    # Recording the Python call site of every expression triples the calls needed to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -24,16 +24,17 @@ class LivePowerDistribution(StreamJob):
 
     def __init__(self, spark: SparkSession, snapshot: DataFrame, folder: str | None = None):
         super().__init__(spark, folder)
-        listed = connection_list(["connectors", "power_kw", "power_type"]).alias("connection_list")
         self._snapshot, self._counts = snapshot, self.table("counts")
-        self._sites = SiteStates(self.table("sites"), [listed])
+        self._sites = SiteStates(self.table("sites"), [F.col("connection_list")])
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
+        listed = connection_list(["connectors", "power_kw", "power_type"]).alias("connection_list")
         if self._sites.table.version() is None:
-            self._sites.start(self._snapshot, counts_version=1)
+            self._sites.start(self._snapshot.select("id", listed), counts_version=1)
         if self._counts.version() is None:
             self._counts.replace(_count_bands(self._sites.current()))
-        return feed.select("id", "update_id", "modified_at", "is_deleted", "connections").writeStream.foreachBatch(self._merge)
+        edits = feed.select("id", "update_id", "modified_at", "is_deleted", listed)
+        return edits.writeStream.foreachBatch(self._merge)
 
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
         changes = materialize(self._sites.changes(updates))

@@ -80,11 +80,12 @@ def _point(rng: random.Random) -> tuple:
 
 
 def _connection(rng: random.Random) -> dict | None:
+    titles = [None, "", "b", "B", "Ä"]
     fields = {
         "id": rng.choice([*30 * [rng.randrange(4000)], None, rng.choice([-7, 0, 12, 121, 300_000_000, 2**31])]),
         "quantity": rng.choice([None, None, -1, 0, 0, 1, 2, 11, _maybe(rng, 101, 0.1)]),
         "connectiontypeid": _maybe(rng, rng.randrange(3)),
-        "connectiontype": _maybe(rng, {"formalname": _maybe(rng, "STD"), "title": rng.choice([None, "", "b", "B", "Ä"])}),
+        "connectiontype": _maybe(rng, {"formalname": _maybe(rng, "STD"), "title": rng.choice(titles)}),
         "currenttypeid": rng.choice([None, 10, 20, 30, 40]),
         "currenttype": _maybe(rng, {"title": rng.choice(CURRENTS)}),
         "voltage": rng.choice([None, 0, -5.5, 230, 400.9, 1e12]),
@@ -148,10 +149,12 @@ def _edit(rng: random.Random, update_id: int) -> dict:
 
 def _files(rng: random.Random, sites: list[dict]) -> list[dict]:
     files = [landed("c/late.JSON", "[]", 99), landed("d/notes.txt", None, 99), landed("loose.json", "[{}]")]
-    for folder, minute, extra in [("a", 5, "1"), ("b", 5, '{"Deep": [[{"Er": 1.0}]]}'), ("c", 1, "1.5"), ("bb", 0, None)]:
+    snapshots = [("a", 5, "1"), ("b", 5, '{"Deep": [[{"Er": 1.0}]]}'), ("c", 1, "1.5"), ("bb", 0, None)]
+    for folder, minute, extra in snapshots:
         texts = [*BAD_TEXTS, " [ ] "]
         if extra:
-            texts += [as_json(rng.choices(sites, k=15), indent=2), f'[{{"ID": 9, "Extra": {extra}, "{folder}": null}}, {{}}]']
+            texts += [as_json(rng.choices(sites, k=15), indent=2)]
+            texts += [f'[{{"ID": 9, "Extra": {extra}, "{folder}": null}}, {{}}]']
         files += [landed(f"{folder}/{no}.json", text, minute) for no, text in enumerate(texts)]
     return files
 
@@ -159,4 +162,7 @@ def _files(rng: random.Random, sites: list[dict]) -> list[dict]:
 def _responses(rng: random.Random, sites: list[dict]) -> list[dict]:
     answers = [(0, 200, "[]"), (2, 500, "[]"), (2, None, None), *((3, 200, text) for text in BAD_TEXTS)]
     answers += [(day, 200, as_json(rng.choices(sites, k=size))) for day in (1, 2) for size in (0, 3, 20, 21)]
-    return [response(no, body, day, status, rng.choice(["US", "US", "us"])) for no, (day, status, body) in enumerate(answers)]
+    return [
+        response(no, body, day, status, rng.choice(["US", "US", "us"]))
+        for no, (day, status, body) in enumerate(answers)
+    ]

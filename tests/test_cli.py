@@ -40,7 +40,8 @@ def test_from_the_service_to_a_query(spark, awkward_dir, tmp_path, capsys):
     target = f"--zones {ZONES.path(awkward_dir)} --warehouse {tmp_path}/tables --database cli_test"
     assert run(f"collect {service}") == 0
     assert run(f"refresh --landing {tmp_path}/landing {target} --ingest-time 2024-02-03T04:05:06") == 0
-    assert run(f"sql --warehouse {tmp_path}/tables", "SELECT timezone, unix_seconds(processed) FROM charger_location") == 0
+    query = "SELECT timezone, unix_seconds(processed) FROM charger_location"
+    assert run(f"sql --warehouse {tmp_path}/tables", query) == 0
     assert {"America/Denver", "1706933106"} <= set(capsys.readouterr().out.replace("|", " ").split())
     assert run(f"stream-files --landing {tmp_path}/landing --folder {tmp_path}/history") == 0
     assert BronzeHistory(spark, tmp_path / "history").result().count() == 1

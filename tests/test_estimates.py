@@ -31,7 +31,8 @@ def test_distinct_stations_and_operators(spark, data_dir):
 
 def test_capacity_quantiles(spark, data_dir):
     capacities = defaultdict(list)
-    for site in query(data_dir, "plugs", "SELECT id, state, sum(power_kw) AS kw FROM result GROUP BY ALL HAVING kw NOT NULL"):
+    sql = "SELECT id, state, sum(power_kw) AS kw FROM result GROUP BY ALL HAVING kw NOT NULL"
+    for site in query(data_dir, "plugs", sql):
         capacities[site["state"]].append(site["kw"])
     estimates = rows(sketches.approx_site_capacity_quantiles(spark, data_dir))
     assert {state: count for state, count, *_ in estimates} == {state: len(kw) for state, kw in capacities.items()}
@@ -43,8 +44,8 @@ def test_capacity_quantiles(spark, data_dir):
 
 
 def test_frequent_towns(spark, data_dir):
-    counted = run_sql(data_dir, "SELECT addressinfo.town AS town, count(*) FROM poi_snapshot WHERE town NOT NULL GROUP BY 1")
-    exact = dict(map(dict.values, counted.to_pylist()))
+    sql = "SELECT addressinfo.town AS town, count(*) FROM poi_snapshot WHERE town NOT NULL GROUP BY 1"
+    exact = dict(map(dict.values, run_sql(data_dir, sql).to_pylist()))
     total, found = sum(exact.values()), rows(sketches.approx_frequent_towns(spark, data_dir))
     assert {town for town, count in exact.items() if count >= 0.005 * total} <= {town for town, *_ in found}
     for town, listings, total_listings in found:
@@ -73,7 +74,8 @@ def test_the_sample_is_even_and_repeatable(spark, data_dir):
     sites, records = dict(map(dict.values, listed)), SNAPSHOT.read(spark, data_dir)
     sample = rows(sample_per_operator(records))
     assert sample == rows(sample_per_operator(records.orderBy(F.desc("uuid"))))
-    assert {row[:2] for row in sample} == {(key, no + 1) for key, ids in sites.items() for no in range(min(len(ids), 10))}
+    draws = {(key, no + 1) for key, ids in sites.items() for no in range(min(len(ids), 10))}
+    assert {row[:2] for row in sample} == draws
     assert len({row[2] for row in sample}) == len(sample)
     assert all((size, weight) == (len(sites[key]), size / min(size, 10)) for key, _, _, size, weight in sample)
     ranks = [(sites[key].index(site_id) + 0.5) / size for key, _, site_id, size, _ in sample]

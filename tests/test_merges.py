@@ -26,16 +26,19 @@ def test_sites_merge_in_any_order_and_more_than_once(spark, awkward_dir, warehou
 
 def test_connections_are_inserted_updated_and_deleted_once(spark, warehouse):
     stored = ConnectionTable(warehouse)
-    stored.start(frame(spark, SNAPSHOT, [site(1, connection(1, 1), connection(2)), site(2, connection(3)), site(3, connection(4))]))
-    batch = frame(spark, UPDATES, [edit(1, 10, site(1, connection(1, 2), connection(5))), edit(2, 10, {"id": 2}, deleted=True)])
+    sites = [site(1, connection(1, 1), connection(2)), site(2, connection(3)), site(3, connection(4))]
+    stored.start(frame(spark, SNAPSHOT, sites))
+    edits = [edit(1, 10, site(1, connection(1, 2), connection(5))), edit(2, 10, {"id": 2}, deleted=True)]
+    batch = frame(spark, UPDATES, edits)
     late = frame(spark, UPDATES, [edit(3, 5, site(2, connection(3)))])
-    assert rows(stored.merge(batch), "connection_id", "action") == [(1, "update"), (2, "delete"), (3, "delete"), (5, "insert")]
+    changes = rows(stored.merge(batch), "connection_id", "action")
+    assert changes == [(1, "update"), (2, "delete"), (3, "delete"), (5, "insert")]
     assert stored.merge(batch).isEmpty() and stored.merge(late).isEmpty()
     assert rows(stored.merge(frame(spark, UPDATES, [edit(4, 0, site(3))])), "connection_id", "action") == [(4, "delete")]
     assert rows(stored.table.read(), "site_id", "connection_id", "quantity") == [(1, 1, 2), (1, 5, None)]
 
 
-def test_daily_counts_survive_part_days_repeats_and_a_stop_between_the_writes(spark, awkward_dir, warehouse, monkeypatch):
+def test_daily_counts_survive_part_days_repeats_and_a_stop_between_writes(spark, awkward_dir, warehouse, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
 

@@ -41,10 +41,14 @@ def test_every_odd_connection_gets_a_role_and_a_power(spark, awkward_dir):
 
 def test_a_stored_power_model_knows_only_training_rows_and_scores_later_ones(spark, warehouse):
     rated = {"connectiontypeid": 1, "voltage": 230, "amps": 32}
-    known = [site(1, *3 * [connection(1, kw=7, **rated)], **EARLY), site(2, *9 * [connection(1, kw=99, **rated)], **LATE)]
+    known = [
+        site(1, *3 * [connection(1, kw=7, **rated)], **EARLY),
+        site(2, *9 * [connection(1, kw=99, **rated)], **LATE),
+    ]
     power.PowerModel(warehouse.table("model")).train(power.power_examples(frame(spark, SNAPSHOT, known)))
     unseen = [connection(1, **rated), connection(2, voltage=400, amps=100), connection(3, voltage=float("nan"), amps=1)]
-    scored = power.PowerModel(warehouse.table("model")).predict(power.power_examples(frame(spark, SNAPSHOT, [site(3, *unseen)])))
+    later = power.power_examples(frame(spark, SNAPSHOT, [site(3, *unseen)]))
+    scored = power.PowerModel(warehouse.table("model")).predict(later)
     assert rows(scored, "connection_no", "predicted_kw") == [(1, 7), (2, 40), (3, 7)]
 
 
@@ -98,8 +102,8 @@ def test_the_forecast_beats_the_long_run_mean(spark, data_dir):
     found = forecast.site_growth_forecast(spark, data_dir).collect()
     past = query(data_dir, "sites", "SELECT state, count(*) / 144 FROM result WHERE year(created) < 2023 GROUP BY ALL")
     means = dict(map(dict.values, past))
-    actual = query(data_dir, "sites", "SELECT state, month(created), count(*) FROM result WHERE year(created) = 2023 GROUP BY ALL")
-    actual = {(name, no): count for name, no, count in map(dict.values, actual)}
+    sql = "SELECT state, month(created), count(*) FROM result WHERE year(created) = 2023 GROUP BY ALL"
+    actual = {(name, no): count for name, no, count in map(dict.values, query(data_dir, "sites", sql))}
     assert {(row.state, row.month_start.month): row.actual_sites for row in found} == {
         (name, no): actual.get((name, no), 0) for name in means for no in range(1, 13)
     }
@@ -110,7 +114,8 @@ def test_the_forecast_beats_the_long_run_mean(spark, data_dir):
 
 def test_the_forecast_does_not_see_the_year_that_it_forecasts(spark, awkward_dir):
     records, shown = SNAPSHOT.read(spark, awkward_dir), ("state", "month_start", "forecast_sites")
-    full, blind = (rows(forecast.forecast_new_sites(given), *shown) for given in (records, records.where(is_training_site())))
+    full = rows(forecast.forecast_new_sites(records), *shown)
+    blind = rows(forecast.forecast_new_sites(records.where(is_training_site())), *shown)
     assert [row[2] for row in full] == pytest.approx([row[2] for row in blind])
     assert all(0 <= row[2] < np.inf for row in full)
 
@@ -128,7 +133,12 @@ def test_planted_entry_errors_rank_first(spark):
         fields = {"quantity": rng.choice([1, 2]), "kw": 7.4, "current": 10, "voltage": 230, "amps": 32} | changed
         return site(number, connection(number, **fields), at=at or (rng.gauss(40, 1), rng.gauss(-100, 1)), state="AA")
 
-    planted = [ordinary(1000, at=(40, 100)), ordinary(1001, quantity=90), ordinary(1002, current=30), ordinary(1003, kw=74, amps=None)]
+    planted = [
+        ordinary(1000, at=(40, 100)),
+        ordinary(1001, quantity=90),
+        ordinary(1002, current=30),
+        ordinary(1003, kw=74, amps=None),
+    ]
     scored = anomalies.score_anomalies(frame(spark, SNAPSHOT, [*map(ordinary, range(600)), *planted, {"id": 2000}]))
     leaders = dict(rows(scored.where("anomaly_rank <= 4"), "site_id", "main_reason"))
     assert leaders == {1000: "position", 1001: "quantity", 1002: "current_type", 1003: "power"}

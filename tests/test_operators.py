@@ -73,7 +73,8 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
 
 
 def test_the_nearest_other_target_is_exact(spark, crowd, join_strategy):
-    sites = crowd + [(1000 + no, *crowd[no % 3][1:]) for no in range(30)] + [(2001, 0.0, 1.0), (2004, 0.0, 3.0), (2005, 0.0, 2.0)]
+    sites = crowd + [(1000 + no, *crowd[no % 3][1:]) for no in range(30)]
+    sites += [(2001, 0.0, 1.0), (2004, 0.0, 3.0), (2005, 0.0, 2.0)]
     targets = [place for place in sites if place[0] % 3 == 0]
     found = nearest_other(spark.createDataFrame(sites, SITE), spark.createDataFrame(targets, SITE), leaf_points=4)
     expected = [(a[0], min((round(haversine(a, b), 6), b[0]) for b in targets if b != a)[1]) for a in sites]
@@ -82,7 +83,8 @@ def test_the_nearest_other_target_is_exact(spark, crowd, join_strategy):
 
 def test_the_only_target_has_no_nearest_and_is_found_from_the_far_side(spark):
     sites = spark.createDataFrame([(1, 10.0, 20.0), (2, -10.0, -160.0)], SITE)
-    assert rows(nearest_other(sites, sites.where("site_id = 1"))) == [(1, None, None), (2, 1, pytest.approx(6371 * math.pi))]
+    found = rows(nearest_other(sites, sites.where("site_id = 1")))
+    assert found == [(1, None, None), (2, 1, pytest.approx(6371 * math.pi))]
 
 
 def test_components_of_a_long_chain_a_star_and_single_nodes(spark, join_strategy):
@@ -111,7 +113,8 @@ def test_rows_are_numbered_and_linked_across_ranges(spark):
         linked = with_previous(edits, "key", ["time"], before=F.col("time"))
     assert max(size for _, size in rows(numbered.groupBy(F.spark_partition_id()).count())) < 1000
     assert rows(numbered, "no", "time") == [(no + 1, no) for no in range(3000)]
-    assert rows(linked, "time", "before") == [(no, None if no == 0 or no >= 2000 and no % 10 == 0 else no - 1) for no in range(3000)]
+    firsts = {0, *range(2000, 3000, 10)}
+    assert rows(linked, "time", "before") == [(no, None if no in firsts else no - 1) for no in range(3000)]
 
 
 def test_equal_rows_are_numbered_in_several_ranges(spark):
@@ -155,7 +158,8 @@ def test_points_in_polygons(spark, join_strategy):
         "not a number": (1.0, math.nan, None),
         "unknown": (None, 1.0, None),
     }
-    points = spark.createDataFrame([(name, x, y) for name, (x, y, _) in expected.items()], "name string, x double, y double")
+    listed = [(name, x, y) for name, (x, y, _) in expected.items()]
+    points = spark.createDataFrame(listed, "name string, x double, y double")
     located = ZoneIndex(frame(spark, ZONES, zones)).locate(points, F.col("y"), F.col("x"))
     assert rows(located, "name", "timezone") == sorted((name, found) for name, (*_, found) in expected.items())
     assert ("BroadcastHashJoin" in physical_plan(located)) == (join_strategy == "broadcast")

@@ -65,7 +65,9 @@ def test_the_key_is_sent_in_a_header_that_redirects_drop(monkeypatch):
     assert http_get(URL, {"X-API-Key": KEY}) == (200, '["é"]')
 
 
-@pytest.mark.parametrize(("error", "status"), [(urllib.error.HTTPError(URL, 429, "", {}, None), 429), (TimeoutError(), None)])
+@pytest.mark.parametrize(
+    ("error", "status"), [(urllib.error.HTTPError(URL, 429, "", {}, None), 429), (TimeoutError(), None)]
+)
 def test_a_failed_request_gives_its_status(monkeypatch, error, status):
     def fail(request, timeout):
         raise error
@@ -91,7 +93,8 @@ def test_only_complete_runs_land_and_they_keep_every_field(spark, tmp_path):
 
 
 def test_landing_again_replaces_the_snapshot_and_keeps_the_others(spark, tmp_path):
-    land_responses(frame(spark, API_RESPONSES, [response(1, '[{"ID":1}]'), response(2, '[{"ID":2}]', 1)]), str(tmp_path))
+    two_runs = [response(1, '[{"ID":1}]'), response(2, '[{"ID":2}]', 1)]
+    land_responses(frame(spark, API_RESPONSES, two_runs), str(tmp_path))
     land_responses(frame(spark, API_RESPONSES, [response(2, '[{"ID":3}]', 1)]), str(tmp_path))
     assert rows(read_landing(spark, tmp_path), "file_path", "file_text") == [
         ("2024-01-01T00_00_00Z/page-000001.json", '[{"ID":1}]\n'),

@@ -67,7 +67,8 @@ def test_the_worked_example(spark, warehouse, ansi, time_zone):
         read = warehouse.read
         assert [read(name).count() for name in (LOCATION, EVSE, CONNECTOR, "charger_master_info")] == [6, 6, 16, 16]
         assert rows(read(LOCATION), "address", "timezone")[-2:] == [("", None), ("1 Main St", "America/Los_Angeles")]
-        assert rows(read(CONNECTOR).where("evse_id > 12"), "evse_id", "connector_id", "phase", "voltage", "amperage") == [
+        shown = ("evse_id", "connector_id", "phase", "voltage", "amperage")
+        assert rows(read(CONNECTOR).where("evse_id > 12"), *shown) == [
             (20, 201, 3, None, None),
             (20, 202, 3, None, None),
             (21, 211, 1, None, None),
@@ -99,14 +100,16 @@ def test_a_large_quantity_is_expanded_in_full(spark):
 
 
 def test_steps_are_counted_even_where_the_tables_would_be_too_large_to_build(spark):
-    counts = dict(rows(count_steps(frame(spark, SNAPSHOT, 200 * [site(1, connection(1, 2))])), "step_name", "row_count"))
+    copies = frame(spark, SNAPSHOT, 200 * [site(1, connection(1, 2))])
+    counts = dict(rows(count_steps(copies), "step_name", "row_count"))
     assert [counts[name] for name in (EVSE, CONNECTOR, "charger_master_info")] == [200**2, 2 * 200**4, 2 * 200**7]
 
 
 def test_speed_bands(spark):
     cases = [(float(kw), kind, band) for kw, bands in BANDS.items() for kind, band in zip(("AC", "DC", None), bands)]
     rated = spark.createDataFrame(cases, "kw double, power_type string, band string")
-    assert rows(rated.withColumn("power_kw", rated_kw(F.col("kw"))).where(~charging_speed().eqNullSafe(F.col("band")))) == []
+    rated = rated.withColumn("power_kw", rated_kw(F.col("kw")))
+    assert rows(rated.where(~charging_speed().eqNullSafe(F.col("band")))) == []
 
 
 def test_sorted_results_come_in_order(spark, sample_dir):
@@ -121,8 +124,8 @@ def test_validation_stores_whole_records_and_counts_the_reasons(spark, warehouse
     valid = {"at": (1, 1), "datecreated": "2020-01-02T03:04:05Z"}
     faulty = site(2, connection(None, 101, float("nan")), generalcomments="kept", **valid)
     records = frame(spark, SNAPSHOT, [site(1, **valid), faulty, faulty, site(2**31, connection(None), **valid)])
-    counts = quarantine_sites(records, warehouse)
-    assert {code: count for code, count in counts.items() if count} == {"connection_id": 2, "power": 1, "quantity": 1, "site_id": 1}
+    counts = {code: count for code, count in quarantine_sites(records, warehouse).items() if count}
+    assert counts == {"connection_id": 2, "power": 1, "quantity": 1, "site_id": 1}
     assert warehouse.read(ACCEPTED_SITES).collect() == records.where("id = 1").collect()
     assert rows(warehouse.read(SITE_QUARANTINE), "id", "generalcomments", "reasons") == [
         (2, "kept", "connection_id,power,quantity"),

@@ -45,7 +45,8 @@ def test_merging_replaces_all_rows_of_a_key_and_deletes(spark, table):
 
 def test_small_merges_leave_the_base_alone_until_the_overlay_has_grown(spark, table):
     base = table.version().base
-    assert [table.merge(pairs(spark, (key, "z")), ["key"]).base == base for key in (5, 5, 6, 7, 8)] == 4 * [True] + [False]
+    is_kept = [table.merge(pairs(spark, (key, "z")), ["key"]).base == base for key in (5, 5, 6, 7, 8)]
+    assert is_kept == 4 * [True] + [False]
     with pytest.raises(ValueError, match="compact"):
         table.data_path()
     table.compact()
@@ -60,9 +61,7 @@ def test_merging_by_other_keys_is_refused(spark, table):
 
 @pytest.mark.parametrize("write", [Table.replace, lambda table, changes: table.merge(changes, ["key"])])
 def test_a_write_that_fails_midway_changes_nothing(spark, table, write):
-    failing = spark.range(8).select(
-        F.col("id").cast("int").alias("key"), F.when(F.col("id") < 7, "x").otherwise(F.raise_error("lost")).alias("value")
-    )
+    failing = spark.range(8).selectExpr("int(id) AS key", "if(id < 7, 'x', raise_error('lost')) AS value")
     with pytest.raises(Exception, match="lost"):
         write(table, failing)
     assert (table.read().count(), table.labels()) == (4, {"origin": "start"})

@@ -52,7 +52,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     assert_matches_sql(main_fields(catch_up()) if kind is BronzeHistory else catch_up(), name, awkward_dir)
 
 
-@pytest.mark.parametrize(("name", "second_table"), [("stream_power_distribution", "sites"), ("stream_capacity_drops", "alerts")])
+@pytest.mark.parametrize(
+    ("name", "second_table"), [("stream_power_distribution", "sites"), ("stream_capacity_drops", "alerts")]
+)
 def test_a_crash_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, monkeypatch, name, second_table):
     merge = Table.merge
 
@@ -73,7 +75,8 @@ def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     add_file(tmp_path, UPDATES, [edit(1, 0, site(1)), edit(2, 60, site(1)), edit(3, 91, site(1))])
     assert sessions.catch_up(UPDATES.stream(spark, str(tmp_path))).count() == 3
     add_file(tmp_path, UPDATES, [edit(9, 30, site(1), delay_minutes=5000)])
-    assert rows(sessions.catch_up(UPDATES.stream(spark, str(tmp_path))), "last_update_id", "updates") == [(2, 3), (3, 1)]
+    joined = sessions.catch_up(UPDATES.stream(spark, str(tmp_path)))
+    assert rows(joined, "last_update_id", "updates") == [(2, 3), (3, 1)]
 
 
 def test_a_late_edit_takes_over_an_alert(spark, tmp_path):
