@@ -24,11 +24,13 @@ from plugatlas.storage.scratch import materialize, materialize_counted
 
 LEAF_POINTS = 256
 
+_PATCH_LEVEL = 1
+
 Totals = Mapping[str, Callable[[str], Column]]
 
 
 def _root_km(radius_km: float) -> float:
-    """A search ball fits two root cells per axis, and the diagonal of a cell one level down fits the radius."""
+    """A search ball fits two root cells per axis, and the diagonal of a patch fits the radius."""
     return 2.01 * chord_km(radius_km)
 
 
@@ -39,18 +41,24 @@ def gather_points(sites: DataFrame, radius_km: float, same: Sequence[str] = ())
     ``patch_id`` are the smallest site id of each; ``sites`` and ``patch_sites`` count their sites.
     """
     points = sites.groupBy(*POINT, *same).agg(F.min("site_id").alias("point_id"), F.count("*").alias("sites"))
-    placed = materialize(with_position(points).withColumns(cell_at(_root_km(radius_km), 1)).drop(*AXES))
+    placed = materialize(with_position(points).withColumns(cell_at(_root_km(radius_km), _PATCH_LEVEL)).drop(*AXES))
     patch = [*CELL_INDEX, *same]
     patches = placed.groupBy(*patch).agg(F.min("point_id").alias("patch_id"), F.sum("sites").alias("patch_sites"))
     return materialize(join_to_groups(placed, patches, patch, "patch_sites").drop(*CELL))
 
 
-def label_sites(sites: DataFrame, points: DataFrame, same: Sequence[str] = ()) -> DataFrame:
-    """Give sites the ``label`` of their gathered point, if it has one, and the ``label_sites`` that share it."""
-    points = materialize(points)
-    sizes = points.groupBy("label").agg(F.sum("sites").alias("label_sites"))
-    sized = join_to_groups(points, sizes, ["label"], "label_sites")
-    return join_to_groups(sites, sized, [*POINT, *same], "sites", "left")
+def label_sites(sites: DataFrame, points: DataFrame, labels: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+    """Give each site the ``label`` of its gathered point, if any, and the number of ``label_sites`` that share it.
+
+    The other columns of ``labels`` are columns of ``points``, and name the node of points that has the label.
+    A label, a node and a point may each hold a large share of all sites.
+    """
+    node = labels.drop("label").columns
+    nodes = materialize(points.groupBy(*node).agg(F.sum("sites").alias("node_sites")).join(labels, node))
+    sizes = nodes.groupBy("label").agg(F.sum("node_sites").alias("label_sites"))
+    nodes = join_to_groups(nodes, sizes, ["label"], "label_sites")
+    points = join_to_groups(points, nodes, node, "node_sites")
+    return join_to_groups(sites, points, [*POINT, *same], "sites", "left")
 
 
 def within_radius(
@@ -73,33 +81,45 @@ def within_radius(
     one. The columns ``by`` must then be constant within a patch.
     """
     reach, root_km = chord_km(radius_km), _root_km(radius_km)
-    in_reach = f"<= {reach * reach!r}D"
     tree = CellTree(with_position(targets), root_km, leaf_points, max_depth=10, stride=2, same=same)
-
     searches = with_position(spread_by(probes, *POINT))
     if tree.depth:
         # Neighbours then search one after another, and find each other's targets in the processor's cache.
         searches = searches.sortWithinPartitions(*cell_at(root_km, 1).values(), *same, *cell_at(root_km, 3).values())
-    lowest = [F.floor((F.col(axis) - reach) / root_km) for axis in AXES]
-    searches = (
-        searches.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
-        .withColumns({index: lowest[bit] + F.getbit("corner", F.lit(bit)) for bit, index in enumerate(CELL_INDEX)})
-        .withColumns({"level": F.lit(0), "is_whole": F.lit(False)})
+    searches = _descend(_in_root_cells(searches, reach, root_km), tree, reach, one_hit_per_patch=not totals)
+    return (
+        searches.join(_findings(tree, totals or {}, by), [*tree.key, "is_whole"])
+        .where(f"is_whole OR {_in_reach(line_sql('target_'), reach)}")
+        .select(*probes.columns, *by, *(totals or ()))
     )
-    sure_hit = f"nullif(slice(filter(parts, box -> {reach_sql('box')} {in_reach}), 1, 1), array())"
+
+
+def _in_reach(squared_distance: str, reach: float) -> str:
+    return f"({squared_distance} <= {reach * reach!r}D)"
+
+
+def _in_root_cells(probes: DataFrame, reach: float, root_km: float) -> DataFrame:
+    """Each probe in the two by two by two root cells that hold its search ball."""
+    cells = {
+        index: F.floor((F.col(axis) - reach) / root_km) + F.getbit("corner", F.lit(bit))
+        for bit, (axis, index) in enumerate(zip(AXES, CELL_INDEX))
+    }
+    corners = probes.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    return corners.withColumns({**cells, "level": F.lit(0), "is_whole": F.lit(False)}).drop("corner")
+
+
+def _descend(searches: DataFrame, tree: CellTree, reach: float, one_hit_per_patch: bool) -> DataFrame:
+    """Follow searches into the parts that their ball touches, until a part ``is_whole`` inside it or is a leaf."""
+    sure_hit = f"nullif(slice(filter(parts, box -> {_in_reach(reach_sql('box'), reach)}), 1, 1), array())"
     for level in range(tree.depth):
-        chosen = f"coalesce({sure_hit}, parts)" if level > 0 and not totals else "parts"
+        chosen = f"coalesce({sure_hit}, parts)" if one_hit_per_patch and level >= _PATCH_LEVEL else "parts"
         searches = end_generated_code(
             tree.descend(searches, level, f"if(is_whole, NULL, {chosen})")
-            .where(f"part IS NULL OR {gap_sql('part')} {in_reach}")
-            .withColumn("is_whole", F.expr(f"is_whole OR ({reach_sql('part')} {in_reach}) IS TRUE"))
-            .drop("part", "corner")
+            .where(f"part IS NULL OR {_in_reach(gap_sql('part'), reach)}")
+            .withColumn("is_whole", F.expr(f"is_whole OR {_in_reach(reach_sql('part'), reach)} IS TRUE"))
+            .drop("part")
         )
-    return (
-        searches.join(_findings(tree, totals or {}, by), [*tree.key, "is_whole"])
-        .where(f"is_whole OR {line_sql('target_')} {in_reach}")
-        .select(*probes.columns, *by, *(totals or ()))
-    )
+    return searches
 
 
 def _findings(tree: CellTree, totals: Totals, by: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from plugatlas.operators.proximity import gather_points, label_sites, within_rad
 from plugatlas.operators.records import POINT, distinct_sites
 from plugatlas.operators.set_similarity import similar_sets
 from plugatlas.operators.skew import join_to_groups
+from plugatlas.sizing import spread_by
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
@@ -29,7 +30,7 @@ def group_by_position(records: DataFrame, radius_km: float = 0.05) -> DataFrame:
     links = within_radius(nodes, nodes.withColumnRenamed("node", "other"), radius_km, by=["other"], same=same)
     patches = points.where(F.col("point_id") == F.col("node")).select("node", F.col("node").alias("label"))
 
-    linked = label_sites(sites.where(can_link), points.join(connected_components(patches, links), "node"), same)
+    linked = label_sites(sites.where(can_link), points, connected_components(patches, links), same)
     alone = sites.where(~can_link).withColumns({"label": F.col("site_id"), "label_sites": F.lit(1)})
     return linked.unionByName(alone, allowMissingColumns=True).select(
         "site_id",
@@ -72,6 +73,7 @@ def _expand_to_sites(pairs: DataFrame, sites: DataFrame, addresses: DataFrame) -
     slices = sliced.select("set_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     for side in "ab":
         pairs = pairs.join(slices.toDF(f"set_{side}", f"slice_{side}"), f"set_{side}")
+    pairs = spread_by(pairs, "set_a", "slice_a", "set_b", "slice_b")
     for side in "ab":
         key = [f"set_{side}", f"slice_{side}"]
         pairs = pairs.join(members.toDF(*key, f"site_{side}"), key)

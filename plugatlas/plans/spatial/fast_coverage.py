@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.functions.equipment import site_fast_connectors
@@ -35,22 +35,25 @@ def map_coverage(
     """
     narrowest = math.cos(math.radians(max(map(abs, latitudes))))
     east_reach = math.degrees(math.asin(math.sin(radius_km / EARTH_RADIUS_KM) / narrowest))
-    axes = {
-        "cell_y": ("latitude", latitudes, radius_km / KM_PER_DEGREE),
-        "cell_x": ("longitude", longitudes, east_reach),
-    }
-    grid, reached = records.sparkSession.range(1, numPartitions=1).drop("id"), fast_sites(records)
-    for cell, (coordinate, (low, high), reach) in axes.items():
-        whole_axis = F.sequence(F.lit(low * cells_per_degree), F.lit(high * cells_per_degree - 1))
-        grid = grid.withColumn(cell, F.explode(whole_axis))
-        ends = (F.floor((F.col(coordinate) + offset) * cells_per_degree).cast("int") for offset in (-reach, reach))
-        reached = reached.withColumn(cell, F.explode(F.sequence(*ends)))
+
+    def cells_near(coordinate: str, degrees: float) -> Column:
+        ends = (F.floor((F.col(coordinate) + offset) * cells_per_degree) for offset in (-degrees, degrees))
+        return F.explode(F.sequence(*ends))
+
+    def cells_between(low: int, high: int) -> Column:
+        return F.explode(F.sequence(F.lit(low * cells_per_degree), F.lit(high * cells_per_degree - 1)))
+
     centre = (cell_centre(F.col(cell), cells_per_degree) for cell in GRID_CELL)
     covered = (
-        reached.where(distance_km(F.col("latitude"), F.col("longitude"), *centre) <= radius_km)
+        fast_sites(records)
+        .withColumn("cell_y", cells_near("latitude", radius_km / KM_PER_DEGREE))
+        .withColumn("cell_x", cells_near("longitude", east_reach))
+        .where(distance_km(F.col("latitude"), F.col("longitude"), *centre) <= radius_km)
         .groupBy(*GRID_CELL)
         .agg(F.count("*").alias("fast_sites"), F.sum("fast_connectors").alias("fast_connectors"))
     )
+    grid_rows = records.sparkSession.range(1, numPartitions=1).select(cells_between(*latitudes).alias("cell_y"))
+    grid = grid_rows.withColumn("cell_x", cells_between(*longitudes))
     return grid.join(covered, GRID_CELL, "left").fillna(0).withColumn("is_gap", F.col("fast_sites") == 0)
 
 
@@ -58,27 +61,33 @@ def count_hops(records: DataFrame, range_km: float = 400, starts: int = 5, cells
     """For each cell with fast charging, the fewest hops within the range from any of the busiest cells.
 
     This is a breadth-first search over cells, whose number the grid bounds whatever the number of sites.
-    Each hop joins the cells just reached to the unreached cells in the grid rows that are in range.
     """
     placed = fast_sites(records).withColumns(grid_cell(cells_per_degree))
     cells = materialize(placed.groupBy(*GRID_CELL).agg(F.count("*").alias("fast_sites")))
     busiest = cells.orderBy(F.desc("fast_sites"), *GRID_CELL).limit(starts).select(*GRID_CELL, F.lit(0).alias("hops"))
-    rows_in_range = math.floor(range_km / KM_PER_DEGREE * cells_per_degree)
-    to_row = F.explode(F.sequence(F.col("cell_y") - rows_in_range, F.col("cell_y") + rows_in_range))
-    centres = (cell_centre(F.col(name), cells_per_degree) for name in (*GRID_CELL, "from_y", "from_x"))
-    is_hop = (F.col("cell_y") == F.col("to_y")) & (distance_km(*centres) <= range_km)
-    is_reached = F.col("hops").isNotNull()
-
     settled, pending = [], cells.join(busiest, GRID_CELL, "left")
     while True:
         pending, found = materialize_measured(pending, reached=F.count("hops"), cells=F.count("*"))
         if found["reached"] in (0, found["cells"]):
             return union_all([*settled, pending])
-        settled.append(pending.where(is_reached))
-        departures = settled[-1].select(*GRID_CELL, F.col("hops") + 1, to_row).toDF("from_y", "from_x", "hops", "to_y")
-        departures = broadcast_if_small(departures, found["reached"] * (2 * rows_in_range + 1))
-        arrivals = pending.where(~is_reached).drop("hops").join(departures, is_hop, "left")
-        pending = arrivals.select(*pending.columns).distinct()
+        frontier, unreached = pending.where(F.col("hops").isNotNull()), pending.where(F.col("hops").isNull())
+        settled.append(frontier)
+        pending = _hop(frontier, found["reached"], unreached, range_km, cells_per_degree)
+
+
+def _hop(frontier: DataFrame, size: int, unreached: DataFrame, range_km: float, cells_per_degree: int) -> DataFrame:
+    """Fill in ``hops`` for the unreached cells in range of the frontier, joining on the grid rows in range."""
+    rows_in_range = math.floor(range_km / KM_PER_DEGREE * cells_per_degree)
+    departures = frontier.select(
+        F.col("cell_y").alias("from_y"),
+        F.col("cell_x").alias("from_x"),
+        (F.col("hops") + 1).alias("hops"),
+        F.explode(F.sequence(F.col("cell_y") - rows_in_range, F.col("cell_y") + rows_in_range)).alias("to_y"),
+    )
+    departures = broadcast_if_small(departures, size * (2 * rows_in_range + 1))
+    centres = (cell_centre(F.col(name), cells_per_degree) for name in (*GRID_CELL, "from_y", "from_x"))
+    is_hop = (F.col("cell_y") == F.col("to_y")) & (distance_km(*centres) <= range_km)
+    return unreached.drop("hops").join(departures, is_hop, "left").select(*unreached.columns).distinct()
 
 
 @job

@@ -29,7 +29,7 @@ def find_hubs(records: DataFrame, radius_km: float = 0.25, min_neighbours: int =
     hubs = connected_components(first_sites, links.where("is_core"))
     chosen = links.join(hubs.toDF("other", "label"), "other").groupBy(*node).agg(F.min("label").alias("label"))
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("outside")
-    return label_sites(sites, points.join(chosen, node)).select(
+    return label_sites(sites, points, chosen).select(
         "site_id", role.alias("role"), F.col("label").alias("hub_id"), F.col("label_sites").alias("hub_sites")
     )
 

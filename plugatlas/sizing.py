@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # About 100 MB in memory, for rows of a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A stream works off a backlog in batches of at most this much input.
+STREAM_BATCH_BYTES = 32 << 30
+
 
 def is_small(measured_rows: int) -> bool:
     """Whether a join side of so many rows may be broadcast."""

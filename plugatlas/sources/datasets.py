@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from plugatlas import schemas
+from plugatlas.sizing import STREAM_BATCH_BYTES
 
 # When the current snapshot was taken. Jobs over the datasets use it as the ingest time.
 SNAPSHOT_TAKEN_AT = datetime(2024, 1, 1, tzinfo=UTC)
@@ -29,12 +30,12 @@ class Dataset:
         """Rows of this kind that lie under any name."""
         return spark.read.schema(self.schema).parquet(path)
 
-    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
         """The dataset's files as they arrive."""
         # A file stream takes a plain path for a folder. As a pattern, the name matches a single file too.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         reader = spark.readStream.schema(self.schema)
-        return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(pattern)
+        return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(pattern)
 
 
 SNAPSHOT = Dataset("poi_snapshot", schemas.SITE_RECORD)

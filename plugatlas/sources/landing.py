@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.operators.documents import LOADABLE, with_verdict
-from plugatlas.sizing import spread
+from plugatlas.sizing import STREAM_BATCH_BYTES, spread
 from plugatlas.storage.files import Location
 
 # Snapshots are named after the UTC time of their collection.
@@ -49,11 +49,11 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _as_landing_rows(files, landing_dir)
 
 
-def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_landing(spark: SparkSession, landing_dir: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
     """The files under a landing folder, as they arrive."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     # Files copied in late keep their old modification times, and must not be passed over for their age.
-    reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     return _as_landing_rows(reader.load(str(landing_dir)), landing_dir)
 
 

@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def full_name(self) -> str:
+        """The path with its scheme and host, which means the same in every session."""
+        return self._system.makeQualified(self._handle).toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._handle).toUri().getPath()

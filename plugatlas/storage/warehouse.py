@@ -4,6 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plugatlas.storage.files import Location
 from plugatlas.storage.scratch import scratch_folder
 from plugatlas.storage.tables import Table
 
@@ -49,7 +50,8 @@ class Warehouse:
         """Point a table's name at one of its versions, by default the newest."""
         table = self.table(name)
         if self.database:
-            self.publish_view(name, f"SELECT * FROM parquet.{_quoted(table.data_path(number))}")
+            files = Location(self.spark, table.data_path(number)).full_name()
+            self.publish_view(name, f"SELECT * FROM parquet.{_quoted(files)}")
         else:
             table.read(number).createOrReplaceTempView(name)
 

@@ -9,32 +9,32 @@ from plugatlas.jobs import job
 from plugatlas.sources.datasets import UPDATES
 from plugatlas.streaming.base import StreamJob
 
+# A site's edits in one hour are first thinned out in this many slices.
+SITE_SLICES = 256
+
 
 class HourlyActivity(StreamJob):
     """Exact counts per hour.
 
     A streaming aggregate cannot count distinct values, and a set of sites per hour would grow in one task.
-    So each edit leaves two marks, one for itself and one for its site, and the first of each is counted.
+    So the feed is reduced twice, to each edit's first delivery and to each site's first edit in an hour, and
+    the aggregate counts the rows of both.
     """
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        is_edit = F.col("mark") == "update_id"
-        edits = feed.select(
-            period_start(F.col("modified_at"), MICROS_PER_HOUR).alias("hour_start"),
-            (F.unix_micros("received_at") - F.unix_micros("modified_at") > MICROS_PER_HOUR).alias("is_late"),
-            "is_deleted",
-            "update_id",
-            "id",
-        )
+        hour = period_start(F.col("modified_at"), MICROS_PER_HOUR).alias("hour_start")
+        is_late = F.unix_micros("received_at") - F.unix_micros("modified_at") > MICROS_PER_HOUR
+        edits = feed.select(hour, "update_id", "is_deleted", is_late.alias("is_late")).dropDuplicates(["update_id"])
+        sliced = feed.select(hour, "id", F.pmod(F.hash("update_id"), F.lit(SITE_SLICES)).alias("slice"))
+        sites = sliced.dropDuplicates().drop("slice").dropDuplicates()
         hours = (
-            edits.unpivot(["hour_start", "is_late", "is_deleted"], ["update_id", "id"], "mark", "marked_id")
-            .dropDuplicates(["hour_start", "mark", "marked_id"])
+            edits.unionByName(sites, allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(
-                F.count_if(is_edit).alias("updates"),
-                F.count_if(is_edit & F.col("is_deleted")).alias("deletions"),
-                F.count_if(~is_edit).alias("sites"),
-                F.count_if(is_edit & F.col("is_late")).alias("late_updates"),
+                F.count("update_id").alias("updates"),
+                F.count_if("is_deleted").alias("deletions"),
+                F.count("id").alias("sites"),
+                F.count_if("is_late").alias("late_updates"),
             )
         )
         return hours.writeStream.outputMode("update").foreachBatch(self._merge)

@@ -34,7 +34,8 @@ def test_connections_are_inserted_updated_and_deleted_once(spark, warehouse):
     changes = rows(stored.merge(batch), "connection_id", "action")
     assert changes == [(1, "update"), (2, "delete"), (3, "delete"), (5, "insert")]
     assert stored.merge(batch).isEmpty() and stored.merge(late).isEmpty()
-    assert rows(stored.merge(frame(spark, UPDATES, [edit(4, 0, site(3))])), "connection_id", "action") == [(4, "delete")]
+    emptied = frame(spark, UPDATES, [edit(4, 0, site(3))])
+    assert rows(stored.merge(emptied), "connection_id", "action") == [(4, "delete")]
     assert rows(stored.table.read(), "site_id", "connection_id", "quantity") == [(1, 1, 2), (1, 5, None)]
 
 

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from plugatlas.plans.models import anomalies, current_type, forecast, power, regions, segments, state
 from plugatlas.plans.models.learning import is_training_site

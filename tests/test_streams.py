@@ -40,7 +40,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     def catch_up():
         stream = kind(spark, *(dataset.read(spark, awkward_dir) for dataset in inputs), folder=tmp_path / "stream")
         with settings(spark, {STATE_STORE: SETTINGS[STATE_STORE], "spark.sql.shuffle.partitions": 2}):
-            return stream.catch_up(feed.stream(spark, str(tmp_path), files_per_batch=1))
+            return stream.catch_up(feed.stream(spark, str(tmp_path), batch_bytes=1))
 
     for part in range(2):
         add_file(tmp_path, feed, arrivals[part::3])
