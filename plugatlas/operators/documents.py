@@ -1,6 +1,8 @@
 """JSON documents that should each be an array of site records: landed files and response bodies."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import types as T
 
 from plugatlas.functions.json_values import decode_object, holds_only_objects, parse_whole, widened
 from plugatlas.schemas import SITE_JSON
+from plugatlas.session import temporary_defaults
 
 LOADABLE = ("ok", "empty")
 
@@ -51,13 +54,18 @@ def site_records(documents: DataFrame, *kept: str, keep_unknown: bool = False) -
     )
 
 
-def untyped_records(documents: DataFrame, *kept: Column) -> DataFrame:
-    """One row per record: the ``kept`` columns, and the record as the variant ``value``."""
-    # JSON allows a key to be repeated, but by default Spark refuses such an object as a variant.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    return documents.select(*kept, F.explode("records").alias("value")).withColumn("value", F.parse_json("value"))
+@contextmanager
+def untyped_records(documents: DataFrame, *kept: Column) -> Iterator[DataFrame]:
+    """One row per record, to be computed within the block: the ``kept`` columns and the variant ``value``.
+
+    JSON allows a key to be repeated, but Spark takes such an object as a variant only while a setting says so.
+    """
+    records = documents.select(*kept, F.explode("records").alias("value"))
+    with temporary_defaults(documents.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        yield records.withColumn("value", F.parse_json("value"))
 
 
 def _inferred_type(documents: DataFrame) -> T.DataType:
-    described = untyped_records(documents).agg(F.schema_of_variant_agg("value")).first()[0]
+    with untyped_records(documents) as records:
+        described = records.agg(F.schema_of_variant_agg("value")).first()[0]
     return T.DataType.fromDDL(re.sub("(`[^`]*`)|OBJECT<", lambda found: found.group(1) or "STRUCT<", described))

@@ -9,6 +9,7 @@ from plugatlas.operators.records import POINT
 from plugatlas.sizing import broadcast_if_small, spread_by
 from plugatlas.storage.scratch import materialize_counted
 
+# A cell with more targets than this is split.
 LEAF_POINTS = 64
 
 # One cube of this size holds the Earth, and sixteen splits take it down to a few millimetres.
@@ -20,13 +21,13 @@ _MILLIMETRES_PER_KM = 1e6
 _LIMIT_SQL = "(bound_km + 2e-6) * (bound_km + 2e-6)"
 
 
-def nearest_other(sites: DataFrame, targets: DataFrame, leaf_points: int = LEAF_POINTS) -> DataFrame:
+def nearest_other(sites: DataFrame, targets: DataFrame) -> DataFrame:
     """For each site, the nearest target with another ``site_id``, or null. Ties go to the smallest id."""
     # A site can rule out only itself, so no more than two targets at one point can ever be chosen.
     rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("site_id"))
     eligible = targets.select("site_id", *POINT, rank.alias("rank")).where(F.col("rank") <= 2)
     eligible, count = materialize_counted(with_position(eligible))
-    tree = CellTree(eligible, _GLOBE_KM, leaf_points, _GLOBE_DEPTH, stride=8)
+    tree = CellTree(eligible, _GLOBE_KM, LEAF_POINTS, _GLOBE_DEPTH, stride=8)
     described = (F.col(name).alias(f"target_{name}") for name in ("site_id", *POINT, *AXES))
     leaves = broadcast_if_small(tree.members().where("is_leaf").select(*CELL, *described), count, "shuffle_hash")
 

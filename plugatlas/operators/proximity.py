@@ -22,6 +22,7 @@ from plugatlas.operators.skew import join_to_groups
 from plugatlas.sizing import broadcast_if_small, end_generated_code, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted
 
+# A cell with more targets than this is split.
 LEAF_POINTS = 256
 
 _PATCH_LEVEL = 1
@@ -68,7 +69,6 @@ def within_radius(
     totals: Totals | None = None,
     by: Sequence[str] = (),
     same: Sequence[str] = (),
-    leaf_points: int = LEAF_POINTS,
 ) -> DataFrame:
     """Each probe beside what lies within the radius of it and agrees with it in the columns ``same``.
 
@@ -81,7 +81,7 @@ def within_radius(
     one. The columns ``by`` must then be constant within a patch.
     """
     reach, root_km = chord_km(radius_km), _root_km(radius_km)
-    tree = CellTree(with_position(targets), root_km, leaf_points, max_depth=10, stride=2, same=same)
+    tree = CellTree(with_position(targets), root_km, LEAF_POINTS, max_depth=10, stride=2, same=same)
     searches = with_position(spread_by(probes, *POINT))
     if tree.depth:
         # Neighbours then search one after another, and find each other's targets in the processor's cache.

@@ -13,7 +13,13 @@ from plugatlas.functions.equipment import connector_id_text, narrow_int
 from plugatlas.functions.times import registry_date
 from plugatlas.jobs import job
 from plugatlas.operators.polygons import ZoneIndex
-from plugatlas.operators.records import all_connections, distinct_connections, explode_connectors
+from plugatlas.operators.records import (
+    all_connections,
+    connection_list,
+    distinct_connections,
+    explode_connections,
+    explode_connectors,
+)
 from plugatlas.plans.medallion.bronze import BRONZE, current_bronze
 from plugatlas.sizing import spread
 from plugatlas.sources.datasets import SNAPSHOT, ZONES
@@ -67,9 +73,9 @@ def build_locations(bronze: DataFrame, zones: DataFrame | None, source: str = BR
 
 def build_evses(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per connection and location with its site's id, whatever the connection's quantity."""
-    connections = all_connections(bronze, ["connection_id"], "uuid")
-    site_key = _join_key(F.col("site_id"), "connection_id", "uuid")
-    return connections.join(locations, site_key == F.col("location_id"), "left").select(
+    sites = bronze.select("id", "uuid", connection_list(["connection_id"]).alias("connection_list"))
+    site_key = _join_key(F.col("id"), "uuid", "connection_list")
+    return explode_connections(sites.join(locations, site_key == F.col("location_id"), "left")).select(
         narrow_int(F.col("connection_id")).alias("evse_id"),
         "location_id",
         "source",

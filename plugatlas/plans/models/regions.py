@@ -16,6 +16,8 @@ from plugatlas.storage.scratch import materialize_counted
 # The precision, in degrees, to which the centres are first placed.
 SEED_STEP = 0.25
 
+MAX_PASSES = 200
+
 
 def divide_into_regions(records: DataFrame, count: int = 16, unsettled_share: float = 0.01, seed: int = 0) -> DataFrame:
     """Each located site's region, named after its smallest site, and the mean position of its sites.
@@ -27,21 +29,27 @@ def divide_into_regions(records: DataFrame, count: int = 16, unsettled_share: fl
     points, distinct = materialize_counted(
         sites.groupBy(*POINT).agg(F.count("*").alias("sites"), F.min("site_id").alias("first_site"))
     )
-    centres = fit_centres(points, POINT, F.col("sites"), count, SEED_STEP, seed) or [(0.0, 0.0)]
-    while True:
-        regions = _describe_regions(points, centres)
-        means = [(region.latitude, region.longitude) for region in regions]
-        if missing := min(count, distinct) - len(regions):
-            means += _worst_served(points, means, missing)
-        elif not regions or _unsettled_share(points, centres, means) <= unsettled_share:
-            break
-        centres = means
+    seeds = fit_centres(points, POINT, F.col("sites"), count, SEED_STEP, seed) or [(0.0, 0.0)]
+    centres, regions = _settle(points, seeds, min(count, distinct), unsettled_share)
     schema = "number int, region_id bigint, centre_latitude double, centre_longitude double"
     described = broadcast_if_small(small_table(records.sparkSession, regions, schema), len(regions))
     assigned = sites.select("site_id", nearest_centre(POINT, centres)["number"].alias("number"))
     return assigned.join(described, "number").drop("number")
 
 
+def _settle(points: DataFrame, centres: list[Point], count: int, tolerance: float) -> tuple[list[Point], list[Row]]:
+    """Move the centres to their regions' means, and add missing ones, until few enough sites still move."""
+    for _ in range(MAX_PASSES):
+        regions = _describe_regions(points, centres)
+        means = [(region.latitude, region.longitude) for region in regions]
+        if len(regions) < count:
+            means += _worst_served(points, means, count - len(regions))
+        elif not regions or _unsettled_share(points, centres, means) <= tolerance:
+            return centres, regions
+        centres = means
+    raise RuntimeError(f"The regions have not settled after {MAX_PASSES} passes")
+
+
 def _describe_regions(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
     """The first site and the mean of the points nearest to each centre, if there are any."""
     regions = points.groupBy(nearest_centre(POINT, centres)["number"])

@@ -17,16 +17,10 @@ FIRST_PASS_DEPTH = 4
 def infer_fields(files: DataFrame) -> DataFrame:
     """The type and number of non-null values of every field, at any depth, of each snapshot.
 
-    Records are opened level by level within one stage, and only a tally of what was found is shuffled. If
-    something is still unopened at the bottom, the pass is repeated to twice the depth.
+    Records are opened level by level within one stage, and only a tally of what was found is shuffled.
     """
-    records, depth = untyped_records(check_files(files), snapshot_folder().alias("folder")), FIRST_PASS_DEPTH
-    while True:
-        is_unopened = F.col(f"kind_{depth - 1}").isin("OBJECT", "ARRAY")
-        trails, measured = materialize_measured(_tally_trails(records, depth), unopened=F.count_if(is_unopened))
-        if not measured["unopened"]:
-            break
-        depth *= 2
+    with untyped_records(check_files(files), snapshot_folder().alias("folder")) as records:
+        trails, depth = _tally_to_the_bottom(records, FIRST_PASS_DEPTH)
     is_filled = F.col("kind") != "VOID"
     return (
         trails.select("folder", "count", F.inline(F.array_compact(_fields_on_trail(depth))))
@@ -38,6 +32,13 @@ def infer_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def _tally_to_the_bottom(records: DataFrame, depth: int) -> tuple[DataFrame, int]:
+    """The trails and their depth. If a pass leaves something unopened, it is repeated to twice the depth."""
+    is_unopened = F.col(f"kind_{depth - 1}").isin("OBJECT", "ARRAY")
+    trails, measured = materialize_measured(_tally_trails(records, depth), unopened=F.count_if(is_unopened))
+    return _tally_to_the_bottom(records, 2 * depth) if measured["unopened"] else (trails, depth)
+
+
 def _tally_trails(records: DataFrame, depth: int) -> DataFrame:
     """Count the trails from a record down to its innermost values.
 

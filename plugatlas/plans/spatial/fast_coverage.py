@@ -77,7 +77,8 @@ def count_hops(records: DataFrame, range_km: float = 400, starts: int = 5, cells
 
 def _hop(frontier: DataFrame, size: int, unreached: DataFrame, range_km: float, cells_per_degree: int) -> DataFrame:
     """Fill in ``hops`` for the unreached cells in range of the frontier, joining on the grid rows in range."""
-    rows_in_range = math.floor(range_km / KM_PER_DEGREE * cells_per_degree)
+    # One row more than the range, because the row of the north pole has its centres beyond the pole.
+    rows_in_range = math.floor(range_km / KM_PER_DEGREE * cells_per_degree) + 1
     departures = frontier.select(
         F.col("cell_y").alias("from_y"),
         F.col("cell_x").alias("from_x"),

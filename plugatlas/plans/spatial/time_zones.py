@@ -17,7 +17,10 @@ def assign_time_zones(records: DataFrame, zones: ZoneIndex) -> DataFrame:
 
 
 def localize_entry_times(records: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """Each site's entry time on the clock of its own zone, daylight saving included."""
+    """Each site's entry time on the clock of its own zone, daylight saving included.
+
+    The offset is in whole minutes: the odd seconds of a local mean time are dropped.
+    """
     sites = distinct_sites(records, "latitude", "longitude", created=registry_time(F.col("datecreated")))
     created, clock = F.col("created"), F.col("clock")
     return (

@@ -1,4 +1,7 @@
-"""The Spark session used by the command line. Library functions work in any session."""
+"""The session of the command line. Library functions work in any session, and leave its settings as they are."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +27,16 @@ SETTINGS = {
 def build_session(name: str = "plugatlas") -> SparkSession:
     """Start or reuse a session. Master, memory and the shared folder are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within a block, those of the settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,12 +1,11 @@
 """What all streams share: a folder for their checkpoint and tables, and a way to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from plugatlas.session import temporary_defaults
 from plugatlas.storage.files import Location
 from plugatlas.storage.scratch import scratch_folder
 from plugatlas.storage.tables import Table
@@ -48,23 +47,11 @@ class StreamJob(ABC):
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
         is_mounted = Location(self.spark, self.folder).is_mounted()
-        with _defaults(self.spark, _MOUNTED_FOLDER_SETTINGS if is_mounted else {}):
+        # A stream copies the session's settings as it starts.
+        with temporary_defaults(self.spark, _MOUNTED_FOLDER_SETTINGS if is_mounted else {}):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, and return the whole result."""
         self.start(feed).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, just long enough for a starting stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

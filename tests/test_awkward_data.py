@@ -5,7 +5,7 @@ import pytest
 from plugatlas import sizing
 from plugatlas.cross_checks import has_cross_check
 from plugatlas.jobs import catalogue
-from plugatlas.operators import skew
+from plugatlas.operators import proximity, skew
 from plugatlas.plans.spatial import double_listings
 from plugatlas.sources.landing import NoSnapshotError
 from tests.awkward_data import write_empty_datasets
@@ -42,6 +42,7 @@ def test_job_matches_its_sql_on_odd_rows_in_another_time_zone(spark, awkward_dir
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_job_matches_its_sql_on_the_paths_that_large_data_takes(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(proximity, "LEAF_POINTS", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
     monkeypatch.setattr(double_listings, "SITES_PER_SLICE", 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ansi.enabled": False}):

@@ -117,7 +117,8 @@ def test_inferring_from_no_records_gives_the_declared_schema(spark, warehouse):
 def test_field_types_follow_how_the_values_are_written(spark):
     text = """[
         {"whole": 1, "point": 1.0, "power": 1e2, "huge": 99999999999999999999, "mixed": 1, "none": null, "list": [1]},
-        {"whole": null, "point": 2, "mixed": {"in": true}, "Whole": "a", "list": [[[[[[{"deep": {"er": 1}}]]]]]]}]"""
+        {"whole": null, "point": 2, "point": 3, "mixed": {"in": true}, "Whole": "a",
+         "list": [[[[[[{"deep": {"er": 1}}]]]]]]}]"""
     assert rows(infer_fields(files_of(spark, text)), "field_path", "inferred_type", "filled_values") == [
         ("Whole", "string", 1),
         ("huge", "double", 1),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugatlas import sizing
-from plugatlas.operators import skew
+from plugatlas.operators import nearest, proximity, skew
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.ordering import number_rows, with_previous
@@ -49,16 +49,18 @@ def join_strategy(request, spark, monkeypatch):
         yield request.param
 
 
-def test_radius_totals_are_exact(spark, crowd, join_strategy):
+def test_radius_totals_are_exact(spark, crowd, join_strategy, monkeypatch):
+    monkeypatch.setattr(proximity, "LEAF_POINTS", 6)
     sites = spark.createDataFrame(crowd, SITE)
-    found = within_radius(sites, sites.toDF("weight", "latitude", "longitude"), 1.0, {"weight": F.sum}, leaf_points=6)
+    found = within_radius(sites, sites.toDF("weight", "latitude", "longitude"), 1.0, {"weight": F.sum})
     expected = [(a[0], sum(b[0] for b in crowd if haversine(a, b) <= 1.0)) for a in crowd]
     assert rows(found.groupBy("site_id").sum("weight")) == expected
 
 
-def test_every_patch_in_reach_is_found(spark, crowd):
+def test_every_patch_in_reach_is_found(spark, crowd, monkeypatch):
+    monkeypatch.setattr(proximity, "LEAF_POINTS", 3)
     points = gather_points(spark.createDataFrame(crowd, SITE), 0.5).select("patch_id", "latitude", "longitude")
-    found = within_radius(points, points.toDF("other", "latitude", "longitude"), 0.5, by=["other"], leaf_points=3)
+    found = within_radius(points, points.toDF("other", "latitude", "longitude"), 0.5, by=["other"])
     pairs = list(itertools.product(rows(points), repeat=2))
     assert set(rows(found)) == {(*a, b[0]) for a, b in pairs if haversine(a, b) <= 0.5}
     assert all(haversine(a, b) <= 0.5 for a, b in pairs if a[0] == b[0])
@@ -72,11 +74,12 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     assert counted == size**2 and listed <= 8 * size
 
 
-def test_the_nearest_other_target_is_exact(spark, crowd, join_strategy):
+def test_the_nearest_other_target_is_exact(spark, crowd, join_strategy, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_POINTS", 4)
     sites = crowd + [(1000 + no, *crowd[no % 3][1:]) for no in range(30)]
     sites += [(2001, 0.0, 1.0), (2004, 0.0, 3.0), (2005, 0.0, 2.0)]
     targets = [place for place in sites if place[0] % 3 == 0]
-    found = nearest_other(spark.createDataFrame(sites, SITE), spark.createDataFrame(targets, SITE), leaf_points=4)
+    found = nearest_other(spark.createDataFrame(sites, SITE), spark.createDataFrame(targets, SITE))
     expected = [(a[0], min((round(haversine(a, b), 6), b[0]) for b in targets if b != a)[1]) for a in sites]
     assert rows(found, "site_id", "nearest_site_id") == expected
 

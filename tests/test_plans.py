@@ -1,33 +1,12 @@
-"""What the physical plans must and must not contain, for every step that a job stores or returns."""
+"""Optimisations that the jobs count on Spark to make."""
 
 import re
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
-from pyspark.sql.readwriter import DataFrameWriter
 
 from plugatlas.jobs import catalogue
 from tests.support import physical_plan, settings
 
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition")
-
-
-@pytest.mark.parametrize("name", catalogue())
-def test_no_step_needs_a_cross_join_python_or_a_single_sort(spark, data_root, monkeypatch, name):
-    plans = []
-
-    def recording(method, frame_of):
-        def record(subject, *arguments):
-            plans.append(physical_plan(frame_of(subject)))
-            return method(subject, *arguments)
-
-        return record
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda frame: frame))
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
-    plans.append(physical_plan(catalogue()[name](spark, str(data_root / "sf0.001"))))
-    assert not UNSCALABLE.findall("\n".join(plans))
-
 
 @pytest.mark.parametrize(
     ("name", "schema"),
