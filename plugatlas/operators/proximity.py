@@ -128,9 +128,11 @@ def _findings(tree: CellTree, totals: Totals, by: Sequence[str]) -> DataFrame:
     The searches outnumber these many times, and no cell has many of them, so they are the side to hash.
     """
     members, position = tree.members(), (F.col(axis).alias(f"target_{axis}") for axis in AXES)
-    singles = members.where("is_leaf").select(*tree.key, *by, *totals, *position, F.lit(False).alias("is_whole"))
+    findings = members.where("is_leaf").select(*tree.key, *by, *totals, *position, F.lit(False).alias("is_whole"))
     if tree.depth:
         combined = (combine(name).alias(name) for name, combine in totals.items())
         cells = members.where(F.col("level") > 0).groupBy(*tree.key, *by).agg(F.lit(True).alias("is_whole"), *combined)
-        singles = singles.unionByName(cells, allowMissingColumns=True)
-    return broadcast_if_small(*materialize_counted(singles), otherwise="shuffle_hash")
+        # Sorted, a leaf's targets lie side by side in the hash table, where they are read over and over.
+        findings = spread_by(findings.unionByName(cells, allowMissingColumns=True), *tree.key)
+        findings = findings.sortWithinPartitions(*tree.key)
+    return broadcast_if_small(*materialize_counted(findings), otherwise="shuffle_hash")

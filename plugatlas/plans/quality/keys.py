@@ -1,6 +1,8 @@
 """Audits of the ids on which the silver tables are joined, and of the rows that these lose or multiply."""
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.functions.addresses import ascii_upper
@@ -15,6 +17,7 @@ from plugatlas.operators.records import (
     explode_connectors,
 )
 from plugatlas.operators.skew import join_to_groups
+from plugatlas.operators.summaries import union_all
 from plugatlas.sources.datasets import SNAPSHOT
 
 STEPS = (
@@ -108,39 +111,48 @@ def count_steps(records: DataFrame) -> DataFrame:
     """The rows after each step from bronze to gold, worked out without building the tables.
 
     A join on an id yields the product of the id's occurrences on its two sides. So this stays cheap on just
-    the input that would make a refresh explode, and can be run ahead of one.
+    the input that would make a refresh explode, and can be run ahead of one. A count beyond 64 bits is null.
     """
     per_record = records.agg(
         F.count("*").alias("bronze_poi"),
         F.count("*").alias("charger_location"),
         F.count_if(site_evses() > 0).alias("sites_with_connections"),
     )
+    has_id, matched = F.col("evse_id").isNotNull(), _product("units", "listed", "evses")
+    reported = F.when(has_id & ~F.col("located_evses").eqNullSafe(0), _product(matched, "located_evses"))
+    per_connection = _occurrences_per_evse_id(records).agg(
+        _total("listed").alias("connections"),
+        _total("evses").alias("charger_evse"),
+        _total("units").alias("connector_units"),
+        _total(F.when(has_id, matched).otherwise(F.col("units"))).alias("charger_connector"),
+        _total(reported.otherwise(0)).alias("charger_master_info"),
+    )
+    counts = union_all(wide.unpivot([], None, "step_name", "row_count") for wide in (per_record, per_connection))
+    return counts.select(F.array_position(F.lit(list(STEPS)), F.col("step_name")).cast("int").alias("step_no"), "*")
+
+
+def _occurrences_per_evse_id(records: DataFrame) -> DataFrame:
+    """How often each id is ``listed``, with how many ``units``, as how many ``evses`` and ``located_evses``."""
     listed = connection_list(["connection_id", "connectors"]).alias("connection_list")
     connections = explode_connections(records.groupBy("id", listed).agg(F.count("*").alias("copies")))
-    copies = F.col("copies")
-    locations = F.when(narrow_int(F.col("id")).isNotNull(), copies).otherwise(0)
-    per_id = connections.groupBy(narrow_int(F.col("connection_id")).alias("evse_id")).agg(
-        F.sum(copies).alias("listed"),
-        F.sum(copies * F.col("connectors")).alias("units"),
-        F.sum(copies * F.greatest(locations, F.lit(1))).alias("evses"),
-        F.sum(copies * locations * locations).alias("located_evses"),
-    )
-    matched_units = F.when(F.col("evse_id").isNotNull(), F.col("units") * F.col("listed") * F.col("evses"))
-    per_connection = per_id.agg(
-        F.sum("listed").alias("connections"),
-        F.sum("evses").alias("charger_evse"),
-        F.sum("units").alias("connector_units"),
-        F.sum(F.coalesce(matched_units, "units")).alias("charger_connector"),
-        F.sum(matched_units * F.col("located_evses")).alias("charger_master_info"),
-    )
-    first, second = (wide.unpivot([], None, "step_name", "row_count") for wide in (per_record, per_connection))
-    return first.unionByName(second).select(
-        F.array_position(F.lit(list(STEPS)), F.col("step_name")).cast("int").alias("step_no"),
-        "step_name",
-        F.zeroifnull("row_count").alias("row_count"),
+    locations = F.when(narrow_int(F.col("id")).isNotNull(), F.col("copies")).otherwise(0)
+    return connections.groupBy(narrow_int(F.col("connection_id")).alias("evse_id")).agg(
+        _total("copies").alias("listed"),
+        _total(_product("copies", "connectors")).alias("units"),
+        _total(_product("copies", F.greatest(locations, F.lit(1)))).alias("evses"),
+        _total(_product("copies", locations, locations)).alias("located_evses"),
     )
 
 
+def _product(*counts: Column | str) -> Column:
+    return functools.reduce(F.try_multiply, counts)
+
+
+def _total(count: Column | str) -> Column:
+    """A sum that is zero for no rows, and null if it or any of its terms has overflowed."""
+    return F.when(F.count("*") == 0, 0).when(F.count(count) == F.count("*"), F.try_sum(count))
+
+
 @job
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the site ids, UUIDs and connection ids that are not unique, as the silver joins assume."""

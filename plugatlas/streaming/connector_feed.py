@@ -9,6 +9,7 @@ from plugatlas.operators.polygons import ZoneIndex
 from plugatlas.operators.records import connection_list, explode_connections, explode_connectors, site_columns
 from plugatlas.sources.datasets import UPDATES, ZONES
 from plugatlas.streaming.base import StreamJob
+from plugatlas.streaming.repeats import drop_repeats
 
 
 class ConnectorFeed(StreamJob):
@@ -22,7 +23,7 @@ class ConnectorFeed(StreamJob):
         rating = ("power_type", "phase", "power_kw")
         listed = connection_list(["connection_id", "connectors", *rating])
         columns = site_columns("update_id", "site_id", "modified_at", "latitude", "longitude", connection_list=listed)
-        edits = feed.where(~F.col("is_deleted")).select(*columns).dropDuplicates(["update_id"])
+        edits = drop_repeats(feed.where(~F.col("is_deleted")).select(*columns), "update_id")
         zoned = ZoneIndex(self._zones).locate(edits, F.col("latitude"), F.col("longitude"))
         connectors = explode_connectors(explode_connections(zoned)).select(
             "update_id", "connection_no", "unit_no", "site_id", "modified_at", "connection_id", "timezone", *rating

@@ -10,6 +10,7 @@ from plugatlas.operators.edits import rows_of_sites
 from plugatlas.sources.datasets import UPDATES
 from plugatlas.storage.scratch import materialize_counted
 from plugatlas.streaming.base import StreamJob
+from plugatlas.streaming.repeats import drop_repeats
 
 # An edit that follows the one before by more than this starts a new session.
 GAP_MICROS = 30 * MICROS_PER_MINUTE
@@ -24,7 +25,7 @@ class EditSessions(StreamJob):
     """
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        edits = feed.select("update_id", "id", "modified_at").dropDuplicates(["update_id"])
+        edits = drop_repeats(feed.select("update_id", "id", "modified_at"), "update_id")
         spans = edits.select(
             F.col("id").alias("site_id"),
             F.col("modified_at").alias("session_start"),

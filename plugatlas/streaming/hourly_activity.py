@@ -8,9 +8,7 @@ from plugatlas.functions.times import MICROS_PER_HOUR, period_start
 from plugatlas.jobs import job
 from plugatlas.sources.datasets import UPDATES
 from plugatlas.streaming.base import StreamJob
-
-# A site's edits in one hour are first thinned out in this many slices.
-SITE_SLICES = 256
+from plugatlas.streaming.repeats import drop_repeats
 
 
 class HourlyActivity(StreamJob):
@@ -24,9 +22,8 @@ class HourlyActivity(StreamJob):
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         hour = period_start(F.col("modified_at"), MICROS_PER_HOUR).alias("hour_start")
         is_late = F.unix_micros("received_at") - F.unix_micros("modified_at") > MICROS_PER_HOUR
-        edits = feed.select(hour, "update_id", "is_deleted", is_late.alias("is_late")).dropDuplicates(["update_id"])
-        sliced = feed.select(hour, "id", F.pmod(F.hash("update_id"), F.lit(SITE_SLICES)).alias("slice"))
-        sites = sliced.dropDuplicates().drop("slice").dropDuplicates()
+        edits = drop_repeats(feed.select(hour, "update_id", "is_deleted", is_late.alias("is_late")), "update_id")
+        sites = drop_repeats(feed.select(hour, "id"), "hour_start", "id")
         hours = (
             edits.unionByName(sites, allowMissingColumns=True)
             .groupBy("hour_start")

@@ -10,6 +10,7 @@ from plugatlas.operators.edits import edit_state
 from plugatlas.operators.records import site_columns
 from plugatlas.sources.datasets import UPDATES
 from plugatlas.streaming.base import StreamJob
+from plugatlas.streaming.repeats import drop_repeats
 
 
 class LatestSites(StreamJob):
@@ -22,12 +23,8 @@ class LatestSites(StreamJob):
             state=F.when(exists, F.col("addressinfo.stateorprovince")),
             connectors=F.when(exists, site_connectors()).otherwise(0),
         )
-        sites = (
-            feed.select(*site_columns("site_id", "update_id", edit=edit_state(*payload)))
-            .dropDuplicates(["update_id"])
-            .groupBy("site_id")
-            .agg(F.count("*").alias("updates"), F.max("edit").alias("winner"))
-        )
+        edits = drop_repeats(feed.select(*site_columns("site_id", "update_id", edit=edit_state(*payload))), "update_id")
+        sites = edits.groupBy("site_id").agg(F.count("*").alias("updates"), F.max("edit").alias("winner"))
         shown = ("update_id", "modified_at", "is_deleted", "operatorid", "state", "connectors")
         rows = sites.select("site_id", "updates", *(f"winner.{name}" for name in shown))
         return rows.writeStream.outputMode("update").foreachBatch(self._merge)

@@ -105,6 +105,14 @@ def test_steps_are_counted_even_where_the_tables_would_be_too_large_to_build(spa
     assert [counts[name] for name in (EVSE, CONNECTOR, "charger_master_info")] == [200**2, 2 * 200**4, 2 * 200**7]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_step_count_beyond_64_bits_is_null(spark, ansi):
+    records = frame(spark, SNAPSHOT, [*600 * [site(1, connection(1))], site(2, connection(2))])
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        counts = dict(rows(count_steps(records), "step_name", "row_count"))
+    assert (counts[CONNECTOR], counts["charger_master_info"]) == (600**4 + 1, None)
+
+
 def test_speed_bands(spark):
     cases = [(float(kw), kind, band) for kw, bands in BANDS.items() for kind, band in zip(("AC", "DC", None), bands)]
     rated = spark.createDataFrame(cases, "kw double, power_type string, band string")

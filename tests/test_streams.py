@@ -16,6 +16,7 @@ from plugatlas.streaming.edit_sessions import EditSessions
 from plugatlas.streaming.hourly_activity import HourlyActivity
 from plugatlas.streaming.latest_sites import LatestSites
 from plugatlas.streaming.power_distribution import LivePowerDistribution
+from plugatlas.streaming.repeats import drop_repeats
 from tests.made_up import add_file, connection, edit, frame, landed, site
 from tests.support import assert_matches_sql, rows, settings
 
@@ -70,6 +71,16 @@ def test_a_crash_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, m
     assert_matches_sql(stream.catch_up(UPDATES.stream(spark, awkward_dir)), name, awkward_dir)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    add_file(tmp_path, UPDATES, [*30_000 * [edit(1, 0, {"id": 1})], edit(2, 0, {"id": 1})])
+    firsts = drop_repeats(UPDATES.stream(spark, str(tmp_path)).select("update_id"), "update_id")
+    writer = firsts.writeStream.format("memory").queryName("firsts").option("checkpointLocation", f"{tmp_path}/state")
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+    assert rows(spark.table("firsts")) == [(1,), (2,)]
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     sessions = EditSessions(spark, tmp_path / "stream")
     add_file(tmp_path, UPDATES, [edit(1, 0, site(1)), edit(2, 60, site(1)), edit(3, 91, site(1))])
