@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.jobs import job
-from plugatlas.operators.clustering import Point, fit_centres, nearest_centre, weighted_means
+from plugatlas.operators.clustering import Point, fit_centres, nearest_centre, squared_distances, weighted_means
 from plugatlas.operators.records import POINT, located_sites
 from plugatlas.operators.summaries import small_table
-from plugatlas.sizing import broadcast_if_small
+from plugatlas.sizing import broadcast_if_small, end_generated_code
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize_counted
 
@@ -33,8 +33,8 @@ def divide_into_regions(records: DataFrame, count: int = 16, unsettled_share: fl
     centres, regions = _settle(points, seeds, min(count, distinct), unsettled_share)
     schema = "number int, region_id bigint, centre_latitude double, centre_longitude double"
     described = broadcast_if_small(small_table(records.sparkSession, regions, schema), len(regions))
-    assigned = sites.select("site_id", nearest_centre(POINT, centres)["number"].alias("number"))
-    return assigned.join(described, "number").drop("number")
+    assigned = sites.select("site_id", nearest_centre(POINT, centres).alias("number"))
+    return assigned.join(described, "number", "left").drop("number")
 
 
 def _settle(points: DataFrame, centres: list[Point], count: int, tolerance: float) -> tuple[list[Point], list[Row]]:
@@ -52,19 +52,20 @@ def _settle(points: DataFrame, centres: list[Point], count: int, tolerance: floa
 
 def _describe_regions(points: DataFrame, centres: Sequence[Point]) -> list[Row]:
     """The first site and the mean of the points nearest to each centre, if there are any."""
-    regions = points.groupBy(nearest_centre(POINT, centres)["number"])
+    regions = points.groupBy(nearest_centre(POINT, centres))
     return sorted(regions.agg(F.min("first_site"), *weighted_means(POINT, F.col("sites"))).collect())
 
 
 def _unsettled_share(points: DataFrame, centres: Sequence[Point], means: Sequence[Point]) -> float:
     """The share of sites that would change region if the centres moved to the regions' means."""
-    moves = nearest_centre(POINT, centres)["number"] != nearest_centre(POINT, means)["number"]
-    return points.agg(F.sum(F.when(moves, F.col("sites")).otherwise(0)) / F.sum("sites")).first()[0]
+    assigned = end_generated_code(points.withColumn("number", nearest_centre(POINT, centres)))
+    moves = F.col("number") != nearest_centre(POINT, means)
+    return assigned.agg(F.sum(F.when(moves, F.col("sites")).otherwise(0)) / F.sum("sites")).first()[0]
 
 
 def _worst_served(points: DataFrame, centres: Sequence[Point], count: int) -> list[Point]:
     """The points that would gain most from a centre of their own."""
-    cost = F.col("sites") * nearest_centre(POINT, centres)["squared_distance"]
+    cost = F.col("sites") * F.array_min(squared_distances(POINT, centres))
     return points.orderBy(cost.desc(), *POINT).select(*POINT).take(count)
 
 

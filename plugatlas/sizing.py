@@ -40,7 +40,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def end_generated_code(rows: DataFrame) -> DataFrame:
-    """Make Spark start a new generated method here, without a shuffle, for rows that come from ``spread_by``.
+    """Make Spark start a new generated method here, at no cost for rows that come from a shuffle.
 
     A long chain of joins and generators is otherwise fused into one method. Beyond 8000 bytes the JVM no
     longer compiles that, and it runs some ten times slower.
