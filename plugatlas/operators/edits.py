@@ -19,7 +19,7 @@ def edit_state(*payload: Column | str) -> Column:
 def rows_of_sites(rows: DataFrame, sites: DataFrame, site_count: int) -> DataFrame:
     """The rows of a large table that belong to some sites, without shuffling the table if they are few."""
     ids = sites.select("site_id")
-    if not is_small(site_count):
+    if not is_small(ids, site_count):
         ids, site_count = materialize_counted(ids.distinct())
     return rows.join(broadcast_if_small(ids, site_count), "site_id", "left_semi")
 

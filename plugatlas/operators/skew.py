@@ -23,7 +23,7 @@ def join_to_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size
     """
     keys, slices = list(keys), F.ceil(F.col(size) / ROWS_PER_SLICE)
     groups, found = materialize_measured(groups, groups=F.count("*"), large=F.count_if(slices > 1))
-    if is_small(found["groups"]):
+    if is_small(groups, found["groups"]):
         return rows.join(F.broadcast(groups), keys, how)
     large = broadcast_if_small(groups.where(slices > 1).select(*keys, slices.alias("_slices")), found["large"])
     own_slice = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_slices"))

@@ -1,23 +1,55 @@
 """Decisions that depend on how much data there is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# About 100 MB in memory, for rows of a few numbers.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 # A stream works off a backlog in batches of at most this much input.
 STREAM_BATCH_BYTES = 32 << 30
 
+# What a row takes in a hash table besides its values, and what a value takes besides its content.
+_ROW_BYTES, _SLOT_BYTES = 32, 8
 
-def is_small(measured_rows: int) -> bool:
-    """Whether a join side of so many rows may be broadcast."""
-    return measured_rows <= MAX_BROADCAST_ROWS
+
+def is_small(rows: DataFrame, measured_rows: int) -> bool:
+    """Whether a join side of at most so many rows fits into a broadcast.
+
+    The width of numbers is known. Texts and arrays are measured, unless the row count already rules them out.
+    """
+    room = MAX_BROADCAST_BYTES - measured_rows * (_ROW_BYTES + _fixed_bytes(rows.schema))
+    content = _content_bytes(F.struct("*"), rows.schema)
+    return room >= 0 and (content is None or (rows.agg(F.sum(content)).first()[0] or 0) <= room)
 
 
 def broadcast_if_small(rows: DataFrame, measured_rows: int, otherwise: str = "merge") -> DataFrame:
     """Hint a broadcast for a join side that was measured to be small, and a shuffle join for any other."""
-    return F.broadcast(rows) if is_small(measured_rows) else rows.hint(otherwise)
+    return F.broadcast(rows) if is_small(rows, measured_rows) else rows.hint(otherwise)
+
+
+def _fixed_bytes(data_type: T.DataType) -> int:
+    inner = data_type.fields if isinstance(data_type, T.StructType) else []
+    return _SLOT_BYTES + sum(_fixed_bytes(field.dataType) for field in inner)
+
+
+def _content_bytes(value: Column, data_type: T.DataType) -> Column | None:
+    """What a value takes beyond ``_fixed_bytes``, or None if its type never takes more."""
+    if isinstance(data_type, T.StructType):
+        parts = [_content_bytes(value[field.name], field.dataType) for field in data_type]
+        parts = [part for part in parts if part is not None]
+        return sum(parts[1:], parts[0]) if parts else None
+    if isinstance(data_type, T.MapType):
+        entry = T.StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _content_bytes(F.map_entries(value), T.ArrayType(entry))
+    if isinstance(data_type, T.ArrayType):
+
+        def add(total: Column, element: Column) -> Column:
+            content = _content_bytes(element, data_type.elementType)
+            return total + _fixed_bytes(data_type.elementType) + (0 if content is None else content)
+
+        return F.zeroifnull(F.aggregate(value, F.lit(0).cast("bigint"), add))
+    return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(data_type, (T.StringType, T.BinaryType)) else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from plugatlas.cross_checks import cross_check_sql
 
@@ -59,6 +61,28 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is checkpointed, written or collected within a block."""
+    plans = []
+
+    def record(kind, name, frame_of):
+        method = getattr(kind, name)
+
+        def recording(subject, *arguments):
+            plans.append(physical_plan(frame_of(subject)))
+            return method(subject, *arguments)
+
+        patch.setattr(kind, name, recording)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect"):
+            record(ClassicDataFrame, name, lambda frame: frame)
+        for name in ("parquet", "save"):
+            record(DataFrameWriter, name, lambda writer: writer._df)
+        yield plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}

@@ -41,7 +41,7 @@ def test_job_matches_its_sql_on_odd_rows_in_another_time_zone(spark, awkward_dir
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_job_matches_its_sql_on_the_paths_that_large_data_takes(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(proximity, "LEAF_POINTS", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
     monkeypatch.setattr(double_listings, "SITES_PER_SLICE", 2)

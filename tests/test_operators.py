@@ -44,7 +44,7 @@ def crowd() -> list[tuple]:
 @pytest.fixture(params=["broadcast", "shuffle"])
 def join_strategy(request, spark, monkeypatch):
     if request.param == "shuffle":
-        monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": request.param == "broadcast"}):
         yield request.param
 
@@ -128,7 +128,7 @@ def test_equal_rows_are_numbered_in_several_ranges(spark):
 
 
 def test_a_hot_group_is_joined_in_slices(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 600)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 50)
     members = spark.range(6000).selectExpr("id", "if(id < 3000, 0, id) AS key")
     groups = members.where("id < 5000").groupBy("key").count()
@@ -166,3 +166,14 @@ def test_points_in_polygons(spark, join_strategy):
     located = ZoneIndex(frame(spark, ZONES, zones)).locate(points, F.col("y"), F.col("x"))
     assert rows(located, "name", "timezone") == sorted((name, found) for name, (*_, found) in expected.items())
     assert ("BroadcastHashJoin" in physical_plan(located)) == (join_strategy == "broadcast")
+
+
+@pytest.mark.parametrize("shape", ["text", "array(named_struct('inner', text))", "map(id, text)"])
+def test_a_broadcast_is_judged_by_its_bytes(spark, monkeypatch, shape):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10_000)
+
+    def side(length):
+        return spark.range(10).selectExpr("id", f"IF(id > 0, repeat('x', {length}), NULL) AS text").selectExpr(shape)
+
+    assert sizing.is_small(side(100), 10) and not sizing.is_small(side(2000), 10)
+    assert not sizing.is_small(spark.range(1000), 1000)

@@ -3,37 +3,19 @@
 import re
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
-from pyspark.sql.readwriter import DataFrameWriter
 
 from plugatlas.cross_checks import has_cross_check
 from plugatlas.jobs import catalogue
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, recorded_plans
 
 # Cross joins, row-wise Python, and sorting everything in one task.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition")
 
 
-@pytest.fixture
-def stored_plans(monkeypatch) -> list[str]:
-    """The physical plans of everything that is checkpointed or written during a test."""
-    plans = []
-
-    def recording(method, frame_of):
-        def record(subject, *arguments):
-            plans.append(physical_plan(frame_of(subject)))
-            return method(subject, *arguments)
-
-        return record
-
-    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda frame: frame))
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
-    return plans
-
-
 @pytest.mark.parametrize("name", catalogue())
-def test_job_scales_and_matches_its_sql(spark, sample_dir, stored_plans, name):
-    result = catalogue()[name](spark, sample_dir)
-    assert not UNSCALABLE.findall("\n".join([*stored_plans, physical_plan(result)]))
+def test_job_scales_and_matches_its_sql(spark, sample_dir, name):
+    with recorded_plans() as plans:
+        result = catalogue()[name](spark, sample_dir)
+    assert not UNSCALABLE.findall("\n".join([*plans, physical_plan(result)]))
     if has_cross_check(name):
         assert_matches_sql(result, name, sample_dir)
