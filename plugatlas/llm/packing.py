@@ -107,14 +107,14 @@ def pack_documents(
     that a retried task builds the same sequences.
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
-    ending = np.array(end_id, ID_TYPE).tobytes()
+    ending = np.array([end_id], ID_TYPE)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
         tokenised = (
-            (number, np.frombuffer(ids + ending, ID_TYPE))
+            (number.as_py(), np.concatenate([encoder.encode(text.as_py() or ""), ending]))
             for batch in batches
-            for number, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+            for number, text in zip(batch["doc_id"], batch["text"])
         )
         rows = (_as_row(pieces, window, pad_id) for pieces in _sequences(tokenised, window, pool_pieces))
         while some := list(islice(rows, _SEQUENCES_PER_BATCH)):

@@ -1,80 +1,66 @@
-"""Token ids for batches of texts, with each distinct word sent through the tokenizer only once.
+"""Token ids as a ``tokenizers`` JSON definition gives them.
 
-A byte-level BPE tokenizer splits text by a pattern before it merges anything, and that pattern never looks back
-across a space that follows a visible character. So a text may be cut at such spaces, and its ids are those of
-the parts, end to end. Any other kind of tokenizer is given whole texts.
+That library also tracks every token's place in the text, which costs more than the merging. A plain byte-level
+BPE is therefore run by ``tiktoken``, with the definition's own vocabulary: the ids are the same, in a quarter of
+the time. Any other definition is left to ``tokenizers``.
 """
 
 import json
-from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from plugatlas.llm.vectors import as_lists
-from plugatlas.llm.words import text_slices
-
 ID_TYPE = np.dtype("<u4")
 
-# The memo of known parts is emptied when it takes about this much memory.
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 150
+# The pattern by which a byte-level tokenizer splits text before merging.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A byte-level vocabulary spells these bytes as themselves, and the others as the characters from U+0100 on.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# On a word or a blank of many times this length, tiktoken may take quadratic time or run out of stack.
+_LONG_RUN = 4096
 
 
 class Encoder:
-    """Gives the same ids as the tokenizer of a ``tokenizers`` JSON definition, without added special tokens."""
+    """Encodes whole texts, without adding special tokens. One that is spelled out in a text is recognised."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_at_spaces = _may_cut_at_spaces(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers. A null text has none."""
-        for _, part in text_slices(texts):
-            pieces, counts = self._cut(part)
-            distinct = pieces.dictionary_encode()
-            ids = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices)
-            yield from pc.binary_join(as_lists(ids, counts), pa.scalar(b"", ids.type)).to_pylist()
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The parts of all texts, as new offsets into the same bytes, and the number of parts in each text."""
-        if not self._cuts_at_spaces:
-            return texts, np.ones(len(texts), int)
-        texts = pa.concat_arrays([texts.cast(pa.large_string())])
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-        data = np.frombuffer(content, np.uint8, bounds[-1])
-        is_cut = np.zeros(len(data) + 1, bool)
-        # White space beyond ASCII begins with byte C2 if it has two bytes, and with E1 to E3 if it has three.
-        after_visible = (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
-        is_cut[3:-1] = (data[3:] == 0x20) & after_visible
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-        return parts, np.diff(np.searchsorted(cuts, bounds))
-
-    def _look_up(self, parts: np.ndarray) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [part for part in parts if part not in self._memo]
-        encoded = [found.ids for found in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        content = np.fromiter(chain.from_iterable(encoded), ID_TYPE).tobytes()
-        ends = (np.cumsum([len(ids) for ids in encoded], dtype=int) * ID_TYPE.itemsize).tolist()
-        self._memo.update(zip(new, (content[start:end] for start, end in zip([0, *ends], ends))))
-        self._memo_bytes += 2 * len(content) + _BYTES_PER_ENTRY * len(new)
-        return pa.array(list(map(self._memo.get, parts)), pa.large_binary())
-
-
-def _may_cut_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added = definition["added_tokens"]
-    spans_spaces = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    return by_pattern and not (splitter["add_prefix_space"] or definition["normalizer"] or spans_spaces)
+        self._definition = definition
+        self._fast = _as_tiktoken(json.loads(definition))
+        self._general: Tokenizer | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        if self._fast and not _has_long_run(text):
+            return self._fast.encode_to_numpy(text, allowed_special="all").astype(ID_TYPE, copy=False)
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+
+def _has_long_run(text: str) -> bool:
+    stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+    return any(len(stretch.split(maxsplit=1)) < 2 for stretch in stretches)
+
+
+def _as_tiktoken(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for tiktoken, if it is a plain byte-level BPE whose ids follow the order of its merges."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True):
+        return None
+    refinements = [definition["normalizer"], splitter["add_prefix_space"]]
+    refinements += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    refinements += [token[name] for token in added for name in ("lstrip", "rstrip", "single_word")]
+    merged_ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if any(refinements) or any(earlier >= later for earlier, later in pairwise(merged_ids)):
+        return None
+
+    to_byte = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 0x100))
+    special = {token["content"]: token["id"] for token in added}
+    ordinary = ((token, rank) for token, rank in model["vocab"].items() if token not in special)
+    ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in ordinary}
+    return tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)

@@ -5,12 +5,11 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
-from plugatlas.llm import packing, tokens, words
+from plugatlas.llm import packing, tokens
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose
 from tests.support import rows
 
@@ -26,17 +25,16 @@ def ids_of():
 
 
 @pytest.mark.parametrize("name", [packing.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
+def test_the_encoder_gives_the_ids_of_the_tokenizers_library(name):
     fragments = [" ", " ", " ", "  ", "\n", "\t", "\x1f", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680", "a", "word", "é"]
     fragments += ["'s", "'", "12", "!", "😀", "中", "<|endoftext|>"]
     chance = random.Random(0)
-    texts = [None, "", *("".join(chance.choices(fragments, k=chance.randint(0, 30))) for _ in range(3000)), ""]
-    monkeypatch.setattr(words, "SLICE_BYTES", 5000)
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 200_000)
+    texts = ["".join(chance.choices(fragments, k=chance.randint(0, 30))) for _ in range(3000)]
+    characters = [chr(point) for point in range(0, 0x32000, 3) if not 0xD800 <= point < 0xE000]
+    texts += ["", "'s ".join(characters), "a" + " " * 1_200_000 + "b", "ab" * 100_000]
     tokenizer, encoder = Tokenizer.from_str(definition(name)), tokens.Encoder(definition(name))
-    for batch in (texts, [None], ["a b"]):
-        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(batch, pa.string()))]
-        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in batch]
+    for text in texts:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @settings(deadline=None, database=None)
