@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plugatlas.llm.corpus import DRAW_RANGE, WORD, read_table, seeded_draw, text_or_empty, whole_row
 from plugatlas.llm.splitting_tree import split_quotas
-from plugatlas.llm.weighted_cuts import bucket_step, weighted_cuts
+from plugatlas.llm.weighted_cuts import weighted_cuts
 from plugatlas.sizing import broadcast_if_small, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted, materialize_measured
 
@@ -158,7 +158,7 @@ def _last_pass_cuts(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFram
         _place(seed).alias("position"),
         F.col("size").alias("weight"),
         (F.col("target") - F.col("passes") * F.col("source_size")).alias("goal"),
-        bucket_step(F.lit(DRAW_RANGE), F.col("rows")).alias("step"),
+        F.floor(DRAW_RANGE / F.sqrt("rows")).alias("step"),
     )
     return weighted_cuts(aimed.where("goal > 0")).select(F.col("group").alias("source_no"), "cut")
 

@@ -5,18 +5,18 @@ Rows with like metadata end up together, so a reader that filters on it can skip
 
 Every dimension is first replaced by the rows' ranks in it. Widths are then comparable across texts, times and
 numbers, and a value that a third of the rows share can be cut like any other stretch. The tree is built from
-these ranks alone; only one cut per node is collected.
+these ranks alone; only a few numbers per node are collected.
 """
 
 import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.llm.corpus import read_table, text_or_empty, whole_row
-from plugatlas.llm.weighted_cuts import bucket_step, weighted_cuts
+from plugatlas.llm.weighted_cuts import weighted_cuts
 from plugatlas.operators.ordering import number_rows
 from plugatlas.storage.scratch import materialize_measured
 
@@ -60,19 +60,56 @@ def assign_shards(
     for axis, value in enumerate(values):
         points = number_rows(points, [value, *ties], f"rank_{axis}")
 
-    depth = (shards - 1).bit_length()
-    for level in range(depth):
-        points = _descend(points, _find_cuts(points, values, level, shards, total), len(values))
-    return _number_slots(points.select("row", _first_shard(F.col("node"), depth, shards).alias("shard")), ties)
+    tree = _Tree(len(values), shards)
+    while tree.nodes < shards:
+        tree.add_level(_find_cuts(points.withColumn("node", tree.node()), values, tree, total))
+    return _number_slots(points.select("row", tree.shard().alias("shard")), ties, shards)
 
 
-def _first_shard(node: Column, level: int, shards: int) -> Column:
-    """The nodes of a level, numbered from 0, divide the shards evenly among them."""
-    return F.shiftright(node * shards, level).cast("int")
+class _Tree:
+    """The cuts made so far. The nodes of the lowest level, numbered from 0, divide the shards evenly among them."""
 
+    def __init__(self, axes: int, shards: int):
+        self.axes, self.shards, self.depth = axes, shards, 0
+        # In heap order: the root is at 1, and the children of n are at 2n and 2n + 1.
+        self._cuts: list[dict | None] = [None]
 
-def _find_cuts(points: DataFrame, values: list[Column], level: int, shards: int, total: int) -> list[dict | None]:
-    """For each node of a level, the ``axis`` and the rank at which to ``cut``, or None for a leaf.
+    @property
+    def nodes(self) -> int:
+        return 1 << self.depth
+
+    def add_level(self, cuts: dict[int, dict]) -> None:
+        self._cuts += map(cuts.get, range(self.nodes))
+        self.depth += 1
+
+    def middle_shard(self, node: int) -> int | None:
+        """The first shard of a node's right half, or None if the node is a leaf."""
+        first, middle, end = ((2 * node + part) * self.shards // (2 * self.nodes) for part in range(3))
+        return middle if first < middle < end else None
+
+    def rank(self, axis: Column) -> Column:
+        return F.array(*(f"rank_{number}" for number in range(self.axes)))[axis]
+
+    def node(self) -> Column:
+        """A row's node in the lowest level. From a leaf a row goes left, which keeps its first shard."""
+
+        def descend(place: Column, _: Column) -> Column:
+            own = _constants(self._cuts, "struct<axis:int,cut:bigint>")[place]
+            return 2 * place + F.when(self.rank(own["axis"]) >= own["cut"], 1).otherwise(0)
+
+        return F.aggregate(F.array_repeat("rank_0", self.depth), F.lit(1), descend) - self.nodes
+
+    def shard(self) -> Column:
+        return F.shiftright(self.node().cast("long") * self.shards, self.depth).cast("int")
+
+
+def _constants(values: list, element_type: str) -> Column:
+    """An array as a single literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def _find_cuts(points: DataFrame, values: list[Column], tree: _Tree, total: int) -> dict[int, dict]:
+    """For each node of the lowest level that is no leaf, the ``axis`` and the rank at which to ``cut``.
 
     A cut aims at its place among all bytes, not within its node, so that the errors of the levels do not add up.
     """
@@ -80,43 +117,30 @@ def _find_cuts(points: DataFrame, values: list[Column], level: int, shards: int,
     for axis, value in enumerate(values):
         span = F.max(f"rank_{axis}") - F.min(f"rank_{axis}")
         varies = F.min(F.xxhash64(value)) != F.max(F.xxhash64(value))
-        extents.append(F.struct(varies.alias("varies"), span.alias("span"), F.lit(-axis).alias("precedence")))
-    nodes = points.groupBy("node").agg(
-        F.sum("weight").alias("bytes"), F.count("*").alias("rows"), F.array_max(F.array(*extents)).alias("widest")
-    )
-    node = F.col("node")
-    middle = _first_shard(2 * node + 1, level + 1, shards)
-    earlier_bytes = F.sum("bytes").over(Window.orderBy("node")) - F.col("bytes")
-    aims = nodes.select(
-        "node",
-        (-F.col("widest.precedence")).alias("axis"),
-        (middle * (total / shards) - earlier_bytes).alias("goal"),
-        bucket_step(F.col("widest.span"), F.col("rows")).alias("step"),
-    ).where((_first_shard(node, level, shards) < middle) & (middle < _first_shard(node + 1, level, shards)))
-
-    placed = {"group": F.struct("node", "axis"), "position": _rank(F.col("axis"), len(values))}
-    aimed = points.join(F.broadcast(aims), "node").withColumns(placed).select(*placed, "weight", "goal", "step")
-    cuts = {group.node: {"axis": group.axis, "cut": cut} for group, _, cut in weighted_cuts(aimed).collect()}
-    return [cuts.get(number) for number in range(1 << level)]
-
-
-def _descend(points: DataFrame, cuts: list[dict | None], axes: int) -> DataFrame:
-    """Move every row to a child of its node. The rows of a leaf go left, which keeps their first shard."""
-    own = F.from_json(F.lit(json.dumps(cuts)), "array<struct<axis:int,cut:bigint>>")[F.col("node").cast("int")]
-    goes_right = F.coalesce(_rank(own["axis"], axes) >= own["cut"], F.lit(False))
-    return points.withColumn("node", 2 * F.col("node") + goes_right.cast("long"))
-
-
-def _rank(axis: Column, axes: int) -> Column:
-    return F.array(*(f"rank_{number}" for number in range(axes)))[axis]
-
-
-def _number_slots(sharded: DataFrame, order: list[Column]) -> DataFrame:
+        extents.append(F.struct(varies.alias("varies"), span.alias("span")))
+    nodes = points.groupBy("node").agg(F.sum("weight"), F.count("*"), F.array(*extents))
+
+    aims, earlier_bytes = [None] * tree.nodes, 0
+    for node, own_bytes, rows, widths in sorted(nodes.collect()):
+        if (middle := tree.middle_shard(node)) is not None:
+            axis = widths.index(max(widths))
+            step = max(widths[axis].span // math.isqrt(rows), 1)
+            aims[node] = {"axis": axis, "goal": middle * total / tree.shards - earlier_bytes, "step": step}
+        earlier_bytes += own_bytes
+
+    # Passing the aim through a generator keeps later filters from repeating the walk down the tree.
+    aim = _constants(aims, "struct<axis:int,goal:double,step:bigint>")[F.col("node")].withField("group", F.col("node"))
+    aimed = points.select("*", F.inline(F.array(aim))).where(F.col("axis").isNotNull())
+    placed = aimed.select("group", "goal", "step", "weight", tree.rank(F.col("axis")).alias("position"))
+    return {node: {"axis": aims[node]["axis"], "cut": cut} for node, _, cut in weighted_cuts(placed).collect()}
+
+
+def _number_slots(sharded: DataFrame, order: list[Column], shards: int) -> DataFrame:
     """Number all rows in one range sort, so that no task has to sort a whole shard."""
     numbered = number_rows(sharded, ["shard", *order], "row_no")
-    firsts = numbered.groupBy("shard").agg(F.min("row_no").alias("first_no"))
-    slot = F.col("row_no") - F.col("first_no")
-    return numbered.join(F.broadcast(firsts), "shard").select("row", "shard", slot.alias("slot"))
+    firsts = dict(numbered.groupBy("shard").agg(F.min("row_no")).collect())
+    first = _constants([firsts.get(shard) for shard in range(shards)], "bigint")[F.col("shard")]
+    return numbered.select("row", "shard", (F.col("row_no") - first).alias("slot"))
 
 
 def shard_documents(documents: DataFrame, **options) -> DataFrame:
