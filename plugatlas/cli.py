@@ -8,13 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from plugatlas.functions.times import now_in_seconds
 from plugatlas.jobs import catalogue
-from plugatlas.plans.medallion.collection import land_responses
+from plugatlas.plans.medallion.bronze import MAX_BAD_SHARE
+from plugatlas.plans.medallion.collection import Collection, land_responses
 from plugatlas.plans.medallion.refresh import TABLE_IDS, Refresh, register
 from plugatlas.plans.medallion.silver import CONNECTOR
 from plugatlas.plans.medallion.workflow import run_workflow
-from plugatlas.session import build_session
-from plugatlas.sources.datasets import API_RESPONSES, SNAPSHOT, UPDATES, ZONES
+from plugatlas.session import build_session, temporary_defaults
+from plugatlas.sources.datasets import API_RESPONSES, SNAPSHOT, SNAPSHOT_TIME_SETTING, UPDATES, ZONES
 from plugatlas.sources.landing import read_landing, stream_landing
 from plugatlas.sources.registry import DEFAULT_MAX_RESULTS, RegistryService
 from plugatlas.storage.warehouse import Warehouse
@@ -29,6 +31,9 @@ from plugatlas.streaming.power_distribution import LivePowerDistribution
 # The key is read from the environment, so that it shows up in no process list or job history.
 API_KEY_VARIABLE = "REGISTRY_API_KEY"
 
+# Exit statuses for the scheduler: the newest run did not land, or it landed but reached the result cap.
+EXIT_NOT_LANDED, EXIT_INCOMPLETE = 1, 3
+
 # The streams over the edit feed, each with the other datasets that it needs.
 EDIT_STREAMS = {
     "connectors": (ConnectorFeed, [ZONES]),
@@ -48,7 +53,9 @@ def list_jobs(options: argparse.Namespace) -> None:
 
 def run_job(options: argparse.Namespace) -> None:
     """Run a ready-made job on the raw datasets."""
-    result = catalogue()[options.job](build_session(), options.data)
+    spark, taken_at = build_session(), options.ingest_time or now_in_seconds()
+    with temporary_defaults(spark, {SNAPSHOT_TIME_SETTING: taken_at.isoformat()}):
+        result = catalogue()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -56,11 +63,11 @@ def run_job(options: argparse.Namespace) -> None:
 
 
 def collect(options: argparse.Namespace) -> int:
-    """Land a snapshot from the registry. Fails if the newest run does not land."""
+    """Land a snapshot from the registry. Fails if the newest run does not land, or may be incomplete."""
     spark = build_session()
     collection = land_responses(_service(spark, options).responses(spark), options.landing)
     collection.report.orderBy("run_at").show()
-    return 0 if collection.is_fresh else 1
+    return _exit_status(collection)
 
 
 def refresh(options: argparse.Namespace) -> None:
@@ -74,7 +81,7 @@ def workflow(options: argparse.Namespace) -> int:
     spark = build_session()
     collection, row_counts = run_workflow(_service(spark, options), options.landing, _refresh(spark, options))
     _print_counts(row_counts)
-    return 0 if collection.is_fresh else 1
+    return _exit_status(collection)
 
 
 def run_sql(options: argparse.Namespace) -> None:
@@ -98,6 +105,10 @@ def stream_edits(options: argparse.Namespace) -> None:
     stream.start(UPDATES.stream(spark, options.data), options.every).awaitTermination()
 
 
+def _exit_status(collection: Collection) -> int:
+    return 0 if collection.is_complete else EXIT_INCOMPLETE if collection.is_fresh else EXIT_NOT_LANDED
+
+
 def _service(spark: SparkSession, options: argparse.Namespace) -> RegistryService:
     recorded = API_RESPONSES.read_path(spark, options.recorded) if options.recorded else None
     api_key = os.environ.get(API_KEY_VARIABLE)
@@ -106,7 +117,7 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> RegistryServic
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Refresh:
     return Refresh(
-        Warehouse(spark, options.warehouse, options.database),
+        Warehouse(spark, options.warehouse, options.database, options.format),
         ZONES.read_path(spark, options.zones),
         ingest_time=options.ingest_time,
         resume=options.resume,
@@ -134,10 +145,11 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--database", help="catalog database in which to publish the names")
     loading.add_argument("--zones", required=True, help="Parquet table of time-zone polygons")
     loading.add_argument("--ingest-time", type=datetime.fromisoformat, help="UTC unless it says otherwise; default now")
+    loading.add_argument("--format", default="parquet", help="file format of the tables, such as orc")
     loading.add_argument("--resume", action="store_true", help="keep the stages finished for the same input")
     loading.add_argument("--stop-after", choices=TABLE_IDS, default=CONNECTOR, help="last table to build")
     loading.add_argument("--keep-unknown", action="store_true", help="infer the schema and keep unknown fields")
-    loading.add_argument("--max-bad-share", type=float, default=0.1, help="share of bad files that stops the load")
+    loading.add_argument("--max-bad-share", type=float, default=MAX_BAD_SHARE, help="share of bad files to tolerate")
     streaming.add_argument("--folder", required=True, help="folder of the stream's checkpoint and tables")
     streaming.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
 
@@ -152,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     command("jobs", list_jobs)
     run = command("run", run_job, data)
     run.add_argument("job", choices=catalogue(), metavar="job")
+    run.add_argument("--ingest-time", type=datetime.fromisoformat, help="UTC unless it says otherwise; default now")
     run.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     command("collect", collect, service, landing)
     command("refresh", refresh, landing, stored, loading).add_argument("--snapshot", help="load this one instead")

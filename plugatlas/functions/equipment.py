@@ -70,6 +70,16 @@ def connector_id_text(connection_id: Column, unit_no: Column) -> Column:
     return F.concat(connection_id.cast("string"), unit_no.cast("string"))
 
 
+def identified_connectors(evse_id: Column, connectors: Column) -> Column:
+    """How many of a connection's connectors get an id that fits 32 bits, counted by the digits of their number."""
+    magnitude, limit = F.abs(evse_id.cast("double")), F.when(evse_id < 0, 2.0**31).otherwise(2.0**31 - 1)
+    count = F.lit(0)
+    for digits in range(1, 11):
+        last = F.least(connectors, F.lit(10**digits - 1), limit - magnitude * 10**digits)
+        count += F.greatest(last - 10 ** (digits - 1) + 1, F.lit(0))
+    return F.nvl2(evse_id, count, F.lit(0)).cast("bigint")
+
+
 def is_positive(measure: Column) -> Column:
     """Whether a floating-point measure is finite and above zero."""
     return (measure > 0) & (measure < float("inf"))

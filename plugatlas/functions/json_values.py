@@ -40,26 +40,48 @@ def holds_only_objects(text: Column, elements: Column) -> Column:
 def decode_object(text: Column, schema: T.StructType) -> Column:
     """A JSON object as a struct with lower-case names. A value that does not fit its field is null.
 
-    Spark would put an object, array or boolean into a text field as JSON text, so such values first lose their
-    key. It would also give up a whole list of objects for one stray element, so a list that comes out null is
-    read again element by element. A number in a text field stands for its digits.
+    Spark would put an object, array or boolean into a text field as JSON text, so the declared fields are read
+    from a copy in which such values have lost their key. That copy cannot tell one path from another, so
+    inferred fields are read from the original. A number in a text field stands for its digits.
     """
     text_keys = "|".join(sorted(map(re.escape, _text_keys(schema))))
     cleaned = F.regexp_replace(text, rf'"(?:{text_keys})"\s*:\s*(?=[{{\[tf])', '"":')
+    if not has_inferred(schema):
+        return _parse_object(cleaned, schema)
+    schema = _storable(schema)
+    both = F.array(_parse_object(cleaned, schema), _parse_object(text, schema))
+    return _using(both, lambda parsed: _by_path(parsed[0], parsed[1], schema))
+
+
+def _by_path(declared: Column, original: Column, data_type: T.DataType) -> Column:
+    """One value from two readings: the inferred fields of ``original`` and all others of ``declared``."""
+    if not has_inferred(data_type):
+        return declared
+    if isinstance(data_type, T.ArrayType):
+        return F.zip_with(declared, original, lambda one, other: _by_path(one, other, data_type.elementType))
+    fields = [
+        (original[name] if is_inferred(field) else _by_path(declared[name], original[name], field.dataType)).alias(name)
+        for field, name in zip(data_type, with_column_names(data_type).names)
+    ]
+    return F.when(declared.isNotNull(), F.struct(*fields))
+
+
+def _parse_object(text: Column, schema: T.StructType) -> Column:
+    """Spark gives up a whole list of objects for one stray element, so a null list is read again one by one."""
 
     def one_by_one(key: str, element: T.StructType) -> Column:
-        items = F.from_json(cleaned, T.StructType().add(key, T.ArrayType(T.StringType())))[key]
+        items = F.from_json(text, T.StructType().add(key, T.ArrayType(T.StringType())))[key]
         return F.transform(items, lambda item: F.when(item.startswith("{"), F.from_json(item, element, _STRICT_JSON)))
 
     def repaired(record: Column) -> Column:
         for field, name in zip(schema, columns.names):
             if isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.StructType):
                 items = one_by_one(field.name, field.dataType.elementType).cast(columns[name].dataType)
-                record = record.withField(f"`{name}`", F.coalesce(record[name], items))
+                record = record.withField(f"`{name.replace('`', '``')}`", F.coalesce(record[name], items))
         return record
 
     columns = with_column_names(schema)
-    return _using(F.from_json(cleaned, schema, _STRICT_JSON).cast(columns), repaired)
+    return _using(F.from_json(text, schema, _STRICT_JSON).cast(columns), repaired)
 
 
 def _using(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,31 +95,46 @@ def _text_keys(data_type: T.DataType) -> set[str]:
         return _text_keys(data_type.elementType)
     if not isinstance(data_type, T.StructType):
         return set()
-    declared = [field for field in data_type if not field.metadata.get("inferred")]
+    declared = [field for field in data_type if not is_inferred(field)]
     own = {field.name for field in declared if field.dataType == T.StringType()}
     return own.union(*(_text_keys(field.dataType) for field in declared))
 
 
-def widened(declared: T.DataType, seen: T.DataType | None) -> T.DataType:
-    """A declared type with the further keys, at any depth, of a type that was inferred from the data."""
-    if isinstance(declared, T.ArrayType) and isinstance(seen, T.ArrayType):
-        return T.ArrayType(widened(declared.elementType, seen.elementType))
-    if not (isinstance(declared, T.StructType) and isinstance(seen, T.StructType)):
-        return declared
-    further, fields = {field.name: field.dataType for field in seen}, T.StructType()
-    for field in declared:
-        fields.add(field.name, widened(field.dataType, further.pop(field.name, None)))
-    for key, data_type in further.items():
-        fields.add(key, _storable(data_type), metadata={"inferred": True})
-    return fields
+def is_inferred(field: T.StructField) -> bool:
+    return field.metadata.get("inferred", False)
+
+
+def has_inferred(data_type: T.DataType) -> bool:
+    """Whether ``widened`` has added a field anywhere inside a type."""
+    if isinstance(data_type, T.ArrayType):
+        return has_inferred(data_type.elementType)
+    fields = data_type.fields if isinstance(data_type, T.StructType) else []
+    return any(is_inferred(field) or has_inferred(field.dataType) for field in fields)
+
+
+def widened(declared: T.StructType, seen: T.StructType) -> T.StructType:
+    """A declared object with the further keys of one that was inferred from the data."""
+    further = (field for field in seen if field.name not in declared.names)
+    added = (T.StructField(field.name, _simplified(field.dataType), metadata={"inferred": True}) for field in further)
+    return T.StructType([*declared, *added])
 
 
-def _storable(inferred: T.DataType) -> T.DataType:
-    """An inferred type as a column type: mixed, empty and always-null fields are kept as text."""
-    if isinstance(inferred, T.StructType) and inferred.fields:
+def _simplified(inferred: T.DataType) -> T.DataType:
+    """An inferred type in the types of JSON. Mixed and always-null fields are kept as text."""
+    if isinstance(inferred, T.StructType):
         return widened(T.StructType(), inferred)
     if isinstance(inferred, T.ArrayType):
-        return T.ArrayType(_storable(inferred.elementType))
+        return T.ArrayType(_simplified(inferred.elementType))
     if isinstance(inferred, T.FractionalType):
         return T.DoubleType()
     return inferred if isinstance(inferred, (T.LongType, T.BooleanType)) else T.StringType()
+
+
+def _storable(data_type: T.DataType) -> T.DataType:
+    """A type with text in place of objects that never have a key, which no file format can hold."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_storable(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    fields = [T.StructField(field.name, _storable(field.dataType), metadata=field.metadata) for field in data_type]
+    return T.StructType(fields) if fields else T.StringType()

@@ -11,9 +11,12 @@ from pyspark.sql import types as T
 from plugatlas.functions.json_values import decode_object, holds_only_objects, parse_whole, widened
 from plugatlas.schemas import SITE_JSON
 from plugatlas.session import temporary_defaults
+from plugatlas.sizing import deal_out
 
 LOADABLE = ("ok", "empty")
 
+RECORDS_PER_TASK = 50_000
+
 
 def with_verdict(documents: DataFrame, text: Column) -> DataFrame:
     """Add a ``verdict`` on each text and, if it can be loaded, the JSON texts of its ``records``.
@@ -40,18 +43,20 @@ def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def site_records(documents: DataFrame, *kept: str, keep_unknown: bool = False) -> DataFrame:
+def site_records(documents: DataFrame, *kept: str, schema: T.StructType = SITE_JSON, largest: int = 0) -> DataFrame:
     """One row per record: the ``kept`` columns, ``record_no`` from 1, and the site record's columns.
 
-    ``keep_unknown`` takes one more pass to infer the schema from all records, and keeps the fields that the
-    site record does not declare.
+    ``largest`` is the most records in one document. If that is too many for one task, they are dealt out first.
     """
-    schema = widened(SITE_JSON, _inferred_type(documents)) if keep_unknown else SITE_JSON
-    return (
-        documents.select(*kept, F.posexplode("records").alias("place", "text"))
-        .withColumns({"record_no": F.col("place") + 1, "record": decode_object(F.col("text"), schema)})
-        .select(*kept, "record_no", "record.*")
-    )
+    texts = documents.select(*kept, F.posexplode("records").alias("place", "text"))
+    texts = deal_out(texts) if largest > RECORDS_PER_TASK else texts
+    decoded = texts.withColumns({"record_no": F.col("place") + 1, "record": decode_object(F.col("text"), schema)})
+    return decoded.select(*kept, "record_no", "record.*")
+
+
+def largest_document() -> Column:
+    """An aggregate: the most records in one document."""
+    return F.zeroifnull(F.max(F.array_size("records")))
 
 
 @contextmanager
@@ -65,7 +70,38 @@ def untyped_records(documents: DataFrame, *kept: Column) -> Iterator[DataFrame]:
         yield records.withColumn("value", F.parse_json("value"))
 
 
-def _inferred_type(documents: DataFrame) -> T.DataType:
+def inferred_schema(documents: DataFrame) -> T.StructType:
+    """The site record, widened by every further field that any record has, in one pass over all of them.
+
+    Each declared object is described on its own, so that a stray value in its place hides no field inside it.
+    """
     with untyped_records(documents) as records:
-        described = records.agg(F.schema_of_variant_agg("value")).first()[0]
-    return T.DataType.fromDDL(re.sub("(`[^`]*`)|OBJECT<", lambda found: found.group(1) or "STRUCT<", described))
+        objects = records.select(F.inline(F.concat(*_declared_objects(F.array("value"), "", SITE_JSON))))
+        described = dict(objects.groupBy("path").agg(F.schema_of_variant_agg("value")).collect())
+
+    def widen(declared: T.DataType, path: str) -> T.DataType:
+        if isinstance(declared, T.ArrayType):
+            return T.ArrayType(widen(declared.elementType, path))
+        if path not in described:
+            return declared
+        fields = [T.StructField(field.name, widen(field.dataType, f"{path}.{field.name}")) for field in declared]
+        ddl = re.sub("(`[^`]*`)|OBJECT<", lambda found: found.group(1) or "STRUCT<", described[path])
+        return widened(T.StructType(fields), T.DataType.fromDDL(ddl))
+
+    return widen(SITE_JSON, "")
+
+
+def _declared_objects(values: Column, path: str, declared: T.DataType) -> Iterator[Column]:
+    """For each declared object at or below a path: those of the ``values`` there that are objects, with the path."""
+    if isinstance(declared, T.ArrayType):
+        lists = F.transform(values, lambda value: F.try_variant_get(value, "$", "array<variant>"))
+        yield from _declared_objects(F.flatten(F.array_compact(lists)), path, declared.elementType)
+    elif isinstance(declared, T.StructType):
+        objects = F.filter(values, lambda value: F.try_variant_get(value, "$", "map<string,variant>").isNotNull())
+        yield F.transform(objects, lambda value: F.struct(F.lit(path).alias("path"), value.alias("value")))
+        for field in declared:
+            yield from _declared_objects(_members(values, field.name), f"{path}.{field.name}", field.dataType)
+
+
+def _members(values: Column, key: str) -> Column:
+    return F.transform(values, lambda value: F.try_variant_get(value, f"$.{key}", "variant"))

@@ -10,6 +10,9 @@ from plugatlas.sizing import broadcast_if_small, is_small
 from plugatlas.storage.scratch import materialize_counted
 from plugatlas.storage.tables import Table
 
+# Up to so many sites are looked up through a filter, with which a scan skips the pages that hold none of them.
+MAX_LISTED_SITES = 200
+
 
 def edit_state(*payload: Column | str) -> Column:
     """An edit as a struct whose natural order is that of the edits, so that ``max`` finds the winner."""
@@ -19,6 +22,8 @@ def edit_state(*payload: Column | str) -> Column:
 def rows_of_sites(rows: DataFrame, sites: DataFrame, site_count: int) -> DataFrame:
     """The rows of a large table that belong to some sites, without shuffling the table if they are few."""
     ids = sites.select("site_id")
+    if site_count <= MAX_LISTED_SITES:
+        return rows.where(F.col("site_id").isin([site_id for (site_id,) in ids.collect()]))
     if not is_small(ids, site_count):
         ids, site_count = materialize_counted(ids.distinct())
     return rows.join(broadcast_if_small(ids, site_count), "site_id", "left_semi")
@@ -44,7 +49,7 @@ class SiteStates:
             "in_snapshot": F.lit(True),
         }
         sites = records.select(F.col("id").alias("site_id"), *self._payload).distinct()
-        self.table.replace(sites.withColumns(unedited), **labels)
+        self.table.replace(sites.withColumns(unedited).sortWithinPartitions("site_id"), **labels)
 
     def changes(self, updates: DataFrame, period: Column | None = None) -> DataFrame:
         """The states ``before`` and ``after`` of each site that the updates change, per period of arrival.

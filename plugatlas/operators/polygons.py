@@ -3,14 +3,15 @@
 A ray sent east from a point crosses a polygon's rings an odd number of times exactly if the point is inside.
 It can only meet edges at its own latitude, so the edges are sorted into thin bands of latitude, one row per
 band. Locating points is then an equi-join that cannot multiply rows, and a test of a handful of edges.
+An index too large to broadcast is also divided by degree of longitude, so that its join has many keys.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugatlas.functions.sphere import is_on_globe
-from plugatlas.sizing import broadcast_if_small
-from plugatlas.storage.scratch import materialize_measured
+from plugatlas.sizing import is_small
+from plugatlas.storage.scratch import materialize_counted
 
 
 class ZoneIndex:
@@ -21,17 +22,22 @@ class ZoneIndex:
 
     def __init__(self, zones: DataFrame, bands_per_degree: int = 8):
         self._bands_per_degree = bands_per_degree
-        bands, measured = materialize_measured(self._bands(_edges(zones)), edges=F.sum("edges"))
-        self._by_band = broadcast_if_small(bands.drop("edges"), measured["edges"] or 0)
+        bands, count = materialize_counted(self._bands(_edges(zones)))
+        self._is_broadcast = is_small(bands, count)
+        self._index = F.broadcast(bands) if self._is_broadcast else _by_degree(bands).hint("merge")
 
     def locate(
         self, points: DataFrame, latitude: Column, longitude: Column, name: str = "timezone"
     ) -> DataFrame:
         """Add each point's zone: the smallest name where polygons overlap, null where there is none."""
-        band = F.when(is_on_globe(latitude, longitude), self._band(latitude))
+        on_globe = is_on_globe(latitude, longitude)
+        keys = {"_band": F.when(on_globe, self._band(latitude))}
+        if not self._is_broadcast:
+            # Points without a position match nothing. They are scattered, so that they do not meet in one task.
+            keys["_degree"] = F.when(on_globe, _degree(longitude)).otherwise(F.spark_partition_id())
         around = F.filter("_polygons", lambda polygon: _contains(polygon, longitude, latitude))
-        joined = points.join(self._by_band, band == F.col("_band"), "left")
-        return joined.withColumn(name, F.array_min(around["tzid"])).drop("_band", "_polygons")
+        joined = points.withColumns(keys).join(self._index, list(keys), "left")
+        return joined.withColumn(name, F.array_min(around["tzid"])).drop(*keys, "_polygons")
 
     def _band(self, latitude: Column) -> Column:
         return F.floor(F.greatest(F.least(latitude, F.lit(90)), F.lit(-90)) * self._bands_per_degree)
@@ -48,13 +54,22 @@ class ZoneIndex:
                 F.collect_list(F.struct("south", "north")).alias("edges"),
             )
             .groupBy("_band")
-            .agg(
-                F.collect_list(F.struct("tzid", "west", "east", "edges")).alias("_polygons"),
-                F.sum(F.size("edges")).alias("edges"),
-            )
+            .agg(F.collect_list(F.struct("tzid", "west", "east", "edges")).alias("_polygons"))
         )
 
 
+def _degree(longitude: Column) -> Column:
+    return F.floor(F.greatest(F.least(longitude, F.lit(180)), F.lit(-180)))
+
+
+def _by_degree(bands: DataFrame) -> DataFrame:
+    """Each band once per degree of longitude, with only the polygons that reach into that degree."""
+    polygons, degree = F.col("_polygons"), F.col("_degree")
+    spanned = F.sequence(_degree(F.array_min(polygons["west"])), _degree(F.array_max(polygons["east"])))
+    present = F.filter(polygons, lambda polygon: degree.between(_degree(polygon["west"]), _degree(polygon["east"])))
+    return bands.withColumn("_degree", F.explode(spanned)).withColumn("_polygons", present)
+
+
 def _edges(zones: DataFrame) -> DataFrame:
     """The edges that are not level, each from its southern to its northern end.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plugatlas.functions import equipment
 from plugatlas.functions.sphere import is_located
+from plugatlas.sizing import deal_out
 
 # Short names for the nested fields of a site record.
 SITE_FIELDS = {
@@ -111,18 +112,25 @@ def count_connectors(connections: DataFrame, *groups: str | Column) -> DataFrame
     )
 
 
-def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column, number: str, across_tasks: bool = False) -> DataFrame:
     """Each row ``times`` times, numbered from 1 in a new column.
 
-    The numbers are generated block by block, so no count is too large for a task's memory.
+    The numbers are generated block by block, so no count is too large for a task's memory. With
+    ``across_tasks`` the blocks are dealt out first, so that one row's repeats come from many tasks.
     """
     blocks = rows.where(times > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(1), times, F.lit(_NUMBERS_PER_BLOCK)))
     )
+    blocks = deal_out(blocks) if across_tasks else blocks
     last = F.least(F.col("_first") + (_NUMBERS_PER_BLOCK - 1), times)
     return blocks.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")
 
 
+def multiply_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` times, built by as many tasks as the count calls for."""
+    return repeat_rows(rows, times, "_copy_no", across_tasks=True).drop("_copy_no")
+
+
 def explode_connectors(connections: DataFrame) -> DataFrame:
     """One row per connector: the column ``connectors`` gives way to ``unit_no``, from 1."""
     units = repeat_rows(connections, F.col("connectors"), "unit_no")

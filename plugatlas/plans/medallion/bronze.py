@@ -4,17 +4,19 @@ import logging
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.functions.equipment import site_evses
 from plugatlas.functions.times import instant_literal, now_in_seconds, registry_time
 from plugatlas.jobs import job
-from plugatlas.operators.documents import site_records
+from plugatlas.operators.documents import inferred_schema, largest_document, site_records
 from plugatlas.operators.ordering import number_rows
 from plugatlas.operators.records import site_columns
+from plugatlas.schemas import SITE_JSON
 from plugatlas.sources import landing
-from plugatlas.sources.datasets import LANDING_FILES, SNAPSHOT, SNAPSHOT_TAKEN_AT
+from plugatlas.sources.datasets import HISTORY, LANDING_FILES, SNAPSHOT, snapshot_time
+from plugatlas.storage.scratch import materialize_measured, temporary_checkpoints
 from plugatlas.storage.tables import Version
 from plugatlas.storage.warehouse import Warehouse
 
@@ -24,6 +26,12 @@ BRONZE = "bronze_poi"
 FILE_QUARANTINE = "landing_quarantine"
 SOURCE_NAME = "REGISTRY_API"
 
+# The label of bronze that holds the schema of its records, with their JSON keys as they were sent.
+RECORD_SCHEMA = "record_schema"
+
+# Shares of bad files beyond which a load stops: the usual one, and one that skips however many there are.
+MAX_BAD_SHARE, ANY_SHARE = 0.1, 1.0
+
 
 class BadSnapshotError(ValueError):
     """Too many files of a snapshot cannot be loaded."""
@@ -47,9 +55,17 @@ def decoded_bronze(records: DataFrame, ingest_time: datetime | None = None) -> D
 
 def current_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows for the current snapshot among the raw datasets."""
-    return decoded_bronze(SNAPSHOT.read(spark, data_dir), SNAPSHOT_TAKEN_AT)
+    return decoded_bronze(SNAPSHOT.read(spark, data_dir), snapshot_time(spark))
+
 
+def last_archived_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows for the newest of the archived snapshots."""
+    history = HISTORY.read(spark, data_dir)
+    newest = history.where(F.col("snapshot_at") == history.agg(F.max("snapshot_at")).scalar())
+    return decoded_bronze(newest, snapshot_time(spark)).drop("snapshot_at")
 
+
+@temporary_checkpoints()
 def load_bronze(
     warehouse: Warehouse,
     files: DataFrame,
@@ -57,7 +73,7 @@ def load_bronze(
     *,
     snapshot: str | None = None,
     keep_unknown: bool = False,
-    max_bad_share: float = 1.0,
+    max_bad_share: float = MAX_BAD_SHARE,
     labels: dict[str, Any] | None = None,
 ) -> Version:
     """Replace bronze with a landed snapshot, by default the one modified last.
@@ -67,22 +83,24 @@ def load_bronze(
     infers the schema, so that fields which the registry has added are kept.
     """
     snapshot = landing.newest_snapshot(files) if snapshot is None else snapshot
-    checked = landing.check_files(landing.snapshot_files(files, snapshot)).persist()
-    try:
-        seen = Observation()
-        bad_files = landing.quarantined_files(checked.observe(seen, F.count("*").alias("files")))
-        bad, total = warehouse.table(FILE_QUARANTINE).replace(bad_files).base_rows, seen.get["files"]
-        if total == 0:
-            raise landing.NoSnapshotError(f"Snapshot {snapshot} has no file whose name ends in '.json'")
-        if bad > max_bad_share * total:
-            raise BadSnapshotError(f"{bad} of the {total} files of snapshot {snapshot} cannot be loaded")
-        if bad:
-            log.warning("Quarantined %d of the %d files of snapshot %s", bad, total, snapshot)
-        records = site_records(checked, "file_path", keep_unknown=keep_unknown)
-        rows = with_lineage(records, F.col("file_path"), ingest_time).drop("file_path", "record_no")
-        return warehouse.table(BRONZE).replace(rows, **(labels or {}))
-    finally:
-        checked.unpersist()
+    checked, seen = materialize_measured(
+        landing.check_files(landing.snapshot_files(files, snapshot)),
+        files=F.count("*"),
+        bad=F.count_if("quarantined"),
+        largest=largest_document(),
+    )
+    bad, total = seen["bad"], seen["files"]
+    if total == 0:
+        raise landing.NoSnapshotError(f"Snapshot {snapshot} has no file whose name ends in '.json'")
+    warehouse.table(FILE_QUARANTINE).replace(landing.quarantined_files(checked))
+    if bad > max_bad_share * total:
+        raise BadSnapshotError(f"{bad} of the {total} files of snapshot {snapshot} cannot be loaded")
+    if bad:
+        log.warning("Quarantined %d of the %d files of snapshot %s", bad, total, snapshot)
+    schema = inferred_schema(checked) if keep_unknown else SITE_JSON
+    records = site_records(checked, "file_path", schema=schema, largest=seen["largest"])
+    rows = with_lineage(records, F.col("file_path"), ingest_time).drop("file_path")
+    return warehouse.table(BRONZE).replace(rows, **(labels or {}), **{RECORD_SCHEMA: schema.jsonValue()})
 
 
 def list_snapshots(files: DataFrame) -> DataFrame:
@@ -109,7 +127,7 @@ def landing_snapshot_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest landed snapshot into bronze, and show the stored records' main fields and lineage."""
     warehouse = Warehouse.scratch(spark)
-    load_bronze(warehouse, LANDING_FILES.read(spark, data_dir), SNAPSHOT_TAKEN_AT)
+    load_bronze(warehouse, LANDING_FILES.read(spark, data_dir), snapshot_time(spark), max_bad_share=ANY_SHARE)
     warehouse.publish_table(BRONZE)
     shown = ("id", "uuid", "created_timestamp", "dateplanned", "town", "operator")
     lineage = ("storage_path", "source_name", "ingest_timestamp")

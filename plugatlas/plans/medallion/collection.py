@@ -4,9 +4,11 @@ A run is all requests with one ``run_at``. Loading part of a run would pass for
 lands whole or not at all.
 """
 
+import itertools
 import logging
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -26,9 +28,12 @@ from plugatlas.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-# A JSON array cannot be split, so responses are packed into files of about this size: one task each.
+# A JSON array cannot be split, so responses are packed or cut into files of about this size: one task each.
 PAGE_BYTES = 16 << 20
 
+# Spark's text writer cannot give a file the ending ``.json``, so pages are renamed, so many at a time.
+_RENAMING_THREADS = 16
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -37,12 +42,19 @@ class Collection:
     report: DataFrame
     landed: list[datetime]
     failed: list[datetime]
+    # The landed runs in which a request reached its result cap, and so may lack sites.
+    incomplete: list[datetime]
 
     @property
     def is_fresh(self) -> bool:
         """Whether the newest run has landed."""
         return bool(self.landed) and all(run < self.landed[-1] for run in self.failed)
 
+    @property
+    def is_complete(self) -> bool:
+        """Whether the newest run has landed, and none of its requests was cut short."""
+        return self.is_fresh and self.landed[-1] not in self.incomplete
+
 
 def land_responses(responses: DataFrame, landing_dir: str, page_bytes: int = PAGE_BYTES) -> Collection:
     """Land one snapshot for each run whose responses are all good.
@@ -66,7 +78,7 @@ def land_responses(responses: DataFrame, landing_dir: str, page_bytes: int = PAG
     if good:
         staging = landing / f"_staging/{uuid.uuid4().hex}"
         page_counts = {outcome.run: math.ceil(outcome.body_bytes / page_bytes) for outcome in good}
-        written = _write_pages(responses, page_counts, staging.path)
+        written = _write_pages(responses, page_counts, page_bytes, staging.path)
         if written != {outcome.run: outcome.records_landed for outcome in good}:
             raise RuntimeError(f"The files in {staging.path} do not hold the records that were received")
         for outcome in good:
@@ -75,6 +87,7 @@ def land_responses(responses: DataFrame, landing_dir: str, page_bytes: int = PAG
         report=runs.select("run_at", _snapshot_name().alias("snapshot_name"), *runs.columns[1:-1]),
         landed=[from_micros(outcome.run) for outcome in good],
         failed=[from_micros(outcome.run) for outcome in outcomes if not outcome.landed],
+        incomplete=[from_micros(outcome.run) for outcome in good if outcome.capped_requests],
     )
 
 
@@ -88,21 +101,30 @@ def _snapshot_name() -> Column:
     return F.concat(F.translate(whole_seconds, " :", "T_"), F.lit("Z"))
 
 
-def _write_pages(responses: DataFrame, page_counts: dict[int, int], folder: str) -> dict[int, int]:
-    """Write each run's records, exactly as they were sent, and return how many can be read back."""
+def _write_pages(responses: DataFrame, page_counts: dict[int, int], page_bytes: int, folder: str) -> dict[int, int]:
+    """Write each run's records, and return how many can be read back.
+
+    Responses that fit into a page share pages, exactly as they were sent. A larger one is cut between records
+    into pages of its own.
+    """
     spark = responses.sparkSession
     pages_of_run = F.map_from_arrays(F.lit(list(page_counts)), F.lit(list(page_counts.values())))
+    cuts, records = F.col("cuts"), F.col("records")
+    sized = responses.where(_run().isin(*page_counts)).withColumn("cuts", F.ceil(F.octet_length("body") / page_bytes))
+    opened = sized.withColumn("records", F.when(cuts > 1, F.from_json("body", "array<string>")))
+
+    def cut(cut_no: Column) -> Column:
+        first, end = (F.floor(F.size(records) * edge / cuts).cast("int") for edge in (cut_no, cut_no + 1))
+        return F.array_join(F.slice(records, first + 1, end - first), ",")
+
     inside_brackets = F.btrim("body", F.lit("[] \t\r\n"))
-    in_request_order = F.sort_array(F.collect_list(F.struct("request_id", "records")))["records"]
+    parts = F.when(cuts > 1, F.transform(F.sequence(F.lit(0), cuts - 1), cut)).otherwise(F.array(inside_brackets))
+    page = F.xxhash64("request_id", "cut_no")
+    in_request_order = F.sort_array(F.collect_list(F.struct("request_id", "part")))["part"]
     pages = (
-        responses.where(_run().isin(*page_counts))
-        .select(
-            _run().alias("run"),
-            F.pmod(F.xxhash64("request_id"), pages_of_run[_run()]).alias("page"),
-            "request_id",
-            F.nullif(inside_brackets, F.lit("")).alias("records"),
-        )
-        .groupBy("run", "page")
+        opened.select(_run().alias("run"), "request_id", cuts, F.posexplode(parts).alias("cut_no", "part"))
+        .withColumn("part", F.nullif("part", F.lit("")))
+        .groupBy("run", F.when(cuts > 1, page).otherwise(F.pmod(page, pages_of_run[F.col("run")])).alias("page"))
         .agg(F.concat(F.lit("["), F.array_join(in_request_order, ","), F.lit("]")).alias("value"))
     )
     pages.drop("page").write.partitionBy("run").option("maxRecordsPerFile", 1).text(folder)
@@ -111,8 +133,11 @@ def _write_pages(responses: DataFrame, page_counts: dict[int, int], folder: str)
 
 
 def _publish(staged: Location, landing: Location, name: str) -> None:
-    for page_no, part in enumerate(staged.names("part-*"), start=1):
+    def rename(page_no: int, part: str) -> None:
         (staged / part).move_to(staged / f"page-{page_no:06d}.json")
+
+    with ThreadPoolExecutor(_RENAMING_THREADS) as threads:
+        list(threads.map(rename, itertools.count(1), staged.names("part-*")))
     snapshot = landing / name
     if snapshot.exists():
         snapshot.move_to(landing / f"_superseded/{name}-{uuid.uuid4().hex}")

@@ -1,10 +1,11 @@
 """The gold reports: views over the silver tables.
 
-They are SQL text because a view defined by text follows its tables when these are replaced. The reports that
-join total the connectors first, so the largest table is never joined row by row.
+They are SQL text because a view defined by text follows its tables when these are replaced. The totals are
+written over rows that carry a number of ``copies``. For a stored table that number is one; a report that is run
+on its own gets it from ``counted``, and builds no silver table at all.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,19 @@ from pyspark.sql import functions as F
 from plugatlas.functions.equipment import SPEED_BAND_SQL
 from plugatlas.jobs import job
 from plugatlas.operators.summaries import summarize_each
-from plugatlas.plans.medallion.bronze import current_bronze, decoded_bronze
-from plugatlas.plans.medallion.silver import CONNECTOR, LOCATION, SILVER_STAGES, replace_silver
-from plugatlas.sources.datasets import HISTORY, SNAPSHOT_TAKEN_AT, ZONES
+from plugatlas.plans.medallion.bronze import current_bronze, last_archived_bronze
+from plugatlas.plans.medallion.counted import count_connections, count_connector_rows, count_evses, count_locations
+from plugatlas.plans.medallion.silver import (
+    CONNECTOR,
+    EVSE,
+    LOCATION,
+    SILVER_STAGES,
+    build_connectors,
+    build_evses,
+    build_locations,
+    replace_silver,
+)
+from plugatlas.sources.datasets import ZONES
 from plugatlas.storage.scratch import materialize
 from plugatlas.storage.warehouse import Warehouse
 
@@ -30,21 +41,21 @@ JOIN {charger_location} USING (location_id)
 
 COUNT_BY_STATE_VIEW = """
 WITH per_evse AS (
-    SELECT evse_id, power_type, count(connector_id) AS chargers FROM {charger_connector} GROUP BY ALL
+    SELECT evse_id, power_type, sum(identified) AS chargers FROM {charger_connector} GROUP BY ALL
 )
-SELECT county AS state, power_type, sum(chargers) AS charger_count
-FROM per_evse JOIN {charger_evse} USING (evse_id) JOIN {charger_location} USING (location_id)
+SELECT county AS state, power_type, try_cast(sum(chargers * evse.copies * site.copies) AS BIGINT) AS charger_count
+FROM per_evse JOIN {charger_evse} evse USING (evse_id) JOIN {charger_location} site USING (location_id)
 GROUP BY ALL
 """
 
 POWER_DISTRIBUTION_VIEW = f"""
-SELECT {SPEED_BAND_SQL} AS charging_speed, count(connector_id) AS charger_count
+SELECT {SPEED_BAND_SQL} AS charging_speed, try_cast(sum(identified) AS BIGINT) AS charger_count
 FROM {{charger_connector}}
 GROUP BY ALL
 """
 
 STATIONS_OVER_TIME_VIEW = """
-SELECT commissioned, count(location_id) AS stations_commissioned
+SELECT commissioned, sum(nvl2(location_id, copies, 0)) AS stations_commissioned
 FROM {charger_location}
 WHERE commissioned IS NOT NULL
 GROUP BY ALL
@@ -53,14 +64,16 @@ ORDER BY commissioned
 
 KEY_METRICS_VIEW = """
 WITH per_evse AS (
-    SELECT evse_id, sum(power_kw) AS kw, count(power_kw) AS rated FROM {charger_connector} GROUP BY ALL
+    SELECT evse_id, sum(power_kw * copies) AS kw, sum(nvl2(power_kw, copies, 0)) AS rated
+    FROM {charger_connector}
+    GROUP BY ALL
 ), per_site AS (
-    SELECT location_id, sum(kw) AS kw, sum(rated) AS rated
+    SELECT location_id, sum(kw * copies) AS kw, sum(rated * copies) AS rated
     FROM per_evse JOIN {charger_evse} USING (evse_id)
     GROUP BY ALL
 )
 SELECT count(DISTINCT location_id) AS total_charging_stations,
-       CAST(try_divide(sum(kw), sum(rated)) AS DECIMAL(11, 6)) AS average_connector_power,
+       CAST(try_divide(sum(kw * copies), sum(rated * copies)) AS DECIMAL(11, 6)) AS average_connector_power,
        count(DISTINCT operator) AS unique_operators
 FROM per_site JOIN {charger_location} USING (location_id)
 """
@@ -76,78 +89,84 @@ GOLD_VIEWS = {
 
 def publish_gold(warehouse: Warehouse, views: Iterable[str] = GOLD_VIEWS) -> None:
     """Create or replace gold views over the warehouse's published silver tables."""
-    tables = {name: warehouse.sql_name(name) for name in SILVER_STAGES}
+    counts = dict.fromkeys(SILVER_STAGES, "1 AS copies")
+    counts[CONNECTOR] += ", nvl2(connector_id, 1, 0) AS identified"
+    tables = {name: f"(SELECT *, {counts[name]} FROM {warehouse.sql_name(name)})" for name in SILVER_STAGES}
     for view in views:
         warehouse.publish_view(view, GOLD_VIEWS[view].format(**tables))
 
 
 def count_by_power(connectors: DataFrame) -> DataFrame:
-    """How many rows of the connector table have each power, the unknown power included."""
-    return connectors.groupBy("power_kw").agg(F.count("*").alias("connector_count"))
+    """How many rows of the counted connector table have each power, the unknown power included."""
+    return connectors.groupBy("power_kw").agg(F.sum("copies").try_cast("bigint").alias("connector_count"))
+
 
+def counted_silver(bronze: DataFrame) -> dict[str, DataFrame]:
+    """The three silver tables as far as the totals need them, with counts in place of repeated rows."""
+    connections = count_connections(bronze)
+    return {
+        LOCATION: count_locations(bronze),
+        EVSE: count_evses(connections),
+        CONNECTOR: count_connector_rows(connections),
+    }
 
-def unstored_silver(bronze: DataFrame, last_table: str = CONNECTOR) -> Warehouse:
-    """A warehouse whose silver tables are computed when read, and without time zones, which no report uses.
 
-    For a single report that is cheaper than storing them: only the columns that it needs are ever built.
-    """
-    upstream = None
-    for name, build in SILVER_STAGES.items():
-        upstream = build(bronze, upstream)
-        upstream.createOrReplaceTempView(name)
-        if name == last_table:
-            break
-    return Warehouse.scratch(bronze.sparkSession)
+def unstored_silver(bronze: DataFrame) -> dict[str, DataFrame]:
+    """The silver tables as plans, without time zones. Only the columns that a report needs are ever built."""
+    locations = build_locations(bronze, None)
+    evses = build_evses(bronze, locations)
+    return {LOCATION: locations, EVSE: evses, CONNECTOR: build_connectors(bronze, evses)}
 
 
-def _report(spark: SparkSession, data_dir: str, view: str, last_table: str = CONNECTOR) -> DataFrame:
-    warehouse = unstored_silver(current_bronze(spark, data_dir), last_table)
-    publish_gold(warehouse, [view])
-    return warehouse.read(view)
+def _report(spark: SparkSession, view: str, silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Publish one view in the session. Its cut-down inputs get names of their own, and hide no silver table."""
+    names = {name: f"{view}_from_{name}" for name in silver}
+    for name, rows in silver.items():
+        rows.createOrReplaceTempView(names[name])
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {GOLD_VIEWS[view].format(**names)}")
+    return spark.table(view)
 
 
 @job
 def charger_master_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view with one wide row per connector, its equipment and its site."""
-    return _report(spark, data_dir, "charger_master_info")
+    return _report(spark, "charger_master_info", unstored_silver(current_bronze(spark, data_dir)))
 
 
 @job
 def charger_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of connectors per power type and state, as the state is spelled."""
-    return _report(spark, data_dir, "charger_count_by_state")
+    return _report(spark, "charger_count_by_state", counted_silver(current_bronze(spark, data_dir)))
 
 
 @job
 def charger_power_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of connectors per charging-speed band."""
-    return _report(spark, data_dir, "charger_power_distribution")
+    return _report(spark, "charger_power_distribution", counted_silver(current_bronze(spark, data_dir)))
 
 
 @job
 def charging_stations_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of sites commissioned per date, in date order."""
-    return _report(spark, data_dir, "charging_stations_over_time", last_table=LOCATION)
+    return _report(spark, "charging_stations_over_time", {LOCATION: count_locations(current_bronze(spark, data_dir))})
 
 
 @job
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of headline figures: stations, mean connector power and operators."""
-    return _report(spark, data_dir, "key_metrics")
+    return _report(spark, "key_metrics", counted_silver(current_bronze(spark, data_dir)))
 
 
 @job
 def power_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every power rating in the connector table with its number of rows."""
-    return count_by_power(unstored_silver(current_bronze(spark, data_dir)).read(CONNECTOR))
+    return count_by_power(count_connector_rows(count_connections(current_bronze(spark, data_dir))))
 
 
 @job
 def gold_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all gold views on the last archived snapshot, load the current one and compare their sizes."""
-    warehouse = Warehouse.scratch(spark)
-    history, zones = HISTORY.read(spark, data_dir), ZONES.read(spark, data_dir)
-    archived = history.where(F.col("snapshot_at") == history.agg(F.max("snapshot_at")).scalar())
+    warehouse, zones = Warehouse.scratch(spark), ZONES.read(spark, data_dir)
 
     def sizes(count_name: str) -> DataFrame:
         views = {view: warehouse.read(view) for view in GOLD_VIEWS}
@@ -157,7 +176,7 @@ def gold_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda view: {"column_count": F.lit(len(views[view].columns)), count_name: F.count("*")},
         )
 
-    replace_silver(warehouse, decoded_bronze(archived, SNAPSHOT_TAKEN_AT), zones)
+    replace_silver(warehouse, last_archived_bronze(spark, data_dir), zones)
     publish_gold(warehouse)
     before = materialize(sizes("rows_before"))
     replace_silver(warehouse, current_bronze(spark, data_dir), zones)

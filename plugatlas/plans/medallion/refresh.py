@@ -1,7 +1,7 @@
 """The warehouse refresh: bronze, then the three silver tables, then the gold views.
 
 Each finished stage is labelled, in its own table, with the load that it belongs to and the input of that
-load. That is all a restart needs. Names are switched only once all four tables are done, so a refresh that
+load. That is all a restart needs. Tables are published only once all four are done, so a refresh that
 stops midway leaves readers on the previous load.
 """
 
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from plugatlas.functions.times import now_in_seconds
 from plugatlas.jobs import job
 from plugatlas.operators.summaries import fingerprint, summarize_each
-from plugatlas.plans.medallion.bronze import BRONZE, decoded_bronze, load_bronze
+from plugatlas.plans.medallion.bronze import ANY_SHARE, BRONZE, MAX_BAD_SHARE, decoded_bronze, load_bronze
 from plugatlas.plans.medallion.gold import publish_gold
 from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION, SILVER_STAGES
 from plugatlas.sizing import spread
 from plugatlas.sources import landing
-from plugatlas.sources.datasets import LANDING_FILES, SNAPSHOT, SNAPSHOT_TAKEN_AT, ZONES
+from plugatlas.sources.datasets import LANDING_FILES, SNAPSHOT, ZONES, snapshot_time
 from plugatlas.storage.tables import Version
 from plugatlas.storage.warehouse import Warehouse
 
@@ -63,7 +63,7 @@ class Refresh:
     resume: bool = False
     stop_after: str = CONNECTOR
     keep_unknown: bool = False
-    max_bad_share: float = 1.0
+    max_bad_share: float = MAX_BAD_SHARE
 
     def from_landing(self, files: DataFrame, snapshot: str | None = None) -> dict[str, int]:
         """Refresh from a landed snapshot, by default the one modified last."""
@@ -157,7 +157,7 @@ def table_sizes(warehouse: Warehouse, note: Callable[[str], dict[str, Column]])
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every table from the newest landed snapshot, publish the views and report control totals."""
     warehouse = Warehouse.scratch(spark)
-    refresh = Refresh(warehouse, ZONES.read(spark, data_dir), SNAPSHOT_TAKEN_AT)
+    refresh = Refresh(warehouse, ZONES.read(spark, data_dir), snapshot_time(spark), max_bad_share=ANY_SHARE)
     refresh.from_landing(LANDING_FILES.read(spark, data_dir))
     return control_totals(warehouse)
 
@@ -166,7 +166,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh in two attempts, the first ending after the site table, and report which built each table."""
     warehouse, zones, records = Warehouse.scratch(spark), ZONES.read(spark, data_dir), SNAPSHOT.path(data_dir)
-    Refresh(warehouse, zones, SNAPSHOT_TAKEN_AT, stop_after=LOCATION).from_records(records)
+    Refresh(warehouse, zones, snapshot_time(spark), stop_after=LOCATION).from_records(records)
     Refresh(Warehouse(spark, warehouse.folder), zones, resume=True).from_records(records)
     attempts = {name: warehouse.table(name).labels()["attempt"] for name in TABLE_IDS}
     return table_sizes(warehouse, lambda name: {"built_in_attempt": F.lit(attempts[name])})

@@ -3,6 +3,8 @@
 The tables are linked by the registry's ids, and nothing is de-duplicated. An id that occurs twice therefore
 matches twice in every join, and an id beyond 32 bits matches nothing. The audits in ``plans.quality`` show
 where that happens; ``build_inventory`` is the connector table to use where it must not.
+
+The joins themselves meet each distinct row once, with its count. The repeats are made afterwards, by all tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,8 @@ from plugatlas.operators.records import (
     distinct_connections,
     explode_connections,
     explode_connectors,
+    multiply_rows,
+    repeat_rows,
 )
 from plugatlas.plans.medallion.bronze import BRONZE, current_bronze
 from plugatlas.sizing import spread
@@ -75,7 +79,9 @@ def build_evses(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per connection and location with its site's id, whatever the connection's quantity."""
     sites = bronze.select("id", "uuid", connection_list(["connection_id"]).alias("connection_list"))
     site_key = _join_key(F.col("id"), "uuid", "connection_list")
-    return explode_connections(sites.join(locations, site_key == F.col("location_id"), "left")).select(
+    inherited = ("location_id", "source", "latitude", "longitude", *_AUDIT_TIMES, "commissioned", "decommissioned")
+    matched = sites.join(_counted(locations.select(*inherited), "locations"), site_key == F.col("location_id"), "left")
+    return explode_connections(multiply_rows(matched, _matches("locations"))).select(
         narrow_int(F.col("connection_id")).alias("evse_id"),
         "location_id",
         "source",
@@ -107,11 +113,13 @@ def build_connectors(bronze: DataFrame, evses: DataFrame) -> DataFrame:
     stamps = evses.select(F.col("evse_id").cast("bigint").alias("key"), "source", *_AUDIT_TIMES)
     matched = (
         connections.withColumn("key", _join_key(F.col("connection_id"), "site_id", "connection_no"))
-        .join(currents.select(evse_id.cast("bigint").alias("key"), "power_type"), "key", "left")
-        .join(stamps, "key", "left")
+        .join(_counted(currents.select(evse_id.cast("bigint").alias("key"), "power_type"), "twins"), "key", "left")
+        .join(_counted(stamps, "evses"), "key", "left")
     )
-    return explode_connectors(matched).select(
-        narrow_int(connector_id_text(F.col("connection_id"), F.col("unit_no"))).alias("connector_id"),
+    rows = F.col("connectors") * _matches("twins") * _matches("evses")
+    unit_no = (F.col("row_no") - 1) % F.col("connectors") + 1
+    return repeat_rows(matched, rows, "row_no", across_tasks=True).select(
+        narrow_int(connector_id_text(F.col("connection_id"), unit_no)).alias("connector_id"),
         evse_id.alias("evse_id"),
         "source",
         F.col("connector_standard").alias("source_connector_id"),
@@ -135,7 +143,8 @@ def replace_silver(warehouse: Warehouse, bronze: DataFrame, zones: DataFrame) ->
     """Store and publish the three tables, each built on the stored one before it."""
     upstream = zones
     for name, build in SILVER_STAGES.items():
-        upstream = warehouse.replace(name, build(bronze, upstream))
+        warehouse.replace(name, build(bronze, upstream))
+        upstream = warehouse.read_path(name)
 
 
 def build_inventory(records: DataFrame) -> DataFrame:
@@ -152,6 +161,15 @@ def _not_supplied(name: str, data_type: str = "string") -> Column:
     return F.lit(None).cast(data_type).alias(name)
 
 
+def _counted(rows: DataFrame, count: str) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
+
+
+def _matches(count: str) -> Column:
+    """The rows that a left join to counted rows stands for: one even without a match."""
+    return F.coalesce(count, F.lit(1))
+
+
 def _join_key(identifier: Column, *salts: str) -> Column:
     """An id as a join key. Missing ids become scattered values that match nothing, not one hot null."""
     return F.coalesce(identifier, F.hash(*salts) + F.lit(1 << 40))

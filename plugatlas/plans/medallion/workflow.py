@@ -9,7 +9,7 @@ from plugatlas.jobs import job
 from plugatlas.operators.summaries import small_table
 from plugatlas.plans.medallion.collection import Collection, land_responses
 from plugatlas.plans.medallion.refresh import Refresh, table_sizes
-from plugatlas.sources.datasets import API_RESPONSES, SNAPSHOT_TAKEN_AT, ZONES
+from plugatlas.sources.datasets import API_RESPONSES, ZONES, snapshot_time
 from plugatlas.sources.landing import read_landing, snapshot_name
 from plugatlas.sources.registry import RegistryService
 from plugatlas.storage.scratch import scratch_folder
@@ -32,6 +32,8 @@ def run_workflow(service: RegistryService, landing_dir: str, refresh: Refresh) -
     loaded = collection.landed[-1]
     if not collection.is_fresh:
         log.error("The run of %s failed; loading the older run of %s", collection.failed[-1], loaded)
+    if loaded in collection.incomplete:
+        log.error("The run of %s reached the result cap, so the warehouse may lack sites", loaded)
     return collection, refresh.from_landing(read_landing(spark, landing_dir), snapshot_name(loaded))
 
 
@@ -39,7 +41,7 @@ def run_workflow(service: RegistryService, landing_dir: str, refresh: Refresh) -
 def api_to_silver_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the workflow from recorded responses to the silver tables, and report what each table holds."""
     service = RegistryService(countries=None, recorded=API_RESPONSES.read(spark, data_dir))
-    refresh = Refresh(Warehouse.scratch(spark), ZONES.read(spark, data_dir), SNAPSHOT_TAKEN_AT)
+    refresh = Refresh(Warehouse.scratch(spark), ZONES.read(spark, data_dir), snapshot_time(spark))
     collection, _ = run_workflow(service, scratch_folder(spark, "landing"), refresh)
     if not collection.landed:
         return small_table(spark, [], "table_name string, run_at timestamp, row_count long, distinct_ids long")

@@ -22,7 +22,10 @@ class ConnectionTable:
         self._applied = warehouse.table("site_connections_applied")
 
     def start(self, records: DataFrame) -> None:
-        self.table.replace(identified_connections(records, MERGED_FIELDS))
+        """Store a snapshot's connections, and forget the edits that were applied to any earlier one."""
+        if self._applied.version():
+            self._applied.replace(self._applied.read().limit(0))
+        self.table.replace(identified_connections(records, MERGED_FIELDS).sortWithinPartitions(*KEY))
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Apply each site's winning edit, unless a later one was applied before. Returns the net changes."""

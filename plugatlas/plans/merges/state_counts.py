@@ -10,16 +10,13 @@ from plugatlas.jobs import job
 from plugatlas.operators.edits import SiteStates, signed_states
 from plugatlas.operators.records import connection_list, distinct_connections, explode_connections, site_columns
 from plugatlas.sources.datasets import SNAPSHOT, UPDATES
-from plugatlas.storage.scratch import materialize
+from plugatlas.storage.scratch import materialize, temporary_checkpoints
 from plugatlas.storage.warehouse import Warehouse
 
 GROUP = ("state", "power_type")
 
 _FIELDS = ("connectors", "power_type")
 
-# The date under which the snapshot's own counts are stored.
-_BEFORE_ALL_EDITS = date(1900, 1, 1)
-
 
 class DailyStateCounts:
     """The counts as of each date on which edits arrived, and the site states behind them.
@@ -32,32 +29,47 @@ class DailyStateCounts:
     def __init__(self, warehouse: Warehouse):
         payload = site_columns("state", connection_list=connection_list(_FIELDS))
         self._sites = SiteStates(warehouse.table("state_count_sites"), payload)
+        self._opening = warehouse.table("state_counts_opening")
         self._counts = warehouse.table("state_counts")
+        self._counted_edits = warehouse.table("state_count_edits")
 
     def start(self, records: DataFrame) -> None:
         totals = distinct_connections(records, _FIELDS, "state").groupBy(*GROUP)
-        counts = totals.agg(F.sum("connectors").alias("connectors"))
-        version = self._counts.replace(counts.select(F.lit(_BEFORE_ALL_EDITS).alias("as_of_date"), "*"))
-        self._sites.start(records, counts_version=version.number, through=_BEFORE_ALL_EDITS.isoformat())
+        self._opening.replace(totals.agg(F.sum("connectors").alias("connectors")))
+        no_rows = self._opening.read().limit(0)
+        version = self._counts.replace(no_rows.select(F.lit(None).cast("date").alias("as_of_date"), "*"))
+        self._counted_edits.replace(no_rows.select(F.lit(None).cast("bigint").alias("update_id")))
+        self._sites.start(records, counts_version=version.number, through=None)
 
+    @temporary_checkpoints()
     def extend(self, updates: DataFrame) -> None:
-        """Take in the edits received on or after the last stored date, in one pass for any number of dates."""
+        """Take in the edits of the last stored date and of any number of later ones, in one pass.
+
+        Edits of earlier dates may be given again. One that is new would change closed dates, and is refused.
+        """
         agreed, arrival = self._sites.table.labels(), utc_date(F.col("received_at"))
-        through = date.fromisoformat(agreed["through"])
-        updates = updates.where(arrival >= through)
+        opening = self._opening.read()
+        if agreed["through"]:
+            through = date.fromisoformat(agreed["through"])
+            missed = updates.where(arrival < through).join(self._counted_edits.read(), "update_id", "left_anti")
+            if count := missed.count():
+                raise ValueError(f"{count} new edits were received before {through}; start again to count them")
+            updates = updates.where(arrival >= through)
+            opening = self._counts.read(agreed["counts_version"]).where(F.col("as_of_date") == through)
         dates = sorted(day for (day,) in updates.select(arrival).distinct().collect())
         if not dates:
             return
         changes = materialize(self._sites.changes(updates, arrival))
-        opening = self._counts.read(agreed["counts_version"]).where(F.col("as_of_date") == through)
         moves = explode_connections(signed_states(changes)).select(
             F.col("period").alias("as_of_date"), *GROUP, (F.col("sign") * F.col("connectors")).alias("connectors")
         )
-        version = self._counts.merge(_running_totals(opening.unionByName(moves), dates), ["as_of_date"])
+        moves = moves.unionByName(opening.withColumn("as_of_date", F.lit(dates[0])))
+        version = self._counts.merge(_running_totals(moves, dates), ["as_of_date"])
+        self._counted_edits.merge(updates.select("update_id").distinct(), ["update_id"])
         self._sites.apply(changes, counts_version=version.number, through=dates[-1].isoformat())
 
     def read(self) -> DataFrame:
-        return self._counts.read().where((F.col("as_of_date") > _BEFORE_ALL_EDITS) & (F.col("connectors") > 0))
+        return self._counts.read().where(F.col("connectors") > 0)
 
 
 def _running_totals(moves: DataFrame, dates: list[date]) -> DataFrame:

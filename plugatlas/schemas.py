@@ -4,13 +4,16 @@ from pyspark.sql import types as T
 
 LONG, DOUBLE, TEXT, TIME = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType()
 
+# Bronze adds columns of these names to a record, so an undeclared key must not take one of them.
+_LINEAGE_NAMES = ("created_timestamp", "file_path", "record_no", "storage_path", "source_name", "ingest_timestamp")
+
 
 def _struct(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
 def with_column_names(data_type: T.DataType) -> T.DataType:
-    """A type with its JSON keys in lower case. Keys that differ only in case get underscores to part them."""
+    """A type with its JSON keys in lower case. Keys that would clash get underscores to part them."""
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(with_column_names(data_type.elementType))
     if not isinstance(data_type, T.StructType):
@@ -18,7 +21,7 @@ def with_column_names(data_type: T.DataType) -> T.DataType:
     columns = T.StructType()
     for field in data_type:
         name = field.name.lower()
-        while not name or name in columns.names:
+        while not name or name in columns.names or name in _LINEAGE_NAMES:
             name += "_"
         columns.add(name, with_column_names(field.dataType))
     return columns

@@ -71,6 +71,11 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_full_width(rows.sparkSession), *keys)
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Deal rows evenly to all tasks while they are still few. Adaptive execution cannot foresee their growth."""
+    return rows.repartition(_full_width(rows.sparkSession))
+
+
 def end_generated_code(rows: DataFrame) -> DataFrame:
     """Make Spark start a new generated method here, at no cost for rows that come from a shuffle.
 

@@ -1,7 +1,7 @@
 """The raw datasets: Parquet files or folders named ``<dataset>.parquet``, side by side in one folder."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -9,8 +9,14 @@ from pyspark.sql import types as T
 from plugatlas import schemas
 from plugatlas.sizing import STREAM_BATCH_BYTES
 
-# When the current snapshot was taken. Jobs over the datasets use it as the ingest time.
-SNAPSHOT_TAKEN_AT = datetime(2024, 1, 1, tzinfo=UTC)
+# The datasets do not say when the current snapshot was taken, so this session setting does.
+SNAPSHOT_TIME_SETTING = "spark.plugatlas.snapshotTime"
+DEFAULT_SNAPSHOT_TIME = "2024-01-01T00:00:00Z"
+
+
+def snapshot_time(spark: SparkSession) -> datetime:
+    """The ingest time of the jobs that run over the datasets. A time without zone is in UTC."""
+    return datetime.fromisoformat(spark.conf.get(SNAPSHOT_TIME_SETTING, DEFAULT_SNAPSHOT_TIME))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugatlas.functions.times import from_micros
 from plugatlas.operators.documents import LOADABLE, with_verdict
 from plugatlas.sizing import STREAM_BATCH_BYTES, spread
 from plugatlas.storage.files import Location
@@ -44,9 +45,18 @@ def newest_json_file() -> Column:
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The files under a landing folder. Spark passes over hidden files and those of zero length."""
+    """The files under a landing folder. Hidden files are passed over."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(landing_dir))
-    return _as_landing_rows(files, landing_dir)
+    rows, listed = _as_landing_rows(files, landing_dir), files._jdf.inputFiles()
+    if files.count() == len(listed):
+        return rows
+    # Spark lists files of zero length but gives no row for them. They are failed uploads, and must be seen.
+    jvm, root = spark._jvm, Location(spark, landing_dir)
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+    addresses = DataFrame(spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING()), spark)
+    empty = addresses.select(_file_path(F.col("value"), root)).subtract(rows.select("file_path")).collect()
+    found = [(path, from_micros(1000 * (root / path).modified_millis()), "") for (path,) in empty]
+    return rows.unionByName(spark.createDataFrame(found, rows.schema))
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
@@ -59,15 +69,19 @@ def stream_landing(spark: SparkSession, landing_dir: str, batch_bytes: int = STR
 
 def _as_landing_rows(files: DataFrame, landing_dir: str) -> DataFrame:
     # A filter on a path derived from the file metadata is applied to the listing, before any file is read.
-    root = re.escape(Location(files.sparkSession, landing_dir).absolute_path())
-    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.regexp_replace(address, f"^[^/]*(//[^/]*)?{root}/", "").alias("file_path"),
+        _file_path(F.col("_metadata.file_path"), Location(files.sparkSession, landing_dir)),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("file_text"),
     )
 
 
+def _file_path(address: Column, root: Location) -> Column:
+    """A file's path within the landing area, from its URL."""
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, f"^[^/]*(//[^/]*)?{re.escape(root.absolute_path())}/", "").alias("file_path")
+
+
 def newest_snapshot(files: DataFrame) -> str:
     """The snapshot that was modified last, which need not be the one with the greatest name."""
     newest = files.agg(newest_json_file()["file_path"]).first()[0]

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from plugatlas import schemas
 from plugatlas.functions.times import from_micros, instant_literal, now_in_seconds
-from plugatlas.operators.documents import LOADABLE, site_records, with_verdict
+from plugatlas.operators.documents import LOADABLE, largest_document, site_records, with_verdict
 from plugatlas.sizing import spread
-from plugatlas.storage.scratch import materialize
+from plugatlas.storage.scratch import materialize, materialize_measured
 from plugatlas.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -126,6 +126,6 @@ def report_requests(checked: DataFrame, request_log: Table) -> DataFrame:
 
 def read_registry(spark: SparkSession, service: RegistryService, request_log: Table) -> DataFrame:
     """The site records in the service's good responses, each with the request that it came from."""
-    checked = materialize(check_responses(service.responses(spark)))
+    checked, seen = materialize_measured(check_responses(service.responses(spark)), largest=largest_document())
     report_requests(checked, request_log)
-    return site_records(checked, "request_id", "run_at", "at_cap")
+    return site_records(checked, "request_id", "run_at", "at_cap", largest=seen["largest"])

@@ -25,13 +25,13 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._handle).toUri().getPath()
 
-    def is_mounted(self) -> bool:
-        """Whether this lies in the operating system's own tree, and not in HDFS or an object store."""
-        return self._system.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def modified_millis(self) -> int:
+        """When this was last modified, in milliseconds since the epoch."""
+        return self._system.getFileStatus(self._handle).getModificationTime()
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -31,7 +36,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _temporary.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Have Spark release, at the end of a block, the checkpoints that ``materialize`` made within it.
+
+    Without this, a job that runs batch after batch would fill the shared folder.
+    """
+    made: list[DataFrame] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for stored in made:
+            rdd = stored._jdf.queryExecution().logical().rdd()
+            stored.sparkSession._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData.cleanCheckpoint(
+                rdd.context(), rdd.id()
+            )
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

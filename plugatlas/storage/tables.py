@@ -1,8 +1,8 @@
-"""Parquet tables that change in one step, without a table format on the class path.
+"""Tables that change in one step, without a table format on the class path.
 
-Overwriting a Parquet folder destroys the old rows before the new ones exist. Here every write goes to a new
-folder, and a small numbered file under ``_versions`` then names the folders that make up the table. A write
-that stops before that file appears has changed nothing. A table takes one writer at a time.
+Overwriting a folder destroys the old rows before the new ones exist. Here every write goes to a new folder, and
+a small numbered file under ``_versions`` then names the folders that make up the table. A write that stops
+before that file appears has changed nothing. A table takes one writer at a time.
 """
 
 import dataclasses
@@ -12,18 +12,24 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plugatlas.operators.summaries import union_all
 from plugatlas.sizing import broadcast_if_small
 from plugatlas.storage.files import Location
-from plugatlas.storage.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
+# When so many merged batches have gathered, the newest and smallest are folded into one.
+MAX_BATCHES = 16
+
 _REMOVED = "_removed"
 
+# In a published folder, this file holds the name that the folder has among the versions.
+_HOME = "_HOME"
+
 
 @dataclasses.dataclass(frozen=True)
 class Version:
@@ -33,20 +39,35 @@ class Version:
     schema: str
     base: str
     base_rows: int
-    overlay: str | None = None
-    overlay_rows: int = 0
+    format: str = "parquet"
+    # The folder and the row count of each batch that was merged over the base, oldest first.
+    batches: Sequence[tuple[str, int]] = ()
     keys: Sequence[str] = ()
     labels: dict[str, Any] = dataclasses.field(default_factory=dict)
 
+    @property
+    def merged_rows(self) -> int:
+        return sum(rows for _, rows in self.batches)
 
-class Table:
-    """A table addressed by its folder."""
 
-    def __init__(self, spark: SparkSession, path: str, max_overlay_rows: int = 1_000_000):
+class Table:
+    """A table addressed by its folder. With ``published_at``, one version can be moved to that fixed path."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        format: str = "parquet",
+        published_at: str | None = None,
+        max_merged_rows: int = 1_000_000,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.max_overlay_rows = max_overlay_rows
-        self._versions = Location(spark, f"{self.path}/_versions")
+        self.format = format
+        self.published_at = published_at
+        self.max_merged_rows = max_merged_rows
+        self._root = Location(spark, self.path)
+        self._versions = self._root / "_versions"
 
     def version(self, number: int | None = None) -> Version | None:
         """A version by number, by default the newest; ``None`` if the table was never written."""
@@ -59,65 +80,81 @@ class Table:
         return version.labels if version else {}
 
     def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes do not disturb the result."""
+        """The rows of a version, by default the newest. Later writes do not disturb the result; publishing does."""
         version = self._required(number)
         base = self._scan(version.base, version)
-        if not version.overlay:
+        if not version.batches:
             return base
-        overlay = self._scan(version.overlay, version, T.StructField(_REMOVED, T.BooleanType()))
-        return _without_keys(base, overlay, version.overlay_rows, version.keys).unionByName(_live(overlay))
+        changes = self._changes(version, version.batches)
+        changed_keys = broadcast_if_small(changes.select(*version.keys), version.merged_rows)
+        unchanged = base.join(changed_keys, list(version.keys), "left_anti").select(*base.columns)
+        return unchanged.unionByName(_live(changes))
 
     def data_path(self, number: int | None = None) -> str:
-        """The plain Parquet folder of a version, for readers that do not use this class."""
+        """The plain folder of a version, for readers that do not use this class."""
         version = self._required(number)
-        if version.overlay:
+        if version.batches:
             raise ValueError(f"{self.path} has merged changes; compact it first")
-        return f"{self.path}/{version.base}"
+        return self._find(version.base)
 
     def unused_paths(self) -> list[str]:
         """Folders of older or unfinished writes, for a retention policy to clear."""
         version = self._required()
-        names = Location(self.spark, self.path).names("data-*")
-        return [f"{self.path}/{name}" for name in names if name not in (version.base, version.overlay)]
+        used = {version.base, *(folder for folder, _ in version.batches)}
+        return [f"{self.path}/{name}" for name in self._root.names("data-*") if name not in used]
 
     def replace(self, rows: DataFrame, **labels: Any) -> Version:
         """Make ``rows`` the whole table."""
         previous = self.version()
-        folder, count = self._write(rows)
+        folder, count = self._write(rows, self.format)
         number = previous.number + 1 if previous else 1
         log.info("Wrote %d rows to %s", count, self.path)
-        return self._commit(Version(number, rows.schema.json(), folder, count, labels=labels))
+        return self._commit(Version(number, rows.schema.json(), folder, count, self.format, labels=labels))
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], removed: Column | None = None, **labels: Any
     ) -> Version:
         """Replace all rows of each key in ``changes``; a change for which ``removed`` holds only deletes.
 
-        Changes gather in an overlay, so a batch costs what it changes and not the size of the table. An
-        overlay that has grown large is folded into the base first. Keys must not be null.
+        A batch writes its own rows and no others. Now and then, gathered batches are first folded into one, or
+        into the base once they are a tenth of it. Keys must not be null.
         """
         marked = changes.withColumn(_REMOVED, F.lit(False) if removed is None else removed)
+        marked = marked.sortWithinPartitions(*keys)
         version = self.version()
         if version is None:
             return self.replace(_live(marked), **labels)
-        if version.overlay and list(version.keys) != list(keys):
+        if version.batches and list(version.keys) != list(keys):
             raise ValueError(f"{self.path} is merged by {version.keys}, not by {keys}")
-        if version.overlay_rows > max(self.max_overlay_rows, version.base_rows // 10):
+        if version.merged_rows > max(self.max_merged_rows, version.base_rows // 10):
             version = self.compact()
-        overlay = marked.select(*_schema(version).names, _REMOVED)
-        if version.overlay:
-            overlay, count = materialize_counted(overlay)
-            earlier = self._scan(version.overlay, version, T.StructField(_REMOVED, T.BooleanType()))
-            overlay = _without_keys(earlier, overlay, count, keys).unionByName(overlay)
-        folder, count = self._write(overlay)
-        log.info("Merged into %s; %d changed rows lie over its base", self.path, count)
-        changed = {"overlay": folder, "overlay_rows": count, "keys": list(keys), "labels": labels}
+        earlier = self._fold_newest(version) if len(version.batches) >= MAX_BATCHES else version.batches
+        folder, count = self._write(marked.select(*_schema(version).names, _REMOVED), version.format)
+        log.info("Merged %d rows into %s", count, self.path)
+        changed = {"batches": [*earlier, (folder, count)], "keys": list(keys), "labels": labels}
         return self._commit(dataclasses.replace(version, number=version.number + 1, **changed))
 
     def compact(self) -> Version:
-        """Fold merged changes into the base."""
+        """Fold merged changes into the base, in key order, so that a lookup can skip most pages of each file."""
         version = self._required()
-        return self.replace(self.read(), **version.labels) if version.overlay else version
+        if not version.batches:
+            return version
+        return self.replace(self.read().sortWithinPartitions(*version.keys), **version.labels)
+
+    def publish(self, number: int | None = None) -> Version:
+        """Move a version, by default the newest, to the fixed path, and the one that was there back among the rest.
+
+        If this stops between the two moves, the path is missing until it is called again.
+        """
+        version, source = self._required(number), self.data_path(number)
+        if source != self.published_at:
+            fixed, folder = Location(self.spark, self.published_at), Location(self.spark, source)
+            if not (folder / _HOME).exists():
+                (folder / _HOME).write_new_text(version.base)
+            if (fixed / _HOME).exists():
+                fixed.move_to(self._root / (fixed / _HOME).read_text())
+            folder.move_to(fixed)
+        return version
 
     def _required(self, number: int | None = None) -> Version:
         version = self.version(number)
@@ -125,13 +162,33 @@ class Table:
             raise FileNotFoundError(f"No finished table at {self.path}")
         return version
 
+    def _find(self, folder: str) -> str:
+        home = Location(self.spark, f"{self.published_at}/{_HOME}") if self.published_at else None
+        is_published = home and home.exists() and home.read_text() == folder
+        return self.published_at if is_published else f"{self.path}/{folder}"
+
     def _scan(self, folder: str, version: Version, *more: T.StructField) -> DataFrame:
         schema = T.StructType([*_schema(version), *more])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
-
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        return self.spark.read.format(version.format).schema(schema).load(self._find(folder))
+
+    def _changes(self, version: Version, batches: Sequence[tuple[str, int]]) -> DataFrame:
+        """For each key in some batches, its marked rows in the last batch that has it."""
+        scans = [self._scan(folder, version, T.StructField(_REMOVED, T.BooleanType())) for folder, _ in batches]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = union_all(scan.withColumn("_batch", F.lit(no)) for no, scan in enumerate(scans))
+        age = F.rank().over(Window.partitionBy(*version.keys).orderBy(F.desc("_batch")))
+        return numbered.withColumn("_age", age).where("_age = 1").drop("_batch", "_age")
+
+    def _fold_newest(self, version: Version) -> list[tuple[str, int]]:
+        """Fold the batches from the first that is no larger than those after it, so that each fold doubles a size."""
+        sizes = [rows for _, rows in version.batches]
+        first = next((no for no, rows in enumerate(sizes[:-1]) if rows <= sum(sizes[no + 1 :])), len(sizes) - 2)
+        return [*version.batches[:first], self._write(self._changes(version, version.batches[first:]), version.format)]
+
+    def _write(self, rows: DataFrame, format: str) -> tuple[str, int]:
         folder, written = f"data-{uuid.uuid4().hex}", Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
+        rows.observe(written, F.count("*").alias("rows")).write.format(format).save(f"{self.path}/{folder}")
         return folder, written.get["rows"]
 
     def _commit(self, version: Version) -> Version:
@@ -150,8 +207,3 @@ def _schema(version: Version) -> T.StructType:
 
 def _live(marked: DataFrame) -> DataFrame:
     return marked.where(~F.col(_REMOVED)).drop(_REMOVED)
-
-
-def _without_keys(rows: DataFrame, changes: DataFrame, change_count: int, keys: Sequence[str]) -> DataFrame:
-    changed_keys = broadcast_if_small(changes.select(*keys), change_count)
-    return rows.join(changed_keys, list(keys), "left_anti").select(*rows.columns)

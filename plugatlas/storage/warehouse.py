@@ -1,5 +1,6 @@
 """A folder of tables, and the names under which SQL finds them."""
 
+import hashlib
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,29 +9,33 @@ from plugatlas.storage.files import Location
 from plugatlas.storage.scratch import scratch_folder
 from plugatlas.storage.tables import Table
 
+# This property of a catalog table is a digest of its columns, format and path.
+_LAYOUT = "plugatlas.layout"
+
 
 class Warehouse:
-    """Tables in one folder.
+    """Tables in one folder and one file ``format``.
 
-    With a ``database``, names are kept in the session's catalog, and so in the metastore if there is one.
-    Without, they last as long as the session. A table's name is a view of its current files, because
-    replacing a view is a single step and never drops data.
+    A published table is the plain folder ``<folder>/<name>``, which any reader of the format can load. Earlier
+    and unfinished versions lie apart, under ``_store``. With a ``database``, each name is an external table in
+    the session's catalog, and so in the metastore if there is one. Without, names last as long as the session.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None, format: str = "parquet"):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.database = database
+        self.format = format
         if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {self._sql_path('_database')}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, database: str | None = None, format: str = "parquet") -> "Warehouse":
         """An empty warehouse under the shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), database, format)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+        return Table(self.spark, f"{self.folder}/_store/{name}", self.format, published_at=f"{self.folder}/{name}")
 
     def sql_name(self, name: str) -> str:
         """How SQL refers to a table or view of this warehouse."""
@@ -40,6 +45,10 @@ class Warehouse:
         """A published table or view, looked up by name."""
         return self.spark.table(self.sql_name(name))
 
+    def read_path(self, name: str) -> DataFrame:
+        """A published table as any reader gets it, from its path alone."""
+        return self.spark.read.format(self.format).load(f"{self.folder}/{name}")
+
     def replace(self, name: str, rows: DataFrame, **labels: Any) -> DataFrame:
         """Store rows as a table, publish it and return it as read by name."""
         self.table(name).replace(rows, **labels)
@@ -47,19 +56,35 @@ class Warehouse:
         return self.read(name)
 
     def publish_table(self, name: str, number: int | None = None) -> None:
-        """Point a table's name at one of its versions, by default the newest."""
+        """Put one of a table's versions, by default the newest, at the table's path and under its name."""
         table = self.table(name)
+        version = table.publish(number)
+        rows = table.read(version.number)
         if self.database:
-            files = Location(self.spark, table.data_path(number)).full_name()
-            self.publish_view(name, f"SELECT * FROM parquet.{_quoted(files)}")
+            self._register(name, f"({rows.schema.toDDL()}) USING {version.format} LOCATION {self._sql_path(name)}")
         else:
-            table.read(number).createOrReplaceTempView(name)
+            rows.createOrReplaceTempView(name)
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. It keeps only its text, so it follows the tables that it names."""
         kind = "VIEW" if self.database else "TEMPORARY VIEW"
         self.spark.sql(f"CREATE OR REPLACE {kind} {self.sql_name(name)} AS {query}")
 
+    def _register(self, name: str, layout: str) -> None:
+        """Keep the catalog's entry, and with it any grants, unless the layout has changed."""
+        sql, table, digest = self.spark.sql, self.sql_name(name), hashlib.sha256(layout.encode()).hexdigest()
+        if self.spark.catalog.tableExists(table):
+            known = dict(sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_LAYOUT)
+            if known is None:
+                raise ValueError(f"{table} exists and was not registered by this library; drop or rename it first")
+            # Dropping an external table leaves its files alone.
+            sql(f"{'REFRESH' if known == digest else 'DROP'} TABLE {table}")
+        sql(f"CREATE TABLE IF NOT EXISTS {table} {layout} TBLPROPERTIES ('{_LAYOUT}' = '{digest}')")
+
+    def _sql_path(self, name: str) -> str:
+        path = Location(self.spark, f"{self.folder}/{name}").full_name()
+        return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

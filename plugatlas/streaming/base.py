@@ -5,20 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plugatlas.session import temporary_defaults
-from plugatlas.storage.files import Location
+from plugatlas.session import STREAM_SETTINGS, temporary_defaults
 from plugatlas.storage.scratch import scratch_folder
 from plugatlas.storage.tables import Table
 
-# For checkpoints on a mounted file system. It renames atomically and gets checksums from Hadoop as it is,
-# while Spark's defaults for other stores would start several helper processes for every file.
-_MOUNTED_FOLDER_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """A stream that keeps all it knows in one folder, and resumes from there after a stop.
@@ -46,9 +36,8 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or without one until what has arrived is processed."""
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        is_mounted = Location(self.spark, self.folder).is_mounted()
         # A stream copies the session's settings as it starts.
-        with temporary_defaults(self.spark, _MOUNTED_FOLDER_SETTINGS if is_mounted else {}):
+        with temporary_defaults(self.spark, STREAM_SETTINGS):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

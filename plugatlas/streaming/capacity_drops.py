@@ -10,7 +10,7 @@ from plugatlas.operators.edits import rows_of_sites
 from plugatlas.operators.ordering import with_previous
 from plugatlas.operators.records import distinct_sites, site_columns
 from plugatlas.sources.datasets import SNAPSHOT, UPDATES
-from plugatlas.storage.scratch import materialize_counted
+from plugatlas.storage.scratch import materialize_counted, temporary_checkpoints
 from plugatlas.streaming.base import StreamJob
 
 
@@ -27,11 +27,13 @@ class CapacityDrops(StreamJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         if self.table("opening_totals").version() is None:
-            self.table("opening_totals").replace(distinct_sites(self._snapshot, connectors_after=site_connectors()))
+            opening = distinct_sites(self._snapshot, connectors_after=site_connectors())
+            self.table("opening_totals").replace(opening.sortWithinPartitions("site_id"))
         total = F.when(F.col("is_deleted"), 0).otherwise(site_connectors())
         edits = feed.select(*site_columns("update_id", "site_id", "modified_at", "is_deleted", connectors_after=total))
         return edits.writeStream.foreachBatch(self._merge)
 
+    @temporary_checkpoints()
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         edits, count = materialize_counted(batch.distinct().withColumn("batch", F.lit(batch_id).cast("bigint")))
         self.table("edit_totals").merge(edits, ["update_id"])

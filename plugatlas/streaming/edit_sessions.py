@@ -8,7 +8,7 @@ from plugatlas.functions.times import MICROS_PER_MINUTE, period_start
 from plugatlas.jobs import job
 from plugatlas.operators.edits import rows_of_sites
 from plugatlas.sources.datasets import UPDATES
-from plugatlas.storage.scratch import materialize_counted
+from plugatlas.storage.scratch import materialize_counted, temporary_checkpoints
 from plugatlas.streaming.base import StreamJob
 from plugatlas.streaming.repeats import drop_repeats
 
@@ -35,6 +35,7 @@ class EditSessions(StreamJob):
         )
         return spans.writeStream.foreachBatch(self._merge)
 
+    @temporary_checkpoints()
     def _merge(self, edits: DataFrame, batch_id: int) -> None:
         spans, count = materialize_counted(_combined(edits, period_start(F.col("session_start"), GAP_MICROS)))
         table = self.table("sessions")

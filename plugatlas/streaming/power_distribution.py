@@ -9,7 +9,7 @@ from plugatlas.jobs import job
 from plugatlas.operators.edits import SiteStates, signed_states
 from plugatlas.operators.records import connection_list, count_connectors, explode_connections
 from plugatlas.sources.datasets import SNAPSHOT, UPDATES
-from plugatlas.storage.scratch import materialize
+from plugatlas.storage.scratch import materialize, temporary_checkpoints
 from plugatlas.streaming.base import StreamJob
 
 _COUNTS = ("connectors", "sites")
@@ -36,6 +36,7 @@ class LivePowerDistribution(StreamJob):
         edits = feed.select("id", "update_id", "modified_at", "is_deleted", listed)
         return edits.writeStream.foreachBatch(self._merge)
 
+    @temporary_checkpoints()
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
         changes = materialize(self._sites.changes(updates))
         opening = self._counts.read(self._sites.table.labels()["counts_version"]).withColumn("sign", F.lit(1))

@@ -1,21 +1,14 @@
 """Dropping repeated rows from a stream, however late they come and however many they are."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_repeats(feed: DataFrame, *keys: str) -> DataFrame:
-    """The first row of each key. Keys must not be null, and are remembered for as long as the stream lives.
+    """The first row of each key. Keys are remembered for as long as the stream lives.
 
-    In a stream, ``dropDuplicates`` has no partial step and would send all rows of a hot key to one task. So
-    each task first drops the repeats within every Arrow batch, which needs neither state nor a shuffle.
+    In a stream, ``dropDuplicates`` has no partial step and would send all rows of a hot key to one task. So the
+    repeats from each input partition are dropped first, at the price of remembering every key twice.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_repeat = batch.select(keys).to_pandas().duplicated()
-            yield batch.filter(pa.array(~is_repeat))
-
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(list(keys))
+    thinned = feed.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*keys, "_origin"])
+    return thinned.drop("_origin").dropDuplicates(list(keys))

@@ -5,20 +5,22 @@ import pytest
 from plugatlas import sizing
 from plugatlas.cross_checks import has_cross_check
 from plugatlas.jobs import catalogue
-from plugatlas.operators import proximity, skew
+from plugatlas.operators import edits, proximity, skew
 from plugatlas.plans.spatial import double_listings
 from plugatlas.sources.landing import NoSnapshotError
 from tests.awkward_data import write_empty_datasets
 from tests.support import assert_matches_sql, settings
 
 EXACT_JOBS = [name for name in catalogue() if has_cross_check(name)]
-LOADING_JOBS = ["landing_to_bronze", "warehouse_refresh"]
+LOADING_JOBS = ["bronze_unknown_fields", "landing_to_bronze", "warehouse_refresh"]
 SIZE_DEPENDENT_JOBS = [
+    "charger_connector",
     "charging_hubs",
     "competitors_nearby",
     "connector_id_audit",
     "duplicate_site_groups",
     "fast_corridor_hops",
+    "key_metrics",
     "similar_address_pairs",
     "site_upsert",
     "stream_capacity_drops",
@@ -42,6 +44,7 @@ def test_job_matches_its_sql_on_odd_rows_in_another_time_zone(spark, awkward_dir
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_job_matches_its_sql_on_the_paths_that_large_data_takes(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(edits, "MAX_LISTED_SITES", 0)
     monkeypatch.setattr(proximity, "LEAF_POINTS", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
     monkeypatch.setattr(double_listings, "SITES_PER_SLICE", 2)

@@ -55,3 +55,14 @@ def test_an_edit_stream_keeps_its_tables_in_the_given_folder(spark, awkward_dir,
     assert run(f"stream-edits connectors --data {awkward_dir} --folder {tmp_path}") == 0
     stored = ConnectorFeed(spark, ZONES.read(spark, awkward_dir), tmp_path).result()
     assert_matches_sql(stored, "stream_updates_to_connectors", awkward_dir)
+
+
+def test_a_capped_pull_has_an_exit_status_of_its_own(tmp_path):
+    add_file(tmp_path, API_RESPONSES, [response(1, "[{}]", cap=1)])
+    assert run(f"collect --recorded {API_RESPONSES.path(tmp_path)} --landing {tmp_path}/landing") == cli.EXIT_INCOMPLETE
+
+
+def test_a_job_is_stamped_with_the_given_time(spark, awkward_dir, tmp_path):
+    run(f"run charger_location --data {awkward_dir} --output {tmp_path}/out --ingest-time 2024-02-03T04:05:06")
+    stamps = spark.read.parquet(f"{tmp_path}/out").selectExpr("unix_seconds(processed)").distinct()
+    assert [stamp for (stamp,) in stamps.collect()] == [1706933106]

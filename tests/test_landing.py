@@ -1,15 +1,20 @@
 """Parsing and loading landed files. The broken texts here are made up for the tests."""
 
+import json
 import os
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plugatlas.operators.documents import site_records
 from plugatlas.plans.medallion.bronze import BRONZE, FILE_QUARANTINE, BadSnapshotError, load_bronze
+from plugatlas.plans.medallion.unknown_fields import bronze_unknown_fields, unknown_values
 from plugatlas.plans.quality.files import validate_files
 from plugatlas.plans.quality.schema_drift import infer_fields
+from plugatlas.schemas import SITE_JSON
 from plugatlas.sources.datasets import LANDING_FILES
 from plugatlas.sources.landing import NoSnapshotError, check_files, newest_snapshot, read_landing, snapshot_files
 from tests.made_up import frame, landed
@@ -78,7 +83,8 @@ def test_the_newest_snapshot_on_disk_is_chosen_by_time_then_path(spark, tmp_path
 
 def test_a_load_stamps_one_whole_second_and_quarantines_bad_files(spark, warehouse):
     started = int(time.time())
-    version = load_bronze(warehouse, files_of(spark, '[{"ID": 1}, {"ID": 1}]', "[", '[{"GeneralComments": "kept"}]'))
+    files = files_of(spark, '[{"ID": 1}, {"ID": 1}]', "[", '[{"GeneralComments": "kept"}]')
+    version = load_bronze(warehouse, files, max_bad_share=0.5)
     bronze = warehouse.table(BRONZE).read()
     ((micros,),) = rows(bronze.select(F.unix_micros("ingest_timestamp")).distinct())
     assert micros % 10**6 == 0 and started <= micros // 10**6 <= time.time()
@@ -132,3 +138,65 @@ def test_field_types_follow_how_the_values_are_written(spark):
         ("power", "double", 1),
         ("whole", "long", 1),
     ]
+
+
+def test_a_file_of_zero_bytes_counts_and_an_all_bad_snapshot_is_refused(spark, tmp_path, warehouse):
+    root = tmp_path / "landing area"
+    write(root / "old/1.json", "[{}]", 100)
+    write(root / "new +%/1.json", "", 200)
+    with pytest.raises(BadSnapshotError, match="1 of the 1"):
+        load_bronze(warehouse, read_landing(spark, root))
+    assert rows(warehouse.table(FILE_QUARANTINE).read()) == [("new +%/1.json", "malformed", "")]
+    assert warehouse.table(BRONZE).version() is None
+
+
+def test_unknown_values_are_read_back_by_their_whole_path(spark, warehouse):
+    text = """[
+        {"ID": 1, "StatusType": {"Title": {"en": "Open"}}, "Media": {"Title": ["a", null]}, "Blank": {}, "Cost": 2,
+         "OperatorInfo": {"Title": {"en": "misfit"}}, "Mixed": {"a": [1, true]}, "a/b~": false, "source_name": "own",
+         "Connections": [7, {"ID": 3, "Level": 1, "Level": 2}]},
+        {"ID": "x", "Cost": 0.5, "Mixed": "text", "None": null, "AddressInfo": [], "Blanks": [{}]},
+        {"ID": 3, "AddressInfo": {"Town": true, "town": true}}]"""
+    load_bronze(warehouse, files_of(spark, text), keep_unknown=True)
+    assert [row[1:] for row in rows(unknown_values(warehouse.table(BRONZE)))] == [
+        (1, "/Connections/1/Level", 1, "long", "2", None),
+        (1, "/Cost", 1, "double", None, 2.0),
+        (1, "/Media/Title/0", 1, "string", "a", None),
+        (1, "/Mixed", 1, "string", '{"a":[1,true]}', None),
+        (1, "/StatusType/Title/en", 1, "string", "Open", None),
+        (1, "/a~1b~0", 1, "boolean", "false", None),
+        (1, "/source_name", 1, "string", "own", None),
+        (2, "/Cost", None, "double", None, 0.5),
+        (2, "/Mixed", None, "string", "text", None),
+        (3, "/AddressInfo/town", 3, "boolean", "true", None),
+    ]
+    assert set(rows(warehouse.table(BRONZE).read(), "operatorinfo.title", "addressinfo.town")) == {(None, None)}
+    load_bronze(warehouse, files_of(spark, text))
+    assert unknown_values(warehouse.table(BRONZE)).isEmpty()
+
+
+def test_the_sample_files_give_every_undeclared_value(spark, sample_dir):
+    def walk(value, pointer, declared):
+        if isinstance(value, dict):
+            known = {field.name: field.dataType for field in declared or []}
+            for key, member in value.items():
+                yield from walk(member, f"{pointer}/{key}", known.get(key))
+        elif isinstance(value, list):
+            for place, element in enumerate(value):
+                yield from walk(element, f"{pointer}/{place}", declared and declared.elementType)
+        elif value is not None and not isinstance(declared, T.DataType):
+            yield pointer, value
+
+    found = {
+        row[:3]: row.value_text if row.inferred_type == "string" else json.loads(row.value_text or str(row[-1]))
+        for row in bronze_unknown_fields(spark, sample_dir).collect()
+    }
+    files = LANDING_FILES.read(spark, sample_dir)
+    loadable = dict(rows(check_files(snapshot_files(files, newest_snapshot(files))), "file_path", "verdict"))
+    assert found and found == {
+        (file["file_path"], record_no, pointer): value
+        for file in pq.read_table(LANDING_FILES.path(sample_dir)).to_pylist()
+        if loadable.get(file["file_path"]) == "ok"
+        for record_no, record in enumerate(json.loads(file["file_text"]), 1)
+        for pointer, value in walk(record, "", SITE_JSON)
+    }

@@ -76,3 +76,21 @@ def test_rerunning_one_snapshot_replaces_only_its_figures(spark, warehouse):
     backfill_metrics(history((1, 10), (2, 20)), table)
     backfill_metrics(history((2, 21)), table)
     assert rows(table.read(), "connectors") == [(10,), (21,)]
+
+
+def test_a_restarted_connection_table_takes_the_same_edits_again(spark, warehouse):
+    stored = ConnectionTable(warehouse)
+    for _ in range(2):
+        stored.start(frame(spark, SNAPSHOT, [site(1, connection(1, 1))]))
+        stored.merge(frame(spark, UPDATES, [edit(1, 10, site(1, connection(1, 5)))]))
+        assert rows(stored.table.read(), "quantity") == [(5,)]
+
+
+def test_daily_counts_take_any_date_and_refuse_a_new_edit_for_a_closed_one(spark, warehouse):
+    long_ago, day = -150 * 365 * 24 * 60, 24 * 60
+    counts = DailyStateCounts(warehouse)
+    counts.start(frame(spark, SNAPSHOT, [site(1, connection(1, 1))]))
+    counts.extend(frame(spark, UPDATES, [edit(1, long_ago, site(2, connection(2, 2))), edit(2, day, site(1))]))
+    with pytest.raises(ValueError, match="1 new edits"):
+        counts.extend(frame(spark, UPDATES, [edit(3, 0, site(3, connection(3)))]))
+    assert rows(counts.read().select(F.year("as_of_date"), "connectors")) == [(1874, 3), (2024, 2)]

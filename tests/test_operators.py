@@ -177,3 +177,13 @@ def test_a_broadcast_is_judged_by_its_bytes(spark, monkeypatch, shape):
 
     assert sizing.is_small(side(100), 10) and not sizing.is_small(side(2000), 10)
     assert not sizing.is_small(spark.range(1000), 1000)
+
+
+def test_a_zone_join_without_a_broadcast_spreads_one_latitude_and_unlocated_points(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    points = spark.range(0, 9000, 1, 32).selectExpr("IF(id % 3 = 0, NULL, 1D) AS y", "id / 100 AS x")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        index = ZoneIndex(frame(spark, ZONES, [zone("A", box(0, 0, 90, 2))]))
+        located = index.locate(points, F.col("y"), F.col("x"))
+        assert rows(located.groupBy("timezone").count()) == [(None, 3000), ("A", 6000)]
+        assert max(located.rdd.glom().map(len).collect()) < 2000

@@ -8,7 +8,9 @@ import urllib.parse
 import urllib.request
 
 import pytest
+from pyspark.sql import functions as F
 
+from plugatlas.operators import documents
 from plugatlas.plans.medallion import collection
 from plugatlas.plans.medallion.collection import land_responses
 from plugatlas.schemas import SITE_RECORD
@@ -110,3 +112,16 @@ def test_an_interrupted_run_leaves_nothing_readable(spark, tmp_path, monkeypatch
     with pytest.raises(InterruptedError):
         land_responses(frame(spark, API_RESPONSES, [response(1, "[{}]")]), str(tmp_path))
     assert read_landing(spark, tmp_path).count() == 0
+
+
+def test_one_large_response_lands_as_pages_and_is_decoded_by_several_tasks(spark, tmp_path):
+    sent = [{"ID": no, "Empty": None, "New": ["]", 0.5]} for no in range(90_000)]
+    recorded = frame(spark, API_RESPONSES, [response(1, json.dumps(sent), cap=len(sent))])
+    landed = land_responses(recorded, str(tmp_path / "landing"), page_bytes=1 << 20)
+    [snapshot] = tmp_path.glob("landing/2024*")
+    assert sorted(landed_records(snapshot), key=lambda record: record["ID"]) == sent
+    assert max(page.stat().st_size for page in snapshot.glob("*.json")) <= 1 << 20
+    assert landed.is_fresh and not landed.is_complete
+
+    records = read_registry(spark, RegistryService(recorded=recorded), Table(spark, tmp_path / "requests"))
+    assert max(size for _, size in rows(records.groupBy(F.spark_partition_id()).count())) < documents.RECORDS_PER_TASK

@@ -6,15 +6,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from plugatlas.functions.equipment import charging_speed, rated_kw
+from plugatlas.functions.equipment import charging_speed, identified_connectors, rated_kw
+from plugatlas.plans.medallion import gold
 from plugatlas.plans.medallion.bronze import bronze_sorted_by_id, with_lineage
 from plugatlas.plans.medallion.gold import charging_stations_over_time, publish_gold, unstored_silver
 from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION, replace_silver
 from plugatlas.plans.quality.keys import count_steps
 from plugatlas.plans.quality.sites import ACCEPTED_SITES, SITE_QUARANTINE, quarantine_sites
 from plugatlas.sources.datasets import SNAPSHOT, ZONES
-from tests.made_up import NEW_YEAR, box, connection, frame, site, zone
-from tests.support import rows, settings
+from tests.made_up import NEW_YEAR, add_file, box, connection, frame, site, zone
+from tests.support import physical_plan, recorded_plans, rows, settings
 
 SITES = [
     site(
@@ -88,14 +89,15 @@ def test_the_worked_example(spark, warehouse, ansi, time_zone):
         assert rows(read("key_metrics")) == [(3, Decimal("36.306667"), 2)]
 
 
-def test_a_shared_connection_id_multiplies_rows(spark):
-    warehouse = unstored_silver(bronze_of(spark, [site(1, connection(9)), site(2, connection(9))]))
+def test_a_shared_connection_id_multiplies_rows(spark, warehouse):
+    bronze = bronze_of(spark, [site(1, connection(9)), site(2, connection(9))])
+    replace_silver(warehouse, bronze, frame(spark, ZONES, []))
     publish_gold(warehouse)
     assert [warehouse.read(name).count() for name in (EVSE, CONNECTOR, "charger_master_info")] == [2, 8, 16]
 
 
 def test_a_large_quantity_is_expanded_in_full(spark):
-    connectors = unstored_silver(bronze_of(spark, [site(1, connection(1, 25_001))])).read(CONNECTOR)
+    connectors = unstored_silver(bronze_of(spark, [site(1, connection(1, 25_001))]))[CONNECTOR]
     assert rows(connectors.agg(F.count_distinct("connector_id"), F.max("connector_id"))) == [(25_001, 125_001)]
 
 
@@ -139,3 +141,43 @@ def test_validation_stores_whole_records_and_counts_the_reasons(spark, warehouse
         (2, "kept", "connection_id,power,quantity"),
         (2**31, None, "connection_id,site_id"),
     ]
+
+
+def test_reports_count_a_flood_of_copies_in_two_scans_without_building_its_rows(spark, tmp_path):
+    hot = site(1, connection(1, 2, 50.0, 30), state="CA")
+    add_file(tmp_path, SNAPSHOT, [*200 * [hot], site(2, connection(2, 1, 3.0, 10), state="NY")])
+    expected = {
+        gold.power_frequency: [(3, 1), (50, 2 * 200**4)],
+        gold.charger_power_distribution: [("Fast", 2 * 200**4), ("Low Power", 1)],
+        gold.charger_count_by_state: [("CA", "DC", 2 * 200**7), ("NY", "AC", 1)],
+        gold.key_metrics: [(2, 50, 0)],
+    }
+    for report, wanted in expected.items():
+        with recorded_plans() as plans:
+            result = report(spark, str(tmp_path))
+        assert "".join([*plans, physical_plan(result)]).count("FileScan") <= 2
+        assert rows(result) == wanted
+
+
+def test_the_connectors_of_a_hot_id_are_built_by_many_tasks(spark):
+    connectors = unstored_silver(bronze_of(spark, 30 * [site(1, connection(1))]))[CONNECTOR]
+    sizes = [size for _, size in rows(connectors.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 30**4 and max(sizes) < sum(sizes) / 4
+
+
+def test_connectors_with_an_id_are_counted_without_listing_them(spark):
+    ids = [0, 12, -12, 2_147_483, -2_147_483, 21_474_836, 214_748_364, -214_748_364, 214_748_365, -(2**31)]
+    cases = [(key, count) for key in sorted(ids) for count in (0, 7, 9, 100, 1500)]
+    counted = spark.createDataFrame(cases, "id int, count bigint")
+    assert rows(counted.withColumn("found", identified_connectors(F.col("id"), F.col("count")))) == [
+        (key, count, sum(-(2**31) <= int(f"{key}{unit + 1}") < 2**31 for unit in range(count))) for key, count in cases
+    ]
+
+
+def test_a_single_report_leaves_the_silver_tables_as_they_are(spark, warehouse, awkward_dir):
+    zones = frame(spark, ZONES, [zone("America/Los_Angeles", box(-125, 24, -115, 50))])
+    replace_silver(warehouse, bronze_of(spark, SITES), zones)
+    before = [rows(warehouse.read(name)) for name in (LOCATION, EVSE, CONNECTOR)]
+    for report in (*gold.GOLD_VIEWS, "power_frequency"):
+        getattr(gold, report)(spark, awkward_dir)
+    assert [rows(warehouse.read(name)) for name in (LOCATION, EVSE, CONNECTOR)] == before

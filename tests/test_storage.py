@@ -4,10 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from plugatlas.storage.scratch import materialize, scratch_folder, shared_folder
+from plugatlas.operators.edits import rows_of_sites
+from plugatlas.storage import tables
+from plugatlas.storage.scratch import materialize, scratch_folder, shared_folder, temporary_checkpoints
 from plugatlas.storage.tables import Table
 from plugatlas.storage.warehouse import Warehouse
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def pairs(spark, *values):
@@ -16,7 +18,7 @@ def pairs(spark, *values):
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    stored = Table(spark, tmp_path / "pairs", max_overlay_rows=2)
+    stored = Table(spark, tmp_path / "pairs", max_merged_rows=2)
     stored.replace(pairs(spark, (1, "a"), (2, "b"), (2, "c"), (3, "d")), origin="start")
     return stored
 
@@ -43,10 +45,10 @@ def test_merging_replaces_all_rows_of_a_key_and_deletes(spark, table):
     assert rows(table.read()) == [(1, "a"), (2, "x"), (3, "back"), (4, "y")]
 
 
-def test_small_merges_leave_the_base_alone_until_the_overlay_has_grown(spark, table):
+def test_small_merges_leave_the_base_alone_until_they_have_piled_up(spark, table):
     base = table.version().base
-    is_kept = [table.merge(pairs(spark, (key, "z")), ["key"]).base == base for key in (5, 5, 6, 7, 8)]
-    assert is_kept == 4 * [True] + [False]
+    is_kept = [table.merge(pairs(spark, (key, "z")), ["key"]).base == base for key in (5, 6, 7, 8)]
+    assert is_kept == 3 * [True] + [False]
     with pytest.raises(ValueError, match="compact"):
         table.data_path()
     table.compact()
@@ -89,3 +91,56 @@ def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_merge_writes_only_its_own_rows_and_batches_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BATCHES", 3)
+    table = Table(spark, tmp_path / "pairs")
+    table.replace(pairs(spark, (-1, "base")))
+    table.merge(spark.range(5000).selectExpr("int(id) AS key", "'large' AS value"), ["key"])
+    changes = [(1, "x"), (2, ""), (1, "y"), (-1, "")]
+    versions = [table.merge(pairs(spark, change), ["key"], removed=F.col("value") == "") for change in changes]
+    sizes = [[count for _, count in version.batches] for version in versions]
+    assert sizes == [[5000, 1], [5000, 1, 1], [5000, 2, 1], [5000, 2, 1]]
+    assert rows(table.read().where("key < 4")) == [(0, "large"), (1, "y"), (3, "large")]
+
+
+def test_a_lookup_of_few_sites_reaches_the_scan(spark, tmp_path):
+    table = Table(spark, tmp_path / "sites")
+    table.replace(spark.range(1000).toDF("site_id"))
+    found = rows_of_sites(table.read(), spark.range(7, 9).toDF("site_id"), 2)
+    assert rows(found) == [(7,), (8,)] and "PushedFilters: [In(site_id" in physical_plan(found)
+
+
+@pytest.mark.parametrize("format", ["parquet", "orc"])
+def test_a_published_table_is_a_catalog_table_at_a_fixed_path(spark, tmp_path, format):
+    warehouse = Warehouse(spark, tmp_path / "it's here", f"published_{format}", format)
+    for replacement in (spark.range(3), spark.range(5), spark.range(2).selectExpr("id", "'new' AS column")):
+        warehouse.replace("numbers", replacement)
+        with pytest.raises(Exception, match="lost"):
+            warehouse.replace("numbers", spark.range(8).where("id < 7 OR raise_error('lost') IS NULL"))
+        by_path = spark.read.format(format).option("recursiveFileLookup", True).load(f"{warehouse.folder}/numbers")
+        assert rows(by_path) == rows(warehouse.read("numbers")) == rows(replacement)
+    assert spark.catalog.getTable(warehouse.sql_name("numbers")).tableType == "EXTERNAL"
+    warehouse.publish_table("numbers", 1)
+    assert (warehouse.read("numbers").count(), warehouse.table("numbers").read().count()) == (3, 2)
+
+
+def test_publishing_takes_over_neither_a_foreign_folder_nor_a_foreign_table(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, "foreign_test")
+    spark.range(4).write.parquet(f"{tmp_path}/folder")
+    spark.range(4).write.saveAsTable(warehouse.sql_name("managed"))
+    with pytest.raises(FileExistsError):
+        warehouse.replace("folder", spark.range(1))
+    with pytest.raises(ValueError, match="not registered"):
+        warehouse.replace("managed", spark.range(1))
+    assert warehouse.read_path("folder").count() == warehouse.read("managed").count() == 4
+
+
+def test_temporary_checkpoints_are_released_and_others_are_not(spark):
+    kept = materialize(spark.range(3))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    with temporary_checkpoints():
+        assert materialize(kept).count() == 3 and len(set(folder.iterdir()) - before) == 1
+    assert set(folder.iterdir()) == before and kept.count() == 3
