@@ -1,7 +1,8 @@
 """New sites per state and month, forecast from the top down.
 
 Most states add too few sites a month to show a trend or a season of their own. Both are therefore estimated
-for the whole network, and the forecast is shared out by each state's part in the recent past.
+for the whole network, and the forecast is shared out by each state's part in the past. Every month
+since the first site counts, with a weight that decays with its age.
 """
 
 from datetime import date
@@ -17,27 +18,29 @@ from plugatlas.plans.models.learning import FIRST_TEST_YEAR
 from plugatlas.sources.datasets import SNAPSHOT
 from plugatlas.storage.scratch import materialize
 
-HISTORY_YEARS = 8
-LEVEL_YEARS = 3
-GROWTH_LIMITS = (0.5, 2.0)
+# The weight that a year keeps when the next has passed: for the network's trend, and for the states' shares and
+# the seasons, which are steadier but rest on fewer sites.
+TREND_DECAY, SHARE_DECAY = 0.7, 0.9
 
 
-def forecast_new_sites(records: DataFrame, year: int = FIRST_TEST_YEAR) -> DataFrame:
+def forecast_new_sites(
+    records: DataFrame, year: int = FIRST_TEST_YEAR, trend_decay: float = TREND_DECAY, share_decay: float = SHARE_DECAY
+) -> DataFrame:
     """The actual and the forecast new sites in each month of a year, for each state that had any before."""
     month, sites = F.col("month"), F.col("sites")
     entered = registry_date(F.col("datecreated"))
     dated = distinct_sites(records, "state", month=(F.year(entered) - year) * 12 + F.month(entered) - 1)
     counts = materialize(dated.where(month < 12).groupBy("state", month).agg(F.count("*").alias("sites")))
 
-    history = np.zeros(12 * HISTORY_YEARS)
-    is_recent = month.between(-len(history), -1)
-    for month_no, total in counts.where(is_recent).groupBy(month).sum("sites").collect():
-        history[month_no] = total
+    totals = dict(counts.where(month < 0).groupBy(month).sum("sites").collect())
+    history = np.zeros(-12 * (min(totals, default=-1) // 12))
+    history[list(totals)] = list(totals.values())
     organic = without_bulk_imports(history)
-    site_weights = organic / np.maximum(history, 1) / max(organic.sum(), 1)
+    weighted = organic * share_decay ** (np.arange(len(history))[::-1] / 12)
+    site_weights = weighted / np.maximum(history, 1) / (weighted.sum() or 1)
 
     states = counts.groupBy("state").agg(
-        F.zeroifnull(F.sum(F.when(is_recent, sites * F.element_at(F.lit(site_weights), month)))).alias("share"),
+        F.zeroifnull(F.sum(F.when(month < 0, sites * F.element_at(F.lit(site_weights), month)))).alias("share"),
         F.array(*(F.sum(F.when(month == no, sites).otherwise(0)) for no in range(12))).alias("actual"),
         F.bool_or(month < 0).alias("has_history"),
     )
@@ -46,7 +49,7 @@ def forecast_new_sites(records: DataFrame, year: int = FIRST_TEST_YEAR) -> DataF
         "state",
         F.add_months(F.lit(date(year, 1, 1)), month).alias("month_start"),
         "actual_sites",
-        (F.col("share") * F.lit(next_year(organic))[month]).alias("forecast_sites"),
+        (F.col("share") * F.lit(next_year(organic, trend_decay, share_decay))[month]).alias("forecast_sites"),
     )
 
 
@@ -57,16 +60,19 @@ def without_bulk_imports(months: np.ndarray) -> np.ndarray:
     return np.where(months > 1.5 * usual + 4 * np.sqrt(usual + 1), np.maximum(usual, 1), months)
 
 
-def next_year(months: np.ndarray) -> np.ndarray:
-    """The twelve months after some whole years, by steady growth and a fixed seasonal pattern."""
+def next_year(months: np.ndarray, trend_decay: float = TREND_DECAY, season_decay: float = SHARE_DECAY) -> np.ndarray:
+    """The twelve months after some whole years, by steady growth and a fixed seasonal pattern.
+
+    A line is fitted to the logarithms of the yearly counts, each weighted by its size and its age. Half a site
+    is added so that an empty year has a logarithm, and a handful of sites cannot imply a steep slope.
+    """
     by_year = months.reshape(-1, 12)
-    years = by_year.sum(axis=1)
-    compared = years[:-1] > 0
-    growth = np.clip((years[1:][compared].sum() + 1) / (years[:-1][compared].sum() + 1), *GROWTH_LIMITS)
-    recent = np.trim_zeros(years, "f")[-LEVEL_YEARS:]
-    level = recent.sum() / np.sum(growth ** -np.arange(1.0, max(len(recent), 1) + 1))
-    season = by_year.sum(axis=0) + 5
-    return level * season / season.sum()
+    years, age = by_year.sum(axis=1) + 0.5, np.arange(len(by_year), 0, -1)
+    weights = years * trend_decay**age
+    mean_age, mean_log = (np.average(values, weights=weights) for values in (age, np.log(years)))
+    slope = np.sum(weights * (age - mean_age) * np.log(years)) / (np.sum(weights * (age - mean_age) ** 2) + 1)
+    season = season_decay**age @ by_year + 5
+    return max(np.exp(mean_log - slope * mean_age) - 0.5, 0) * season / season.sum()
 
 
 @job

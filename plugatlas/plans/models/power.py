@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.functions.equipment import electrical_kw
@@ -16,9 +16,9 @@ from plugatlas.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Stated powers above the maximum are taken for watts. Predictions stay within the range, and fall back on
-# a common wall box if there was nothing to learn from.
-MIN_KW, MAX_KW, DEFAULT_KW = 0.1, 1000.0, 7.2
+# Stated powers above the maximum are taken for watts. Predictions fall back on a common wall box if there was
+# nothing to learn from.
+MAX_KW, DEFAULT_KW = 1000.0, 7.2
 
 # A narrow group needs this many training rows before its median is trusted.
 MIN_SUPPORT = 3
@@ -30,12 +30,15 @@ _BY_KIND = (("connectiontypeid", "currenttypeid"), ("connectiontypeid",), ("curr
 def power_examples(records: DataFrame) -> DataFrame:
     """Every connection with the model's inputs, its ``known_kw`` if that is plausible, and its ``role``."""
     fields = ["connectiontypeid", "currenttypeid", "phase", "voltage", "amps", "powerkw"]
-    stated = F.col("powerkw")
-    known = F.when((stated > 0) & (stated <= MAX_KW), stated)
+    known = _if_plausible(F.col("powerkw"))
     connections = distinct_connections(records, fields, is_training=is_training_site())
     return connections.withColumns({"known_kw": known, "role": role(known)}).drop("powerkw", "is_training")
 
 
+def _if_plausible(kw: Column) -> Column:
+    return F.when((kw > 0) & (kw <= MAX_KW), kw)
+
+
 class PowerModel:
     """The median power of the most specific group of similar connections that training has seen.
 
@@ -54,8 +57,8 @@ class PowerModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         medians = [F.col("estimates")[no] for no in range(len(self._model.groupings))]
-        best = F.coalesce(*medians[: len(_BY_RATING)], electrical_kw(), *medians[len(_BY_RATING) :], F.lit(DEFAULT_KW))
-        predicted = F.least(F.greatest(best, F.lit(MIN_KW)), F.lit(MAX_KW)).alias("predicted_kw")
+        guesses = [*medians[: len(_BY_RATING)], _if_plausible(electrical_kw()), *medians[len(_BY_RATING) :]]
+        predicted = F.coalesce(*guesses, F.lit(DEFAULT_KW)).alias("predicted_kw")
         return self._model.look_up(examples).select("site_id", "connection_no", "role", "known_kw", predicted)
 
 

@@ -119,6 +119,14 @@ def test_the_forecast_does_not_see_the_year_that_it_forecasts(spark, awkward_dir
     assert all(0 <= row[2] < np.inf for row in full)
 
 
+def test_every_earlier_site_bears_on_the_forecast(spark):
+    recent = [site(no, state="AA", datecreated=f"{2018 + no % 5}-{no % 12 + 1:02d}-01T00:00:00Z") for no in range(300)]
+    old = site(999, state="BB", datecreated="2011-05-01T00:00:00Z")
+    found = forecast.forecast_new_sites(frame(spark, SNAPSHOT, [*recent, old]))
+    totals = dict(rows(found.groupBy("state").sum("forecast_sites")))
+    assert 0 < totals["BB"] < 1 and totals["AA"] == pytest.approx(60, rel=0.15)
+
+
 def test_a_bulk_import_does_not_pass_for_growth():
     months = np.repeat(100 * 1.2 ** np.arange(8), 12)
     months[-3] += 50_000
@@ -167,3 +175,9 @@ def test_planted_segments_are_recovered_and_named(spark):
 def test_every_odd_site_appears_once(spark, awkward_dir, run):
     ids = query(awkward_dir, "sites", "SELECT id FROM result ORDER BY id")
     assert rows(run(spark, awkward_dir), "site_id") == [(row["id"],) for row in ids]
+
+
+def test_no_two_segments_share_a_name(spark, data_root):
+    found = segments.site_segments(spark, str(data_root / "sf0.1")).where("segment_id IS NOT NULL")
+    names = [name for _, name in rows(found.select("segment_id", "segment").distinct())]
+    assert len(set(names)) == len(names) == 8
