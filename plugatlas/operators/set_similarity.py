@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from plugatlas.sizing import broadcast_if_small, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted
 
+# The sets of a block that share a rare token are cut into slices of about this size, each joined on its own.
+SETS_PER_SLICE = 500
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``set_a``, ``set_b`` of one ``block`` whose ``similarity`` reaches the threshold, once each.
@@ -49,8 +52,7 @@ def _rank_tokens(sets: DataFrame) -> DataFrame:
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that share a rare token, and that neither its place nor their signatures rule out."""
     # The smaller set of a pair must have more of its tokens in common, so it needs a shorter prefix.
-    index = _prefixes(ranked, 2 * threshold / (1 + threshold)).alias("small")
-    probes = _prefixes(ranked, threshold).alias("large")
+    index, probes = _in_slices(_prefixes(ranked, 2 * threshold / (1 + threshold)), _prefixes(ranked, threshold))
     small, large = F.col("small.size"), F.col("large.size")
     needed = _needed_in_common(small, large, threshold)
     is_ordered = (small < large) | ((small == large) & (F.col("small.set_id") < F.col("large.set_id")))
@@ -58,13 +60,25 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     # Each bit in which two signatures differ proves a token that only one of the sets has.
     differing = F.bit_count(F.col("small.signature").bitwiseXOR(F.col("large.signature")))
     return (
-        index.join(probes, ["rank", "block"])
+        index.alias("small")
+        .join(probes.alias("large"), ["rank", "block", "slice"])
         .where(is_ordered & has_room & (differing <= small + large - 2 * needed))
         .select(F.col("small.set_id").alias("set_a"), F.col("large.set_id").alias("set_b"))
         .distinct()
     )
 
 
+def _in_slices(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each indexed set one ``slice`` of its token and block, and each probe all of them."""
+    key = ["rank", "block"]
+    sizes = index.groupBy(*key).agg(F.ceil(F.count("*") / SETS_PER_SLICE).alias("slices"))
+    crowded = broadcast_if_small(*materialize_counted(sizes.where("slices > 1")))
+    slices = F.coalesce("slices", F.lit(1))
+    index = index.join(crowded, key, "left").withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
+    probes = probes.join(crowded, key, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread_by(index, *key, "slice"), spread_by(probes, *key, "slice")
+
+
 def _prefixes(ranked: DataFrame, share_in_common: Fraction) -> DataFrame:
     """The rarest tokens of each set: one more than it can have to itself."""
     size = F.size("ranks")

@@ -1,14 +1,14 @@
-"""What the gold totals need of the silver tables, as distinct rows with the number of ``copies`` of each.
+"""What the gold reports need of the silver tables, as distinct rows with the number of ``copies`` of each.
 
 The silver joins multiply repeated ids: n copies of a site give n⁴ connector rows. A report that only counts
 them multiplies these numbers instead, and never builds the rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugatlas.functions.equipment import identified_connectors, narrow_int
-from plugatlas.operators.records import connection_list, explode_connections
+from plugatlas.functions.equipment import connector_id_text, identified_connectors, narrow_int
+from plugatlas.operators.records import connection_list, explode_connections, explode_connectors
 from plugatlas.plans.medallion.silver import build_locations
 from plugatlas.storage.scratch import materialize
 
@@ -21,13 +21,13 @@ def count_locations(bronze: DataFrame) -> DataFrame:
     return build_locations(bronze, None).drop("timezone").withColumn("copies", F.lit(1))
 
 
-def count_connections(bronze: DataFrame) -> DataFrame:
+def count_connections(bronze: DataFrame, *more_fields: str) -> DataFrame:
     """Each connection of each distinct record, stored, with its ``records`` and its ``evses`` rows.
 
     Records that share an id must be copies of each other.
     """
-    listed = connection_list(["connection_id", "connectors", "power_kw", "power_type"]).alias("connection_list")
-    records = bronze.groupBy("id", listed).agg(F.count("*").alias("records"))
+    listed = connection_list(["connection_id", "connectors", "power_kw", "power_type", *more_fields])
+    records = bronze.groupBy("id", listed.alias("connection_list")).agg(F.count("*").alias("records"))
     location_id = narrow_int(F.col("id"))
     keyed = explode_connections(records).withColumns(
         {
@@ -40,26 +40,32 @@ def count_connections(bronze: DataFrame) -> DataFrame:
 
 
 def count_evses(connections: DataFrame) -> DataFrame:
-    return connections.select("evse_id", "location_id", F.col("evses").alias("copies"))
+    unknown = (F.lit(None).cast("string").alias(name) for name in ("manufacturer", "model"))
+    return connections.select("evse_id", "location_id", *unknown, F.col("evses").alias("copies"))
 
 
 def count_connector_rows(connections: DataFrame) -> DataFrame:
-    """Per EVSE id, power and power type: the ``copies`` of connector rows, and how many are ``identified``.
+    """Per connection and power type: the ``copies`` of connector rows, and how many of them are ``identified``."""
+    copies, connectors = F.col("copies"), F.col("connectors")
+    counts = {"copies": copies * connectors, "identified": copies * identified_connectors(F.col("evse_id"), connectors)}
+    return _matched(connections).withColumns(counts).select("evse_id", "power_kw", "power_type", *counts)
+
+
+def count_each_connector(connections: DataFrame) -> DataFrame:
+    """Per connector and power type: its id and its ``copies``. The connections must have ``connector_type``."""
+    connector_id = narrow_int(connector_id_text(F.col("evse_id"), F.col("unit_no"))).alias("connector_id")
+    described = ("evse_id", "connector_type", "power_type", "power_kw", "copies")
+    return explode_connectors(_matched(connections)).select(connector_id, *described)
+
+
+def _matched(connections: DataFrame) -> DataFrame:
+    """The connections that have connectors, with the ``copies`` that the silver joins make of each connector.
 
     A connector appears once for every connection and every EVSE row that bears its connection's id, and takes
     the power type of that connection. Without a usable id it appears once, with no type.
     """
-    records, connectors = F.col("records"), F.col("connectors")
-    units = connections.where(connectors > 0).groupBy("evse_id", "power_kw").agg(
-        F.sum(records * connectors).alias("copies"),
-        F.sum(records * identified_connectors(F.col("evse_id"), connectors)).alias("identified"),
-    )
-    evse_rows = F.sum(F.sum("evses")).over(Window.partitionBy("evse_id"))
     with_id = connections.where(F.col("evse_id").isNotNull())
-    matches = with_id.groupBy("evse_id", "power_type").agg((F.sum(records).cast(_COUNT) * evse_rows).alias("matches"))
-
-    def multiplied(name: str) -> Column:
-        return (F.col(name) * F.coalesce("matches", F.lit(1))).alias(name)
-
-    matched = units.join(matches, "evse_id", "left")
-    return matched.select("evse_id", "power_kw", "power_type", multiplied("copies"), multiplied("identified"))
+    evse_rows = F.sum(F.sum("evses")).over(Window.partitionBy("evse_id"))
+    matches = with_id.groupBy("evse_id", "power_type").agg((F.sum("records").cast(_COUNT) * evse_rows).alias("matches"))
+    matched = connections.where(F.col("connectors") > 0).drop("power_type").join(matches, "evse_id", "left")
+    return matched.withColumn("copies", F.col("records") * F.coalesce("matches", F.lit(1)))

@@ -1,6 +1,6 @@
 """The gold reports: views over the silver tables.
 
-They are SQL text because a view defined by text follows its tables when these are replaced. The totals are
+They are SQL text because a view defined by text follows its tables when these are replaced. They are
 written over rows that carry a number of ``copies``. For a stored table that number is one; a report that is run
 on its own gets it from ``counted``, and builds no silver table at all.
 """
@@ -12,31 +12,32 @@ from pyspark.sql import functions as F
 
 from plugatlas.functions.equipment import SPEED_BAND_SQL
 from plugatlas.jobs import job
+from plugatlas.operators.records import multiply_rows
 from plugatlas.operators.summaries import summarize_each
+from plugatlas.plans.medallion import counted
 from plugatlas.plans.medallion.bronze import current_bronze, last_archived_bronze
-from plugatlas.plans.medallion.counted import count_connections, count_connector_rows, count_evses, count_locations
-from plugatlas.plans.medallion.silver import (
-    CONNECTOR,
-    EVSE,
-    LOCATION,
-    SILVER_STAGES,
-    build_connectors,
-    build_evses,
-    build_locations,
-    replace_silver,
-)
+from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION, SILVER_STAGES, replace_silver
 from plugatlas.sources.datasets import ZONES
 from plugatlas.storage.scratch import materialize
 from plugatlas.storage.warehouse import Warehouse
 
-MASTER_INFO_VIEW = """
-SELECT location_id, operator_location_id, location_type, location_sub_type, name AS location_name,
-       country_code, city, county, postal_code, latitude, longitude, status, operator, owning_company,
-       evse_id, manufacturer, model, connector_id, connector_type, power_type, power_kw,
-       commissioned, decommissioned
-FROM (SELECT evse_id, location_id, manufacturer, model FROM {charger_evse})
-JOIN {charger_connector} USING (evse_id)
-JOIN {charger_location} USING (location_id)
+_MASTER_COLUMNS = """
+    location_id, operator_location_id, location_type, location_sub_type, name AS location_name,
+    country_code, city, county, postal_code, latitude, longitude, status, operator, owning_company,
+    evse_id, manufacturer, model, connector_id, connector_type, power_type, power_kw,
+    commissioned, decommissioned
+"""
+
+_MASTER_JOIN = """
+    (SELECT evse_id, location_id, manufacturer, model, copies FROM {charger_evse}) evse
+    JOIN {charger_connector} connector USING (evse_id)
+    JOIN {charger_location} site USING (location_id)
+"""
+
+MASTER_INFO_VIEW = f"SELECT {_MASTER_COLUMNS} FROM {_MASTER_JOIN}"
+
+_COUNTED_MASTER_INFO = f"""
+SELECT {_MASTER_COLUMNS}, CAST(connector.copies * evse.copies * site.copies AS BIGINT) AS copies FROM {_MASTER_JOIN}
 """
 
 COUNT_BY_STATE_VIEW = """
@@ -101,66 +102,70 @@ def count_by_power(connectors: DataFrame) -> DataFrame:
     return connectors.groupBy("power_kw").agg(F.sum("copies").try_cast("bigint").alias("connector_count"))
 
 
-def counted_silver(bronze: DataFrame) -> dict[str, DataFrame]:
-    """The three silver tables as far as the totals need them, with counts in place of repeated rows."""
-    connections = count_connections(bronze)
-    return {
-        LOCATION: count_locations(bronze),
-        EVSE: count_evses(connections),
-        CONNECTOR: count_connector_rows(connections),
-    }
+def _over(spark: SparkSession, query: str, silver: Mapping[str, DataFrame]) -> DataFrame:
+    """A query over counted tables. They are passed as arguments, so no table of the session loses its name."""
+    return spark.sql(query, **{name: rows for name, rows in silver.items() if f"{{{name}}}" in query})
 
 
-def unstored_silver(bronze: DataFrame) -> dict[str, DataFrame]:
-    """The silver tables as plans, without time zones. Only the columns that a report needs are ever built."""
-    locations = build_locations(bronze, None)
-    evses = build_evses(bronze, locations)
-    return {LOCATION: locations, EVSE: evses, CONNECTOR: build_connectors(bronze, evses)}
+def _published(view: str, rows: DataFrame) -> DataFrame:
+    rows.createOrReplaceTempView(view)
+    return rows.sparkSession.table(view)
 
 
-def _report(spark: SparkSession, view: str, silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Publish one view in the session. Its cut-down inputs get names of their own, and hide no silver table."""
-    names = {name: f"{view}_from_{name}" for name in silver}
-    for name, rows in silver.items():
-        rows.createOrReplaceTempView(names[name])
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {GOLD_VIEWS[view].format(**names)}")
-    return spark.table(view)
+def _total(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
+    bronze = current_bronze(spark, data_dir)
+    connections = counted.count_connections(bronze)
+    silver = {
+        LOCATION: counted.count_locations(bronze),
+        EVSE: counted.count_evses(connections),
+        CONNECTOR: counted.count_connector_rows(connections),
+    }
+    return _published(view, _over(spark, GOLD_VIEWS[view], silver))
 
 
 @job
 def charger_master_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view with one wide row per connector, its equipment and its site."""
-    return _report(spark, "charger_master_info", unstored_silver(current_bronze(spark, data_dir)))
+    bronze = current_bronze(spark, data_dir)
+    connections = counted.count_connections(bronze, "connector_type")
+    silver = {
+        LOCATION: counted.count_locations(bronze),
+        EVSE: counted.count_evses(connections),
+        CONNECTOR: counted.count_each_connector(connections),
+    }
+    rows = multiply_rows(_over(spark, _COUNTED_MASTER_INFO, silver), F.col("copies"))
+    return _published("charger_master_info", rows.drop("copies"))
 
 
 @job
 def charger_count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of connectors per power type and state, as the state is spelled."""
-    return _report(spark, "charger_count_by_state", counted_silver(current_bronze(spark, data_dir)))
+    return _total(spark, data_dir, "charger_count_by_state")
 
 
 @job
 def charger_power_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of connectors per charging-speed band."""
-    return _report(spark, "charger_power_distribution", counted_silver(current_bronze(spark, data_dir)))
+    return _total(spark, data_dir, "charger_power_distribution")
 
 
 @job
 def charging_stations_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of sites commissioned per date, in date order."""
-    return _report(spark, "charging_stations_over_time", {LOCATION: count_locations(current_bronze(spark, data_dir))})
+    locations = counted.count_locations(current_bronze(spark, data_dir))
+    return _published("charging_stations_over_time", _over(spark, STATIONS_OVER_TIME_VIEW, {LOCATION: locations}))
 
 
 @job
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold view of headline figures: stations, mean connector power and operators."""
-    return _report(spark, "key_metrics", counted_silver(current_bronze(spark, data_dir)))
+    return _total(spark, data_dir, "key_metrics")
 
 
 @job
 def power_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every power rating in the connector table with its number of rows."""
-    return count_by_power(count_connector_rows(count_connections(current_bronze(spark, data_dir))))
+    return count_by_power(counted.count_connector_rows(counted.count_connections(current_bronze(spark, data_dir))))
 
 
 @job

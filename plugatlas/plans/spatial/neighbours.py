@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plugatlas.functions.equipment import site_connectors, site_fast_connectors
 from plugatlas.jobs import job
 from plugatlas.operators.nearest import nearest_other
+from plugatlas.operators.ordering import number_rows
 from plugatlas.operators.proximity import within_radius
 from plugatlas.operators.records import POINT, located_sites
 from plugatlas.operators.skew import join_to_groups
@@ -29,7 +30,7 @@ def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """
     is_operated, is_own = F.col("operatorid").isNotNull(), F.col("is_own")
     scoped = (
-        materialize(located_sites(records, "operatorid", own_connectors=site_connectors()))
+        _number_operators(materialize(located_sites(records, "operatorid", own_connectors=site_connectors())))
         .withColumn("is_own", F.explode(F.lit([False, True])))
         .where(is_operated | ~is_own)
         .withColumn("scope", F.when(is_own, F.col("operatorid")).otherwise(0))
@@ -45,6 +46,14 @@ def count_competitors(records: DataFrame, radius_km: float = 1.0) -> DataFrame:
     )
 
 
+def _number_operators(sites: DataFrame) -> DataFrame:
+    """Replace the operators' ids by their ranks in size, so that however sparse the ids are, few words hold them."""
+    operated, is_unknown = sites.where(F.col("operatorid").isNotNull()), F.col("operatorid").isNull()
+    ranked = number_rows(operated.groupBy("operatorid").count(), [F.desc("count"), "operatorid"], "rank")
+    renumbered = join_to_groups(operated, ranked, ["operatorid"], "count").withColumn("operatorid", F.col("rank"))
+    return renumbered.select(*sites.columns).unionByName(sites.where(is_unknown))
+
+
 def _totals_around(scoped: DataFrame, radius_km: float) -> DataFrame:
     """Around each point of each scope: ``all_sites``, and the operated ``sites``, ``connectors`` and ``operators``.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugatlas import sizing
-from plugatlas.operators import nearest, proximity, skew
+from plugatlas.operators import nearest, proximity, set_similarity, skew
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.ordering import number_rows, with_previous
@@ -98,7 +98,8 @@ def test_components_of_a_long_chain_a_star_and_single_nodes(spark, join_strategy
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 3)])
-def test_no_similar_pair_of_sets_is_missed(spark, threshold):
+def test_no_similar_pair_of_sets_is_missed(spark, threshold, monkeypatch):
+    monkeypatch.setattr(set_similarity, "SETS_PER_SLICE", 20)
     rng = random.Random(5)
     sets = [(no, rng.choice("aab"), rng.sample(range(14), rng.randint(1, 12))) for no in range(300)]
     found = similar_sets(spark.createDataFrame(sets, "set_id bigint, block string, tokens array<int>"), threshold)

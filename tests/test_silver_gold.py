@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from plugatlas.functions.equipment import charging_speed, identified_connectors, rated_kw
 from plugatlas.plans.medallion import gold
 from plugatlas.plans.medallion.bronze import bronze_sorted_by_id, with_lineage
-from plugatlas.plans.medallion.gold import charging_stations_over_time, publish_gold, unstored_silver
-from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION, replace_silver
+from plugatlas.plans.medallion.gold import charging_stations_over_time, publish_gold
+from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION, SILVER_STAGES, replace_silver
 from plugatlas.plans.quality.keys import count_steps
 from plugatlas.plans.quality.sites import ACCEPTED_SITES, SITE_QUARANTINE, quarantine_sites
 from plugatlas.sources.datasets import SNAPSHOT, ZONES
@@ -59,6 +59,13 @@ def bronze_of(spark, sites):
     return with_lineage(frame(spark, SNAPSHOT, sites), F.lit("made-up.json"), NEW_YEAR)
 
 
+def connectors_of(spark, sites):
+    bronze, upstream = bronze_of(spark, sites), None
+    for build in SILVER_STAGES.values():
+        upstream = build(bronze, upstream)
+    return upstream
+
+
 @pytest.mark.parametrize(("ansi", "time_zone"), [(True, "UTC"), (False, "Pacific/Auckland")])
 def test_the_worked_example(spark, warehouse, ansi, time_zone):
     with settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": time_zone}):
@@ -97,7 +104,7 @@ def test_a_shared_connection_id_multiplies_rows(spark, warehouse):
 
 
 def test_a_large_quantity_is_expanded_in_full(spark):
-    connectors = unstored_silver(bronze_of(spark, [site(1, connection(1, 25_001))]))[CONNECTOR]
+    connectors = connectors_of(spark, [site(1, connection(1, 25_001))])
     assert rows(connectors.agg(F.count_distinct("connector_id"), F.max("connector_id"))) == [(25_001, 125_001)]
 
 
@@ -160,7 +167,7 @@ def test_reports_count_a_flood_of_copies_in_two_scans_without_building_its_rows(
 
 
 def test_the_connectors_of_a_hot_id_are_built_by_many_tasks(spark):
-    connectors = unstored_silver(bronze_of(spark, 30 * [site(1, connection(1))]))[CONNECTOR]
+    connectors = connectors_of(spark, 30 * [site(1, connection(1))])
     sizes = [size for _, size in rows(connectors.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 30**4 and max(sizes) < sum(sizes) / 4
 
