@@ -45,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of 1,024 tokens, and list the pieces."""
+    """Pack every row, repeats included, into sequences of 1,024 tokens, and give each piece with its ids."""
     return list_pieces(pack_documents(docs))
 
 

@@ -158,13 +158,13 @@ def _as_row(pieces: list[Piece], window: int, pad_id: int) -> dict:
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """A row per piece, with a checksum of its ids as they lie in the sequence."""
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    """A row per piece, with its ``ids`` as they lie in the sequence, and their checksum."""
     first, size = ((F.col(name) * ID_TYPE.itemsize).cast("int") for name in ("offset", "length"))
-    checksum = F.crc32(F.substr("ids", first + 1, size)).alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    pieces = sequences.select("*", F.inline("pieces")).withColumn("ids", F.substr("ids", first + 1, size))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece of each document lies."""
-    return list_pieces(pack_documents(read_table(spark, data_dir, "documents")))
+    return list_pieces(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")
