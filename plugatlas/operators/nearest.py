@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from plugatlas.functions.sphere import distance_km
 from plugatlas.operators.cell_tree import AXES, CELL, CellTree, cell_at, gap_sql, line_sql, reach_sql, with_position
 from plugatlas.operators.records import POINT
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sizing import broadcast_if_small, spread_by
-from plugatlas.storage.scratch import materialize_counted
+from plugatlas.storage.scratch import materialize, materialize_counted
 
 # A cell with more targets than this is split.
 LEAF_POINTS = 64
@@ -27,6 +28,17 @@ def nearest_other(sites: DataFrame, targets: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*POINT).orderBy("site_id"))
     eligible = targets.select("site_id", *POINT, rank.alias("rank")).where(F.col("rank") <= 2)
     eligible, count = materialize_counted(with_position(eligible))
+
+    # All sites at one point have the same answer, except for the first target there. One of them asks for all.
+    firsts = eligible.where(F.col("rank") == 1).select("site_id", F.lit(True).alias("is_first"))
+    marked = sites.select("site_id", *POINT).join(firsts, "site_id", "left").fillna({"is_first": False})
+    alike = [*POINT, "is_first"]
+    askers = materialize(marked.groupBy(*alike).agg(F.min("site_id").alias("site_id"), F.count("*").alias("sites")))
+    answers = askers.join(_search(askers, eligible, count), "site_id").drop("site_id")
+    return join_to_groups(marked, answers, alike, "sites").select("site_id", "nearest_site_id", "distance_km")
+
+
+def _search(sites: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
     tree = CellTree(eligible, _GLOBE_KM, LEAF_POINTS, _GLOBE_DEPTH, stride=8)
     described = (F.col(name).alias(f"target_{name}") for name in ("site_id", *POINT, *AXES))
     leaves = broadcast_if_small(tree.members().where("is_leaf").select(*CELL, *described), count, "shuffle_hash")
