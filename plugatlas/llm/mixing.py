@@ -5,7 +5,8 @@ times if need be, until its target is met, and this stretch is cut into blocks o
 sources. The splitting tree decides how many blocks of each source every shard takes, a permutation decides
 which ones, and each shard is shuffled on its own.
 
-Planning reads the texts once, to count words. Drawing moves each text once, straight to its shard.
+Planning reads the texts once, to count words. Drawing moves each text straight to its shard, or by way of
+one join if the table of blocks is too large to broadcast.
 """
 
 import math

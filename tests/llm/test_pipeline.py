@@ -5,11 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from plugatlas import sizing
 from plugatlas.llm.corpus import DOCUMENT_COLUMNS, read_table
 from plugatlas.llm.mixing import source_mixture
 from plugatlas.llm.secret_scan import document_secrets
 from plugatlas.llm.sharding import document_shards
-from tests.support import physical_plan, recorded_plans, rows
+from plugatlas.operators import skew
+from tests.llm.made_up import documents, prose
+from tests.support import physical_plan, recorded_plans, rows, settings
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
@@ -48,3 +51,14 @@ def test_expression_only_operators_run_no_python_and_no_cross_join(spark, sample
     with recorded_plans() as plans:
         plans.append(physical_plan(query(spark, sample_dir)))
     assert not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop", "\n".join(plans))
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "simhash_near_dedup", "source_mixing"])
+def test_a_stage_gives_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, sample_dir, monkeypatch, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    docs = documents(spark, [(n, f"menu\n{prose(max(n, 40), 20)}", "en", f"s{n % 4}") for n in range(120)])
+    expected = rows(stage(spark, docs, sample_dir))
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.ansi.enabled": False}):
+        assert rows(stage(spark, docs, sample_dir)) == expected != rows(docs)
