@@ -26,8 +26,8 @@ def ids_of():
 
 @pytest.mark.parametrize("name", [packing.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizers_library(name):
-    fragments = [" ", " ", " ", "  ", "\n", "\t", "\x1f", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680", "a", "word", "é"]
-    fragments += ["'s", "'", "12", "!", "😀", "中", "<|endoftext|>"]
+    fragments = [" ", " ", " ", "  ", "\n", "\t", "\x1f", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680"]
+    fragments += ["a", "word", "é", "'s", "'", "12", "!", "😀", "中", "<|endoftext|>"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=chance.randint(0, 30))) for _ in range(3000)]
     characters = [chr(point) for point in range(0, 0x32000, 3) if not 0xD800 <= point < 0xE000]
