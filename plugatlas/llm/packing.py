@@ -94,6 +94,7 @@ def pack_documents(
     pad_id: int = 0,
     pool_pieces: int = 16_384,
     min_task_rows: int = 2048,
+    min_task_bytes: int = 8 << 20,
 ) -> DataFrame:
     """A row per sequence: a unique ``sequence_id``, its ``ids``, and the ``pieces`` of documents that it holds.
 
@@ -103,8 +104,8 @@ def pack_documents(
     of its own, even if its id is null or repeated. An empty table gives no sequence.
 
     The tokenizer file defaults to the one in ``TOKENIZER_DIR``; executors need no copy. Partitions are merged
-    until they average ``min_task_rows`` rows, since each leaves a window partly filled. Their rows are sorted, so
-    that a retried task builds the same sequences.
+    until they average ``min_task_rows`` rows or ``min_task_bytes`` of text, since each leaves a window partly
+    filled. Their rows are sorted, so that a retried task builds the same sequences.
     """
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text(encoding="utf-8")
     ending = np.array([end_id], ID_TYPE)
@@ -120,12 +121,21 @@ def pack_documents(
         while some := list(islice(rows, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, _SEQUENCES)
 
-    texts = documents.select(doc_id(), "text").coalesce(max(math.ceil(documents.count() / min_task_rows), 1))
+    texts = _merge_small_partitions(documents.select(doc_id(), "text"), min_task_rows, min_task_bytes)
     ordered = texts.sortWithinPartitions(F.xxhash64("doc_id"), "text")
     packed = ordered.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")
 
 
+def _merge_small_partitions(texts: DataFrame, min_rows: int, min_bytes: int) -> DataFrame:
+    """Counting rows reads no text, so the bytes are measured only where the rows are few."""
+    by_rows = math.ceil(texts.count() / min_rows)
+    if by_rows >= texts.rdd.getNumPartitions():
+        return texts
+    by_bytes = math.ceil(texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] / min_bytes)
+    return texts.coalesce(max(by_rows, by_bytes, 1))
+
+
 def _sequences(
     documents: Iterable[tuple[int | None, np.ndarray]], window: int, pool_pieces: int
 ) -> Iterator[list[Piece]]:

@@ -83,6 +83,12 @@ def test_documents_come_back_from_small_pools_whatever_the_order_of_the_rows(spa
     assert whole == {key: ids_of(text) for key, text in texts.items()}
 
 
+@pytest.mark.parametrize(("words", "tasks"), [(5, 1), (5000, 4)])
+def test_few_documents_share_a_task_only_if_they_are_short(spark, words, tasks):
+    docs = documents(spark, [(n, prose(n, words)) for n in range(8)]).repartition(4)
+    assert packing.pack_documents(docs, min_task_bytes=20_000).rdd.getNumPartitions() == tasks
+
+
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents, ids_of):
     pieces = packing.list_pieces(packing.pack_documents(odd_documents)).collect()
     lengths = Counter((key, len(ids_of(text))) for key, text, *_ in ODD_DOCUMENTS)
