@@ -155,12 +155,16 @@ def shard_documents(documents: DataFrame, **options) -> DataFrame:
 
 
 def write_shards(documents: DataFrame, path: str, **options) -> None:
-    """Write a Parquet folder per shard under a new ``path``: the rows of ``shard_documents`` with their texts."""
+    """Write a Parquet folder per shard under a new ``path``: the rows of ``shard_documents`` with their texts.
+
+    Each shard is written by a task of its own, in the order of its slots.
+    """
     placed = shard_documents(documents, **options)
     key = F.struct(*placed.drop("shard", "slot").columns).alias("key")
     texts = documents.select(F.struct(*_description()).alias("key"), "text").dropDuplicates(["key"])
-    whole = placed.withColumn("key", key).join(texts, "key").drop("key")
-    whole.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    shards = placed.agg(F.zeroifnull(F.max("shard")) + 1).first()[0]
+    whole = placed.withColumn("key", key).join(texts, "key").drop("key").repartitionById(shards, "shard")
+    whole.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _description() -> list[Column]:
