@@ -1,7 +1,12 @@
-"""An exact Jaccard self-join by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+"""An exact Jaccard self-join by covering hashes (Pagh, SODA 2016).
 
-With the tokens of every set ordered from rare to common, two similar sets must share one of their first few
-tokens. Only those are joined on, so the tokens that most sets have never make a candidate.
+The distance of two sets is the number of tokens that only one of them has; the threshold limits it. A mask keeps
+about half of all tokens: those whose hash has an odd number of the mask's bits. For any d tokens, one of the masks
+of d + 1 bits keeps none of them. Two sets within that distance therefore agree on what some mask keeps, and share
+a key, while each further token between them halves the chance that they do.
+
+To need fewer masks, the tokens can first be divided into parts, one of which holds at most its share of the
+distance. Small blocks get few and coarse keys that way, and large blocks many and sharp ones.
 """
 
 from fractions import Fraction
@@ -9,87 +14,118 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugatlas.operators.skew import join_to_groups
 from plugatlas.sizing import broadcast_if_small, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted
 
-# The sets of a block that share a rare token are cut into slices of about this size, each joined on its own.
+# The sets that share a key are cut into slices of about this size, each joined on its own.
 SETS_PER_SLICE = 500
 
+# A key costs as much as some hundred comparisons, so a block gets one mask for so many sets. Any number of masks
+# gives the same result.
+SETS_PER_MASK = 512
+MIN_MASK_BITS, MAX_MASK_BITS = 2, 8
+
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``set_a``, ``set_b`` of one ``block`` whose ``similarity`` reaches the threshold, once each.
 
     ``sets`` has a unique ``set_id``, a ``block`` and a non-empty array of distinct ``tokens``.
     """
-    ranked = _rank_tokens(sets)
-    ranks = ranked.select("set_id", "ranks")
-    common = F.size(F.array_intersect("ranks_a", "ranks_b"))
-    either = F.size("ranks_a") + F.size("ranks_b") - common
+    # Each bit in which two signatures differ proves a token that only one of the sets has.
+    differing = F.bit_count(F.col("small.signature").bitwiseXOR(F.col("large.signature")))
+    candidates = (
+        key_matches(sets, threshold)
+        .where(differing <= _greatest_distance(F.col("small.size"), F.col("large.size"), threshold))
+        .select(F.col("small.set_id").alias("set_a"), F.col("large.set_id").alias("set_b"))
+        .distinct()
+    )
+    tokens = sets.select("set_id", "tokens")
+    common = F.size(F.array_intersect("tokens_a", "tokens_b")).cast("long")
+    either = F.size("tokens_a") + F.size("tokens_b") - common
     return (
-        _candidates(ranked, threshold)
-        .join(ranks.toDF("set_a", "ranks_a"), "set_a")
-        .join(ranks.toDF("set_b", "ranks_b"), "set_b")
-        .where(common >= _needed_in_common(F.size("ranks_a"), F.size("ranks_b"), threshold))
+        candidates.join(tokens.toDF("set_a", "tokens_a"), "set_a")
+        .join(tokens.toDF("set_b", "tokens_b"), "set_b")
+        .where(common * threshold.denominator >= either * threshold.numerator)
         .select("set_a", "set_b", (common / either).alias("similarity"))
     )
 
 
-def _rank_tokens(sets: DataFrame) -> DataFrame:
-    """Each set as the sorted ``ranks`` of its tokens by rarity, and as a ``signature`` of one bit per token."""
-    tokens = spread_by(sets, "set_id").select("set_id", "block", F.explode_outer("tokens").alias("token"))
-    by_rarity = tokens.groupBy("token").count().orderBy("count", "token")
-    vocabulary = materialize_counted(by_rarity.select("token", F.monotonically_increasing_id().alias("rank")))
-    return materialize(
-        tokens.join(broadcast_if_small(*vocabulary), "token")
-        .groupBy("set_id", "block")
-        .agg(
-            F.sort_array(F.collect_list("rank")).alias("ranks"),
-            F.bit_or(F.expr("shiftleft(1L, hash(token))")).alias("signature"),
-        )
-    )
+def key_matches(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All that the join compares: a ``small`` and a ``large`` set, once for every key that they share."""
+    keyed = materialize(_keys(sets, threshold))
+    large, small = _in_slices(keyed.where("meets_smaller"), keyed)
+    is_ordered = F.struct("small.size", "small.set_id") < F.struct("large.size", "large.set_id")
+    return small.alias("small").join(large.alias("large"), ["key", "slice"]).where(is_ordered)
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a rare token, and that neither its place nor their signatures rule out."""
-    # The smaller set of a pair must have more of its tokens in common, so it needs a shorter prefix.
-    index, probes = _in_slices(_prefixes(ranked, 2 * threshold / (1 + threshold)), _prefixes(ranked, threshold))
-    small, large = F.col("small.size"), F.col("large.size")
-    needed = _needed_in_common(small, large, threshold)
-    is_ordered = (small < large) | ((small == large) & (F.col("small.set_id") < F.col("large.set_id")))
-    has_room = F.least(small - F.col("small.place"), large - F.col("large.place")) >= needed
-    # Each bit in which two signatures differ proves a token that only one of the sets has.
-    differing = F.bit_count(F.col("small.signature").bitwiseXOR(F.col("large.signature")))
-    return (
-        index.alias("small")
-        .join(probes.alias("large"), ["rank", "block", "slice"])
-        .where(is_ordered & has_room & (differing <= small + large - 2 * needed))
-        .select(F.col("small.set_id").alias("set_a"), F.col("large.set_id").alias("set_b"))
-        .distinct()
+def _keys(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per set and key.
+
+    The larger set of a pair decides how often the tokens are halved into parts. So a set has the keys by which it
+    ``meets_smaller`` sets, and further ones for whatever a larger set may decide.
+    """
+    size, halvings, mask = F.col("size"), F.col("halvings"), F.col("mask")
+    largest_partner = _floor(size, 1 / threshold)
+    to_smaller, to_larger = (_greatest_distance(size, other, threshold) for other in (size, largest_partner))
+    parts = F.pow(2, halvings).cast("long")
+
+    def halvings_for(set_size: Column) -> Column:
+        return F.ceil(F.log2(F.ceil((_greatest_distance(set_size, set_size, threshold) + 1) / F.col("mask_bits"))))
+
+    def last_mask(distance: Column) -> Column:
+        return F.pow(2, F.least(F.floor(distance / parts) + 1, "mask_bits")).cast("long") - 1
+
+    def keep_if_odd(kept: Column, token: Column) -> Column:
+        return kept.bitwiseXOR(token * (F.bit_count(token.bitwiseAND(mask)) % 2))
+
+    in_part = F.filter("hashes", lambda token: F.shiftrightunsigned(token, 32) % parts == F.col("part"))
+    masked = (
+        _hashed(sets)
+        .withColumn("halvings", F.explode(F.sequence(halvings_for(size), halvings_for(largest_partner))))
+        .withColumn("own_masks", F.when(halvings == halvings_for(size), last_mask(to_smaller)).otherwise(0))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("hashes", in_part)
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), last_mask(to_larger))))
+    )
+    key = F.xxhash64("block", halvings, "part", mask, F.aggregate("hashes", F.lit(0).cast("long"), keep_if_odd))
+    meets_smaller = mask <= F.col("own_masks")
+    return masked.select("set_id", "size", "signature", key.alias("key"), meets_smaller.alias("meets_smaller"))
+
+
+def _hashed(sets: DataFrame) -> DataFrame:
+    """Each set that is not alone in its block, as ``hashes`` and as a ``signature`` of one bit per token."""
+    blocks = sets.groupBy("block").agg(F.count("*").alias("block_sets")).where("block_sets > 1")
+    sized = join_to_groups(sets.select("set_id", "block", "tokens"), blocks, ["block"], "block_sets")
+    mask_bits = F.floor(F.log2(F.col("block_sets") / SETS_PER_MASK))
+
+    def set_bit(signature: Column, token: Column) -> Column:
+        return signature.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
+
+    return spread_by(sized, "set_id").select(
+        "set_id",
+        "block",
+        F.size("tokens").alias("size"),
+        F.transform("tokens", lambda token: F.xxhash64(token)).alias("hashes"),
+        F.aggregate("tokens", F.lit(0).cast("long"), set_bit).alias("signature"),
+        F.least(F.greatest(mask_bits, F.lit(MIN_MASK_BITS)), F.lit(MAX_MASK_BITS)).alias("mask_bits"),
     )
 
 
 def _in_slices(index: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each indexed set one ``slice`` of its token and block, and each probe all of them."""
-    key = ["rank", "block"]
-    sizes = index.groupBy(*key).agg(F.ceil(F.count("*") / SETS_PER_SLICE).alias("slices"))
+    """Give each indexed set one ``slice`` of its key, and each probe all of them."""
+    sizes = index.groupBy("key").agg(F.ceil(F.count("*") / SETS_PER_SLICE).alias("slices"))
     crowded = broadcast_if_small(*materialize_counted(sizes.where("slices > 1")))
     slices = F.coalesce("slices", F.lit(1))
-    index = index.join(crowded, key, "left").withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
-    probes = probes.join(crowded, key, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread_by(index, *key, "slice"), spread_by(probes, *key, "slice")
-
-
-def _prefixes(ranked: DataFrame, share_in_common: Fraction) -> DataFrame:
-    """The rarest tokens of each set: one more than it can have to itself."""
-    size = F.size("ranks")
-    prefix = F.posexplode(F.slice("ranks", 1, (size - _ceiling(size, share_in_common) + 1).cast("int")))
-    return ranked.select("set_id", "block", "signature", size.alias("size"), prefix.alias("place", "rank"))
+    index = index.join(crowded, "key", "left").withColumn("slice", F.pmod(F.xxhash64("set_id"), slices))
+    probes = probes.join(crowded, "key", "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread_by(index, "key", "slice"), spread_by(probes, "key", "slice")
 
 
-def _needed_in_common(size_a: Column, size_b: Column, threshold: Fraction) -> Column:
-    return _ceiling(size_a + size_b, threshold / (1 + threshold))
+def _greatest_distance(size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    return _floor(size_a + size_b, (1 - threshold) / (1 + threshold))
 
 
-def _ceiling(count: Column, share: Fraction) -> Column:
-    """A share of a count, taken upwards, without the error of multiplying by a binary fraction."""
-    return F.ceil(count * share.numerator / share.denominator)
+def _floor(count: Column, share: Fraction) -> Column:
+    """A share of a count, taken downwards, without the error of multiplying by a binary fraction."""
+    return F.floor(count.cast("long") * share.numerator / share.denominator)

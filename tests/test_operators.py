@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugatlas import sizing
+from plugatlas.functions.addresses import trigrams
 from plugatlas.operators import nearest, proximity, set_similarity, skew
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.ordering import number_rows, with_previous
 from plugatlas.operators.polygons import ZoneIndex
 from plugatlas.operators.proximity import gather_points, within_radius
-from plugatlas.operators.set_similarity import similar_sets
+from plugatlas.operators.set_similarity import key_matches, similar_sets
 from plugatlas.sources.datasets import ZONES
 from tests.made_up import box, frame, zone
 from tests.support import physical_plan, rows, settings
@@ -110,6 +111,36 @@ def test_no_similar_pair_of_sets_is_missed(spark, threshold, monkeypatch):
     ]
 
 
+@pytest.mark.parametrize("mask_bits", [2, 5, 8])
+def test_sets_of_any_size_are_paired_right_up_to_the_threshold(spark, monkeypatch, mask_bits):
+    monkeypatch.setattr(set_similarity, "MIN_MASK_BITS", mask_bits)
+    rng, sets = random.Random(7), []
+    for size in [*range(1, 60), 130, 400]:
+        tokens, shift = rng.sample(range(10**6), 2 * size), size * 3 // 17
+        sets += [tokens[:size], tokens[: size * 10 // 7], tokens[: size * 10 // 7 + 1], tokens[shift : size + shift]]
+    table = spark.createDataFrame([(no, "a", tokens) for no, tokens in enumerate(sets)], ["set_id", "block", "tokens"])
+    found = similar_sets(table, Fraction(7, 10))
+    assert rows(found.select(F.least("set_a", "set_b"), F.greatest("set_a", "set_b"))) == [
+        (no_a, no_b)
+        for (no_a, a), (no_b, b) in itertools.combinations(enumerate(map(set, sets)), 2)
+        if 10 * len(a & b) >= 7 * len(a | b)
+    ]
+
+
+@pytest.mark.parametrize("addresses", [5000, 10_000])
+def test_an_address_in_a_crowded_postcode_is_compared_with_only_a_few_others(spark, monkeypatch, addresses):
+    monkeypatch.setattr(set_similarity, "SETS_PER_MASK", 16)
+    # The street names are made up for the test.
+    rng, syllables = random.Random(9), ["".join(pair) for pair in itertools.product("bdfklmnprstv", "aeiou")]
+    streets = [
+        (no, f"{rng.randint(1, 9999)} {''.join(rng.choices(syllables, k=3))} {rng.choice(['street', 'road'])}")
+        for no in range(addresses)
+    ]
+    sets = spark.createDataFrame(streets, "set_id bigint, street string")
+    sets = sets.withColumns({"block": F.lit("1"), "tokens": trigrams(F.col("street"))})
+    assert key_matches(sets, Fraction(7, 10)).count() < 10 * addresses
+
+
 def test_rows_are_numbered_and_linked_across_ranges(spark):
     edits = spark.range(3000).selectExpr("if(id < 2000, 0, id DIV 10) AS key", "id AS time").repartition(5)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
