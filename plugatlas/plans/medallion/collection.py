@@ -4,11 +4,9 @@ A run is all requests with one ``run_at``. Loading part of a run would pass for
 lands whole or not at all.
 """
 
-import itertools
 import logging
 import math
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,7 +18,7 @@ from plugatlas.functions.times import from_micros, utc_clock
 from plugatlas.jobs import job
 from plugatlas.operators.records import site_columns
 from plugatlas.sources.datasets import API_RESPONSES
-from plugatlas.sources.landing import snapshot_name
+from plugatlas.sources.landing import PAGES_FOLDER, snapshot_name
 from plugatlas.sources.registry import RegistryService, check_responses, read_registry, report_requests
 from plugatlas.storage.files import Location
 from plugatlas.storage.scratch import scratch_folder
@@ -31,8 +29,8 @@ log = logging.getLogger(__name__)
 # A JSON array cannot be split, so responses are packed or cut into files of about this size: one task each.
 PAGE_BYTES = 16 << 20
 
-# Spark's text writer cannot give a file the ending ``.json``, so pages are renamed, so many at a time.
-_RENAMING_THREADS = 16
+# Each task puts its own pages in place. That is safe in a folder which stays hidden until they have been counted.
+_PAGE_OPTIONS = {"maxRecordsPerFile": 1, "mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 
 @dataclass(frozen=True)
@@ -82,7 +80,7 @@ def land_responses(responses: DataFrame, landing_dir: str, page_bytes: int = PAG
         if written != {outcome.run: outcome.records_landed for outcome in good}:
             raise RuntimeError(f"The files in {staging.path} do not hold the records that were received")
         for outcome in good:
-            _publish(staging / f"run={outcome.run}", landing, snapshot_name(from_micros(outcome.run)))
+            _publish(staging, landing, outcome.run)
     return Collection(
         report=runs.select("run_at", _snapshot_name().alias("snapshot_name"), *runs.columns[1:-1]),
         landed=[from_micros(outcome.run) for outcome in good],
@@ -127,18 +125,16 @@ def _write_pages(responses: DataFrame, page_counts: dict[int, int], page_bytes:
         .groupBy("run", F.when(cuts > 1, page).otherwise(F.pmod(page, pages_of_run[F.col("run")])).alias("page"))
         .agg(F.concat(F.lit("["), F.array_join(in_request_order, ","), F.lit("]")).alias("value"))
     )
-    pages.drop("page").write.partitionBy("run").option("maxRecordsPerFile", 1).text(folder)
+    pages.drop("page").write.partitionBy("run").options(**_PAGE_OPTIONS).text(folder)
     stored = spark.read.schema("value string, run bigint").text(folder, wholetext=True)
     return dict(stored.groupBy("run").agg(F.sum(F.json_array_length("value"))).collect())
 
 
-def _publish(staged: Location, landing: Location, name: str) -> None:
-    def rename(page_no: int, part: str) -> None:
-        (staged / part).move_to(staged / f"page-{page_no:06d}.json")
-
-    with ThreadPoolExecutor(_RENAMING_THREADS) as threads:
-        list(threads.map(rename, itertools.count(1), staged.names("part-*")))
-    snapshot = landing / name
+def _publish(staging: Location, landing: Location, run: int) -> None:
+    """Make a run's staged pages a snapshot. Only folders are renamed, however many pages there are."""
+    name = snapshot_name(from_micros(run))
+    staged, snapshot = staging / name, landing / name
+    (staging / f"run={run}").move_to(staged / PAGES_FOLDER)
     if snapshot.exists():
         snapshot.move_to(landing / f"_superseded/{name}-{uuid.uuid4().hex}")
     staged.move_to(snapshot)

@@ -1,7 +1,8 @@
 """The landing area: one folder per snapshot, of files that each hold a JSON array of site records.
 
 Jobs see the area as rows of ``file_path``, ``modified_at`` and ``file_text``, whether these come from real
-files or from an archive table. A ``.json`` file at the top of the area is a snapshot by itself.
+files or from an archive table. A ``.json`` file at the top of the area is a snapshot by itself. A collected
+snapshot has its files in the dataset folder ``pages.json``, under the names that Spark's writer gave them.
 """
 
 import re
@@ -18,6 +19,8 @@ from plugatlas.storage.files import Location
 # Snapshots are named after the UTC time of their collection.
 SNAPSHOT_NAME_FORMAT = "%Y-%m-%dT%H_%M_%SZ"
 
+PAGES_FOLDER = "pages.json"
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,8 +38,9 @@ def snapshot_folder() -> Column:
 
 
 def is_json_file() -> Column:
-    """Whether a file is meant for loading; drafts and notes have other endings."""
-    return F.col("file_path").endswith(".json")
+    """Whether a file is meant for loading: a ``.json`` file or a collected page. Drafts and notes have other endings."""
+    path = F.col("file_path")
+    return path.endswith(".json") | path.contains(f"/{PAGES_FOLDER}/part-")
 
 
 def newest_json_file() -> Column:

@@ -15,8 +15,9 @@ from plugatlas.plans.medallion import collection
 from plugatlas.plans.medallion.collection import land_responses
 from plugatlas.schemas import SITE_RECORD
 from plugatlas.sources.datasets import API_RESPONSES
-from plugatlas.sources.landing import read_landing
+from plugatlas.sources.landing import is_json_file, read_landing, snapshot_folder
 from plugatlas.sources.registry import RegistryService, http_get, read_registry
+from plugatlas.storage.files import Location
 from plugatlas.storage.tables import Table
 from tests.made_up import frame, response
 from tests.support import rows
@@ -33,8 +34,12 @@ def answer_like_the_service(url, headers):
     return 200, json.dumps([{"ID": no, "UUID": asked["countrycode"]} for no in range(count)])
 
 
-def landed_records(folder) -> list[dict]:
-    return [record for page in sorted(folder.glob("*.json")) for record in json.loads(page.read_text())]
+def pages(snapshot) -> list:
+    return sorted(snapshot.glob("pages.json/part-*"))
+
+
+def landed_records(snapshot) -> list[dict]:
+    return [record for page in pages(snapshot) for record in json.loads(page.read_text())]
 
 
 def test_live_requests_report_failures_and_caps_but_never_the_key(spark, tmp_path, caplog):
@@ -90,20 +95,35 @@ def test_only_complete_runs_land_and_they_keep_every_field(spark, tmp_path):
     ]
     first, third = sorted(tmp_path.glob("2024*"))
     assert sorted(landed_records(first), key=lambda record: record["ID"])[::2] == sent
-    assert len(list(first.glob("*.json"))) > 1
-    assert [page.read_text().strip() for page in third.glob("*.json")] == ["[]"]
+    assert len(pages(first)) > 1
+    assert [page.read_text().strip() for page in pages(third)] == ["[]"]
 
 
 def test_landing_again_replaces_the_snapshot_and_keeps_the_others(spark, tmp_path):
     two_runs = [response(1, '[{"ID":1}]'), response(2, '[{"ID":2}]', 1)]
     land_responses(frame(spark, API_RESPONSES, two_runs), str(tmp_path))
     land_responses(frame(spark, API_RESPONSES, [response(2, '[{"ID":3}]', 1)]), str(tmp_path))
-    assert rows(read_landing(spark, tmp_path), "file_path", "file_text") == [
-        ("2024-01-01T00_00_00Z/page-000001.json", '[{"ID":1}]\n'),
-        ("2024-01-02T00_00_00Z/page-000001.json", '[{"ID":3}]\n'),
+    assert rows(read_landing(spark, tmp_path).select(snapshot_folder(), is_json_file(), "file_text")) == [
+        ("2024-01-01T00_00_00Z", True, '[{"ID":1}]\n'),
+        ("2024-01-02T00_00_00Z", True, '[{"ID":3}]\n'),
     ]
 
 
+def test_many_pages_are_published_by_two_renames_and_any_json_reader_can_load_them(spark, tmp_path, monkeypatch):
+    renamed, move_to = [], Location.move_to
+
+    def recorded_move(source, target):
+        renamed.append(source.path)
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", recorded_move)
+    body = json.dumps([{"ID": no} for no in range(100)])
+    land_responses(frame(spark, API_RESPONSES, [response(1, body)]), str(tmp_path), page_bytes=40)
+    [snapshot] = tmp_path.glob("2024*")
+    assert len(pages(snapshot)) > 20 and sum("/_staging/" in path for path in renamed) == 2
+    assert rows(spark.read.json(f"{snapshot}/*.json", multiLine=True)) == [(no,) for no in range(100)]
+
+
 def test_an_interrupted_run_leaves_nothing_readable(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -120,7 +140,7 @@ def test_one_large_response_lands_as_pages_and_is_decoded_by_several_tasks(spark
     landed = land_responses(recorded, str(tmp_path / "landing"), page_bytes=1 << 20)
     [snapshot] = tmp_path.glob("landing/2024*")
     assert sorted(landed_records(snapshot), key=lambda record: record["ID"]) == sent
-    assert max(page.stat().st_size for page in snapshot.glob("*.json")) <= 1 << 20
+    assert max(page.stat().st_size for page in pages(snapshot)) <= 1 << 20
     assert landed.is_fresh and not landed.is_complete
 
     records = read_registry(spark, RegistryService(recorded=recorded), Table(spark, tmp_path / "requests"))
