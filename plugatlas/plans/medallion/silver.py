@@ -77,10 +77,7 @@ def build_locations(bronze: DataFrame, zones: DataFrame | None, source: str = BR
 
 def build_evses(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per connection and location with its site's id, whatever the connection's quantity."""
-    sites = bronze.select("id", "uuid", connection_list(["connection_id"]).alias("connection_list"))
-    site_key = _join_key(F.col("id"), "uuid", "connection_list")
-    inherited = ("location_id", "source", "latitude", "longitude", *_AUDIT_TIMES, "commissioned", "decommissioned")
-    matched = sites.join(_counted(locations.select(*inherited), "locations"), site_key == F.col("location_id"), "left")
+    matched = _beside_locations(bronze, locations, "latitude", "longitude", "commissioned", "decommissioned")
     return explode_connections(multiply_rows(matched, _matches("locations"))).select(
         narrow_int(F.col("connection_id")).alias("evse_id"),
         "location_id",
@@ -105,16 +102,28 @@ def build_connectors(bronze: DataFrame, evses: DataFrame) -> DataFrame:
     Both lookups use one key, so they share one shuffle of the connections, and quantities are expanded only
     afterwards.
     """
+    return _connectors(bronze, evses, F.lit(1))
+
+
+def _beside_locations(bronze: DataFrame, locations: DataFrame, *more_columns: str) -> DataFrame:
+    """Each record's connection ids beside each distinct location with its id, counted in ``locations``."""
+    sites = bronze.select("id", "uuid", connection_list(["connection_id"]).alias("connection_list"))
+    inherited = _counted(locations.select("location_id", "source", *_AUDIT_TIMES, *more_columns), "locations")
+    return sites.join(inherited, _join_key(F.col("id"), "uuid", "connection_list") == F.col("location_id"), "left")
+
+
+def _connectors(bronze: DataFrame, evses: DataFrame, copies: Column) -> DataFrame:
+    """The connector table, where each row of ``evses`` stands for so many ``copies``."""
     plug = ["connector_standard", "connectiontypeid", "connector_type"]
     rating = ["phase", "voltage", "amps", "power_kw"]
     evse_id = narrow_int(F.col("connection_id"))
     connections = all_connections(bronze, ["connection_id", "connectors", *plug, *rating])
     currents = all_connections(bronze, ["connection_id", "power_type"])
-    stamps = evses.select(F.col("evse_id").cast("bigint").alias("key"), "source", *_AUDIT_TIMES)
+    stamps = evses.groupBy(F.col("evse_id").cast("bigint").alias("key"), "source", *_AUDIT_TIMES)
     matched = (
         connections.withColumn("key", _join_key(F.col("connection_id"), "site_id", "connection_no"))
         .join(_counted(currents.select(evse_id.cast("bigint").alias("key"), "power_type"), "twins"), "key", "left")
-        .join(_counted(stamps, "evses"), "key", "left")
+        .join(stamps.agg(F.sum(copies).alias("evses")), "key", "left")
     )
     rows = F.col("connectors") * _matches("twins") * _matches("evses")
     unit_no = (F.col("row_no") - 1) % F.col("connectors") + 1
@@ -193,8 +202,10 @@ def charger_evse(spark: SparkSession, data_dir: str) -> DataFrame:
 def charger_connector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the silver connector table, with plug, current, phase and power decoded."""
     bronze = current_bronze(spark, data_dir)
-    evses = build_evses(bronze, build_locations(bronze, None))
-    return Warehouse.scratch(spark).replace(CONNECTOR, build_connectors(bronze, evses))
+    # No EVSE table is stored here, so its rows need only be counted.
+    connections = explode_connections(_beside_locations(bronze, build_locations(bronze, None)))
+    evses = connections.withColumn("evse_id", narrow_int(F.col("connection_id")))
+    return Warehouse.scratch(spark).replace(CONNECTOR, _connectors(bronze, evses, _matches("locations")))
 
 
 @job
