@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plugatlas.llm.corpus import DRAW_RANGE, WORD, read_table, seeded_draw, text_or_empty, whole_row
 from plugatlas.llm.splitting_tree import split_quotas
 from plugatlas.llm.weighted_cuts import weighted_cuts
-from plugatlas.sizing import broadcast_if_small, spread_by
+from plugatlas.sizing import broadcast_if_small
 from plugatlas.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # The table of sources is ranked in one task and broadcast, so a longer one is refused.
@@ -39,12 +39,13 @@ class Mixture:
     sources: DataFrame
     # A row per block: source_no, block and shard.
     blocks: DataFrame
+    shards: int
     seed: int
 
     def draw(self, documents: DataFrame) -> DataFrame:
         """The mix: a row per taken copy, with its ``shard``, its ``pass_no`` and the document as struct ``row``.
 
-        A shard lies in one partition, in shuffled order.
+        Each shard is a partition of its own, in shuffled order, so a task's work does not grow with the corpus.
         """
         placed = documents.select(whole_row(), _source_key(), _place(self.seed).alias("place"))
         copies = F.col("passes") + (F.col("place") < F.col("cut")).cast("int")
@@ -52,7 +53,7 @@ class Mixture:
         repeated = taken.withColumn("pass_no", F.explode(F.sequence(F.lit(0), copies - 1)))
         progress = (F.col("pass_no") + F.col("place") / DRAW_RANGE) / (F.col("passes") + F.col("cut") / DRAW_RANGE)
         blocked = repeated.withColumn("block", F.least(F.floor(progress * F.col("quota")), F.col("quota") - 1))
-        dealt = spread_by(blocked.join(self.blocks, ["source_no", "block"]), "shard")
+        dealt = blocked.join(self.blocks, ["source_no", "block"]).repartitionById(self.shards, "shard")
         shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("place", "pass_no"))
         return shuffled.select("shard", "pass_no", "row")
 
@@ -100,7 +101,7 @@ def plan_mixture(
     columns = ("source_key", "source_no", "source_size", "target", "passes", "cut", quota.alias("quota"))
     sources = materialize(cut.select(*columns))
     blocks, block_count = materialize_counted(_deal_blocks(sources, shards, seed))
-    return Mixture(sizes, sources, broadcast_if_small(blocks, block_count), seed)
+    return Mixture(sizes, sources, broadcast_if_small(blocks, block_count), shards, seed)
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:

@@ -90,6 +90,13 @@ def test_a_hot_source_is_thinned_small_ones_are_capped_and_partitioning_does_not
     assert max(Counter(shard for shard, *_ in mixes[0]).values()) < 1.3 * len(mixes[0]) / 8
 
 
+def test_a_larger_mix_gets_more_tasks_and_each_writes_one_shard(spark):
+    corpus = documents(spark, [(n, prose(n, 10), "en", f"s{n % 2}") for n in range(2000)])
+    plan = mixing.plan_mixture(corpus, mixing.cyclic_weights(corpus), shard_words=1001, min_shards=1)
+    placed = plan.draw(corpus).select("shard", F.spark_partition_id()).distinct()
+    assert rows(placed) == [(shard, shard) for shard in range(20)]
+
+
 def test_odd_rows(odd_documents):
     plan = mixing.plan_mixture(odd_documents, mixing.cyclic_weights(odd_documents), min_shards=2)
     report, mix = plan.report().collect(), plan.draw(odd_documents).select("row.*")
