@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.llm.corpus import read_table
-from plugatlas.llm.links import Forest, into_tiles
+from plugatlas.llm.links import Forest, count_slices, into_tiles
 from plugatlas.llm.vectors import as_lists, as_matrix, directions, is_finite, one_per_id
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.skew import join_to_groups
@@ -180,8 +180,8 @@ def _range_join(distinct: DataFrame, subspaces: Subspaces, cell_rows: int, slice
     )
 
     bucket = ("label_no", "block", "cell")
-    tiled = into_tiles(points.select("*", F.inline(cells("point", "axes"))), bucket, "node", slice_rows)
-    tiles = spread_by(tiled, *bucket, "low", "high").groupBy(*bucket, "low", "high")
+    placed, _ = count_slices(points.select("*", F.inline(cells("point", "axes"))), bucket, slice_rows)
+    tiles = spread_by(into_tiles(placed, "node"), *bucket, "low", "high").groupBy(*bucket, "low", "high")
     return tiles.applyInArrow(lambda tile: subspaces.join_tile(tile), "node long, other long, links long")
 
 

@@ -7,18 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugatlas.sizing import broadcast_if_small
-from plugatlas.storage.scratch import materialize_counted
+from plugatlas.storage.scratch import materialize_measured
 
 
-def into_tiles(rows: DataFrame, bucket: Sequence[str], member: str, slice_rows: int) -> DataFrame:
+def count_slices(rows: DataFrame, bucket: Sequence[str], slice_rows: int) -> tuple[DataFrame, int]:
+    """The rows with the number of ``slices`` of ``slice_rows`` that their bucket fills, and the most of any."""
+    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
+    crowded, found = materialize_measured(sizes.where("slices > 1"), buckets=F.count("*"), most=F.max("slices"))
+    sized = rows.join(broadcast_if_small(crowded, found["buckets"]), list(bucket), "left")
+    return sized.fillna({"slices": 1}), found["most"] or 1
+
+
+def into_tiles(sized: DataFrame, member: str) -> DataFrame:
     """Divide the self-join of every bucket into tiles, so that no task gets more than two slices of one.
 
-    A bucket of over ``slice_rows`` rows is cut into slices by a hash of ``member``. Each row gets its ``slice``,
-    and is repeated for every tile (``low``, ``high``) that pairs its slice with itself or with another.
+    The rows of ``count_slices`` are cut into slices by a hash of ``member``. Each row gets its ``slice``, and is
+    repeated for every tile (``low``, ``high``) that pairs its slice with itself or with another.
     """
-    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    crowded, count = materialize_counted(sizes.where("slices > 1"))
-    sized = rows.join(broadcast_if_small(crowded, count), list(bucket), "left").fillna({"slices": 1})
     sliced = sized.withColumn("slice", F.pmod(F.xxhash64(member), "slices"))
     paired = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     tile = {"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")}

@@ -1,9 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints, joined on Golay-code keys. No link is missed.
 
 The texts are read once and never shuffled to find the groups. Equal fingerprints are joined as one. At the usual
-distance of two bits a key has 36 bits, so unrelated fingerprints seldom meet even among billions.
+distance of two bits a key has 36 bits, so unrelated fingerprints seldom meet even among billions. A flood of
+near copies does share keys; its buckets are split by finer keys, so that the work follows its size and not its square.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count, repeat
 
@@ -15,16 +17,20 @@ from pyspark.sql import functions as F
 
 from plugatlas.llm.corpus import document_key, read_table, whole_row
 from plugatlas.llm.golay import GolayKeys
-from plugatlas.llm.links import Forest, into_tiles
+from plugatlas.llm.links import Forest, count_slices, into_tiles
 from plugatlas.operators.components import connected_components
 from plugatlas.operators.skew import join_to_groups
-from plugatlas.sizing import spread
+from plugatlas.sizing import spread, spread_by
 from plugatlas.storage.scratch import materialize
 
 SHINGLE_SEED = 42
 
+_BITS = 64
 _TILE = ("key", "low", "high")
 
+# A member of a flood is in about so many of its buckets, and would be tiled in each.
+_BUCKETS_PER_MEMBER = 8
+
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """A text's fingerprint as a signed 64-bit number: the bits that are set in over half of its shingles' hashes.
@@ -52,21 +58,51 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, slice_rows
 
     Each task verifies the pairs that share a key, and reports a spanning forest of those within the distance.
     """
-    golay = GolayKeys(max_distance)
-
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(golay.keys(batch["fingerprint"].to_numpy())), ["key", "fingerprint"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile_no, members in _whole_tiles(batches):
             yield _span_near_pairs(tile_no, members, max_distance)
 
-    keyed = fingerprints.select("fingerprint").mapInArrow(with_keys, "key long, fingerprint long")
-    tiles = into_tiles(keyed, ["key"], "fingerprint", slice_rows).select(*_TILE, "fingerprint")
+    tiles = tile_fingerprints(fingerprints, max_distance, slice_rows)
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(verify, "node long, other long")
 
 
+def tile_fingerprints(fingerprints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+    """Each ``fingerprint`` in a bounded number of tiles of bounded size, so that every near pair shares one.
+
+    Tiling repeats a row for every slice of its bucket. Where that would cost more, the bucket's members are keyed
+    by their meeting points instead.
+    """
+    golay, radius = GolayKeys(max_distance), math.ceil(max_distance / 2)
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(list(golay.keys(batch["fingerprint"].to_numpy())), ["key", "fingerprint"])
+
+    keyed = fingerprints.select("fingerprint").mapInArrow(with_keys, "key long, fingerprint long")
+    sized, most_slices = count_slices(keyed, ["key"], slice_rows)
+    affordable = math.ceil(sum(math.comb(_BITS, flips) for flips in range(radius + 1)) / _BUCKETS_PER_MEMBER)
+    if most_slices > affordable:
+        is_flooded = F.col("slices") > affordable
+        members = spread_by(sized.where(is_flooded).select("fingerprint"), "fingerprint").distinct()
+        finer, _ = count_slices(_meeting_points(materialize(members), radius), ["key"], slice_rows)
+        sized = sized.where(~is_flooded).unionByName(finer)
+    return into_tiles(sized, "fingerprint").select(*_TILE, "fingerprint")
+
+
+def _meeting_points(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """As ``key``, every value within ``radius`` bits of a fingerprint, once. Two within twice that share one.
+
+    However many distinct fingerprints there are, a key has no more of them than each of them has keys.
+    """
+    points = fingerprints.select(F.col("fingerprint").alias("key"), "fingerprint", F.lit(_BITS).alias("bit"))
+    for _ in range(radius):
+        # Bits are flipped from high to low, and -1 ends the flipping.
+        lower = F.explode(F.sequence(F.lit(-1), F.greatest(F.col("bit") - 1, F.lit(-1))))
+        points = points.withColumn("bit", lower).withColumn("key", F.expr("if(bit < 0, key, key ^ shiftleft(1L, bit))"))
+    return points.drop("bit")
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Regroup sorted batches so that none divides a tile: a rising tile number per row, and the fingerprints."""
     held = np.empty((len(_TILE) + 1, 0), np.int64)

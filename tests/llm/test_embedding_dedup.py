@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plugatlas.llm.embedding_dedup import embedding_duplicates, group_near_duplicates
-from plugatlas.llm.links import Forest, into_tiles
+from plugatlas.llm.links import Forest, count_slices, into_tiles
 from tests.llm.made_up import embeddings, smallest_reachable, with_clashing_columns
 from tests.support import rows
 
@@ -62,7 +62,8 @@ def test_an_empty_table(spark):
 
 def test_a_crowded_bucket_is_cut_into_bounded_tiles_that_cover_every_pair(spark):
     members = spark.range(900).selectExpr("id", "IF(id < 600, 0, id) AS bucket")
-    tiles = into_tiles(members, ["bucket"], "id", slice_rows=100)
+    sized, _ = count_slices(members, ["bucket"], slice_rows=100)
+    tiles = into_tiles(sized, "id")
     sizes = rows(tiles.where("bucket = 0").groupBy("low", "high").count())
     assert [tile[:2] for tile in sizes] == [(low, high) for low in range(6) for high in range(low, 6)]
     assert max(size for *_, size in sizes) < 260 and tiles.where("bucket > 0").count() == 300

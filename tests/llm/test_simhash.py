@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -64,6 +65,28 @@ def test_a_crowd_of_near_fingerprints_is_linked_exactly_across_tiles_and_batches
     assert smallest_reachable(values, links) == plain_groups({value: value for value in values}, distance)
 
 
+def flood(spark, size: int):
+    """Distinct fingerprints that differ only in some bits, as those of a great many near copies do."""
+    bits = [0, 7, 13, 21, 22, 30, 35, 42, 43, 50, 62, 63]
+    patterns = random.Random(size).sample(range(1 << len(bits)), size)
+    values = signed(sum((pattern >> n & 1) << bit for n, bit in enumerate(bits)) for pattern in patterns).tolist()
+    return values, spark.createDataFrame(pa.table({"fingerprint": values}))
+
+
+@pytest.mark.parametrize(("distance", "size"), [(1, 500), (2, 150)])
+def test_a_flooded_bucket_is_linked_exactly_by_its_meeting_points(spark, distance, size):
+    values, frame = flood(spark, size)
+    expected = plain_groups({value: value for value in values}, distance)
+    links = rows(simhash.link_fingerprints(frame, distance, slice_rows=4))
+    assert smallest_reachable(values, links) == expected and 1 < len(set(expected.values())) < size
+
+
+def test_the_copies_of_a_flood_member_do_not_grow_with_the_flood(spark):
+    values, frame = flood(spark, 4096)
+    # 65 meeting points, and at most nine slices in each of 16 buckets.
+    assert simhash.tile_fingerprints(frame, 2, slice_rows=16).count() <= (65 + 9 * 16) * len(values)
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_documents):
     fingerprints = {key: plain_fingerprint(row["text"]) for key, row in sample_documents.items()}
     groups = plain_groups(fingerprints, 2)
