@@ -1,9 +1,12 @@
 """Exact top-k inner products by a Voronoi kNN join (after Lu, Shen, Chen and Ooi, VLDB 2012).
 
 A query's ranking depends only on its direction, and the angle between directions is a distance. Queries and
-candidates are grouped by the pivot at the smallest angle. From small summaries of the groups, the triangle
-inequality gives each query group a floor that its k-th score must reach. A candidate is replicated only to the
-groups whose floor it can reach, and each group is solved in tiles of bounded size.
+candidates fall into the cell of the pivot at the smallest angle. From small summaries of the cells, the triangle
+inequality gives each cell a floor that the k-th score of its queries must reach.
+
+Small cells have tight bounds, but every destination costs a copy of a candidate. Neighbouring cells therefore
+form a group, a candidate is replicated only to the groups in which it can reach some floor, and each group is
+solved in tiles of bounded size.
 
 The bounds prune as far as the data is clustered. Vectors that point every way defeat any exact bound; the join
 then compares every query with every candidate, tile by tile.
@@ -22,14 +25,23 @@ from plugatlas.sizing import spread_by
 from plugatlas.storage.scratch import materialize_measured
 
 # The pivots, and k + 1 summary rows for each, are all that is collected besides a sample of the queries.
-MIN_PIVOTS, MAX_PIVOTS = 8, 1024
-SAMPLE_PER_PIVOT = 32
+MAX_PIVOTS, SAMPLE_PER_PIVOT = 1024, 32
+MIN_GROUPS, PIVOTS_PER_GROUP = 8, 8
+
+# The numbers on each side of a tile, so that its memory does not depend on the vectors' width.
+TILE_QUERY_NUMBERS, TILE_CANDIDATE_NUMBERS = 1 << 21, 1 << 23
 
 # Every bound is widened by this angle, which is far more than rounding can take from one.
 _SLACK = 1e-5
 
-# A tile is scored for so many queries at a time.
-_STRIP = 128
+# A tile is scored for so many queries and so many candidates at a time.
+_STRIP, _BLOCK = 256, 4096
+
+# Spark's integer types by their number of bits.
+_INTEGER_TYPES = {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint"}
+
+# What a row of a tile carries besides its vector: its id, and the three numbers that name the tile.
+_KEY_COLUMNS = 4
 
 _LONG = np.iinfo(np.int64)
 
@@ -40,12 +52,18 @@ def quantise(vector: Column, scale: int) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, *, tile_queries: int = 2048, tile_candidates: int = 16_384
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    tile_queries: int | None = None,
+    tile_candidates: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and an ``embedding`` of integers. A query is never matched with its own id, and
-    ties go to the smaller id. Scores are exact, and stop at the ends of the 64-bit range.
+    ties go to the smaller id. Scores are exact, and stop at the ends of the 64-bit range. The rows of a tile follow
+    from the vectors' width unless they are given, and never change the result.
 
     Rows with a null id, vector or component take no part. A repeated id counts once. A zero or empty vector
     scores zero against everything. If either table is empty, so is the result.
@@ -53,11 +71,15 @@ def top_inner_products(
     queries, query_count, query_width = _usable(queries)
     candidates, _, candidate_width = _usable(candidates)
     width = max(query_width, candidate_width, 1)
-    pivots = min(max(math.ceil(2 * query_count / tile_queries), MIN_PIVOTS), MAX_PIVOTS)
-    grouped, replicated = replicate_by_pivots(queries, candidates, k, width, pivots)
-
-    query_slices = _slice_counts(grouped, pivots, tile_queries)
-    candidate_slices = _slice_counts(replicated, pivots, tile_candidates)
+    # A query also needs room for its results.
+    tile_queries = tile_queries or math.ceil(TILE_QUERY_NUMBERS / (width + _KEY_COLUMNS + k))
+    tile_candidates = tile_candidates or math.ceil(TILE_CANDIDATE_NUMBERS / (width + _KEY_COLUMNS))
+    groups = min(max(math.ceil(query_count / tile_queries), MIN_GROUPS), MAX_PIVOTS)
+    pivots = min(groups * PIVOTS_PER_GROUP, MAX_PIVOTS)
+    grouped, replicated = replicate_by_pivots(queries, candidates, k, width, pivots, groups)
+
+    query_slices = _slice_counts(grouped, groups, tile_queries)
+    candidate_slices = _slice_counts(replicated, groups, tile_candidates)
     tile = ("group", "query_slice", "candidate_slice")
     askers = _into_tiles(grouped, ("query_slice", query_slices), ("candidate_slice", candidate_slices))
     answers = _into_tiles(replicated, ("candidate_slice", candidate_slices), ("query_slice", query_slices))
@@ -71,29 +93,32 @@ def top_inner_products(
 
 
 def replicate_by_pivots(
-    queries: DataFrame, candidates: DataFrame, k: int, width: int, pivot_count: int
+    queries: DataFrame, candidates: DataFrame, k: int, width: int, pivot_count: int, group_count: int = MIN_GROUPS
 ) -> tuple[DataFrame, DataFrame]:
     """The queries with their ``group``, and the candidates once for every ``group`` that may need them."""
     sample = bounded_sample(queries, "vec_id", pivot_count * SAMPLE_PER_PIVOT).toArrow()
     pivots = _choose_pivots(directions(as_matrix(sample["embedding"], width)), pivot_count)
+    # The first pivots lie farthest apart, so each of them gathers the cells around it.
+    group_of = _angles(pivots, pivots[:group_count]).argmin(axis=1).astype(np.int32)
 
-    @F.arrow_udf("struct<group:int,angle:double,norm:double>")
+    @F.arrow_udf("struct<cell:bigint,group:int,angle:double,norm:double>")
     def locate(vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors, width)
         angles = _angles(directions(matrix), pivots)
-        columns = [angles.argmin(axis=1).astype(np.int32), angles.min(axis=1), np.linalg.norm(matrix, axis=1)]
-        return pa.StructArray.from_arrays(columns, ["group", "angle", "norm"])
+        cells = angles.argmin(axis=1)
+        columns = [cells, group_of[cells], angles.min(axis=1), np.linalg.norm(matrix, axis=1)]
+        return pa.StructArray.from_arrays(columns, ["cell", "group", "angle", "norm"])
 
     def located(rows: DataFrame) -> DataFrame:
         return rows.withColumn("place", locate("embedding")).select("vec_id", "embedding", "place.*")
 
-    # A zero query ties with every candidate, so its group must have them all.
+    # A zero query ties with every candidate, so its cell must have them all.
     radius = F.max(F.when(F.col("norm") > 0, F.col("angle")).otherwise(math.pi))
-    radii = located(queries).groupBy("group").agg(radius.alias("radius")).toArrow()
+    radii = located(queries).groupBy("cell").agg(radius.alias("radius")).toArrow()
     # One more than k, as a query may be among the witnesses itself.
-    along_pivot = Window.partitionBy("group").orderBy(F.desc(F.col("norm") * F.cos("angle")))
-    ranked = located(candidates).select("group", "angle", "norm", F.row_number().over(along_pivot).alias("rank"))
-    bounds = _GroupBounds(pivots, radii, ranked.where(F.col("rank") <= k + 1).toArrow(), k + 1)
+    along_pivot = Window.partitionBy("cell").orderBy(F.desc(F.col("norm") * F.cos("angle")))
+    ranked = located(candidates).select("cell", "angle", "norm", F.row_number().over(along_pivot).alias("rank"))
+    bounds = _CellBounds(pivots, group_of, radii, ranked.where(F.col("rank") <= k + 1).toArrow(), k + 1)
 
     @F.arrow_udf("array<int>")
     def needed_by(vectors: pa.Array) -> pa.Array:
@@ -103,32 +128,40 @@ def replicate_by_pivots(
     return located(queries).select("vec_id", "embedding", "group"), replicated
 
 
-class _GroupBounds:
-    """For each query group, a floor that ``wanted`` candidates reach for every unit-length query in it."""
+class _CellBounds:
+    """For each cell with queries, a floor that ``wanted`` candidates reach for every unit-length query in it."""
 
-    def __init__(self, pivots: np.ndarray, radii: pa.Table, witnesses: pa.Table, wanted: int):
-        self.groups = radii["group"].to_numpy()
-        self.pivots = pivots[self.groups]
+    def __init__(self, pivots: np.ndarray, group_of: np.ndarray, radii: pa.Table, witnesses: pa.Table, wanted: int):
+        radii = radii.take(np.argsort(group_of[radii["cell"].to_numpy()]))
+        cells = radii["cell"].to_numpy()
+        self.groups, self.first_cells = np.unique(group_of[cells], return_index=True)
+        self.pivots = pivots[cells]
         self.radii = radii["radius"].to_numpy() + _SLACK
-        self.floors = np.full(len(self.groups), -np.inf)
-        home, angle, norm = (witnesses[name].to_numpy() for name in ("group", "angle", "norm"))
+        self.floors = np.full(len(cells), -np.inf)
+        home, angle, norm = (witnesses[name].to_numpy() for name in ("cell", "angle", "norm"))
         if len(witnesses) >= wanted:
-            for group, between in enumerate(_angles(self.pivots, pivots)):
-                widest = np.minimum(self.radii[group] + between[home] + angle, np.pi)
-                self.floors[group] = np.partition(norm * (np.cos(widest) - _SLACK), -wanted)[-wanted]
+            for cell, between in enumerate(_angles(self.pivots, pivots)):
+                widest = np.minimum(self.radii[cell] + between[home] + angle, np.pi)
+                self.floors[cell] = np.partition(norm * (np.cos(widest) - _SLACK), -wanted)[-wanted]
 
     def groups_in_need(self, matrix: np.ndarray) -> pa.ListArray:
         narrowest = np.maximum(_angles(directions(matrix), self.pivots) - self.radii, 0)
         ceilings = np.linalg.norm(matrix, axis=1, keepdims=True) * np.cos(narrowest)
-        needed = ceilings >= self.floors
+        needed = np.logical_or.reduceat(ceilings >= self.floors, self.first_cells, axis=1)
         return as_lists(self.groups[np.nonzero(needed)[1]], needed.sum(axis=1))
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """The stored rows that take part, their number and their greatest length."""
-    usable = one_per_id(vectors.where(is_finite(F.col("embedding"))), "embedding")
-    stored, found = materialize_measured(usable, vectors=F.count("*"), width=F.max(F.size("embedding")))
-    return stored, found["vectors"], found["width"] or 0
+    """The stored rows that take part, in the narrowest type that holds them; their number and greatest length."""
+    stored, found = materialize_measured(
+        one_per_id(vectors.where(is_finite(F.col("embedding"))), "embedding"),
+        vectors=F.count("*"),
+        width=F.max(F.size("embedding")),
+        magnitude=F.max(F.greatest(F.array_max("embedding"), F.bitwise_not(F.array_min("embedding")))),
+    )
+    bits = min(bits for bits in _INTEGER_TYPES if bits > (found["magnitude"] or 0).bit_length())
+    narrow = stored.withColumn("embedding", F.col("embedding").cast(f"array<{_INTEGER_TYPES[bits]}>"))
+    return narrow, found["vectors"], found["width"] or 0
 
 
 def _angles(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -173,13 +206,28 @@ def _solve_tile(queries: pa.Table, candidates: pa.Table, k: int, width: int) ->
     asked, offered = (as_matrix(side["embedding"], width, np.int64) for side in (queries, candidates))
     found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(asked) if len(offered) else 0, _STRIP):
-        scores = _exact_products(asked[first : first + _STRIP], offered)
-        rows, columns = np.nonzero(_is_leading(scores, min(k + 1, len(offered))))
-        found.append(np.stack([query_ids[first + rows], candidate_ids[columns], scores[rows, columns]]))
+        ids, scores = _running_best(asked[first : first + _STRIP], offered, candidate_ids, k + 1)
+        found.append(np.stack([query_ids[first : first + _STRIP].repeat(ids.shape[1]), ids.ravel(), scores.ravel()]))
     leaders = np.concatenate(found, axis=1)
     return pa.table(list(leaders[:, leaders[0] != leaders[1]]), ["query_id", "vec_id", "score"])
 
 
+def _running_best(
+    asked: np.ndarray, offered: np.ndarray, offered_ids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the ids and scores of its ``count`` best offers. They keep their order, so the earlier wins a tie."""
+    ids = scores = np.empty((len(asked), 0), np.int64)
+    for first in range(0, len(offered), _BLOCK):
+        new_ids, new = offered_ids[first : first + _BLOCK], _exact_products(asked, offered[first : first + _BLOCK])
+        if scores.shape[1] == count:
+            improves = (new > scores.min(axis=1, keepdims=True)).any(axis=0)
+            new_ids, new = new_ids[improves], new[:, improves]
+        ids, scores = np.hstack([ids, np.broadcast_to(new_ids, new.shape)]), np.hstack([scores, new])
+        leading = _is_leading(scores, min(count, scores.shape[1]))
+        ids, scores = (values[leading].reshape(len(asked), -1) for values in (ids, scores))
+    return ids, scores
+
+
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Doubles hold every partial sum exactly while the norms' product is small. Other pairs use big integers."""
     wide_left, wide_right = left.astype(np.float64), right.astype(np.float64)

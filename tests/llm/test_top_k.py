@@ -52,6 +52,27 @@ def test_clustered_candidates_go_only_to_the_groups_that_need_them(spark):
     assert grouped.select("group").distinct().count() == 8 and replicated.count() < 800 / 2
 
 
+def test_cells_that_share_a_group_keep_their_own_bounds(spark):
+    vectors = table(spark, clustered(800, 4).items())
+    grouped, replicated = replicate_by_pivots(vectors.where("vec_id % 10 = 0"), vectors, 5, 8, 8, group_count=2)
+    assert grouped.select("group").distinct().count() == 2 and replicated.count() < 800 / 2
+
+
+def test_ties_go_to_the_smaller_id_throughout_a_long_tile(spark):
+    vectors = dict(enumerate(np.random.default_rng(5).integers(-9, 10, (9000, 3)).tolist()))
+    # The zero query draws every candidate into its group.
+    queries = {-1: [0, 0, 0]} | {key: vectors[key] for key in range(0, 9000, 300)}
+    found = top_inner_products(table(spark, queries.items()), table(spark, vectors.items()), 7)
+    assert rows(found) == brute_force(queries, vectors, 7)
+
+
+@pytest.mark.parametrize(("low", "high"), [(-128, 127), (-129, 128)])
+def test_components_at_the_edge_of_a_narrow_type_stay_exact(spark, low, high):
+    queries, vectors = {1: [low, low]}, {2: [high, high], 3: [0, high]}
+    found = top_inner_products(table(spark, queries.items()), table(spark, vectors.items()), 2)
+    assert rows(found) == brute_force(queries, vectors, 2)
+
+
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_vectors(spark, k):
     usable = {1: [0, 0], 2: [], 3: [5, -7], 4: [5, -7], 5: [-1, -1, 9], 6: [2**31 + 1, 3], 7: [2**30 + 1, 1], -8: [-2]}
