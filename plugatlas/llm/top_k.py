@@ -24,8 +24,8 @@ from plugatlas.llm.vectors import as_lists, as_matrix, directions, is_finite, on
 from plugatlas.sizing import spread_by
 from plugatlas.storage.scratch import materialize_measured
 
-# The pivots, and k + 1 summary rows for each, are all that is collected besides a sample of the queries.
-MAX_PIVOTS, SAMPLE_PER_PIVOT = 1024, 32
+# The pivots, and a few times k summary rows for each, are all that is collected besides a sample of the queries.
+MAX_PIVOTS, SAMPLE_PER_PIVOT, LOTS_PER_WITNESS = 1024, 32, 4
 MIN_GROUPS, PIVOTS_PER_GROUP = 8, 8
 
 # The numbers on each side of a tile, so that its memory does not depend on the vectors' width.
@@ -116,9 +116,7 @@ def replicate_by_pivots(
     radius = F.max(F.when(F.col("norm") > 0, F.col("angle")).otherwise(math.pi))
     radii = located(queries).groupBy("cell").agg(radius.alias("radius")).toArrow()
     # One more than k, as a query may be among the witnesses itself.
-    along_pivot = Window.partitionBy("cell").orderBy(F.desc(F.col("norm") * F.cos("angle")))
-    ranked = located(candidates).select("cell", "angle", "norm", F.row_number().over(along_pivot).alias("rank"))
-    bounds = _CellBounds(pivots, group_of, radii, ranked.where(F.col("rank") <= k + 1).toArrow(), k + 1)
+    bounds = _CellBounds(pivots, group_of, radii, _witnesses(located(candidates), k + 1), k + 1)
 
     @F.arrow_udf("array<int>")
     def needed_by(vectors: pa.Array) -> pa.Array:
@@ -128,6 +126,17 @@ def replicate_by_pivots(
     return located(queries).select("vec_id", "embedding", "group"), replicated
 
 
+def _witnesses(located: DataFrame, wanted: int) -> pa.Table:
+    """Per cell, candidates that reach far along its pivot: the best one of each lot into which their ids are hashed.
+
+    Any distinct candidates prove a floor, and these are nearly the best. Unlike a ranking, they are found before
+    the shuffle, so a crowded cell costs no more than another.
+    """
+    lot = F.pmod(F.xxhash64("vec_id"), LOTS_PER_WITNESS * wanted)
+    best = F.max(F.struct((F.col("norm") * F.cos("angle")).alias("reach"), "angle", "norm"))
+    return located.groupBy("cell", lot).agg(best.alias("best")).select("cell", "best.angle", "best.norm").toArrow()
+
+
 class _CellBounds:
     """For each cell with queries, a floor that ``wanted`` candidates reach for every unit-length query in it."""
 
