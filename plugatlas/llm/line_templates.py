@@ -1,63 +1,85 @@
 """Dropping boilerplate lines with a fixed-depth template tree (after He, Zhu, Zheng and Lyu, ICWS 2017).
 
 Tokens that look like values are masked. A line then descends the tree by its number of tokens and by its leading
-tokens. In the leaf, the rest of the line is divided into fields, and lines that agree in all but a small part of
-their fields share a template, in which those fields are wildcards.
+tokens. In the leaf, lines that all agree in enough positions share a template, in which the other positions are
+wildcards, wherever they lie.
 
-A log parser finds these templates by comparing each line with the others in its leaf, which would put a crowded
-leaf into one task and make the result depend on the order of the lines. Here each line names the few most
-general templates that it can belong to, and the templates are counted like any other key.
+A log parser merges the lines of a leaf one after another, which would put a crowded leaf into one task and make
+the result depend on the order of the lines. Here equal lines are counted like any other key, and the distinct
+lines of a leaf are compared in blocks. A line that its own block does not settle then visits all the others.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from plugatlas.llm.corpus import document_key, read_table, whole_row
+from plugatlas.llm.line_matching import Block, Line, Match, Recurrence
 from plugatlas.llm.words import Words, scramble, text_slices
 from plugatlas.operators.skew import join_to_groups
-from plugatlas.sizing import spread
+from plugatlas.sizing import broadcast_if_small, spread, spread_by
+from plugatlas.storage.scratch import materialize, materialize_measured
 
 # Numbers, dates, ids, mail addresses and links.
 VALUE_TOKEN = r"[0-9@]|://"
 
+# A leaf is cut into blocks of about so many distinct lines or so many tokens, whichever is less.
+BLOCK_LINES, BLOCK_TOKENS = 1024, 1 << 20
+
+_BATCH_ROWS = 4096
+_VERDICTS = pa.schema({"wording": pa.int64(), "recurs": pa.bool_(), "is_preceded": pa.bool_()})
+_MATCHES = pa.schema(
+    {
+        "wording": pa.int64(),
+        "n_tokens": pa.int32(),
+        "positions": pa.string(),
+        "rows": pa.list_(pa.int64()),
+        "is_earlier": pa.bool_(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """How lines are generalised. A template is known by a 64-bit hash of its leaf and its constant fields."""
+    """How lines are generalised. Leaves, tokens and wordings, which are masked lines, are known by 64-bit hashes."""
 
     # The leading tokens that choose the leaf, below the level of the token count.
     depth: int = 2
-    # The rest of a line is cut into so many fields of near-equal length; those of a short line are single tokens.
-    fields: int = 6
     # Wildcards must leave this share of the tokens constant, and at least ``min_constants`` of them.
     similarity: float = 0.7
     min_constants: int = 5
 
-    def parse(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a line's index and one of its templates. A line without tokens has none."""
+    def parse(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every line, its number of tokens, its leaf and its wording."""
         words = Words(lines)
-        counts, count_no = np.unique(words.counts, return_inverse=True)
-        bounds, patterns, most_general = self._layouts(counts)
 
         # Each token is hashed with its position, so that the hash of any run of tokens is a difference of sums.
         positions = np.arange(len(words.codes)) - words.starts[words.owners]
         sums = np.zeros(len(positions) + 1, np.uint64)
         np.cumsum(scramble(self._masked_tokens(words) + positions.astype(np.uint64)), out=sums[1:])
-        at_bounds = sums[words.starts[:, None] + bounds[count_no]]
-        leaves = scramble(-words.counts) + at_bounds[:, 0] - sums[words.starts]
+        roots = scramble(-words.counts) - sums[words.starts]
+        leaves = roots + sums[words.starts + np.minimum(words.counts, self.depth)]
+        wordings = roots + sums[words.starts + words.counts]
+        return words.counts.astype(np.int32), leaves.view(np.int64), wordings.view(np.int64)
 
-        line, pattern = np.nonzero(most_general[count_no])
-        templates = leaves[line]
-        for field, is_wild in zip(np.diff(at_bounds, axis=1).T, patterns.T):
-            templates += field[line] * ~is_wild[pattern]
-        return line, templates.view(np.int64)
+    def tokens(self, lines: pa.Array) -> list[np.ndarray]:
+        """For every line, its masked tokens."""
+        words = Words(lines)
+        return np.split(self._masked_tokens(words), words.starts[1:])
+
+    def constants(self, n_tokens: int) -> int:
+        """The fewest constant tokens that a template of this length may have."""
+        return max(math.ceil(n_tokens * self.similarity - 1e-9), min(n_tokens, self.min_constants))
 
     @staticmethod
     def _masked_tokens(words: Words) -> np.ndarray:
@@ -68,17 +90,6 @@ class TemplateTree:
         has_wording = 3 * words.total(is_value) <= 2 * words.counts
         return np.where(is_value & has_wording[words.owners], 1, hashes[words.codes])
 
-    def _layouts(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token count the bounds of the fields, then all sets of wildcards, then per count the largest allowed."""
-        leading = np.minimum(counts, self.depth)[:, None]
-        bounds = leading + (counts[:, None] - leading) * np.arange(self.fields + 1) // self.fields
-        sets = np.arange(1 << self.fields)
-        patterns = (sets[:, None] >> np.arange(self.fields) & 1).astype(bool)
-        constants = np.maximum(np.ceil(counts * self.similarity - 1e-9), np.minimum(counts, self.min_constants))
-        allowed = (np.diff(bounds, axis=1) @ patterns.T <= (counts - constants)[:, None]) & (counts > 0)[:, None]
-        widens = (sets[:, None] & sets == sets) & (sets[:, None] != sets)
-        return bounds, patterns, allowed & ~(allowed @ widens)
-
 
 def find_boilerplate(
     documents: DataFrame, min_documents: int = 3, keep_first: bool = False, tree: TemplateTree = TemplateTree()
@@ -88,21 +99,18 @@ def find_boilerplate(
     The result has a ``document`` key and its sorted ``dropped_lines``, for the documents that have any. With
     ``keep_first``, a line is spared if no document with a smaller id shares any of its recurring templates.
     """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset, texts in text_slices(batch["text"]):
-                yield _parse_documents(batch["document"][offset:], texts, tree)
-
-    schema = "doc_id long, text_hash long, line_no int, template long, is_new boolean"
-    uses = documents.select(document_key(), "text").mapInArrow(parse, schema)
-    counted = uses.groupBy("template").agg(
+    rule = Recurrence(min_documents)
+    uses = materialize(_list_lines(documents, tree))
+    counted = uses.groupBy("leaf", "n_tokens", "wording").agg(
         F.count_if("is_new").alias("documents"), F.count("*").alias("uses"), F.min("doc_id").alias("first_id")
     )
-    recurring = counted.where(F.col("documents") >= min_documents).drop("documents")
-    hits = join_to_groups(uses.drop("is_new"), recurring, ["template"], "uses")
-    if keep_first:
-        hits = hits.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    verdicts = _compare_lines(documents, _comparable_lines(uses, counted, tree, rule), tree, rule)
+    judged = counted.join(verdicts, "wording", "left").fillna(False, ["recurs", "is_preceded"])
+    recurs = F.col("recurs") | (F.col("documents") >= min_documents)
+    drops_first = F.col("is_preceded") if keep_first else recurs
+    recurring = judged.where(recurs).select("wording", "uses", "first_id", drops_first.alias("drops_first"))
+    hits = join_to_groups(uses.select("doc_id", "text_hash", "line_no", "wording"), recurring, ["wording"], "uses")
+    hits = hits.where(F.col("drops_first") | ~F.col("doc_id").eqNullSafe(F.col("first_id")))
     by_document = hits.groupBy(F.struct("doc_id", "text_hash").alias("document"))
     return by_document.agg(F.array_sort(F.collect_set("line_no")).alias("dropped_lines"))
 
@@ -131,16 +139,127 @@ def drop_recurring_lines(documents: DataFrame, **options) -> DataFrame:
     return stripped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _list_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row per line that has tokens. ``is_new`` marks one use of each wording in each input row."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset, texts in text_slices(batch["text"]):
+                yield _parse_documents(batch["document"][offset:], texts, tree)
+
+    key = document_key().withField("row_no", F.monotonically_increasing_id()).alias("document")
+    schema = "doc_id long, text_hash long, row_no long, line_no int, n_tokens int, leaf long, wording long"
+    return documents.select(key, "text").mapInArrow(parse, f"{schema}, is_new boolean")
+
+
 def _parse_documents(keys: pa.StructArray, texts: pa.Array, tree: TemplateTree) -> pa.RecordBatch:
-    """A row per line and template. ``is_new`` marks one use of each template in each document."""
     lines = pc.split_pattern(texts, "\n")
-    line, templates = tree.parse(lines.flatten())
+    counts, leaves, wordings = tree.parse(lines.flatten())
+    line = np.flatnonzero(counts)
     owners = pc.list_parent_indices(lines).to_numpy()[line]
     is_new = np.zeros(len(line), bool)
-    is_new[np.unique(templates + owners, return_index=True)[1]] = True
+    is_new[np.unique(wordings[line] + owners, return_index=True)[1]] = True
     line_no = (line - lines.offsets.to_numpy()[owners]).astype(np.int32)
-    columns = [*keys.take(owners).flatten(), line_no, templates, is_new]
-    return pa.record_batch(columns, ["doc_id", "text_hash", "line_no", "template", "is_new"])
+    columns = [*keys.take(owners).flatten(), line_no, counts[line], leaves[line], wordings[line], is_new]
+    names = ["doc_id", "text_hash", "row_no", "line_no", "n_tokens", "leaf", "wording", "is_new"]
+    return pa.record_batch(columns, names)
+
+
+def _comparable_lines(uses: DataFrame, counted: DataFrame, tree: TemplateTree, rule: Recurrence) -> DataFrame:
+    """The wordings that are not alone in their leaf, each with its first ``rows`` and a ``place`` where it stands."""
+    by_leaf = counted.groupBy("leaf", "n_tokens").agg(F.count("*").alias("lines"), F.sum("uses").alias("uses"))
+    shared = by_leaf.where((F.col("lines") > 1) & (F.col("n_tokens") > tree.min_constants))
+    blocks = F.ceil(F.col("lines") * F.greatest(F.lit(1 / BLOCK_LINES), F.col("n_tokens") / BLOCK_TOKENS))
+    leaves = shared.select("leaf", "uses", blocks.alias("blocks"))
+    turn = F.row_number().over(Window.partitionBy("wording").orderBy(F.asc_nulls_last("doc_id"), "row_no"))
+    ranked = join_to_groups(uses.where("is_new"), leaves, ["leaf"], "uses").withColumn("turn", turn)
+    by_wording = ranked.where(F.col("turn") <= max(rule.min_documents, 1)).groupBy("wording", "leaf", "blocks")
+    place = F.struct(F.struct("doc_id", "text_hash").alias("document"), "line_no")
+    return by_wording.agg(
+        F.collect_list("row_no").alias("rows"), F.min("doc_id").alias("first_id"), F.min(place).alias("place")
+    )
+
+
+def _with_text(lines: DataFrame, count: int, documents: DataFrame) -> DataFrame:
+    """Fetch a text for each wording. Most lines are alone in their leaf, so theirs is never carried along."""
+    places = lines.groupBy("place.document").agg(F.collect_list(F.struct("wording", "place.line_no")).alias("places"))
+    found = documents.select(document_key(), "text").join(broadcast_if_small(materialize(places), count), "document")
+    split = found.select("places", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    texts = F.transform("places", lambda place: place.withField("text", F.col("lines")[place["line_no"]]))
+    fetched = split.select(F.inline(texts)).select("wording", "text").dropDuplicates(["wording"])
+    return fetched.join(lines.drop("place").hint("merge"), "wording")
+
+
+def _compare_lines(documents: DataFrame, lines: DataFrame, tree: TemplateTree, rule: Recurrence) -> DataFrame:
+    """For the wordings that have a recurring template, what ``Recurrence.judge`` says of them in their whole leaf."""
+
+    def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, group in groupby(_read_lines(batches, tree), itemgetter(0)):
+            block = Block(line for _, line in group)
+            for line in block.lines:
+                yield line.wording, *rule.judge(block.matches(line), line.constants)
+
+    lines, found = materialize_measured(lines, lines=F.count("*"), crowded=F.count_if(F.col("blocks") > 1))
+    members = _with_text(lines, found["lines"], documents)
+    members = members.withColumns({"block": F.pmod("wording", "blocks"), "is_visitor": F.lit(False)})
+    if found["crowded"]:
+        members = materialize(members)
+    verdicts = _map_sorted(members, ["leaf", "block"], [], within_blocks, _VERDICTS)
+    if found["crowded"]:
+        verdicts, crowded = materialize(verdicts), members.where(F.col("blocks") > 1)
+        unsettled = crowded.join(verdicts.where("is_preceded"), "wording", "left_anti")
+        both = verdicts.unionByName(_compare_across_blocks(unsettled, crowded, tree, rule))
+        verdicts = both.groupBy("wording").agg(*(F.max(name).alias(name) for name in ("recurs", "is_preceded")))
+    return verdicts.where(F.col("recurs") | F.col("is_preceded"))
+
+
+def _compare_across_blocks(lines: DataFrame, members: DataFrame, tree: TemplateTree, rule: Recurrence) -> DataFrame:
+    """Judge lines by the matches that they gather from every block of their leaf."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        home, block = None, None
+        for (*place, is_visitor), group in groupby(_read_lines(batches, tree), itemgetter(0)):
+            if not is_visitor:
+                home, block = place, Block(line for _, line in group)
+            elif place == home:
+                for _, line in group:
+                    for positions, rows, is_earlier in rule.merge(block.matches(line)):
+                        yield line.wording, len(line.tokens), hex(positions), list(rows), is_earlier
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        gathered = (row for batch in batches for row in batch.to_pylist())
+        for (wording, n_tokens), group in groupby(gathered, itemgetter("wording", "n_tokens")):
+            matches = (Match(int(row["positions"], 16), frozenset(row["rows"]), row["is_earlier"]) for row in group)
+            yield wording, *rule.judge(matches, tree.constants(n_tokens))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visitors = lines.withColumn("block", every_block).withColumn("is_visitor", F.lit(True))
+    matched = _map_sorted(members.unionByName(visitors), ["leaf", "block"], ["is_visitor"], visit, _MATCHES)
+    return _map_sorted(matched, ["wording"], [], judge, _VERDICTS)
+
+
+def _read_lines(batches: Iterator[pa.RecordBatch], tree: TemplateTree) -> Iterator[tuple[tuple, Line]]:
+    """Every line, after its leaf, its block and whether it only visits that block."""
+    for batch in batches:
+        for offset, texts in text_slices(batch["text"]):
+            rows = batch.drop_columns("text").slice(offset, len(texts)).to_pylist()
+            for row, tokens in zip(rows, tree.tokens(texts)):
+                first_id = math.inf if row["first_id"] is None else row["first_id"]
+                line = Line(row["wording"], tokens, tree.constants(len(tokens)), row["rows"], first_id)
+                yield (row["leaf"], row["block"], row["is_visitor"]), line
+
+
+def _map_sorted(
+    rows: DataFrame, keys: list[str], order: list[str], work: Callable[..., Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Stream whole groups through ``work``. One call per task costs far less than one per small group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(batches)
+        while some := list(islice(results, _BATCH_ROWS)):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+    return spread_by(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, from_arrow_schema(schema))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,42 +6,48 @@ from collections import defaultdict
 
 import pytest
 
+from plugatlas.llm import line_templates
 from plugatlas.llm.line_templates import documents_without_boilerplate, drop_recurring_lines
 from tests.llm.made_up import documents, prose
 from tests.support import rows
 
 
-def templates(line: str) -> set[tuple]:
-    """Every template of a line, spelled out, and not only the most general ones."""
+def masked_tokens(line: str) -> tuple[str, ...]:
     tokens = [token.decode() for token in line.encode().split()]
     masked = ["<value>" if re.search("[0-9@]|://", token) else token for token in tokens]
-    tokens = masked if 3 * masked.count("<value>") <= 2 * len(tokens) else tokens
-    lead, rest = tuple(tokens[:2]), tokens[2:]
-    fields = [tuple(rest[len(rest) * n // 6 : len(rest) * (n + 1) // 6]) for n in range(6)]
-    free = len(tokens) - max(math.ceil(7 * len(tokens) / 10), min(len(tokens), 5))
-    return {
-        (len(tokens), lead, *(None if wild else field for wild, field in zip(pattern, fields)))
-        for pattern in itertools.product([False, True], repeat=6)
-        if tokens and sum(map(len, itertools.compress(fields, pattern))) <= free
-    }
-
-
-def brute_force(texts: dict[int, str], keep_first: bool = False) -> list[tuple]:
-    parsed = {key: [(line, templates(line)) for line in text.split("\n")] for key, text in texts.items()}
-    users = defaultdict(set)
-    for key, lines in parsed.items():
-        for template in set().union(*(own for _, own in lines)):
-            users[template].add(key)
-
-    def recurs(key, template):
-        return len(users[template]) >= 3 and not (keep_first and key == min(users[template]))
+    return tuple(masked if 3 * masked.count("<value>") <= 2 * len(tokens) else tokens)
+
+
+def brute_force(texts: dict[int, str], keep_first: bool = False, min_documents: int = 3) -> list[tuple]:
+    """Compare each line, token by token, with every choice of lines from other documents."""
+    leaves = defaultdict(set)
+    for key, text in texts.items():
+        for tokens in filter(None, map(masked_tokens, text.split("\n"))):
+            leaves[len(tokens), tokens[:2]].add((key, tokens))
+
+    def agree(*lines):
+        constants = sum(len(set(column)) == 1 for column in zip(*lines))
+        return constants >= max(math.ceil(7 * len(lines[0]) / 10), min(len(lines[0]), 5))
+
+    def is_dropped(key, tokens):
+        leaf = leaves[len(tokens), tokens[:2]]
+        near = [(other, line) for other, line in leaf if other != key and agree(tokens, line)]
+        return any(
+            agree(tokens, *chosen.values()) and not (keep_first and key < min(chosen))
+            for chosen in map(dict, itertools.combinations(near, min_documents - 1))
+            if len(chosen) == min_documents - 1
+        )
 
     return [
-        (key, "\n".join(line for line, own in lines if not any(recurs(key, template) for template in own)))
-        for key, lines in sorted(parsed.items())
+        (key, "\n".join(line for line in text.split("\n") if not is_dropped(key, masked_tokens(line))))
+        for key, text in sorted(texts.items())
     ]
 
 
+def varied(line: str, changes: dict[int, str]) -> str:
+    return " ".join(changes.get(position, token) for position, token in enumerate(line.split()))
+
+
 def cleaned(spark, texts, **options):
     found = drop_recurring_lines(documents(spark, enumerate(texts)), **options)
     return [text for _, text in rows(found, "doc_id", "text")]
@@ -80,6 +86,37 @@ def test_a_crowded_leaf_matches_brute_force(spark, keep_first):
     assert rows(found, "doc_id", "text") == brute_force(texts, keep_first)
 
 
+def test_two_distant_variable_words_are_generalised_at_any_length(spark):
+    notices = [prose(length, length) for length in (26, 32, 45, 61, 100, 700)]
+    texts = [
+        "\n".join(varied(notice, {3: name, notice.count(" "): name.upper()}) for notice in notices)
+        for name in ("ann", "bob", "cyd")
+    ]
+    assert cleaned(spark, texts) == ["", "", ""]
+
+
+def test_wildcards_may_take_three_tenths_of_a_line_and_no_more(spark):
+    def notices(seed, wildcards):
+        return [varied(prose(seed, 40), {2 + 3 * n: name for n in range(wildcards)}) for name in ("ann", "bob", "cyd")]
+
+    assert cleaned(spark, notices(1, 12) + notices(2, 13)) == ["", "", "", *notices(2, 13)]
+
+
+@pytest.mark.parametrize(("keep_first", "min_documents"), [(False, 3), (True, 4)])
+def test_leaves_cut_into_blocks_match_brute_force(spark, monkeypatch, keep_first, min_documents):
+    monkeypatch.setattr(line_templates, "BLOCK_LINES", 7)
+    chance = random.Random(3)
+
+    def line():
+        length = chance.choice([12, 26, 70])
+        positions = chance.sample(range(2, length), chance.randint(1, length // 3))
+        return varied(prose(length, length), {position: chance.choice(["ann", "bob"]) for position in positions})
+
+    texts = {n: f"{line()}\n{line()}" for n in range(60)}
+    found = drop_recurring_lines(documents(spark, texts.items()), keep_first=keep_first, min_documents=min_documents)
+    assert rows(found, "doc_id", "text") == brute_force(texts, keep_first, min_documents)
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_documents):
     texts = {key: row["text"] for key, row in sample_documents.items()}
     found = sorted(documents_without_boilerplate(spark, sample_dir).collect())
