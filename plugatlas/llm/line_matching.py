@@ -50,9 +50,10 @@ class Block:
 
 @dataclass(frozen=True)
 class Recurrence:
-    """From how many documents a template recurs."""
+    """From how many documents a template recurs, and beyond what length one earlier document is enough."""
 
     min_documents: int
+    long_tokens: int
 
     def merge(self, matches: Iterable[Match]) -> list[Match]:
         """One match per set of positions, with no more rows than it takes to recur."""
@@ -63,17 +64,22 @@ class Recurrence:
             merged[match.positions] = Match(match.positions, rows, known.is_earlier or match.is_earlier)
         return list(merged.values())
 
-    def judge(self, matches: Iterable[Match], constants: int) -> tuple[bool, bool]:
-        """Whether a line has a recurring template, and whether it has one that an earlier document shares."""
-        matches = iter(matches)
+    def judge(self, matches: Iterable[Match], n_tokens: int, constants: int) -> tuple[bool, bool]:
+        """Whether a line has a recurring template, and whether an earlier document shares a recurring or long one.
+
+        The second answer settles a line, so once that is true the search for the first is not pursued.
+        """
+        matches, is_long = iter(matches), n_tokens > self.long_tokens
         first = list(islice(matches, self.min_documents + FIRST_TRY))
-        verdict = self._verdict(first, constants)
-        rest = [] if all(verdict) else self.merge(matches)
-        return self._verdict(first + rest, constants) if rest else verdict
+        recurs, is_preceded = self._verdict(first, is_long, constants)
+        rest = [] if is_preceded else self.merge(matches)
+        return self._verdict(first + rest, is_long, constants) if rest else (recurs, is_preceded)
 
-    def _verdict(self, matches: list[Match], constants: int) -> tuple[bool, bool]:
+    def _verdict(self, matches: list[Match], is_long: bool, constants: int) -> tuple[bool, bool]:
         recurs = self._recurs(-1, frozenset(), matches, constants)
         earlier = [match for match in matches if match.is_earlier]
+        if is_long:
+            return recurs, bool(earlier)
         return recurs, recurs and any(self._recurs(one.positions, one.rows, matches, constants) for one in earlier)
 
     def _recurs(self, positions: int, rows: frozenset[int], matches: list[Match], constants: int) -> bool:

@@ -92,14 +92,21 @@ class TemplateTree:
 
 
 def find_boilerplate(
-    documents: DataFrame, min_documents: int = 3, keep_first: bool = False, tree: TemplateTree = TemplateTree()
+    documents: DataFrame,
+    min_documents: int = 3,
+    keep_first: bool = False,
+    tree: TemplateTree = TemplateTree(),
+    long_tokens: int = 50,
 ) -> DataFrame:
     """The lines, numbered from 0, with a template that occurs in ``min_documents`` rows or more.
 
     The result has a ``document`` key and its sorted ``dropped_lines``, for the documents that have any. With
     ``keep_first``, a line is spared if no document with a smaller id shares any of its recurring templates.
+
+    A line of over ``long_tokens`` tokens does not match by chance, so two documents are enough: it is also listed
+    whenever a document with a smaller id shares one of its templates, which leaves the first of a pair its copy.
     """
-    rule = Recurrence(min_documents)
+    rule = Recurrence(min_documents, long_tokens)
     uses = materialize(_list_lines(documents, tree))
     counted = uses.groupBy("leaf", "n_tokens", "wording").agg(
         F.count_if("is_new").alias("documents"), F.count("*").alias("uses"), F.min("doc_id").alias("first_id")
@@ -107,8 +114,10 @@ def find_boilerplate(
     verdicts = _compare_lines(documents, _comparable_lines(uses, counted, tree, rule), tree, rule)
     judged = counted.join(verdicts, "wording", "left").fillna(False, ["recurs", "is_preceded"])
     recurs = F.col("recurs") | (F.col("documents") >= min_documents)
-    drops_first = F.col("is_preceded") if keep_first else recurs
-    recurring = judged.where(recurs).select("wording", "uses", "first_id", drops_first.alias("drops_first"))
+    is_long_repeat = (F.col("n_tokens") > long_tokens) & (F.col("documents") > 1)
+    drops_first = F.col("is_preceded") if keep_first else F.col("is_preceded") | recurs
+    recurring = judged.where(recurs | is_long_repeat | drops_first)
+    recurring = recurring.select("wording", "uses", "first_id", drops_first.alias("drops_first"))
     hits = join_to_groups(uses.select("doc_id", "text_hash", "line_no", "wording"), recurring, ["wording"], "uses")
     hits = hits.where(F.col("drops_first") | ~F.col("doc_id").eqNullSafe(F.col("first_id")))
     by_document = hits.groupBy(F.struct("doc_id", "text_hash").alias("document"))
@@ -191,13 +200,13 @@ def _with_text(lines: DataFrame, count: int, documents: DataFrame) -> DataFrame:
 
 
 def _compare_lines(documents: DataFrame, lines: DataFrame, tree: TemplateTree, rule: Recurrence) -> DataFrame:
-    """For the wordings that have a recurring template, what ``Recurrence.judge`` says of them in their whole leaf."""
+    """What ``Recurrence.judge`` says of each wording in its whole leaf, unless both answers are no."""
 
     def within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, group in groupby(_read_lines(batches, tree), itemgetter(0)):
             block = Block(line for _, line in group)
             for line in block.lines:
-                yield line.wording, *rule.judge(block.matches(line), line.constants)
+                yield line.wording, *rule.judge(block.matches(line), len(line.tokens), line.constants)
 
     lines, found = materialize_measured(lines, lines=F.count("*"), crowded=F.count_if(F.col("blocks") > 1))
     members = _with_text(lines, found["lines"], documents)
@@ -230,7 +239,7 @@ def _compare_across_blocks(lines: DataFrame, members: DataFrame, tree: TemplateT
         gathered = (row for batch in batches for row in batch.to_pylist())
         for (wording, n_tokens), group in groupby(gathered, itemgetter("wording", "n_tokens")):
             matches = (Match(int(row["positions"], 16), frozenset(row["rows"]), row["is_earlier"]) for row in group)
-            yield wording, *rule.judge(matches, tree.constants(n_tokens))
+            yield wording, *rule.judge(matches, n_tokens, tree.constants(n_tokens))
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     visitors = lines.withColumn("block", every_block).withColumn("is_visitor", F.lit(True))

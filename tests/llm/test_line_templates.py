@@ -32,6 +32,8 @@ def brute_force(texts: dict[int, str], keep_first: bool = False, min_documents:
     def is_dropped(key, tokens):
         leaf = leaves[len(tokens), tokens[:2]]
         near = [(other, line) for other, line in leaf if other != key and agree(tokens, line)]
+        if len(tokens) > 50 and any(other < key for other, _ in near):
+            return True
         return any(
             agree(tokens, *chosen.values()) and not (keep_first and key < min(chosen))
             for chosen in map(dict, itertools.combinations(near, min_documents - 1))
@@ -117,6 +119,14 @@ def test_leaves_cut_into_blocks_match_brute_force(spark, monkeypatch, keep_first
     assert rows(found, "doc_id", "text") == brute_force(texts, keep_first, min_documents)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_long_passage_in_two_documents_stays_only_in_the_first(spark, keep_first):
+    passage, short, notice, own = prose(1, 51), prose(2, 50), prose(3, 76), prose(4, 60)
+    first = "\n".join([passage, short, notice])
+    second = "\n".join([own, passage, short, varied(notice, {5: "ann", 70: "bob"}), own])
+    assert cleaned(spark, [first, second], keep_first=keep_first) == [first, "\n".join([own, short, own])]
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_documents):
     texts = {key: row["text"] for key, row in sample_documents.items()}
     found = sorted(documents_without_boilerplate(spark, sample_dir).collect())
