@@ -47,7 +47,8 @@ KINDS = (
     Kind("assign", SECRET, rf"{_SECRET_NAME}{_IS}({_VALUE}+)", min_length=6, strong=True),
     Kind("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", strong=True),
     Kind("hex", SECRET, r"([0-9a-f]{24,})", strong=True),
-    Kind("short", SECRET, rf"(?i:passw(?:or)?d|pwd){_IS}({_VALUE}{{1,5}})(?!{_VALUE})"),
+    # What "assign" leaves out: any value of the short name, and the short values of the full names.
+    Kind("short", SECRET, rf"(?:(?i:pwd){_IS}|(?i:passw(?:or)?d){_IS}(?!{_VALUE}{{6}}))({_VALUE}+)"),
     Kind("inline", SECRET, rf"://{_URL_PART}:({_URL_PART})(?=@)"),
     Kind("opaque", SECRET, rf"(?<!{_BASE64})(?={_BASE64}{{32}}){_MIXED}({_BASE64}++=*)", partners=(IDENTIFIER,)),
     Kind("user", IDENTIFIER, rf"(?:{_USER_NAME}{_IS}|://(?={_URL_PART}:{_URL_PART}@))([A-Za-z0-9_.@-]+)"),

@@ -73,6 +73,20 @@ def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
     assert findings(spark, list(cases)) == list(cases.values())
 
 
+def test_a_pwd_value_of_any_length_is_a_weak_secret(spark):
+    user, host = ("user", "ann"), ("endpoint", "db")
+    cases = {
+        "user=ann pwd=abc host=db": [user, ("short", "abc"), host],
+        "user=ann pwd=hunter2pass host=db": [user, ("short", "hunter2pass"), host],
+        f"user=ann PWD: '{'z' * 90}' host=db": [user, ("short", "z" * 90), host],
+        "pwd=hunter2pass": [],
+        "user=ann passwd=abcde host=db": [user, ("short", "abcde"), host],
+        "user=ann passwd=abcdef host=db": [user, ("assign", "abcdef"), host],
+        "user=ann password=hunter2pass host=db": [user, ("assign", "hunter2pass"), host],
+    }
+    assert findings(spark, list(cases)) == list(cases.values())
+
+
 def test_the_reach_is_exact_wherever_the_parts_lie(spark):
     cases = [(lead, gap) for lead in range(0, 45, 4) for gap in (20, 21)]
     texts = [" " * lead + "user=ann" + " " * (gap - len("pwd=")) + "pwd=abc" for lead, gap in cases]
