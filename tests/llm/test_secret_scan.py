@@ -19,7 +19,7 @@ STRONG = [
 
 def brute_force(text):
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,6 +57,16 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_documen
     assert_matches_brute_force(document_secrets(spark, sample_dir), texts)
 
 
+def test_an_assignment_is_summarised_from_its_name_on(spark):
+    key = "0123456789ab" * 2
+    scanned = scan_secrets(documents(spark, [(1, f'😀 token = "{key}" user=ann'), (2, f"{ACCESS} host=token:abcdef")]))
+    base = ["assign:2:35,hex:11:35", "access:0:20,assign:26:38"]
+    assert rows(summarise_findings(scanned), "doc_id", "base_sha256", "spans") == [
+        (1, hashlib.sha256(base[0].encode()).hexdigest(), f"{base[0]},user:42:45"),
+        (2, hashlib.sha256(base[1].encode()).hexdigest(), f"{base[1]},endpoint:26:31"),
+    ]
+
+
 def test_weak_parts_are_reported_only_with_a_complement_in_their_scope(spark):
     cases = {
         "user=ann host=db.example:5432": [],
