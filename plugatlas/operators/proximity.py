@@ -1,4 +1,8 @@
-"""An exact search within a radius that does not list the pairs of a crowd."""
+"""An exact search within a radius that does not list the pairs of a crowd.
+
+Probes and targets meet in the leaves of a ``CellTree``. Outside crowds a leaf is much wider than a search ball, so
+most probes are shuffled once, and the small cells in their reach are only unfolded after that shuffle.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -23,16 +27,19 @@ from plugatlas.sizing import broadcast_if_small, end_generated_code, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted
 
 # A cell with more targets than this is split.
-LEAF_POINTS = 256
+LEAF_POINTS = 4096
+
+# A leaf that gets more searches than this shares them among several tasks.
+SEARCHES_PER_SLICE = 50_000
 
-_PATCH_LEVEL = 1
+_PATCH_LEVEL = 3
 
 Totals = Mapping[str, Callable[[str], Column]]
 
 
 def _root_km(radius_km: float) -> float:
-    """A search ball fits two root cells per axis, and the diagonal of a patch fits the radius."""
-    return 2.01 * chord_km(radius_km)
+    """A root cell is 16 search balls wide, and the diagonal of a patch fits the radius."""
+    return 16 * 2.01 * chord_km(radius_km)
 
 
 def gather_points(sites: DataFrame, radius_km: float, same: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +49,14 @@ def gather_points(sites: DataFrame, radius_km: float, same: Sequence[str] = ())
     ``patch_id`` are the smallest site id of each; ``sites`` and ``patch_sites`` count their sites.
     """
     points = sites.groupBy(*POINT, *same).agg(F.min("site_id").alias("point_id"), F.count("*").alias("sites"))
-    placed = materialize(with_position(points).withColumns(cell_at(_root_km(radius_km), _PATCH_LEVEL)).drop(*AXES))
+    placed = with_position(materialize(points)).withColumns(cell_at(_root_km(radius_km), _PATCH_LEVEL)).drop(*AXES)
     patch = [*CELL_INDEX, *same]
-    patches = placed.groupBy(*patch).agg(F.min("point_id").alias("patch_id"), F.sum("sites").alias("patch_sites"))
-    return materialize(join_to_groups(placed, patches, patch, "patch_sites").drop(*CELL))
+    patches = placed.groupBy(*patch).agg(
+        F.min("point_id").alias("patch_id"), F.sum("sites").alias("patch_sites"), F.count("*").alias("points")
+    )
+    joined = join_to_groups(placed, patches.where("points > 1").drop("points"), patch, "patch_sites", "left")
+    or_alone = {"patch_id": F.coalesce("patch_id", "point_id"), "patch_sites": F.coalesce("patch_sites", "sites")}
+    return materialize(joined.withColumns(or_alone).drop(*CELL))
 
 
 def label_sites(sites: DataFrame, points: DataFrame, labels: DataFrame, same: Sequence[str] = ()) -> DataFrame:
@@ -77,62 +88,105 @@ def within_radius(
     given aggregate. Every target in reach is in exactly one row, so aggregating once more per probe gives
     exact totals, while only the targets near the rim of the circle were looked at one by one.
 
-    Without ``totals`` the search only has to show each patch in reach, and stops at its first sure hit in
-    one. The columns ``by`` must then be constant within a patch.
+    Without ``totals`` the search only has to show each patch in reach, and stops at its first sure hit in a
+    crowded one. The columns ``by`` must then be constant within a patch.
     """
-    reach, root_km = chord_km(radius_km), _root_km(radius_km)
-    tree = CellTree(with_position(targets), root_km, LEAF_POINTS, max_depth=10, stride=2, same=same)
-    searches = with_position(spread_by(probes, *POINT))
-    if tree.depth:
-        # Neighbours then search one after another, and find each other's targets in the processor's cache.
-        searches = searches.sortWithinPartitions(*cell_at(root_km, 1).values(), *same, *cell_at(root_km, 3).values())
-    searches = _descend(_in_root_cells(searches, reach, root_km), tree, reach, one_hit_per_patch=not totals)
-    return (
-        searches.join(_findings(tree, totals or {}, by), [*tree.key, "is_whole"])
-        .where(f"is_whole OR {_in_reach(line_sql('target_'), reach)}")
-        .select(*probes.columns, *by, *(totals or ()))
-    )
+    reach, root_km, totals = chord_km(radius_km), _root_km(radius_km), totals or {}
+    tree = CellTree(with_position(targets), root_km, LEAF_POINTS, max_depth=12, stride=2, same=same)
+    searches = _in_root_cells(with_position(probes), reach, root_km)
+    searches = _descend(searches, tree, reach, one_hit_per_patch=not totals)
+
+    # In a plain grid the level is a constant, and Spark cannot reuse a partitioning that has one among its keys.
+    key = tree.key if tree.depth else [*CELL_INDEX, *same]
+    members, leaf = tree.members(), [*key, "slice"]
+    at_leaves = searches.where("NOT is_whole").select(*probes.columns, *(name for name in CELL if name in key))
+    at_leaves, in_leaves = _share_out(at_leaves, members.where("is_leaf"), key)
+    met = with_position(at_leaves).join(_fold_leaves(in_leaves, leaf, root_km, totals, by).hint("merge"), leaf)
+    amounts = (F.nvl2("target", f"target.{name}", f"bunch.{name}").alias(name) for name in totals)
+    found = _unfold_in_reach(met, reach).select(*probes.columns, *(f"bunch.{name}" for name in by), *amounts)
+    if tree.depth < _PATCH_LEVEL:
+        return found
+    cells = members.where(F.col("level") >= _PATCH_LEVEL).groupBy(*tree.key, *by)
+    cells = materialize_counted(cells.agg(F.lit(True).alias("is_whole"), *_combined(totals)))
+    whole = searches.where("is_whole").join(broadcast_if_small(*cells), [*tree.key, "is_whole"])
+    return found.unionByName(whole.select(*found.columns))
 
 
 def _in_reach(squared_distance: str, reach: float) -> str:
     return f"({squared_distance} <= {reach * reach!r}D)"
 
 
+def _combined(totals: Totals) -> list[Column]:
+    return [combine(name).alias(name) for name, combine in totals.items()]
+
+
 def _in_root_cells(probes: DataFrame, reach: float, root_km: float) -> DataFrame:
-    """Each probe in the two by two by two root cells that hold its search ball."""
-    cells = {
-        index: F.floor((F.col(axis) - reach) / root_km) + F.getbit("corner", F.lit(bit))
-        for bit, (axis, index) in enumerate(zip(AXES, CELL_INDEX))
-    }
-    corners = probes.withColumn("corner", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    return corners.withColumns({**cells, "level": F.lit(0), "is_whole": F.lit(False)}).drop("corner")
+    """Each probe in the root cells that its search ball can touch, which are 1.2 on average."""
+    for axis, index in zip(AXES, CELL_INDEX):
+        ends = (F.floor((F.col(axis) + offset) / root_km) for offset in (-reach, reach))
+        probes = probes.withColumn(index, F.explode(F.sequence(*ends)))
+    return end_generated_code(probes.withColumns({"level": F.lit(0), "is_whole": F.lit(False)}))
 
 
 def _descend(searches: DataFrame, tree: CellTree, reach: float, one_hit_per_patch: bool) -> DataFrame:
-    """Follow searches into the parts that their ball touches, until a part ``is_whole`` inside it or is a leaf."""
+    """Follow searches into the parts that their ball touches, until a part ``is_whole`` inside it or is a leaf.
+
+    Only patches and smaller cells are taken whole. Larger ones hardly ever fit, and are not worth their totals.
+    """
     sure_hit = f"nullif(slice(filter(parts, box -> {_in_reach(reach_sql('box'), reach)}), 1, 1), array())"
+    is_whole = F.expr(f"is_whole OR (level >= {_PATCH_LEVEL} AND {_in_reach(reach_sql('part'), reach)}) IS TRUE")
     for level in range(tree.depth):
         chosen = f"coalesce({sure_hit}, parts)" if one_hit_per_patch and level >= _PATCH_LEVEL else "parts"
         searches = end_generated_code(
             tree.descend(searches, level, f"if(is_whole, NULL, {chosen})")
             .where(f"part IS NULL OR {_in_reach(gap_sql('part'), reach)}")
-            .withColumn("is_whole", F.expr(f"is_whole OR {_in_reach(reach_sql('part'), reach)} IS TRUE"))
+            .withColumn("is_whole", is_whole)
             .drop("part")
         )
     return searches
 
 
-def _findings(tree: CellTree, totals: Totals, by: Sequence[str]) -> DataFrame:
-    """What a search can end on: the single targets of a leaf, or the totals of a whole cell.
+def _share_out(searches: DataFrame, targets: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides by leaf and ``slice``. The targets of a busy leaf go to every slice of its searches."""
+    sizes = searches.groupBy(*key).agg(F.ceil(F.count("*") / SEARCHES_PER_SLICE).alias("slices"))
+    busy = broadcast_if_small(*materialize_counted(sizes.where("slices > 1")))
+    slices = F.coalesce("slices", F.lit(1))
+
+    def sliced(rows: DataFrame, slice_no: Column) -> DataFrame:
+        return spread_by(rows.join(busy, key, "left").withColumn("slice", slice_no).drop("slices"), *key, "slice")
 
-    The searches outnumber these many times, and no cell has many of them, so they are the side to hash.
+    own, every = F.pmod(F.xxhash64(*searches.columns), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    return sliced(searches, own), sliced(targets, every)
+
+
+def _fold_leaves(targets: DataFrame, leaf: list[str], root_km: float, totals: Totals, by: Sequence[str]) -> DataFrame:
+    """One row per leaf, with its ``parts``, their ``bunches`` and the ``targets`` of these.
+
+    A bunch is what agrees in ``by`` within a patch, or within a part that is smaller than that. Parts and bunches
+    have a bounding box, and a bunch also its totals. Targets that are partitioned by leaf are not shuffled again.
+    Two cells with one hash would only get a wider box, which changes no result.
     """
-    members, position = tree.members(), (F.col(axis).alias(f"target_{axis}") for axis in AXES)
-    findings = members.where("is_leaf").select(*tree.key, *by, *totals, *position, F.lit(False).alias("is_whole"))
-    if tree.depth:
-        combined = (combine(name).alias(name) for name, combine in totals.items())
-        cells = members.where(F.col("level") > 0).groupBy(*tree.key, *by).agg(F.lit(True).alias("is_whole"), *combined)
-        # Sorted, a leaf's targets lie side by side in the hash table, where they are read over and over.
-        findings = spread_by(findings.unionByName(cells, allowMissingColumns=True), *tree.key)
-        findings = findings.sortWithinPartitions(*tree.key)
-    return broadcast_if_small(*materialize_counted(findings), otherwise="shuffle_hash")
+    bounds = {f"{axis}_{end}": bound for axis in AXES for end, bound in (("min", F.min), ("max", F.max))}
+    levels = {"part_cell": "(level + 1)", "bunch_cell": f"greatest(level + 1, {_PATCH_LEVEL})"}
+    return (
+        targets.withColumns({name: F.xxhash64(*cell_at(root_km, level).values()) for name, level in levels.items()})
+        .withColumns({f"{axis}_{end}": F.col(axis) for axis in AXES for end in ("min", "max")})
+        .groupBy("bunch_cell", "part_cell", *leaf, *by)
+        .agg(*_combined({**bounds, **totals}), F.collect_list(F.struct(*AXES, *totals)).alias("targets"))
+        .groupBy("part_cell", *leaf)
+        .agg(*_combined(bounds), F.collect_list(F.struct(*bounds, *by, *totals, "targets")).alias("bunches"))
+        .groupBy(*leaf)
+        .agg(F.collect_list(F.struct(*bounds, "bunches")).alias("parts"))
+    )
+
+
+def _unfold_in_reach(met: DataFrame, reach: float) -> DataFrame:
+    """Each search beside every ``bunch`` and ``target`` in its reach. The target is null if all of its bunch is."""
+    return (
+        met.withColumn("part", F.explode_outer("parts"))
+        .where(_in_reach(gap_sql("part"), reach))
+        .withColumn("bunch", F.explode_outer("part.bunches"))
+        .where(_in_reach(gap_sql("bunch"), reach))
+        .withColumn("target", F.expr(f"explode_outer(if({_in_reach(reach_sql('bunch'), reach)}, NULL, bunch.targets))"))
+        .where(f"target IS NULL OR {_in_reach(line_sql('target.'), reach)}")
+    )

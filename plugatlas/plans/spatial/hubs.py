@@ -23,11 +23,14 @@ def find_hubs(records: DataFrame, radius_km: float = 0.25, min_neighbours: int =
     core, node = points.where("is_core"), ["node", "is_core"]
     core_nodes = core.select(*POINT, F.col("node").alias("other"))
     reached = within_radius(points.select(*POINT, *node), core_nodes, radius_km, by=["other"])
-    links = materialize(reached.drop(*POINT).distinct())
+    # Two core patches find each other, and one of the two links is enough.
+    links = materialize(reached.where("NOT is_core OR node < other").drop(*POINT).distinct())
 
     first_sites = core.groupBy("node").agg(F.min("point_id").alias("label"))
     hubs = connected_components(first_sites, links.where("is_core"))
-    chosen = links.join(hubs.toDF("other", "label"), "other").groupBy(*node).agg(F.min("label").alias("label"))
+    offered = links.where("NOT is_core").join(hubs.toDF("other", "label"), "other")
+    borders = offered.groupBy(*node).agg(F.min("label").alias("label"))
+    chosen = borders.unionByName(hubs.withColumn("is_core", F.lit(True)))
     role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("outside")
     return label_sites(sites, points, chosen).select(
         "site_id", role.alias("role"), F.col("label").alias("hub_id"), F.col("label_sites").alias("hub_sites")

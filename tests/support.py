@@ -61,6 +61,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Collect a small result, and count the rows that all shuffles of its plan wrote."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(no)) for no in range(children.size()))
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        frame.collect()
+        return written(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """The physical plans of everything that is checkpointed, written or collected within a block."""

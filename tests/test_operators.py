@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -19,7 +20,7 @@ from plugatlas.operators.proximity import gather_points, within_radius
 from plugatlas.operators.set_similarity import key_matches, similar_sets
 from plugatlas.sources.datasets import ZONES
 from tests.made_up import box, frame, zone
-from tests.support import physical_plan, rows, settings
+from tests.support import physical_plan, rows, settings, shuffled_rows
 
 SITE = "site_id bigint, latitude double, longitude double"
 
@@ -75,6 +76,27 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     assert counted == size**2 and listed <= 8 * size
 
 
+def test_a_search_too_large_to_broadcast_shuffles_each_side_about_once(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    size = 10_000
+    sites = spark.range(size).selectExpr("id", "40 + id % 100 * 4e-3D AS latitude", "id DIV 100 * 4e-3D AS longitude")
+    found = within_radius(sites, sites.withColumn("sites", F.lit(1)), 0.25, {"sites": F.sum})
+    assert size <= shuffled_rows(found) <= 2.5 * size
+    assert rows(found, "id", "sites") == [(no, 1) for no in range(size)]
+
+
+def test_a_busy_leaf_that_tasks_share_counts_each_target_once(spark, crowd, monkeypatch):
+    monkeypatch.setattr(proximity, "SEARCHES_PER_SLICE", 20)
+    sites = spark.createDataFrame(crowd, SITE).withColumn("side", F.col("site_id") % 2)
+    targets = sites.withColumn("kind", F.col("site_id") % 3).withColumnRenamed("site_id", "weight")
+    found = within_radius(sites, targets, 1.0, {"weight": F.sum}, by=["kind"], same=["side"])
+    expected = Counter()
+    for a, b in itertools.product(crowd, repeat=2):
+        if a[0] % 2 == b[0] % 2 and haversine(a, b) <= 1.0:
+            expected[a[0], b[0] % 3] += b[0]
+    assert rows(found.groupBy("site_id", "kind").sum("weight")) == sorted((*key, n) for key, n in expected.items())
+
+
 def test_the_nearest_other_target_is_exact(spark, crowd, join_strategy, monkeypatch):
     monkeypatch.setattr(nearest, "LEAF_POINTS", 4)
     sites = crowd + [(1000 + no, *crowd[no % 3][1:]) for no in range(30)]
