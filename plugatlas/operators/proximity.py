@@ -63,14 +63,17 @@ def label_sites(sites: DataFrame, points: DataFrame, labels: DataFrame, same: Se
     """Give each site the ``label`` of its gathered point, if any, and the number of ``label_sites`` that share it.
 
     The other columns of ``labels`` are columns of ``points``, and name the node of points that has the label.
-    A label, a node and a point may each hold a large share of all sites.
+    Every site gets these columns too. A label, a node and a point may each hold a large share of all sites.
     """
     node = labels.drop("label").columns
     nodes = materialize(points.groupBy(*node).agg(F.sum("sites").alias("node_sites")).join(labels, node))
     sizes = nodes.groupBy("label").agg(F.sum("node_sites").alias("label_sites"))
     nodes = join_to_groups(nodes, sizes, ["label"], "label_sites")
-    points = join_to_groups(points, nodes, node, "node_sites")
-    return join_to_groups(sites, points, [*POINT, *same], "sites", "left")
+    # A point of one site is named after it, so only shared points have to find their sites by position.
+    position = [*POINT, *same]
+    alone = points.where("sites = 1").select(F.col("point_id").alias("site_id"), *node)
+    shared = join_to_groups(sites, points.where("sites > 1").select(*position, "sites", *node), position, "sites")
+    return join_to_groups(alone.unionByName(shared.select(*alone.columns)), nodes, node, "node_sites", "left")
 
 
 def within_radius(

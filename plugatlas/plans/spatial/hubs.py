@@ -31,7 +31,7 @@ def find_hubs(records: DataFrame, radius_km: float = 0.25, min_neighbours: int =
     offered = links.where("NOT is_core").join(hubs.toDF("other", "label"), "other")
     borders = offered.groupBy(*node).agg(F.min("label").alias("label"))
     chosen = borders.unionByName(hubs.withColumn("is_core", F.lit(True)))
-    role = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("outside")
+    role = F.when(F.col("label").isNull(), "outside").when(F.col("is_core"), "core").otherwise("border")
     return label_sites(sites, points, chosen).select(
         "site_id", role.alias("role"), F.col("label").alias("hub_id"), F.col("label_sites").alias("hub_sites")
     )

@@ -16,7 +16,7 @@ from plugatlas.operators.components import connected_components
 from plugatlas.operators.nearest import nearest_other
 from plugatlas.operators.ordering import number_rows, with_previous
 from plugatlas.operators.polygons import ZoneIndex
-from plugatlas.operators.proximity import gather_points, within_radius
+from plugatlas.operators.proximity import gather_points, label_sites, within_radius
 from plugatlas.operators.set_similarity import key_matches, similar_sets
 from plugatlas.sources.datasets import ZONES
 from tests.made_up import box, frame, zone
@@ -97,6 +97,18 @@ def test_a_busy_leaf_that_tasks_share_counts_each_target_once(spark, crowd, monk
     assert rows(found.groupBy("site_id", "kind").sum("weight")) == sorted((*key, n) for key, n in expected.items())
 
 
+def test_sites_alone_at_their_point_are_labelled_without_a_shuffle_by_position(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10_000)
+    size = 2_010
+    sites = spark.range(size).selectExpr("id AS site_id", "40 + id % 2000 * 1e-6D AS latitude", "id % 2D AS longitude")
+    points = gather_points(sites, 0.25)
+    labels = points.where("longitude = 0").select("patch_id", F.lit(7).alias("label")).distinct()
+    labelled = label_sites(sites, points, labels)
+    assert shuffled_rows(labelled) == 0
+    expected = [(no, None, None) if no % 2 else (no, 7, size // 2) for no in range(size)]
+    assert rows(labelled, "site_id", "label", "label_sites") == expected
+
+
 def test_the_nearest_other_target_is_exact(spark, crowd, join_strategy, monkeypatch):
     monkeypatch.setattr(nearest, "LEAF_POINTS", 4)
     sites = crowd + [(1000 + no, *crowd[no % 3][1:]) for no in range(30)]
