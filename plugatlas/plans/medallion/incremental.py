@@ -6,16 +6,18 @@ added it, so consumers can tell what is new, and a load writes only the rows tha
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugatlas.functions.times import from_micros, instant_literal, to_micros
 from plugatlas.jobs import job
+from plugatlas.operators.polygons import ZoneIndex
 from plugatlas.operators.records import multiply_rows
 from plugatlas.operators.summaries import small_table, union_all
 from plugatlas.plans.medallion.bronze import with_lineage
-from plugatlas.plans.medallion.silver import SILVER_STAGES
+from plugatlas.plans.medallion.silver import BRONZE_COLUMNS, SILVER_STAGES
 from plugatlas.sources.datasets import HISTORY, ZONES
 from plugatlas.storage.scratch import materialize, materialize_measured, temporary_checkpoints
 from plugatlas.storage.tables import Table
@@ -40,6 +42,11 @@ class IncrementalSilver:
     def __init__(self, warehouse: Warehouse, zones: DataFrame):
         self._warehouse, self._zones = warehouse, zones
 
+    @cached_property
+    def _zone_index(self) -> ZoneIndex:
+        """Shared by all loads, so it must be built outside the temporary checkpoints of any one."""
+        return ZoneIndex(self._zones)
+
     def load(self, records: DataFrame, snapshot_at: datetime) -> None:
         """Bring the tables to one further snapshot. Loading the latest again changes nothing; an older is refused."""
         log, micros = self._warehouse.table(LOADS), to_micros(snapshot_at)
@@ -48,8 +55,9 @@ class IncrementalSilver:
             raise ValueError(f"The snapshot of {snapshot_at} is older than the tables")
         if log.labels().get("snapshot") == micros:
             return
-        bronze, upstream = with_lineage(records, F.lit(None).cast("string"), snapshot_at), self._zones
+        bronze, upstream = with_lineage(records, F.lit(None).cast("string"), snapshot_at), self._zone_index
         with temporary_checkpoints(), ThreadPoolExecutor() as threads:
+            bronze = materialize(bronze.select(*BRONZE_COLUMNS))
             merges = []
             for name, build in SILVER_STAGES.items():
                 upstream = materialize(build(bronze, upstream))

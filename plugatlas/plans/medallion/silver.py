@@ -34,11 +34,23 @@ EVSE = "charger_evse"
 CONNECTOR = "charger_connector"
 INVENTORY = "connector_inventory"
 
+# The columns of bronze that the three tables are built from.
+BRONZE_COLUMNS = (
+    "id",
+    "uuid",
+    "created_timestamp",
+    "dateplanned",
+    "addressinfo",
+    "operatorinfo",
+    "connections",
+    "ingest_timestamp",
+)
+
 _AUDIT_TIMES = ("created", "modified", "processed")
 
 
-def build_locations(bronze: DataFrame, zones: DataFrame | None, source: str = BRONZE) -> DataFrame:
-    """One flat row per bronze record. Without ``zones`` the time zone is left null.
+def build_locations(bronze: DataFrame, zones: DataFrame | ZoneIndex | None, source: str = BRONZE) -> DataFrame:
+    """One flat row per bronze record. Without ``zones``, as polygons or as their index, the time zone is left null.
 
     The registry has no opening date, status or edit time. Its planned date stands for the first, every site
     counts as active, and the ingest time stands for the last.
@@ -47,7 +59,8 @@ def build_locations(bronze: DataFrame, zones: DataFrame | None, source: str = BR
     if zones is None:
         zoned = bronze.withColumn("timezone", _not_supplied("timezone"))
     else:
-        zoned = ZoneIndex(zones).locate(spread(bronze), place["latitude"], place["longitude"])
+        index = zones if isinstance(zones, ZoneIndex) else ZoneIndex(zones)
+        zoned = index.locate(spread(bronze), place["latitude"], place["longitude"])
     return zoned.select(
         narrow_int(F.col("id")).alias("location_id"),
         F.col("uuid").alias("operator_location_id"),

@@ -85,10 +85,8 @@ class Table:
         base = self._scan(version.base, version)
         if not version.batches:
             return base
-        changes = self._changes(version, version.batches)
-        changed_keys = broadcast_if_small(changes.select(*version.keys), version.merged_rows)
-        unchanged = base.join(changed_keys, list(version.keys), "left_anti").select(*base.columns)
-        return unchanged.unionByName(_live(changes))
+        unchanged = self._unchanged(base, version) if version.base_rows else base
+        return unchanged.unionByName(_live(self._changes(version, version.batches)))
 
     def data_path(self, number: int | None = None) -> str:
         """The plain folder of a version, for readers that do not use this class."""
@@ -171,6 +169,12 @@ class Table:
         schema = T.StructType([*_schema(version), *more])
         return self.spark.read.format(version.format).schema(schema).load(self._find(folder))
 
+    def _unchanged(self, base: DataFrame, version: Version) -> DataFrame:
+        """The base rows whose key is in no batch. For that, it does not matter which batch has a key last."""
+        keys = union_all(self._scan(folder, version).select(*version.keys) for folder, _ in version.batches)
+        changed_keys = broadcast_if_small(keys, version.merged_rows)
+        return base.join(changed_keys, list(version.keys), "left_anti").select(*base.columns)
+
     def _changes(self, version: Version, batches: Sequence[tuple[str, int]]) -> DataFrame:
         """For each key in some batches, its marked rows in the last batch that has it."""
         scans = [self._scan(folder, version, T.StructField(_REMOVED, T.BooleanType())) for folder, _ in batches]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plugatlas.cross_checks import cross_check_sql
 from plugatlas.plans.medallion.incremental import IncrementalSilver, warehouse_incremental_refresh
 from plugatlas.plans.medallion.silver import CONNECTOR, EVSE, LOCATION
-from plugatlas.sources.datasets import SNAPSHOT, ZONES
+from plugatlas.sources.datasets import HISTORY, SNAPSHOT, ZONES
 from plugatlas.storage.tables import Table
-from tests.made_up import connection, frame, month, site
-from tests.support import rows, run_sql
+from tests.made_up import add_file, box, connection, frame, month, site, zone
+from tests.support import recorded_plans, rows, run_sql, settings
 
 
 def test_the_archive_gives_the_counts_of_comparing_full_rebuilds(spark, awkward_dir):
@@ -56,3 +56,17 @@ def test_the_newest_copies_go_first_and_a_load_can_be_repeated(spark, warehouse,
     assert rows(silver.read(CONNECTOR).select("connector_id", F.month("modified"))) == [(51, 1), (52, 3)]
     last = [(CONNECTOR, 2, 1, 0, 1), (EVSE, 1, 0, 0, 0), (LOCATION, 3, 0, 1, 0)]
     assert [row[1:] for row in rows(silver.loads())[6:]] == last
+
+
+def test_each_load_scans_its_records_once_and_all_loads_share_the_zones(spark, warehouse, tmp_path):
+    odd = [*2 * [site(1, connection(None), at=(1, 1))], site(2**31, connection(7, 2)), {"id": 3}]
+    add_file(tmp_path, HISTORY, [{**record, "snapshot_at": month(2)} for record in odd])
+    add_file(tmp_path, ZONES, [zone("Etc/UTC", box(0, 0, 2, 2))])
+    history, silver = HISTORY.read(spark, tmp_path), IncrementalSilver(warehouse, ZONES.read(spark, tmp_path))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded_plans() as plans:
+        for taken_at in (month(1), month(2)):
+            silver.load(history.where(F.col("snapshot_at") == taken_at), taken_at)
+    assert ["".join(plans).count(f"{dataset.name}.parquet") for dataset in (HISTORY, ZONES)] == [2, 1]
+    assert rows(silver.read(LOCATION), "location_id", "timezone") == [(None, None), *2 * [(1, "Etc/UTC")], (3, None)]
+    assert rows(silver.read(EVSE), "evse_id", "location_id") == [*4 * [(None, 1)], (7, None)]
+    assert rows(silver.read(CONNECTOR), "connector_id") == [(None,), (None,), (71,), (72,)]

@@ -9,7 +9,7 @@ from plugatlas.storage import tables
 from plugatlas.storage.scratch import materialize, scratch_folder, shared_folder, temporary_checkpoints
 from plugatlas.storage.tables import Table
 from plugatlas.storage.warehouse import Warehouse
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, recorded_plans, rows
 
 
 def pairs(spark, *values):
@@ -105,6 +105,20 @@ def test_a_merge_writes_only_its_own_rows_and_batches_stay_few(spark, tmp_path,
     assert rows(table.read().where("key < 4")) == [(0, "large"), (1, "y"), (3, "large")]
 
 
+@pytest.mark.parametrize("base", [[], [(None, "kept"), ("a", "old"), ("d", None), ("d", None)]])
+def test_a_read_ranks_the_batches_once_and_needs_their_keys_only_for_a_filled_base(spark, tmp_path, base):
+    table, columns = Table(spark, tmp_path / "texts"), "key string, value string"
+    table.replace(spark.createDataFrame(base, columns))
+    for batch in ([("a", "x"), ("b", "x"), ("c", "x")], [], [("a", None), ("a", None), ("b", "")]):
+        table.merge(spark.createDataFrame(batch, columns), ["key"], removed=F.col("value").eqNullSafe(""))
+    with recorded_plans() as plans:
+        found = rows(table.read())
+    assert found == [*base[:1], ("a", None), ("a", None), ("c", "x"), *base[2:]]
+    assert "".join(plans).count("Window [") == 1
+    if not base:
+        assert "".join(plans).count("FileScan") == 1 + len(table.version().batches)
+
+
 def test_a_lookup_of_few_sites_reaches_the_scan(spark, tmp_path):
     table = Table(spark, tmp_path / "sites")
     table.replace(spark.range(1000).toDF("site_id"))
