Shuffle site positions less often in nearest_fast_site

Symptom: The search shuffled 73 MB for 0.05 GB of sites and broadcast an answer for nearly every site.
Evidence: All positions went through six shuffles of about 11 MB. Two only marked the first target at each point, and one put positions back on the answers so that these could be joined to all sites again.
Fix: A site alone at its point keeps its own answer; only shared points look up their first target and are joined back by position. When the targets are too many to broadcast, their join no longer carries x, y and z beside latitude and longitude.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 835 s, shuffle 2.22 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 650 -> 650 MB; at 6 GB of input CPU 3913 -> 3374 s, shuffle 14.05 -> 8.32 GB, spill 5.55 -> 5.64 GB, read 1.03 -> 1.03 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 2451 -> 2417 MB; with hot keys, at 1 GB of input CPU 1043 -> 776 s, shuffle 2.22 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 650 -> 650 MB.

@@ -1,13 +1,13 @@
 """An exact nearest-neighbour join without a limit on distance, by branch and bound on a cell tree."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugatlas.functions.sphere import distance_km
+from plugatlas.functions.sphere import EARTH_RADIUS_KM, KM_PER_DEGREE, distance_km
 from plugatlas.operators.cell_tree import AXES, CELL, CellTree, cell_at, gap_sql, line_sql, reach_sql, with_position
 from plugatlas.operators.records import POINT
 from plugatlas.operators.skew import join_to_groups
-from plugatlas.sizing import broadcast_if_small, spread_by
+from plugatlas.sizing import broadcast_if_small, is_small, spread_by
 from plugatlas.storage.scratch import materialize, materialize_counted
 
 # A cell with more targets than this is split.
@@ -19,7 +19,8 @@ _GLOBE_DEPTH = 16
 
 # Distances tie if they agree to the millimetre, so a search keeps what is up to two farther than its best.
 _MILLIMETRES_PER_KM = 1e6
-_LIMIT_SQL = "(bound_km + 2e-6) * (bound_km + 2e-6)"
+_SLACK_KM = 2e-6
+_LIMIT_SQL = f"(bound_km + {_SLACK_KM}) * (bound_km + {_SLACK_KM})"
 
 
 def nearest_other(sites: DataFrame, targets: DataFrame) -> DataFrame:
@@ -29,37 +30,57 @@ def nearest_other(sites: DataFrame, targets: DataFrame) -> DataFrame:
     eligible = targets.select("site_id", *POINT, rank.alias("rank")).where(F.col("rank") <= 2)
     eligible, count = materialize_counted(with_position(eligible))
 
-    # All sites at one point have the same answer, except for the first target there. One of them asks for all.
-    firsts = eligible.where(F.col("rank") == 1).select("site_id", F.lit(True).alias("is_first"))
-    marked = sites.select("site_id", *POINT).join(firsts, "site_id", "left").fillna({"is_first": False})
-    alike = [*POINT, "is_first"]
-    askers = materialize(marked.groupBy(*alike).agg(F.min("site_id").alias("site_id"), F.count("*").alias("sites")))
-    answers = askers.join(_search(askers, eligible, count), "site_id").drop("site_id")
-    return join_to_groups(marked, answers, alike, "sites").select("site_id", "nearest_site_id", "distance_km")
+    # Each point is searched from once. Where sites share it, its first target asks for all, if it has one.
+    sites = sites.select("site_id", *POINT).where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    points = sites.groupBy(*POINT).agg(F.min("site_id").alias("site_id"), F.count("*").alias("sites"))
+    points, is_lone = materialize(points.where("site_id IS NOT NULL")), F.col("sites") == 1
+    firsts = eligible.where(F.col("rank") == 1).select(*POINT, F.col("site_id").alias("first_id"))
+    shared = points.where(~is_lone).join(firsts, POINT, "left").withColumn("site_id", F.coalesce("first_id", "site_id"))
+    lone, shared = points.where(is_lone), materialize(shared)
+    found = _search(shared.unionByName(lone, allowMissingColumns=True), eligible, count)
+
+    # A lone site has asked for itself, so its answer needs no position to find its way back.
+    askers = shared.unionByName(lone.drop(*POINT), allowMissingColumns=True)
+    answers = materialize(askers.join(found, "site_id", "left"))
+    chosen = answers.where(is_lone).select("site_id", "best").unionByName(_hand_out(answers.where(~is_lone), sites))
+    return chosen.select("site_id", "best.nearest_site_id", "best.distance_km")
+
+
+def _hand_out(answers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Give a point's answer to all its sites. The first target there has ruled itself out, but not for the others."""
+    may_take_first = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("site_id"))
+    best = F.least("best", F.when(may_take_first, _choice(F.col("first_id"), F.lit(0.0))))
+    return join_to_groups(sites, answers.drop("site_id"), POINT, "sites").select("site_id", best.alias("best"))
+
+
+def _choice(target_id: Column, distance: Column) -> Column:
+    """A target as an answer. The least of these is the best."""
+    millimetres = F.floor(distance * _MILLIMETRES_PER_KM + 0.5).alias("millimetres")
+    return F.struct(millimetres, target_id.alias("nearest_site_id"), distance.alias("distance_km"))
 
 
 def _search(sites: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
+    """The ``best`` choice of each site that has any."""
     tree = CellTree(eligible, _GLOBE_KM, LEAF_POINTS, _GLOBE_DEPTH, stride=8)
     described = (F.col(name).alias(f"target_{name}") for name in ("site_id", *POINT, *AXES))
-    leaves = broadcast_if_small(tree.members().where("is_leaf").select(*CELL, *described), count, "shuffle_hash")
-
-    is_candidate = F.expr(f"target_site_id != site_id AND {line_sql('target_')} <= {_LIMIT_SQL}")
-    in_cell = [F.col(f"search.{name}") == F.col(f"leaf.{name}") for name in CELL]
+    leaves = tree.members().where("is_leaf").select(*CELL, *described)
+    met = _promising_leaves(sites, tree).withColumn("limit_km", _surface_limit_km())
+    met = met.join(broadcast_if_small(leaves, count, "shuffle_hash"), CELL).where("target_site_id != site_id")
     distance = distance_km(*map(F.col, (*POINT, "target_latitude", "target_longitude")))
-    choice = F.struct(
-        F.floor(F.col("distance_km") * _MILLIMETRES_PER_KM + 0.5),
-        F.col("target_site_id").alias("nearest_site_id"),
-        "distance_km",
-    )
-    return (
-        _promising_leaves(sites, tree)
-        .alias("search")
-        .join(leaves.alias("leaf"), [*in_cell, is_candidate], "left")
-        .withColumn("distance_km", distance)
-        .groupBy("site_id")
-        .agg(F.min(F.when(F.col("target_site_id").isNotNull(), choice)).alias("best"))
-        .select("site_id", "best.nearest_site_id", "best.distance_km")
-    )
+
+    # Positions in space make for the quicker test, but they are not worth taking through a shuffle.
+    if is_small(leaves, count):
+        candidates = met.where(f"{line_sql('target_')} <= {_LIMIT_SQL}")
+    else:
+        north_km = F.abs(F.col("target_latitude") - F.col("latitude")) * KM_PER_DEGREE
+        candidates = met.where((north_km <= F.col("limit_km")) & (distance <= F.col("limit_km")))
+    return candidates.groupBy("site_id").agg(F.min(_choice(F.col("target_site_id"), distance)).alias("best"))
+
+
+def _surface_limit_km() -> Column:
+    """How far a search reaches along the surface. Its ``bound_km`` is a straight line."""
+    diameter = 2 * EARTH_RADIUS_KM
+    return diameter * F.asin(F.least((F.col("bound_km") + _SLACK_KM) / diameter, F.lit(1.0))) + _SLACK_KM
 
 
 def _promising_leaves(sites: DataFrame, tree: CellTree) -> DataFrame:

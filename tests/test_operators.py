@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -20,7 +21,7 @@ from plugatlas.operators.proximity import gather_points, label_sites, within_rad
 from plugatlas.operators.set_similarity import key_matches, similar_sets
 from plugatlas.sources.datasets import ZONES
 from tests.made_up import box, frame, zone
-from tests.support import physical_plan, rows, settings, shuffled_rows
+from tests.support import physical_plan, recorded_plans, rows, settings, shuffled_rows
 
 SITE = "site_id bigint, latitude double, longitude double"
 
@@ -125,6 +126,35 @@ def test_the_only_target_has_no_nearest_and_is_found_from_the_far_side(spark):
     assert found == [(1, None, None), (2, 1, pytest.approx(6371 * math.pi))]
 
 
+def test_the_nearest_target_of_one_pole_can_be_on_the_other(spark):
+    poles = spark.createDataFrame([(1, 90.0, 20.0), (2, -90.0, 0.0)], SITE)
+    assert rows(nearest_other(poles, poles), "site_id", "nearest_site_id") == [(1, 2), (2, 1)]
+
+
+def test_shared_points_repeats_and_missing_values_get_their_nearest_target(spark, join_strategy):
+    targets = [(5, 10.0, 20.0), (6, 10.0, 20.0), (12, 30.0, 40.0), (10, 30.0, 40 + 1e-9), (20, 50.0, 60.0)]
+    sites = [*targets[:4], (5, 10.0, 20.0), (4, 10.0, 20.0), (11, 30.0, 40.0), (21, 50.0, 60.0), (22, 50.0, 60.0)]
+    sites += [(30, 0.0, 20.0), (31, -0.0, 20.0), (40, None, 20.0), (None, 1.0, 1.0), (50, 9.0, 20.0), (50, 8.0, 20.0)]
+    sites, targets = spark.createDataFrame(sites, SITE), spark.createDataFrame(targets, SITE)
+    found = nearest_other(sites, targets).withColumn("distance_km", F.round("distance_km"))
+    at_hand = [(4, 5), (5, 6), (5, 6), (6, 5), (10, 12), (11, 10), (12, 10), (21, 20), (22, 20)]
+    expected = [*((*pair, 0) for pair in at_hand), (30, 5, 1112), (31, 5, 1112), *2 * [(50, 5, 111)]]
+    assert rows(found) == expected
+    assert rows(nearest_other(sites, targets.limit(0))) == [(no, None, None) for no, *_ in expected]
+    assert rows(nearest_other(sites.limit(0), targets)) == []
+
+
+def test_the_nearest_search_ships_narrow_rows_and_lone_sites_keep_their_own_answer(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 2_000)
+    sites = spark.range(505).selectExpr("id AS site_id", "id % 500 * 0.1D AS latitude", "id % 500 * 1e-9D AS longitude")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), recorded_plans() as plans:
+        found = nearest_other(sites, sites.where("site_id % 11 = 0"))
+        assert shuffled_rows(found) == 0
+    assert not re.search(r"target_[xyz]#", "".join(plans))
+    expected = [(no, round(no % 500 / 11) * 11) for no in range(505) if no % 11]
+    assert rows(found.where("site_id % 11 > 0"), "site_id", "nearest_site_id") == expected
+
+
 def test_components_of_a_long_chain_a_star_and_single_nodes(spark, join_strategy):
     chain, star = [(no, no + 1) for no in range(2000)], [(2500, no) for no in range(2001, 3000)]
     links = spark.createDataFrame([*chain, *star, (7, 6), (3001, 3001)], "node bigint, other bigint")
