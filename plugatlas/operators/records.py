Stop shuffling every finished row of charger_master_info

Symptom: The view wrote and read 430 MB of shuffle for 0.05 GB of sites.
Evidence: 272 MB of that was one round-robin shuffle of all 1.84 million joined, full-width rows, whose only purpose is to spread the copies of heavily repeated ids over many tasks.
Fix: multiply_rows can now repeat rows where they are. The view does so for rows with up to 1,000 copies and deals out only the others; finding these runs the narrow joins a second time. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 653 s, shuffle 4.33 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2714 -> 2521 s, shuffle 26.20 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 865 -> 583 s, shuffle 4.33 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -126,8 +126,15 @@ def repeat_rows(rows: DataFrame, times: Column, number: str, across_tasks: bool
     return blocks.withColumn(number, F.explode(F.sequence("_first", last))).drop("_first")
 
 
-def multiply_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times, built by as many tasks as the count calls for."""
+def multiply_rows(rows: DataFrame, times: Column, in_place: int = 0) -> DataFrame:
+    """Each row ``times`` times, built by as many tasks as the count calls for.
+
+    A row with up to ``in_place`` repeats is not shuffled for that. Parting such rows from the others takes a second
+    pass over ``rows``, which pays if they are wide and their count is known before they become so.
+    """
+    if in_place:
+        few = repeat_rows(rows.where(times <= in_place), times, "_copy_no").drop("_copy_no")
+        return few.unionByName(multiply_rows(rows.where(times > in_place), times))
     return repeat_rows(rows, times, "_copy_no", across_tasks=True).drop("_copy_no")
 
 

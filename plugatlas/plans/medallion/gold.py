@@ -21,6 +21,9 @@ from plugatlas.sources.datasets import ZONES
 from plugatlas.storage.scratch import materialize
 from plugatlas.storage.warehouse import Warehouse
 
+# So many copies of a master row are built by the task that joined it. Only rows with more are worth a shuffle.
+_COPIES_IN_PLACE = 1_000
+
 _MASTER_COLUMNS = """
     location_id, operator_location_id, location_type, location_sub_type, name AS location_name,
     country_code, city, county, postal_code, latitude, longitude, status, operator, owning_company,
@@ -133,7 +136,7 @@ def charger_master_info(spark: SparkSession, data_dir: str) -> DataFrame:
         EVSE: counted.count_evses(connections),
         CONNECTOR: counted.count_each_connector(connections),
     }
-    rows = multiply_rows(_over(spark, _COUNTED_MASTER_INFO, silver), F.col("copies"))
+    rows = multiply_rows(_over(spark, _COUNTED_MASTER_INFO, silver), F.col("copies"), in_place=_COPIES_IN_PLACE)
     return _published("charger_master_info", rows.drop("copies"))
 
 

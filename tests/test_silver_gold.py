@@ -15,7 +15,7 @@ from plugatlas.plans.quality.keys import count_steps
 from plugatlas.plans.quality.sites import ACCEPTED_SITES, SITE_QUARANTINE, quarantine_sites
 from plugatlas.sources.datasets import SNAPSHOT, ZONES
 from tests.made_up import NEW_YEAR, add_file, box, connection, frame, site, zone
-from tests.support import physical_plan, recorded_plans, rows, settings
+from tests.support import assert_matches_sql, physical_plan, recorded_plans, rows, settings, shuffled_rows
 
 SITES = [
     site(
@@ -172,6 +172,32 @@ def test_the_connectors_of_a_hot_id_are_built_by_many_tasks(spark):
     assert sum(sizes) == 30**4 and max(sizes) < sum(sizes) / 4
 
 
+def test_master_rows_with_few_copies_are_not_shuffled_once_they_are_wide(spark, tmp_path):
+    add_file(tmp_path, SNAPSHOT, [site(1, connection(1, 1000)), *2 * [site(2, connection(2))]])
+    master = gold.charger_master_info(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffled_rows(master) < 1100
+    assert len(master.collect()) == 1000 + 2**7
+
+
+def test_the_master_rows_of_a_hot_id_are_built_by_many_tasks(spark, tmp_path):
+    add_file(tmp_path, SNAPSHOT, 6 * [site(1, connection(1))])
+    master = gold.charger_master_info(spark, str(tmp_path))
+    sizes = [size for _, size in rows(master.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 6**7 and max(sizes) < sum(sizes) / 4
+
+
+def test_master_rows_are_the_same_whether_or_not_their_copies_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gold, "_COPIES_IN_PLACE", 4, raising=False)
+    repeated = [site(1, connection(9)), site(2, connection(9)), *2 * [site(3, connection(3, 2, 50.0, 30))]]
+    unmatched = [site(2**31, connection(4)), site(5, connection(None), connection(5, -1)), {"id": 6}]
+    add_file(tmp_path, SNAPSHOT, [*repeated, *unmatched, site(7, connection(300_000_000))])
+    add_file(tmp_path, ZONES, [])
+    master = gold.charger_master_info(spark, str(tmp_path))
+    assert rows(master.groupBy("location_id").count()) == [(1, 8), (2, 8), (3, 2 * 2**7), (7, 1)]
+    assert_matches_sql(master, "charger_master_info", tmp_path)
+
+
 def test_connectors_with_an_id_are_counted_without_listing_them(spark):
     ids = [0, 12, -12, 2_147_483, -2_147_483, 21_474_836, 214_748_364, -214_748_364, 214_748_365, -(2**31)]
     cases = [(key, count) for key in sorted(ids) for count in (0, 7, 9, 100, 1500)]
